@@ -2,6 +2,7 @@
 
 import datetime
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,3 +45,13 @@ def completed_years(birth: Column | str, day: Column | str) -> Column:
 def decade(year: Column) -> Column:
     """The multiple of ten at or below `year`."""
     return year - F.pmod(year, 10)
+
+
+def outside_years(date: Column, years: Collection[int]) -> Column:
+    """Whether `date` lies in none of `years`, written as date ranges so that file statistics can skip those years."""
+    firsts = sorted(year for year in years if year - 1 not in years)
+    lasts = sorted(year for year in years if year + 1 not in years)
+    outside = F.lit(True)
+    for first, last in zip(firsts, lasts, strict=True):
+        outside &= (date < F.expr(f"make_date({first:d}, 1, 1)")) | (date > F.expr(f"make_date({last:d}, 12, 31)"))
+    return outside

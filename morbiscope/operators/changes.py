@@ -48,3 +48,13 @@ def rescore(touched: DataFrame, diagnoses: DataFrame, persons: DataFrame, code_s
     their_diagnoses = join_lookup(filter_problem_list(diagnoses), touched, "person_id", "left_semi")
     their_records = join_lookup(persons, touched, "person_id", "left_semi")
     return touched.join(score(their_diagnoses, their_records, code_set), "person_id", "left")
+
+
+def score_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each person of two score tables with `old_score`, `new_score` and the `action` that leads from one to the other."""
+    old, new = F.col("old_score"), F.col("new_score")
+    action = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old != new, "updated")
+    both = before.withColumnRenamed("comorbidity_score", "old_score").join(
+        after.withColumnRenamed("comorbidity_score", "new_score"), "person_id", "full"
+    )
+    return both.withColumn("action", action.otherwise("unchanged"))

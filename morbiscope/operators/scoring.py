@@ -50,12 +50,11 @@ def score_under_weightings(categories: DataFrame, **weightings: Weights) -> Data
     return categories.groupBy("person_id").agg(*scores)
 
 
-def score_with_codes(matched: DataFrame, code_set: CodeSet, weight_column: str = "weight") -> DataFrame:
+def score_with_codes(matched: DataFrame, code_set: CodeSet, weights: Weights) -> DataFrame:
     """Score the result of `matched_codes`, and list the prefixes behind each score in `codes`.
 
     The list is ascending and keeps repeats: one for each vocabulary, and one for each longer prefix bringing it.
     """
-    weights = code_set.weights(weight_column)
     kept = matching.drop_ambiguous_v_codes(matching.append_parent_prefixes(matched, code_set))
     per_person = (
         matching.attach_category_ids(kept, code_set)

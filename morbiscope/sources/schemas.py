@@ -2,6 +2,9 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 # What a diagnosis says. Change feeds and text extracts carry the same six columns, in this order.
 DIAGNOSIS_VALUES = {
     "person_id": "bigint",
@@ -12,6 +15,8 @@ DIAGNOSIS_VALUES = {
     "condition_source_concept_vocabulary_id": "string",
 }
 
+SCORE_COLUMNS = {"person_id": "bigint", "comorbidity_score": "bigint"}
+
 SCHEMAS = {
     "diagnoses": {
         "condition_occurrence_id": "bigint",
@@ -77,3 +82,8 @@ SCHEMAS = {
 def ddl(columns: Mapping[str, str]) -> str:
     """Column types in the form that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan."""
+    return spark.range(0).select([F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items()]).limit(0)

@@ -60,9 +60,20 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def exists(spark: SparkSession, location: str) -> bool:
+def write_with_marker(rows: DataFrame, folder: str, **options: object) -> None:
+    """Write a new Parquet folder that `is_complete` will recognise, even where a cluster turns markers off."""
+    rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing `folder`."""
+    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(marker)
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
-    return file_system.exists(path)
+    return file_system.isDirectory(path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,0 +1,57 @@
+"""Scores under a stream of corrections and deletions.
+
+A deletion does not say whose diagnosis it removes, and a score can fall only if no other diagnosis supports the
+category. Both questions are answered by a stored table of the diagnoses that matter: those that could score at the
+start, and the last change of every diagnosis since, deletions included so that an older change cannot undo them.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from morbiscope.codesets import CodeSet
+from morbiscope.operators.changes import DIAGNOSIS_ID, is_deletion, last_changes, rescore
+from morbiscope.operators.eligibility import filter_problem_list
+from morbiscope.operators.matching import keep_listed_codes
+from morbiscope.operators.scoring import score
+from morbiscope.sources.schemas import DIAGNOSIS_VALUES, SCHEMAS, SCORE_COLUMNS
+from morbiscope.sources.upsert_table import UpsertTable
+from morbiscope.streaming.job import StreamingJob
+
+STATE_COLUMNS = {**SCHEMAS["diagnosis_changes"], "previous_person_id": "bigint"}
+
+
+class ScoreCorrections(StreamingJob):
+    """Keeps the lifetime scores in `folder` equal to those of the diagnoses after all `changes` so far."""
+
+    def __init__(self, changes: DataFrame, persons: DataFrame, code_set: CodeSet, folder: str):
+        spark = changes.sparkSession
+        scores = UpsertTable(spark, f"{folder}/corrected_scores", SCORE_COLUMNS, ["person_id"])
+        super().__init__(changes, scores, f"{folder}/corrected_scores_checkpoint", F.isnull("comorbidity_score"))
+        self.state = UpsertTable(spark, f"{folder}/scoring_diagnoses", STATE_COLUMNS, [DIAGNOSIS_ID])
+        self.persons = persons
+        self.code_set = code_set
+
+    def initialise(self, diagnoses: DataFrame) -> None:
+        """Store the starting diagnoses and their scores, unless an earlier run did."""
+        if not self.state.exists():
+            coded = filter_problem_list(diagnoses).withColumn("code", F.col("condition_source_value"))
+            listed = keep_listed_codes(coded, self.code_set).select(DIAGNOSIS_ID, *DIAGNOSIS_VALUES).distinct()
+            # A null `changed_at` sorts first, so any change overrides a starting row.
+            unchanged = {name: F.lit(None) for name in STATE_COLUMNS if name not in listed.columns}
+            self.state.replace(listed.withColumns(unchanged))
+        if not self.table.exists():
+            self.table.replace(score(self.state.read(), self.persons, self.code_set))
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        """Record the batch's changes, then rescore the persons they touch.
+
+        Who is touched is read back from the recorded changes, so a stop between the two steps loses nobody.
+        """
+        stored = self.state.read().join(batch.select(DIAGNOSIS_ID).distinct(), DIAGNOSIS_ID, "left_semi")
+        history = stored.withColumn("previous_person_id", F.col("person_id")).unionByName(batch, allowMissingColumns=True)
+        self.state.merge(last_changes(history, F.max("previous_person_id").alias("previous_person_id")), version=version)
+
+        holders = F.explode(F.array("person_id", "previous_person_id")).alias("person_id")
+        touched = self.state.upserted_at(version).select(holders).dropna().distinct()
+        current = self.state.read().where(~is_deletion())
+        super().apply(rescore(touched, current, self.persons, self.code_set), version)
