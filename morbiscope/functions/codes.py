@@ -20,13 +20,19 @@ def cleaned(code: Column | str) -> Column:
     return F.upper(F.regexp_replace(code, "[^A-Za-z0-9]+", ""))
 
 
-def stem(code: Column | str) -> Column:
-    """The first three characters, cut short at a dot; null if the code is too short to match anything.
+def is_tidy(code: Column) -> Column:
+    """Whether cleaning would remove only dots after the third character, which cannot change what a code matches."""
+    return code.rlike(r"\A[A-Z0-9]{3}[A-Z0-9.]*\z")
 
-    Every prefix that a code can match starts with the code's stem, which makes it the key of an equi-join.
+
+def stem_key(code: Column | str) -> Column:
+    """The key on which a code is joined to the prefixes that it might match; null if it is too short for any.
+
+    A code's *stem* is its first three characters, cut short at a dot, and every prefix that the code can match
+    starts with it. The key is the stem's hash, because Spark probes a table of integers about twice as fast.
     """
-    head = F.substring(code, 1, SHORTEST_PREFIX)
-    return F.when(F.length(head) == SHORTEST_PREFIX, F.substring_index(head, ".", 1))
+    stem = F.substring_index(F.substring(code, 1, SHORTEST_PREFIX), ".", 1)
+    return F.when(F.octet_length(code) >= SHORTEST_PREFIX, F.xxhash64(stem))
 
 
 def leading_parts(text: Column, lengths: range) -> Column:

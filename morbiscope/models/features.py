@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from morbiscope.codesets import CodeSet
 from morbiscope.functions.literals import literal_array
 from morbiscope.operators.cohorts import baseline
 from morbiscope.operators.population import person_attributes
@@ -15,19 +16,19 @@ RIDGE_PENALTY = 0.0005
 CENTRAL_AGE = 60
 
 
-def model_entries(entries: DataFrame, hits: DataFrame, persons: DataFrame, *person_facts: DataFrame) -> DataFrame:
+def model_entries(
+    entries: DataFrame, hits: DataFrame, persons: DataFrame, code_set: CodeSet, *person_facts: DataFrame
+) -> DataFrame:
     """The baseline of known persons' entries, with `gender_concept_id` and `age` in decades from 60."""
-    rows = baseline(entries, hits, person_attributes(persons, "year_of_birth", "gender_concept_id"), *person_facts)
+    demographics = person_attributes(persons, "year_of_birth", "gender_concept_id")
+    rows = baseline(entries, hits, code_set, demographics, *person_facts)
     age = (F.year("index_date") - F.col("year_of_birth") - CENTRAL_AGE) / 10
     return rows.where(F.isnotnull("year_of_birth")).withColumn("age", age)
 
 
-def feature_vector(numeric: Sequence[str], category_ids: Sequence[int]) -> Column:
-    """The numeric columns, then a 0 or 1 for each category in column `category_ids`."""
-    flags = F.transform(
-        literal_array(category_ids, "bigint"), lambda category: F.array_contains("category_ids", category).cast("double")
-    )
-    return array_to_vector(F.concat(F.array(*numeric).cast("array<double>"), flags))
+def feature_vector(numeric: Sequence[str]) -> Column:
+    """The numeric columns followed by the category `flags`."""
+    return array_to_vector(F.concat(F.array(*numeric).cast("array<double>"), F.col("flags").cast("array<double>")))
 
 
 def ratio_table(spark: SparkSession, terms: Iterable, coefficients: Iterable[float], name: str) -> DataFrame:

@@ -4,7 +4,6 @@ Risk sets are never listed. The likelihood and its derivatives need only sums pe
 two Spark aggregates, and what comes back has one row per day and term, or per pair of terms.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
-from morbiscope.functions.literals import literal_array, look_up
+from morbiscope.functions.literals import literal_array
 from morbiscope.models.features import RIDGE_PENALTY, ratio_table
 from morbiscope.sources.workspace import materialize, scratch_folder
 
@@ -91,26 +90,20 @@ class _PartialLikelihood:
         return days, sums
 
 
-def _patterns(followed: DataFrame, category_ids: Sequence[int]) -> DataFrame:
-    """Equal entries counted together, with sparse `terms`: slot 0 holds 1, slot 1 the age, later ones the categories."""
-    slots = {category: slot for slot, category in enumerate(category_ids, start=2)}
-
-    def term(slot: Column | int, value: Column | float) -> Column:
-        return F.struct(F.lit(slot).alias("slot"), F.lit(value).alias("value"))
-
-    flags = F.transform("category_ids", lambda category: term(look_up(category, slots, "int"), 1.0))
-    terms = F.concat(F.array(term(0, 1.0), term(1, F.col("age"))), flags)
-    counted = followed.groupBy("day_number", "age", "category_ids").agg(
+def _patterns(followed: DataFrame) -> DataFrame:
+    """Equal entries counted together, with their non-zero `terms`: slot 0 holds 1, slot 1 the age, then the flags."""
+    values = F.concat(F.array(F.lit(1.0), "age"), F.col("flags").cast("array<double>"))
+    terms = F.transform(values, lambda value, slot: F.struct(slot.alias("slot"), value.alias("value")))
+    counted = followed.groupBy("day_number", "age", "flags").agg(
         F.count("*").alias("entries"), F.count_if("died").alias("deaths")
     )
-    return counted.select("day_number", "entries", "deaths", terms.alias("terms"))
+    return counted.select("day_number", "entries", "deaths", F.filter(terms, lambda term: term["value"] != 0).alias("terms"))
 
 
-def fit_hazards(followed: DataFrame, category_ids: Sequence[int], penalty: float = RIDGE_PENALTY) -> np.ndarray | None:
+def fit_hazards(followed: DataFrame, category_count: int, penalty: float = RIDGE_PENALTY) -> np.ndarray | None:
     """The coefficients of age and each category, from the result of `follow_up`; None if nobody died."""
     with scratch_folder(followed.sparkSession, "hazards") as scratch:
-        patterns = materialize(_patterns(followed, category_ids), scratch)
-        likelihood = _PartialLikelihood(patterns, len(category_ids) + 1, penalty)
+        likelihood = _PartialLikelihood(materialize(_patterns(followed), scratch), category_count + 1, penalty)
         return _minimise(likelihood) if likelihood.deaths.any() else None
 
 
@@ -133,7 +126,7 @@ def _minimise(likelihood: _PartialLikelihood) -> np.ndarray:
 
 def hazard_ratios(followed: DataFrame, code_set: CodeSet) -> DataFrame:
     """The hazard ratios of death for age and each category; no rows if nobody died."""
-    beta = fit_hazards(followed, code_set.category_ids)
+    beta = fit_hazards(followed, len(code_set.category_ids))
     if beta is None:
         return ratio_table(followed.sparkSession, [], [], "hazard_ratio")
     return ratio_table(followed.sparkSession, ["age", *code_set.category_ids], beta, "hazard_ratio")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
-from morbiscope.functions.scores import score_of
+from morbiscope.functions.vectors import score_of_flags
 from morbiscope.models.features import RIDGE_PENALTY, feature_vector, ratio_table
 from morbiscope.operators.cohorts import TREATED
 from morbiscope.operators.population import FEMALE, MALE
@@ -18,10 +18,10 @@ RISK_FEATURES = ("age", "is_female", "is_male", "baseline_score")
 
 
 def fit_logistic(
-    rows: DataFrame, label: Column, numeric: Sequence[str], category_ids: Sequence[int], penalty: float = RIDGE_PENALTY
+    rows: DataFrame, label: Column, numeric: Sequence[str], penalty: float = RIDGE_PENALTY
 ) -> LogisticRegressionModel | None:
     """The ridge-penalised fit of a boolean `label` on unscaled features; None unless both labels occur."""
-    counted = rows.groupBy(label.cast("double").alias("label"), *numeric, "category_ids").count()
+    counted = rows.groupBy(label.cast("double").alias("label"), *numeric, "flags").count()
     with scratch_folder(rows.sparkSession, "logistic") as scratch:
         patterns = materialize(counted, scratch)
         if patterns.select("label").distinct().count() < 2:
@@ -30,35 +30,33 @@ def fit_logistic(
         estimator = LogisticRegression(
             family="binomial", weightCol="count", regParam=2 * penalty, standardization=False, maxIter=1_000, tol=1e-14
         )
-        return estimator.fit(patterns.withColumn("features", feature_vector(numeric, category_ids)))
+        return estimator.fit(patterns.withColumn("features", feature_vector(numeric)))
 
 
-def predict(
-    model: LogisticRegressionModel, rows: DataFrame, numeric: Sequence[str], category_ids: Sequence[int], name: str
-) -> DataFrame:
+def predict(model: LogisticRegressionModel, rows: DataFrame, numeric: Sequence[str], name: str) -> DataFrame:
     """Add the fitted probability of the label as column `name`."""
-    predicted = model.transform(rows.withColumn("features", feature_vector(numeric, category_ids)))
+    predicted = model.transform(rows.withColumn("features", feature_vector(numeric)))
     return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
 def odds_ratios(entries: DataFrame, code_set: CodeSet) -> DataFrame:
     """The odds ratios of `died` for the intercept, age and each category; no rows unless both outcomes occur."""
-    model = fit_logistic(entries, F.col("died"), ["age"], code_set.category_ids)
+    model = fit_logistic(entries, F.col("died"), ["age"])
     if model is None:
         return ratio_table(entries.sparkSession, [], [], "odds_ratio")
     terms = ["intercept", "age", *code_set.category_ids]
     return ratio_table(entries.sparkSession, terms, [model.intercept, *model.coefficients.toArray()], "odds_ratio")
 
 
-def propensities(arm_entries: DataFrame, code_set: CodeSet) -> DataFrame:
+def propensities(arm_entries: DataFrame) -> DataFrame:
     """Each entry's `propensity` to be treated and its untrimmed `inverse_weight`; no rows unless both arms occur."""
-    rows = materialize(arm_entries.select("entry_id", "cohort_name", "age", "category_ids"))
+    rows = materialize(arm_entries.select("entry_id", "cohort_name", "age", "flags"))
     treated = F.col("cohort_name") == TREATED
-    model = fit_logistic(rows, treated, ["age"], code_set.category_ids)
+    model = fit_logistic(rows, treated, ["age"])
     if model is None:
         scored = rows.withColumn("propensity", F.lit(None).cast("double")).limit(0)
     else:
-        scored = predict(model, rows, ["age"], code_set.category_ids, "propensity")
+        scored = predict(model, rows, ["age"], "propensity")
     own_arm = F.when(treated, F.col("propensity")).otherwise(1 - F.col("propensity"))
     return scored.withColumn("inverse_weight", F.try_divide(F.lit(1), own_arm))
 
@@ -69,17 +67,18 @@ def train_risk_model(entries: DataFrame, code_set: CodeSet) -> LogisticRegressio
     With the score among the features, the penalty pulls rare categories towards their usual weight instead of zero.
     One notional death and one survivor at the origin act as a Laplace prior, so that any cohort yields a model.
     """
-    observed = _with_risk_features(entries, code_set).select("died", *RISK_FEATURES, "category_ids")
+    observed = _with_risk_features(entries, code_set).select("died", *RISK_FEATURES, "flags")
+    no_flags = F.array_repeat(F.lit(0), len(code_set.category_ids))
     prior = entries.sparkSession.tvf.explode(F.array(F.lit(True), F.lit(False))).select(
-        F.col("col").alias("died"), *[F.lit(0).alias(name) for name in RISK_FEATURES], F.array().alias("category_ids")
+        F.col("col").alias("died"), *[F.lit(0).alias(name) for name in RISK_FEATURES], no_flags.alias("flags")
     )
-    return fit_logistic(observed.unionByName(prior), F.col("died"), RISK_FEATURES, code_set.category_ids)
+    return fit_logistic(observed.unionByName(prior), F.col("died"), RISK_FEATURES)
 
 
 def predict_risk(model: LogisticRegressionModel, entries: DataFrame, code_set: CodeSet) -> DataFrame:
     """Rows of (entry_id, risk) from a model that was trained with the same code set."""
     rows = _with_risk_features(entries, code_set)
-    return predict(model, rows, RISK_FEATURES, code_set.category_ids, "risk").select("entry_id", "risk")
+    return predict(model, rows, RISK_FEATURES, "risk").select("entry_id", "risk")
 
 
 def _with_risk_features(entries: DataFrame, code_set: CodeSet) -> DataFrame:
@@ -88,6 +87,6 @@ def _with_risk_features(entries: DataFrame, code_set: CodeSet) -> DataFrame:
         {
             "is_female": gender.eqNullSafe(FEMALE).cast("int"),
             "is_male": gender.eqNullSafe(MALE).cast("int"),
-            "baseline_score": score_of("category_ids", code_set.weights()),
+            "baseline_score": score_of_flags("flags", code_set.weights()),
         }
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
 from morbiscope.codesets.rules import ICD9, ICD10
-from morbiscope.functions.codes import cleaned
+from morbiscope.functions.codes import cleaned, is_tidy
 from morbiscope.operators import matching
 from morbiscope.operators.eligibility import (
     filter_on_or_after_birth,
@@ -20,7 +20,8 @@ from morbiscope.operators.skew import top_per_group
 
 def near_misses(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
     """The codes of eligible diagnoses that match only once cleaned, with the prefix they would match."""
-    unlisted = matching.keep_unlisted_codes(filter_problem_list(with_short_names(diagnoses)), code_set)
+    untidy = filter_problem_list(with_short_names(diagnoses)).where(~is_tidy(F.col("code")))
+    unlisted = matching.keep_unlisted_codes(untidy, code_set)
     retried = unlisted.withColumnRenamed("code", "as_written").withColumn("code", cleaned("as_written"))
     eligible = filter_on_or_after_birth(matching.match_prefix(retried, code_set), persons, keys_from=diagnoses)
     return eligible.groupBy(F.col("as_written").alias("code"), "prefix").agg(
@@ -68,20 +69,22 @@ def missing_from_problem_list(all_source_hits: DataFrame) -> DataFrame:
 
 def monthly_vocabulary_mix(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
     """Per category and start month: its hits by vocabulary, and their share of the month's eligible diagnoses."""
-    matched = matching.match_prefix(filter_problem_list(with_short_names(diagnoses)), code_set, how="left")
-    # The longest matched prefix has the same categories as the code, so it stands in for the code from here on.
-    reduced = filter_on_or_after_birth(matched, persons, keys_from=diagnoses).select(
+    matched = matching.match_categories(filter_problem_list(with_short_names(diagnoses)), code_set, how="left")
+    # Every diagnosis is also counted under a null category, which yields the month's total in the same pass.
+    counted_under = F.array_distinct(F.array(F.lit(None), matching.kept_category()))
+    rows = filter_on_or_after_birth(matched, persons, keys_from=diagnoses).select(
         "condition_occurrence_id",
         F.trunc("condition_start_date", "month").alias("start_month"),
-        F.col("prefix").alias("code"),
         F.when(F.col("vocabulary").isin(ICD9, ICD10), F.col("vocabulary")).alias("vocabulary"),
+        F.explode(counted_under).alias("category_id"),
     )
-    counts = (
-        reduced.groupBy("start_month", "code", "vocabulary")
+    month_total = F.sum(F.when(F.isnull("category_id"), F.col("diagnoses"))).over(Window.partitionBy("start_month"))
+    by_category = (
+        rows.groupBy("start_month", "category_id", "vocabulary")
         .agg(F.count_distinct("condition_occurrence_id").alias("diagnoses"))
-        .withColumn("month_total", F.sum("diagnoses").over(Window.partitionBy("start_month")))
+        .withColumn("month_total", month_total)
+        .where(F.isnotnull("category_id"))
     )
-    by_category = matching.guarded_matches(counts, code_set).drop("prefix").distinct()
 
     def under(vocabulary: str | None) -> Column:
         return F.sum(F.when(F.col("vocabulary").eqNullSafe(vocabulary), F.col("diagnoses")).otherwise(0))

@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
 from morbiscope.functions.dates import completed_years, decade
-from morbiscope.functions.literals import literal_array
-from morbiscope.functions.scores import Weights, age_points, score_of
+from morbiscope.functions.scores import Weights, age_points
+from morbiscope.functions.vectors import explode_vector, flags_before, score_of_flags
 from morbiscope.operators.population import person_attributes
 from morbiscope.operators.skew import join_lookup, number_rows
-from morbiscope.operators.timelines import categories_before, onset_lists
+from morbiscope.operators.timelines import onset_vectors, score_before
 
 TREATED = "treated"
 COMPARATOR = "comparator"
 
 
-def baseline(entries: DataFrame, hits: DataFrame, *person_facts: DataFrame) -> DataFrame:
-    """Add to each entry its person's `onsets`, and as `category_ids` those that began before `index_date`.
+def baseline(entries: DataFrame, hits: DataFrame, code_set: CodeSet, *person_facts: DataFrame) -> DataFrame:
+    """Add two category vectors to each entry: its person's `onsets`, and `flags` for those before `index_date`.
 
     Each of `person_facts` has one row per person and adds its columns, null for the persons it lacks.
     """
     rows = entries
-    for facts in (*person_facts, onset_lists(hits)):
-        rows = join_lookup(rows, facts, "person_id", "left", keys_from=entries)
-    return rows.withColumn("category_ids", categories_before(F.col("index_date")))
+    for facts in (*person_facts, onset_vectors(hits, code_set.category_ids)):
+        rows = join_lookup(rows, facts, "person_id", "left", keys_from=entries, spread_by=["index_date"])
+    return rows.withColumn("flags", flags_before("onsets", "index_date", code_set.category_ids))
 
 
 def study_arms(entries: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def age_adjusted_scores(baseline_with_births: DataFrame, weights: Weights) -> Da
     """The baseline score plus points for age, for entries whose person was born by `index_date`."""
     born = baseline_with_births.where(F.col("birth_date") <= F.col("index_date"))
     aged = born.withColumn("age", completed_years("birth_date", "index_date"))
-    adjusted = F.col("age_points") + score_of("category_ids", weights)
+    adjusted = F.col("age_points") + score_of_flags("flags", weights)
     return aged.withColumn("age_points", age_points(F.col("age"))).select(
         "entry_id", "age", "age_points", adjusted.alias("adjusted_score")
     )
@@ -50,15 +50,14 @@ def balance(arms_baseline: DataFrame, code_set: CodeSet, entry_weight: Column |
     With `entry_weight`, such as an inverse-probability weight, the shares are weighted.
     """
     amount = F.count("*") if entry_weight is None else F.sum(entry_weight)
-    profiles = arms_baseline.groupBy("cohort_name", "category_ids").agg(amount.alias("amount"))
-    has_category = F.array_contains("category_ids", F.col("category_id"))
+    profiles = arms_baseline.groupBy("cohort_name", "flags").agg(amount.alias("amount"))
 
     def share(cohort: str) -> Column:
         in_cohort = F.when(F.col("cohort_name") == cohort, F.col("amount"))
-        return F.sum(in_cohort * has_category.cast("int")) / F.sum(in_cohort)
+        return F.sum(in_cohort * F.col("flag")) / F.sum(in_cohort)
 
     shares = (
-        profiles.withColumn("category_id", F.explode(literal_array(code_set.category_ids, "bigint")))
+        profiles.select("*", explode_vector("flags", code_set.category_ids, "flag"))
         .groupBy("category_id")
         .agg(share(TREATED).alias("treated_share"), share(COMPARATOR).alias("comparator_share"))
     )
@@ -81,16 +80,11 @@ def match_comparators(entries: DataFrame, persons: DataFrame, hits: DataFrame, w
         .groupBy("person_id")
         .agg(first_entry)
         .join(person_attributes(persons, "gender_concept_id", "year_of_birth"), "person_id")
-        .join(onset_lists(hits), "person_id", "left")
-        .select(
-            "first.*",
-            "gender_concept_id",
-            decade(F.col("year_of_birth")).alias("birth_decade"),
-            score_of(categories_before(F.col("first.index_date")), weights).alias("baseline_score"),
-        )
+        .select("person_id", "first.*", "gender_concept_id", decade(F.col("year_of_birth")).alias("birth_decade"))
     )
+    scored = score_before(candidates, "index_date", hits, weights, "baseline_score").drop("person_id")
     stratum = ["gender_concept_id", "birth_decade", "baseline_score"]
-    queued = number_rows(candidates, [*stratum, "cohort_name"], ["index_date", "entry_id"], "place")
+    queued = number_rows(scored, [*stratum, "cohort_name"], ["index_date", "entry_id"], "place")
 
     def entry_of(cohort: str) -> Column:
         return F.max(F.when(F.col("cohort_name") == cohort, F.col("entry_id")))

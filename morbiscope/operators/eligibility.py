@@ -55,7 +55,8 @@ def birth_dates(persons: DataFrame) -> DataFrame:
 
 def attach_birth_date(rows: DataFrame, persons: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add `birth_date` to every row, null for unknown persons. `keys_from` is as in `join_lookup`."""
-    return join_lookup(rows, birth_dates(persons), "person_id", "left", keys_from)
+    births = birth_dates(persons)
+    return join_lookup(rows, births, "person_id", "left", keys_from=keys_from, spread_by=["condition_start_date"])
 
 
 def filter_on_or_after_birth(rows: DataFrame, persons: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:

@@ -62,6 +62,12 @@ def matched_codes(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -
     return groups_on_or_after_birth(matched, persons, "prefix", "vocabulary")
 
 
+def counted_prefixes(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
+    """The distinct (person_id, prefix, vocabulary) behind hits: every matched prefix that the guard keeps."""
+    matched = _before_birth_rule(diagnoses, code_set, MAIN_RULES, all_sources=False)
+    return groups_on_or_after_birth(matched, persons, "prefix", "vocabulary")
+
+
 def category_lists(categories: DataFrame) -> DataFrame:
     """One row per person with the ascending `category_ids`; the code set bounds their number."""
     return categories.groupBy("person_id").agg(F.sort_array(F.collect_set("category_id")).alias("category_ids"))

@@ -11,18 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import MAIN_RULES, CodeSet, Rules
-from morbiscope.functions.codes import PREFIX_LENGTHS, dotless, stem
+from morbiscope.functions.codes import PREFIX_LENGTHS, dotless, stem_key
 from morbiscope.functions.literals import look_up
 
 
+def _same_stem() -> Column:
+    return stem_key("code") == F.xxhash64("stem")
+
+
 def _matches(listed: str, rules: Rules) -> Column:
-    return (stem("code") == F.col("stem")) & rules.matches(F.col("code"), F.col(listed))
+    return _same_stem() & rules.matches(F.col("code"), F.col(listed))
 
 
 def passes_guard(rules: Rules = MAIN_RULES) -> Column:
     return rules.keeps(F.col("code"), F.col("prefix"), F.col("vocabulary"))
 
 
+def kept_category() -> Column:
+    """The `category_id` of a match that passes the main guard, otherwise null."""
+    return F.when(passes_guard(), F.col("category_id"))
+
+
 def normalize_codes(rows: DataFrame) -> DataFrame:
     """Add `dotless_code`."""
     return rows.withColumn("dotless_code", dotless("code"))
@@ -57,7 +66,7 @@ def match_categories(rows: DataFrame, code_set: CodeSet, rules: Rules = MAIN_RUL
 
 def match_under_each(rows: DataFrame, code_set: CodeSet, *all_rules: Rules) -> DataFrame:
     """The guarded matches of several sets of rules in one pass, with a boolean column named after each set."""
-    candidates = rows.join(code_set.hit_lookup(rows.sparkSession), stem("code") == F.col("stem"))
+    candidates = rows.join(code_set.hit_lookup(rows.sparkSession), _same_stem())
     verdicts = {rules.name: rules.matches(F.col("code"), F.col("listed")) & passes_guard(rules) for rules in all_rules}
     return candidates.withColumns(verdicts).where(reduce(or_, map(F.col, verdicts))).drop("stem", "listed")
 

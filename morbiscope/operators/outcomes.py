@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
 from morbiscope.functions.literals import literal_array
-from morbiscope.functions.scores import Weights, score_band, score_of
+from morbiscope.functions.scores import Weights, score_band
+from morbiscope.functions.vectors import explode_vector, score_of_flags
 from morbiscope.operators.timelines import YEAR_DAYS
 
 DAYS_PER_THOUSAND_YEARS = 365_250.0
@@ -47,7 +48,7 @@ def follow_up(baseline: DataFrame) -> DataFrame:
 
 def mortality(baseline: DataFrame, weights: Weights) -> DataFrame:
     """One-year mortality per cohort and baseline score."""
-    scored = one_year_outcome(baseline).withColumn("baseline_score", score_of("category_ids", weights))
+    scored = one_year_outcome(baseline).withColumn("baseline_score", score_of_flags("flags", weights))
     counts = scored.groupBy("cohort_name", "baseline_score").agg(
         F.count("*").alias("entry_count"), F.count_if("died").alias("death_count")
     )
@@ -56,7 +57,7 @@ def mortality(baseline: DataFrame, weights: Weights) -> DataFrame:
 
 def survival_curves(baseline: DataFrame, weights: Weights) -> DataFrame:
     """The Kaplan-Meier estimate per band of baseline score, with one row per day on which someone died."""
-    banded = follow_up(baseline).withColumn("score", score_of("category_ids", weights))
+    banded = follow_up(baseline).withColumn("score", score_of_flags("flags", weights))
     days = banded.groupBy(score_band(F.col("score")).alias("score_band"), "day_number").agg(
         F.count("*").alias("exits"), F.count_if("died").alias("death_count")
     )
@@ -68,19 +69,15 @@ def survival_curves(baseline: DataFrame, weights: Weights) -> DataFrame:
 
 def discrimination(baseline: DataFrame, code_set: CodeSet, weight_columns: Sequence[str]) -> DataFrame:
     """Per cohort and weight column, the c-statistic: how often a death outscores a survivor, ties counting half."""
-    profiles = (
-        one_year_outcome(baseline)
-        .groupBy("cohort_name", "category_ids")
-        .agg(F.count_if("died").alias("deaths"), F.count_if(~F.col("died")).alias("survivors"))
-    )
     scores = F.map_from_arrays(
         literal_array(weight_columns, "string"),
-        F.array(*[score_of("category_ids", code_set.weights(column)) for column in weight_columns]),
+        F.array(*[score_of_flags("flags", code_set.weights(column)) for column in weight_columns]),
     )
     histogram = (
-        profiles.select("*", F.explode(scores).alias("weight_column", "score"))
+        one_year_outcome(baseline)
+        .select("cohort_name", "died", F.explode(scores).alias("weight_column", "score"))
         .groupBy("cohort_name", "weight_column", "score")
-        .agg(F.sum("deaths").alias("deaths"), F.sum("survivors").alias("survivors"))
+        .agg(F.count_if("died").alias("deaths"), F.count_if(~F.col("died")).alias("survivors"))
     )
     up_to_here = Window.partitionBy("cohort_name", "weight_column").orderBy("score")
     ranked = histogram.withColumn("outscored", F.sum("survivors").over(up_to_here) - F.col("survivors") / 2)
@@ -97,12 +94,10 @@ def incidence(baseline: DataFrame, code_set: CodeSet) -> DataFrame:
 
     An entry is at risk for the categories it lacks at entry, until their onset or its exit; both end days count.
     """
-    onset_days = F.transform("onsets", lambda onset: F.datediff(onset["first_date"], "index_date"))
     per_category = (
         follow_up(baseline)
-        .select("cohort_name", "day_number", F.map_from_arrays("onsets.category_id", onset_days).alias("onset_days"))
-        .withColumn("category_id", F.explode(literal_array(code_set.category_ids, "bigint")))
-        .withColumn("onset_day", F.try_element_at("onset_days", "category_id"))
+        .select("cohort_name", "index_date", "day_number", explode_vector("onsets", code_set.category_ids, "onset"))
+        .withColumn("onset_day", F.datediff("onset", "index_date"))
     )
     at_risk = per_category.where("onset_day IS NULL OR onset_day >= 0")
     totals = at_risk.groupBy("cohort_name", "category_id").agg(

@@ -8,11 +8,12 @@ from morbiscope.operators import matching
 from morbiscope.operators.eligibility import (
     attach_birth_date,
     birth_dates,
+    filter_problem_list,
+    groups_on_or_after_birth,
     on_or_after_birth,
     on_problem_list,
     with_short_names,
 )
-from morbiscope.operators.hits import matched_codes
 from morbiscope.operators.skew import join_lookup
 
 # Each fault that scoring passes over silently, with the condition under which a diagnosis has it.
@@ -62,21 +63,19 @@ def count_stages(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) ->
         F.count("*").alias("distinct_diagnoses"),
         *[F.count_if(stage).alias(stage) for stage in ("problem_list", "eligible", "matched")],
     )
-    person_counts = count_matches(matched_codes(diagnoses, persons, code_set), code_set)
+    person_counts = _count_matches(diagnoses, persons, code_set)
     return _as_rows(diagnosis_counts, "stage").unionByName(_as_rows(person_counts, "stage"))
 
 
-def count_matches(matched: DataFrame, code_set: CodeSet) -> DataFrame:
-    """One row that counts the result of `matched_codes`, its (person, category) pairs and its scored persons."""
-    prefixes = matching.attach_category_ids(matching.append_parent_prefixes(matched, code_set), code_set)
-    kept_categories = F.flatten(F.collect_set(F.when(matching.passes_guard(), F.col("category_ids"))))
-    per_person = prefixes.groupBy("person_id").agg(
-        F.count_if("is_direct").alias("codes"), F.size(F.array_distinct(kept_categories)).alias("categories")
-    )
-    return per_person.agg(
-        F.zeroifnull(F.sum("codes")).alias("matched_codes"),
-        F.zeroifnull(F.sum("categories")).alias("person_categories"),
-        F.count_if(F.col("categories") > 0).alias("scored_persons"),
+def _count_matches(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
+    """One row with the stages that count codes, categories and persons instead of diagnoses."""
+    listed = matching.match_prefix(filter_problem_list(with_short_names(diagnoses)), code_set)
+    matched = matching.match_categories(listed.withColumnRenamed("prefix", "longest"), code_set)
+    groups = groups_on_or_after_birth(matched, persons, "longest", "vocabulary", matching.kept_category().alias("hit"))
+    return groups.agg(
+        F.count_distinct(F.struct("person_id", "longest", "vocabulary")).alias("matched_codes"),
+        F.count_distinct("person_id", "hit").alias("person_categories"),
+        F.count_distinct(F.when(F.isnotnull("hit"), F.col("person_id"))).alias("scored_persons"),
     )
 
 

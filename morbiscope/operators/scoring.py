@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from morbiscope.codesets import MAIN_RULES, CodeSet, Rules, published_code_set
 from morbiscope.functions.dates import DateLike
-from morbiscope.functions.literals import literal_array, look_up
+from morbiscope.functions.literals import look_up
 from morbiscope.functions.scores import Weights, score_of, weight_of
+from morbiscope.functions.vectors import presence_by_category, score_of_flags
 from morbiscope.operators import matching
 from morbiscope.operators.eligibility import birth_dates, filter_date_window
 from morbiscope.operators.hits import category_lists, person_categories
@@ -50,21 +51,19 @@ def score_under_weightings(categories: DataFrame, **weightings: Weights) -> Data
     return categories.groupBy("person_id").agg(*scores)
 
 
-def score_with_codes(matched: DataFrame, code_set: CodeSet, weights: Weights) -> DataFrame:
-    """Score the result of `matched_codes`, and list the prefixes behind each score in `codes`.
+def collect_person_codes(matched: DataFrame, code_set: CodeSet, weights: Weights) -> DataFrame:
+    """One row per person of `matched_codes`, with the prefixes that count in `codes`, and their score.
 
     The list is ascending and keeps repeats: one for each vocabulary, and one for each longer prefix bringing it.
+    It is empty if the guard discards everything. `matched_count` is the person's number of input rows.
     """
-    kept = matching.drop_ambiguous_v_codes(matching.append_parent_prefixes(matched, code_set))
-    per_person = (
-        matching.attach_category_ids(kept, code_set)
-        .groupBy("person_id")
-        .agg(F.collect_list("prefix").alias("codes"), F.collect_set("category_ids").alias("category_ids"))
-    )
-    return per_person.select(
-        "person_id",
-        F.sort_array("codes").alias("codes"),
-        score_of(F.array_distinct(F.flatten("category_ids")), weights).alias("comorbidity_score"),
+    prefixes = matching.attach_category_ids(matching.append_parent_prefixes(matched, code_set), code_set)
+    kept = matching.passes_guard()
+    categories = F.array_distinct(F.flatten(F.collect_list(F.when(kept, F.col("category_ids")))))
+    return prefixes.groupBy("person_id").agg(
+        F.sort_array(F.collect_list(F.when(kept, F.col("prefix")))).alias("codes"),
+        score_of(categories, weights).alias("comorbidity_score"),
+        F.count_if("is_direct").alias("matched_count"),
     )
 
 
@@ -105,14 +104,9 @@ def category_flags(categories: DataFrame, persons: DataFrame, code_set: CodeSet)
 
     `scorable` is false for persons without a birth date, who can have no hit however ill they are.
     """
-    everyone = birth_dates(persons).join(category_lists(categories), "person_id", "left")
-    flags = F.transform(
-        literal_array(code_set.category_ids, "bigint"),
-        lambda category: F.when(F.array_contains("category_ids", category), 1).otherwise(0),
-    )
+    flagged = categories.groupBy("person_id").agg(presence_by_category(code_set.category_ids).alias("flags"))
+    no_flags = F.array_repeat(F.lit(0), len(code_set.category_ids))
+    everyone = birth_dates(persons).join(flagged, "person_id", "left")
     return everyone.select(
-        "person_id",
-        F.col("birth_date").isNotNull().alias("scorable"),
-        flags.alias("flags"),
-        score_of("category_ids", code_set.weights()).alias("comorbidity_score"),
-    )
+        "person_id", F.isnotnull("birth_date").alias("scorable"), F.coalesce("flags", no_flags).alias("flags")
+    ).withColumn("comorbidity_score", score_of_flags("flags", code_set.weights()))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from morbiscope.session import shuffle_partitions
@@ -19,49 +19,70 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether `table` is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's largest broadcast in bytes; negative if broadcasting is off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of `key`, null included, that would fill half an average shuffle partition on their own.
 
-    They are estimated from a sample of fixed expected size. The estimate decides only where rows are joined,
-    never which.
+    They are estimated from a sample of fixed expected size. The estimate decides only where rows are processed,
+    never which. A table well under the broadcast threshold cannot overload a task and is not examined.
     """
+    spark = rows.sparkSession
+    if 4 * estimated_bytes(rows) <= broadcast_threshold(spark):
+        return []
     keys = rows.select(key)
     sample = keys.sample(min(1.0, PROFILE_BYTES / max(estimated_bytes(keys), 1)), seed=0)
     counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("size"))
     largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(MAX_HOT_KEYS + 1)
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(spark)
     return [row[key] for row in largest[1:] if 2 * partitions * row["size"] >= largest[0]["size"]]
 
 
+class Salting:
+    """Cuts the hot keys of `profile` into pieces, told apart by a column `_salt`. Other keys are one piece."""
+
+    def __init__(self, profile: DataFrame, key: str):
+        self.hot = hot_keys(profile, key)
+        self.columns = [key, "_salt"]
+        is_hot = F.col(key).isNull() | F.col(key).isin([value for value in self.hot if value is not None])
+        self._pieces = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(profile.sparkSession)).otherwise(1)
+
+    def scatter(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Put each row into one piece of its key, chosen by its input partition and the `spread_by` columns.
+
+        The partition separates even identical rows, and unlike a random number it is the same in a retried task.
+        """
+        return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), self._pieces))
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy each row into every piece of its key."""
+        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    keys_from: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, where a key may be very frequent, to a `lookup` with few rows per key.
 
-    A lookup within the broadcast threshold is broadcast. Otherwise the rows of hot keys are salted and their
-    lookup rows copied to every salt. `how` is inner, left, left_semi or left_anti. Hot keys are looked for in
-    `keys_from` if given: a table with the keys of `rows` that is cheaper to read, or static where they stream.
+    A lookup within the broadcast threshold is broadcast; beyond it, hot keys are salted. `how` is inner, left,
+    left_semi or left_anti. Hot keys are looked for in `keys_from` if given: a table with the keys of `rows` that
+    is cheaper to read, or static where they stream.
     """
-    if is_small(lookup):
+    if estimated_bytes(lookup) <= broadcast_threshold(lookup.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
-    profile = rows if keys_from is None else keys_from
-    hot = hot_keys(profile, key) if rows.isStreaming or not is_small(profile) else []
-    if not hot:
+    salting = Salting(rows if keys_from is None else keys_from, key)
+    if not salting.hot:
         return rows.join(lookup, key, how)
-
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    # The input partition is the salt: it separates even identical rows, and a retried task gets the same one.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salting.scatter(rows, spread_by).join(salting.replicate(lookup), salting.columns, how).drop("_salt")
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

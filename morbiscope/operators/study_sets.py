@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from morbiscope.codesets import MAIN_RULES
 from morbiscope.codesets.rules import ICD10
 from morbiscope.errors import require_columns
-from morbiscope.functions.codes import PREFIX_LENGTHS, STEM_LENGTHS, has_matchable_length, leading_parts, stem
+from morbiscope.functions.codes import PREFIX_LENGTHS, STEM_LENGTHS, has_matchable_length, leading_parts, stem_key
 from morbiscope.operators.eligibility import filter_problem_list, groups_on_or_after_birth, with_short_names
 from morbiscope.operators.matching import drop_ambiguous_v_codes
 from morbiscope.operators.skew import join_lookup
@@ -61,8 +61,9 @@ def _hit_lookup(study_sets: DataFrame, identity: list[str]) -> DataFrame:
 
 
 def _listed_prefixes_by_person(diagnoses: DataFrame, persons: DataFrame, listed: DataFrame) -> DataFrame:
-    by_stem = listed.withColumn("stem", F.explode(leading_parts(F.col("listed"), STEM_LENGTHS)))
-    rows = filter_problem_list(with_short_names(diagnoses)).withColumn("stem", stem("code"))
-    matched = join_lookup(rows, by_stem, "stem").where(MAIN_RULES.matches(F.col("code"), F.col("listed")))
+    stems = listed.withColumn("stem", F.explode(leading_parts(F.col("listed"), STEM_LENGTHS)))
+    by_stem = stems.select("listed", F.xxhash64("stem").alias("stem_key"))
+    rows = filter_problem_list(with_short_names(diagnoses)).withColumn("stem_key", stem_key("code"))
+    matched = join_lookup(rows, by_stem, "stem_key").where(MAIN_RULES.matches(F.col("code"), F.col("listed")))
     guarded_vocabulary = F.when(F.col("vocabulary") == ICD10, ICD10).alias("vocabulary")
     return groups_on_or_after_birth(matched, persons, "listed", guarded_vocabulary)

@@ -1,18 +1,19 @@
 """Disease burden over time.
 
-Every window here runs over one person's rows after they were reduced to one per category and calendar block, so
-the code set and the calendar bound its size, however many diagnoses the person has.
+Hits are reduced to one row per person, category and calendar block before any window sees them, so the code set and
+the calendar bound a person's share of a window, however many diagnoses they have.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morbiscope.functions.literals import literal_array
-from morbiscope.functions.scores import Weights, score_of
-from morbiscope.operators.scoring import sum_weights
-from morbiscope.operators.skew import join_lookup
+from morbiscope.functions.scores import Weights
+from morbiscope.functions.vectors import earliest_by_category, explode_vector, flags_before, score_of_flags
+from morbiscope.operators.scoring import assign_weights, sum_weights
+from morbiscope.operators.skew import Salting
 
 YEAR_DAYS = 365
 
@@ -22,16 +23,20 @@ def first_hits(hits: DataFrame, *also: str) -> DataFrame:
     return hits.groupBy("person_id", "category_id", *also).agg(F.min("condition_start_date").alias("first_date"))
 
 
-def onset_lists(hits: DataFrame) -> DataFrame:
-    """One row per person with `onsets`, an array of (category_id, first_date) in ascending id order."""
-    onsets = F.sort_array(F.collect_list(F.struct("category_id", "first_date")))
-    return first_hits(hits).groupBy("person_id").agg(onsets.alias("onsets"))
+def onset_vectors(hits: DataFrame, category_ids: Iterable[int]) -> DataFrame:
+    """One row per person with `onsets`, the category vector of their first hits."""
+    onsets = earliest_by_category("condition_start_date", "date", category_ids)
+    return hits.groupBy("person_id").agg(onsets.alias("onsets"))
 
 
-def categories_before(day: Column) -> Column:
-    """The ascending ids in column `onsets` that began before `day`; empty where `onsets` is null."""
-    earlier = F.filter("onsets", lambda onset: onset["first_date"] < day)
-    return F.coalesce(earlier["category_id"], F.array())
+def score_before(rows: DataFrame, day: str, hits: DataFrame, weights: Weights, name: str) -> DataFrame:
+    """Add column `name`, the person's score over the hits before the SQL expression `day`.
+
+    This is a plain join, for rows that were reduced to a bounded number per person; otherwise use `score_as_of`.
+    """
+    joined = rows.join(onset_vectors(hits, weights), "person_id", "left")
+    flagged = joined.withColumn("flags", flags_before("onsets", day, weights))
+    return flagged.select(*rows.columns, score_of_flags("flags", weights).alias(name))
 
 
 def disease_register(hits: DataFrame) -> DataFrame:
@@ -73,7 +78,7 @@ def rolling_scores(monthly_categories: DataFrame, weights: Weights, months: int
 
 
 def _merge_hits(hits: DataFrame, end: Column, gap_days: int, **counts: Column) -> DataFrame:
-    """Merge a person's hits of one category into periods (first_date, last_date) more than `gap_days` apart.
+    """Merge a person's hits of one category into periods more than `gap_days` apart, numbered from 0.
 
     Hits that start within one block of `gap_days + 1` calendar days always share a period, so a plain aggregate
     merges those first. Each of `counts` is an aggregate per block, added up per period.
@@ -96,7 +101,6 @@ def _merge_hits(hits: DataFrame, end: Column, gap_days: int, **counts: Column) -
             F.max("last_date").alias("last_date"),
             *[F.sum(name).alias(name) for name in counts],
         )
-        .drop("period")
     )
 
 
@@ -107,7 +111,7 @@ def episodes(hits: DataFrame, gap_days: int = 30) -> DataFrame:
     """
     end = F.greatest("condition_start_date", "condition_end_date")
     merged = _merge_hits(hits, end, gap_days, diagnosis_count=F.count_distinct("condition_occurrence_id"))
-    return merged.withColumnsRenamed({"first_date": "episode_start", "last_date": "episode_end"})
+    return merged.drop("period").withColumnsRenamed({"first_date": "episode_start", "last_date": "episode_end"})
 
 
 def score_as_of(
@@ -120,38 +124,50 @@ def score_as_of(
 ) -> DataFrame:
     """Add two scores to dated events of persons. Hits on the event's own day count in neither.
 
-    `baseline_score` covers all earlier hits, `lookback_score` those of the `lookback_days` before. Events never
-    meet single hits: each gets its person's short list of stretches in which a category's hits come at most
-    `lookback_days` apart, and the look-back holds a hit exactly if it touches such a stretch.
+    `baseline_score` covers all earlier hits, `lookback_score` those of the `lookback_days` before. Events are not
+    joined to hits: they are sorted in among the days on which their person's scores change, and read the running
+    totals. A person with very many events is cut into pieces that each get all the changes; `keys_from` is as in
+    `join_lookup`.
     """
-    merged = _merge_hits(hits, F.col("condition_start_date"), lookback_days)
-    stretch = F.struct("category_id", "first_date", "last_date")
-    stretches = merged.groupBy("person_id").agg(F.collect_list(stretch).alias("stretches"))
+    salting = Salting(events if keys_from is None else keys_from, "person_id")
+    asked = salting.scatter(events, [day_column]).withColumn("_day", F.col(day_column))
+    changes = salting.replicate(_score_changes(hits, weights, lookback_days))
+    changes_first = Window.partitionBy(*salting.columns).orderBy("_day", F.isnull("_baseline"))
+    so_far = changes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {f"{kind}_score": F.sum(F.zeroifnull(f"_{kind}")).over(so_far) for kind in ("lookback", "baseline")}
+    swept = asked.unionByName(changes, allowMissingColumns=True).withColumns(totals)
+    return swept.where(F.isnull("_baseline")).select(*events.columns, *totals)
 
-    day = F.col(day_column)
-    begun = F.filter("stretches", lambda one: one["first_date"] < day)
-    recent = F.filter("begun", lambda one: F.datediff(day, one["last_date"]) <= lookback_days)
-    return (
-        join_lookup(events, stretches, "person_id", "left", keys_from)
-        .withColumn("begun", begun)
-        .select(
-            *events.columns,
-            score_of(recent["category_id"], weights).alias("lookback_score"),
-            score_of(F.array_distinct("begun.category_id"), weights).alias("baseline_score"),
-        )
-    )
+
+def _score_changes(hits: DataFrame, weights: Weights, lookback_days: int) -> DataFrame:
+    """The amounts `_lookback` and `_baseline` by which a person's two scores change on `_day`.
+
+    While a category's hits come at most `lookback_days` apart, it stays in the look-back without a break. So each
+    such period adds its weight the day after it begins and takes it away when its last hit has aged out.
+    """
+    periods = assign_weights(_merge_hits(hits, F.col("condition_start_date"), lookback_days), weights)
+    weight = F.col("weight")
+
+    def change(day: Column, lookback: Column, baseline: Column) -> Column:
+        return F.struct(day.alias("_day"), lookback.alias("_lookback"), baseline.alias("_baseline"))
+
+    rise = change(F.date_add("first_date", 1), weight, F.when(F.col("period") == 0, weight).otherwise(0))
+    fall = change(F.date_add("last_date", lookback_days + 1), -weight, F.lit(0))
+    return periods.select("person_id", F.inline(F.array(rise, fall)))
 
 
-def progressions(hits: DataFrame) -> DataFrame:
+def progressions(hits: DataFrame, category_ids: Sequence[int]) -> DataFrame:
     """For each ordered pair of categories: the persons in whom the second began later, and the median days between.
 
-    Pairs are formed inside a person's onset list, which the code set bounds. The median is exact; it is taken from
+    Pairs are formed inside a person's onset vector, which the code set bounds. The median is exact; it is taken from
     a histogram of days, so no group holds more values than the calendar has days.
     """
     pairs = (
-        onset_lists(hits)
-        .select("onsets", F.inline("onsets").alias("from_category", "from_date"))
-        .select("from_category", "from_date", F.inline("onsets").alias("to_category", "to_date"))
+        onset_vectors(hits, category_ids)
+        .select("onsets", explode_vector("onsets", category_ids, "from_date"))
+        .withColumnRenamed("category_id", "from_category")
+        .select("from_category", "from_date", explode_vector("onsets", category_ids, "to_date"))
+        .withColumnRenamed("category_id", "to_category")
         .where(F.col("from_date") < F.col("to_date"))
     )
     histogram = pairs.groupBy("from_category", "to_category", F.datediff("to_date", "from_date").alias("days")).count()

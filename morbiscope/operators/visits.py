@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from morbiscope.codesets import CodeSet
 from morbiscope.functions.scores import Weights, score_of, weight_of
 from morbiscope.operators.matching import guarded_matches
-from morbiscope.operators.timelines import categories_before, onset_lists
+from morbiscope.operators.timelines import score_before
 
 # The OMOP concept of a hospital stay.
 INPATIENT = 9201
@@ -54,10 +54,9 @@ def case_mix(visits: DataFrame, hits: DataFrame, weights: Weights) -> DataFrame:
     The percentiles are exact and come from a histogram of scores.
     """
     seen = visits.select("care_site_id", F.trunc("visit_start_date", "year").alias("year_start"), "person_id").distinct()
-    year_end_score = score_of(categories_before(F.add_months("year_start", 12)), weights)
     histogram = (
-        seen.join(onset_lists(hits), "person_id", "left")
-        .groupBy("care_site_id", F.year("year_start").alias("visit_year"), year_end_score.alias("score"))
+        score_before(seen, "add_months(year_start, 12)", hits, weights, "score")
+        .groupBy("care_site_id", F.year("year_start").alias("visit_year"), "score")
         .agg(F.count("*").alias("persons"))
     )
     site_year = Window.partitionBy("care_site_id", "visit_year")
@@ -93,10 +92,9 @@ def readmission_rates(visits: DataFrame, hits: DataFrame, weights: Weights, with
     )
     following_days = Window.partitionBy("person_id").orderBy(F.unix_date("day")).rangeBetween(1, within_days)
     discharges = days.withColumn("readmitted", F.max("admitted").over(following_days)).where(F.col("stays") > 0)
-    discharge_score = score_of(categories_before(F.date_add("day", 1)), weights)
     counts = (
-        discharges.join(onset_lists(hits), "person_id", "left")
-        .groupBy(discharge_score.alias("discharge_score"))
+        score_before(discharges, "date_add(day, 1)", hits, weights, "discharge_score")
+        .groupBy("discharge_score")
         .agg(
             F.sum("stays").alias("stay_count"),
             F.sum(F.when(F.col("readmitted"), F.col("stays")).otherwise(0)).alias("readmitted_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from morbiscope.codesets import DATABASE_RULES
 from morbiscope.operators import audit_trail, code_set_tables, matching
 from morbiscope.operators.eligibility import eligible_rows
-from morbiscope.operators.hits import find_hits, matched_codes, person_categories
+from morbiscope.operators.hits import counted_prefixes, find_hits, matched_codes, person_categories
 from morbiscope.operators.scoring import assign_weights
 from morbiscope.sources.tables import Tables
 
@@ -54,9 +54,8 @@ def ambiguous_v_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_code_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach categories and weights to the prefixes that count for each patient."""
     tables = Tables(spark, data_dir)
-    prefixes = matching.union_parent_prefixes(matched_codes(*tables.scoring_inputs), tables.code_set)
-    kept = matching.drop_ambiguous_v_codes(prefixes).select("person_id", "prefix", "vocabulary")
-    return assign_weights(matching.lookup_categories(kept, tables.code_set), tables.code_set.weights())
+    categorised = matching.lookup_categories(counted_prefixes(*tables.scoring_inputs), tables.code_set)
+    return assign_weights(categorised, tables.code_set.weights())
 
 
 def category_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def score_age_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add points for age to each study entry's baseline score."""
     tables = Tables(spark, data_dir)
     entries, hits = tables.read("cohort_entries"), find_hits(*tables.scoring_inputs)
-    baseline = cohorts.baseline(entries, hits, birth_dates(tables.persons))
+    baseline = cohorts.baseline(entries, hits, tables.code_set, birth_dates(tables.persons))
     return cohorts.age_adjusted_scores(baseline, tables.code_set.weights())
 
 
@@ -28,7 +28,8 @@ def cohort_baseline_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each category's baseline prevalence between the treated and the comparator cohort."""
     tables = Tables(spark, data_dir)
     arms = cohorts.study_arms(tables.read("cohort_entries"))
-    return cohorts.balance(cohorts.baseline(arms, find_hits(*tables.scoring_inputs)), tables.code_set)
+    baseline = cohorts.baseline(arms, find_hits(*tables.scoring_inputs), tables.code_set)
+    return cohorts.balance(baseline, tables.code_set)
 
 
 def matched_comparators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +65,4 @@ def score_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _baseline_with_deaths(tables: Tables) -> DataFrame:
     deaths = outcomes.death_dates(tables.read("deaths"))
-    return cohorts.baseline(tables.read("cohort_entries"), find_hits(*tables.scoring_inputs), deaths)
+    return cohorts.baseline(tables.read("cohort_entries"), find_hits(*tables.scoring_inputs), tables.code_set, deaths)

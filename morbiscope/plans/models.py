@@ -35,7 +35,7 @@ def learned_mortality_risk(
     """
     earlier = F.col("index_date") < parse_date(train_until, "train_until")
     tables = Tables(spark, data_dir)
-    columns = ["entry_id", "index_date", "age", "gender_concept_id", "category_ids", "died"]
+    columns = ["entry_id", "index_date", "age", "gender_concept_id", "flags", "died"]
     entries = materialize(outcomes.one_year_outcome(_entries_with_deaths(tables)).select(columns))
     model_folder = new_folder(spark, "mortality_model", output_folder(spark, output_dir, "models"))
     logistic.train_risk_model(entries.where(earlier), tables.code_set).save(model_folder)
@@ -55,11 +55,13 @@ def learned_morbidity_clusters(spark: SparkSession, data_dir: str, *, cluster_co
     return clusters.morbidity_clusters(categories, tables.code_set.category_ids, cluster_count)
 
 
+def _with_features(tables: Tables, entries: DataFrame, *person_facts: DataFrame) -> DataFrame:
+    return model_entries(entries, find_hits(*tables.scoring_inputs), tables.persons, tables.code_set, *person_facts)
+
+
 def _entries_with_deaths(tables: Tables) -> DataFrame:
-    deaths = outcomes.death_dates(tables.read("deaths"))
-    return model_entries(tables.read("cohort_entries"), find_hits(*tables.scoring_inputs), tables.persons, deaths)
+    return _with_features(tables, tables.read("cohort_entries"), outcomes.death_dates(tables.read("deaths")))
 
 
 def _propensities(tables: Tables) -> DataFrame:
-    arms = study_arms(tables.read("cohort_entries"))
-    return logistic.propensities(model_entries(arms, find_hits(*tables.scoring_inputs), tables.persons), tables.code_set)
+    return logistic.propensities(_with_features(tables, study_arms(tables.read("cohort_entries"))))

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from morbiscope.codesets import MAIN_RULES, Rules
 from morbiscope.functions.dates import DateLike
@@ -12,7 +13,7 @@ from morbiscope.operators.eligibility import filter_date_window, filter_problem_
 from morbiscope.operators.hits import find_hits, matched_codes, person_categories
 from morbiscope.sources.exports import write_csv
 from morbiscope.sources.tables import Tables
-from morbiscope.sources.workspace import materialize, scratch_folder
+from morbiscope.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -71,11 +72,12 @@ def score_with_codes(
     Logs how many codes matched and how many patients were scored. With `export_dir`, also writes the rows as CSV.
     """
     diagnoses, persons, code_set = Tables(spark, data_dir).scoring_inputs
-    weights = code_set.weights(weight_column)
-    with scratch_folder(spark, "matched-codes") as scratch:
-        matched = materialize(matched_codes(filter_date_window(diagnoses, since, until), persons, code_set), scratch)
-        scores = materialize(scoring.score_with_codes(matched, code_set, weights))
-        log.info("%d distinct (person, prefix, vocabulary) matched; %d persons scored", matched.count(), scores.count())
+    matched = matched_codes(filter_date_window(diagnoses, since, until), persons, code_set)
+    listed = materialize(scoring.collect_person_codes(matched, code_set, code_set.weights(weight_column)))
+    is_scored = F.size("codes") > 0
+    counts = listed.agg(F.zeroifnull(F.sum("matched_count")), F.count_if(is_scored)).first()
+    log.info("%d distinct (person, prefix, vocabulary) matched; %d persons scored", *counts)
+    scores = listed.where(is_scored).drop("matched_count")
     if export_dir:
         write_csv(scores, export_dir, order_by="person_id")
     return scores

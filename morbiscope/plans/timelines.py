@@ -48,7 +48,8 @@ def category_episodes(spark: SparkSession, data_dir: str, *, gap_days: int = 30)
 
 def category_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which disease categories follow which, in how many patients and after how long."""
-    return timelines.progressions(find_hits(*Tables(spark, data_dir).scoring_inputs))
+    tables = Tables(spark, data_dir)
+    return timelines.progressions(find_hits(*tables.scoring_inputs), tables.code_set.category_ids)
 
 
 def approx_onset_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Scores stored by calendar year, with a record of the years that are complete."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morbiscope.functions.literals import literal_array
-from morbiscope.sources.exports import replacing
-from morbiscope.sources.schemas import ddl, empty_table
+from morbiscope.sources.exports import replacing, write_parquet
+from morbiscope.sources.schemas import SCORE_COLUMNS, ddl, empty_table
 from morbiscope.sources.upsert_table import UpsertTable
 
 COLUMNS = {"person_id": "bigint", "score_year": "int", "comorbidity_score": "bigint"}
@@ -24,15 +24,16 @@ class YearlyScoreTable:
     def complete_years(self) -> list[int]:
         return sorted(row.score_year for row in self.ledger.read().collect())
 
-    def reopen(self, years: Iterable[int]) -> None:
-        """Record years as missing, so that the next backfill replaces them."""
+    def reopen(self, years: Collection[int]) -> None:
+        """Record years as missing and empty their partitions, since a year may have no scores the next time."""
         self.ledger.merge(self._as_rows(years), delete_when=F.lit(True))
+        for year in years:
+            write_parquet(empty_table(self.spark, SCORE_COLUMNS), f"{self.path}/score_year={year:d}")
 
-    def write_years(self, scores: DataFrame, years: Iterable[int]) -> None:
+    def write_years(self, scores: DataFrame, years: Collection[int]) -> None:
         """Replace the partitions of `years` by their rows in `scores`, then record them as complete."""
-        years = list(years)
         # Rebalancing merges small years into few files and splits a large year over many tasks.
-        rows = scores.where(F.col("score_year").isin(years)).hint("rebalance", "score_year")
+        rows = scores.where(F.col("score_year").isin(*years)).hint("rebalance", "score_year")
         replacing(rows, self.path).option("partitionOverwriteMode", "dynamic").partitionBy("score_year").parquet(self.path)
         self.ledger.merge(self._as_rows(years))
 
@@ -43,5 +44,5 @@ class YearlyScoreTable:
         stored = self.spark.read.schema(ddl(COLUMNS)).parquet(self.path)
         return stored.where(F.col("score_year").isin(years)).select(*COLUMNS)
 
-    def _as_rows(self, years: Iterable[int]) -> DataFrame:
+    def _as_rows(self, years: Collection[int]) -> DataFrame:
         return self.spark.tvf.explode(literal_array(sorted(set(years)), "int")).toDF("score_year")

@@ -8,7 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from morbiscope.functions.literals import literal_array
 from morbiscope.functions.scores import Weights, score_of
+from morbiscope.functions.vectors import earliest_by_category, presence_by_category, score_of_flags
 from morbiscope.sources.schemas import SCORE_COLUMNS
 from morbiscope.sources.upsert_table import UpsertTable
 from morbiscope.streaming.job import StreamingJob
@@ -19,8 +21,9 @@ VISIT_SCORE_COLUMNS = {"visit_occurrence_id": "bigint", **SCORE_COLUMNS}
 
 
 def lifetime_scores(hits: DataFrame, weights: Weights, folder: str) -> StreamingJob:
-    """Keep every person's lifetime score. The state is each person's set of categories."""
-    scores = hits.groupBy("person_id").agg(score_of(F.collect_set("category_id"), weights).alias("comorbidity_score"))
+    """Keep every person's lifetime score. The state is one flag per person and category."""
+    flagged = hits.groupBy("person_id").agg(presence_by_category(weights).alias("flags"))
+    scores = flagged.withColumn("comorbidity_score", score_of_flags("flags", weights))
     return _job(scores, folder, "scores", SCORE_COLUMNS, ["person_id"])
 
 
@@ -30,11 +33,8 @@ def high_score_alerts(hits: DataFrame, weights: Weights, folder: str, threshold:
     The state is the earliest `recorded_at` of each of a person's categories. The alert is derived from it anew
     whenever the person has a hit, so a late row moves the alert back instead of raising a second one.
     """
-    earliest = [
-        F.expr(f"named_struct('at', min(IF(category_id = {category:d}, recorded_at, NULL)), 'weight', {weight:d})")
-        for category, weight in weights.items()
-    ]
-    firsts = F.array(*earliest).cast("array<struct<at: timestamp_ntz, weight: bigint>>")
+    earliest = earliest_by_category("recorded_at", "timestamp_ntz", weights)
+    firsts = F.arrays_zip(earliest, literal_array(weights.values(), "int")).cast("array<struct<at timestamp_ntz, weight int>>")
     per_person = (
         hits.where(F.isnotnull("recorded_at"))
         .groupBy("person_id")
