@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
 from morbiscope.operators.eligibility import filter_problem_list
+from morbiscope.operators.matching import keep_listed_codes
 from morbiscope.operators.scoring import score
 from morbiscope.operators.skew import join_lookup
 from morbiscope.sources.schemas import DIAGNOSIS_VALUES
@@ -28,6 +29,12 @@ def last_changes(changes: DataFrame, *also: Column) -> DataFrame:
     return latest.select("*", "last.*").drop("last")
 
 
+def able_to_score(rows: DataFrame, code_set: CodeSet) -> DataFrame:
+    """The diagnoses or changes on the problem list with a listed code. Dropping the rest first spares their shuffle."""
+    coded = filter_problem_list(rows).withColumn("code", F.col("condition_source_value"))
+    return keep_listed_codes(coded, code_set).drop("code")
+
+
 def apply_changes(diagnoses: DataFrame, changes: DataFrame) -> DataFrame:
     """The id and the six value columns of the diagnoses after the changes. Untouched rows keep their repeats."""
     untouched = join_lookup(diagnoses, changes.select(DIAGNOSIS_ID).distinct(), DIAGNOSIS_ID, "left_anti")
@@ -36,16 +43,18 @@ def apply_changes(diagnoses: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select(columns).unionByName(replacements.select(columns))
 
 
-def touched_persons(diagnoses: DataFrame, changes: DataFrame) -> DataFrame:
-    """The persons whose score the changes can alter: those who held a changed diagnosis or were given one."""
+def touched_persons(diagnoses: DataFrame, changes: DataFrame, code_set: CodeSet) -> DataFrame:
+    """The persons whose score the changes can alter: those who lose or are given a diagnosis that is able to score."""
     changed_ids = changes.select(DIAGNOSIS_ID).distinct()
-    former = join_lookup(filter_problem_list(diagnoses), changed_ids, DIAGNOSIS_ID, "left_semi")
-    return former.select("person_id").unionByName(filter_problem_list(changes).select("person_id")).dropna().distinct()
+    former = join_lookup(able_to_score(diagnoses, code_set), changed_ids, DIAGNOSIS_ID, "left_semi", keys_from=diagnoses)
+    return former.select("person_id").union(able_to_score(changes, code_set).select("person_id")).dropna().distinct()
 
 
-def rescore(touched: DataFrame, diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
-    """Score only the distinct persons in `touched`. Those left without a hit get a null score."""
-    their_diagnoses = join_lookup(filter_problem_list(diagnoses), touched, "person_id", "left_semi")
+def rescore(
+    touched: DataFrame, diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Score only the distinct persons in `touched`, null for those without a hit. `keys_from` is as in `join_lookup`."""
+    their_diagnoses = join_lookup(diagnoses, touched, "person_id", "left_semi", keys_from=keys_from)
     their_records = join_lookup(persons, touched, "person_id", "left_semi")
     return touched.join(score(their_diagnoses, their_records, code_set), "person_id", "left")
 

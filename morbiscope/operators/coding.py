@@ -15,6 +15,7 @@ from morbiscope.operators.eligibility import (
     on_problem_list,
     with_short_names,
 )
+from morbiscope.operators.hits import person_categories
 from morbiscope.operators.skew import top_per_group
 
 
@@ -67,6 +68,27 @@ def missing_from_problem_list(all_source_hits: DataFrame) -> DataFrame:
     return evidence.where(~F.col("is_listed")).drop("is_listed")
 
 
+def source_agreement(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
+    """Per category with a hit: the persons found by the problem list, by other sources and by both, and Cohen's kappa.
+
+    Kappa is taken over all persons with a birth date, since no source can find the others.
+    """
+    found = person_categories(diagnoses, persons, code_set, by=[on_problem_list().alias("listed")], all_sources=True)
+    per_person = found.groupBy("person_id", "category_id").agg(
+        F.some("listed").alias("on_list"), F.some(~F.col("listed")).alias("elsewhere")
+    )
+    counts = per_person.groupBy("category_id").agg(
+        F.count_if(F.col("on_list") & F.col("elsewhere")).alias("both_count"),
+        F.count_if(~F.col("elsewhere")).alias("problem_list_only"),
+        F.count_if(~F.col("on_list")).alias("other_sources_only"),
+    )
+    both, list_only, other_only = (F.col(name).cast("double") for name in counts.columns[1:])
+    scorable = persons.where(F.isnotnull("birth_datetime")).agg(F.count_distinct("person_id")).scalar()
+    on_list, elsewhere = both + list_only, both + other_only
+    disagreements_by_chance = on_list + elsewhere - 2 * on_list * elsewhere / scorable
+    return counts.withColumn("kappa", 1 - F.try_divide(list_only + other_only, disagreements_by_chance))
+
+
 def monthly_vocabulary_mix(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
     """Per category and start month: its hits by vocabulary, and their share of the month's eligible diagnoses."""
     matched = matching.match_categories(filter_problem_list(with_short_names(diagnoses)), code_set, how="left")

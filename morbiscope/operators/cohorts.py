@@ -3,16 +3,18 @@
 A *baseline* is a table of cohort entries, each with what was known about its person before its `index_date`.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
 from morbiscope.functions.dates import completed_years, decade
 from morbiscope.functions.scores import Weights, age_points
-from morbiscope.functions.vectors import explode_vector, flags_before, score_of_flags
+from morbiscope.functions.vectors import earliest_by_category, explode_vector, flags_before, score_of_flags
 from morbiscope.operators.population import person_attributes
 from morbiscope.operators.skew import join_lookup, number_rows
-from morbiscope.operators.timelines import onset_vectors, score_before
+from morbiscope.operators.timelines import onset_vectors, score_as_of, score_before
 
 TREATED = "treated"
 COMPARATOR = "comparator"
@@ -44,6 +46,32 @@ def age_adjusted_scores(baseline_with_births: DataFrame, weights: Weights) -> Da
     )
 
 
+def compare_lookbacks(entries: DataFrame, hits: DataFrame, weights: Weights, lengths: Iterable[int]) -> DataFrame:
+    """Per cohort and look-back length: the mean score, the share of entries at 0, and the share of baseline points."""
+    lookbacks = {str(days): days for days in lengths}
+    scored = score_as_of(entries, "index_date", hits, weights, lookbacks | {"baseline_score": None})
+    by_length = scored.unpivot(["cohort_name", "baseline_score"], list(lookbacks), "days", "score")
+    return by_length.groupBy("cohort_name", F.col("days").cast("int").alias("lookback_days")).agg(
+        F.count("*").alias("entry_count"),
+        F.avg("score").alias("mean_score"),
+        F.avg((F.col("score") == 0).cast("int")).alias("zero_share"),
+        F.try_divide(F.sum("score"), F.sum("baseline_score")).alias("captured_share"),
+    )
+
+
+def known_scores(entries: DataFrame, hits: DataFrame, weights: Weights) -> DataFrame:
+    """Per entry: the `baseline_score`, and the `known_score` over the hits also recorded before `index_date`."""
+    known_from = "IF(recorded_at IS NULL, NULL, greatest(condition_start_date, CAST(recorded_at AS date)))"
+    dates = hits.groupBy("person_id").agg(
+        earliest_by_category("condition_start_date", "date", weights).alias("baseline"),
+        earliest_by_category(known_from, "date", weights).alias("known"),
+    )
+    kinds = ("baseline", "known")
+    joined = join_lookup(entries, dates, "person_id", "left", spread_by=["index_date"])
+    flagged = joined.withColumns({kind: flags_before(kind, "index_date", weights) for kind in kinds})
+    return flagged.select("entry_id", *[score_of_flags(kind, weights).alias(f"{kind}_score") for kind in kinds])
+
+
 def balance(arms_baseline: DataFrame, code_set: CodeSet, entry_weight: Column | None = None) -> DataFrame:
     """For every category: its baseline share in both arms, and their standardized difference.
 

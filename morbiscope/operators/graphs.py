@@ -38,9 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with scratch_folder(edges.sparkSession, "components") as scratch:
         remaining = materialize(_undirected(edges), scratch)
-        renamings = [_choose_names(remaining, seed=0)]
+        renamings = [_choose_names(remaining, step=0)]
         while not (remaining := materialize(_rename_ends(remaining, renamings[-1]), scratch)).isEmpty():
-            renamings.append(_choose_names(remaining, seed=len(renamings)))
+            renamings.append(_choose_names(remaining, step=len(renamings)))
 
         names = renamings.pop()
         for earlier in reversed(renamings):
@@ -58,15 +58,18 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where("source != target").select(*ends).distinct()
 
 
-def _choose_names(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    source_hash, target_hash = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
-    offers = edges.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        F.when(source_hash < target_hash, F.col("source")).otherwise(F.col("target")).alias("name"),
-        F.least(source_hash, target_hash).alias("hash"),
-    )
-    return offers.groupBy("node").agg(F.min_by("name", "hash").alias("name"))
+def _choose_names(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, the one with the lowest hash among itself and its neighbours.
+
+    In every second step a node with one neighbour takes that neighbour regardless, which collapses a star of any
+    size at once. Doing so always would make the two nodes of a pair swap names for ever.
+    """
+    nodes = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)").groupBy("node")
+    best = nodes.agg(F.min_by("other", F.xxhash64(F.lit(step), "other")).alias("other"), F.count("*").alias("degree"))
+    defers = F.xxhash64(F.lit(step), "other") < F.xxhash64(F.lit(step), "node")
+    if step % 2:
+        defers |= F.col("degree") == 1
+    return best.select("node", F.when(defers, F.col("other")).otherwise(F.col("node")).alias("name"))
 
 
 def _rename_ends(edges: DataFrame, names: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def frequent_sets(categories: DataFrame, min_percent: int = 1, min_persons: int
     baskets = materialize(category_lists(categories).select("category_ids"))
     total = baskets.count()
     needed = max(min_persons, -(-total * min_percent // 100))
-    # FP-growth rounds the support up to a count; aiming half a person low keeps float error out of that.
+    # FP-growth takes the ceiling of support times total; aiming half a person low keeps float error out of that.
     support = min(1.0, (needed - 0.5) / max(total, 1))
     found = FPGrowth(itemsCol="category_ids", minSupport=support).fit(baskets).freqItemsets
     return found.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(

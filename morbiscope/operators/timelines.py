@@ -4,11 +4,12 @@ Hits are reduced to one row per person, category and calendar block before any w
 the calendar bound a person's share of a window, however many diagnoses they have.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from morbiscope.errors import InputError
 from morbiscope.functions.literals import literal_array
 from morbiscope.functions.scores import Weights
 from morbiscope.functions.vectors import earliest_by_category, explode_vector, flags_before, score_of_flags
@@ -78,7 +79,7 @@ def rolling_scores(monthly_categories: DataFrame, weights: Weights, months: int
 
 
 def _merge_hits(hits: DataFrame, end: Column, gap_days: int, **counts: Column) -> DataFrame:
-    """Merge a person's hits of one category into periods more than `gap_days` apart, numbered from 0.
+    """Merge a person's hits of one category into periods (first_date, last_date) more than `gap_days` apart.
 
     Hits that start within one block of `gap_days + 1` calendar days always share a period, so a plain aggregate
     merges those first. Each of `counts` is an aggregate per block, added up per period.
@@ -101,6 +102,7 @@ def _merge_hits(hits: DataFrame, end: Column, gap_days: int, **counts: Column) -
             F.max("last_date").alias("last_date"),
             *[F.sum(name).alias(name) for name in counts],
         )
+        .drop("period")
     )
 
 
@@ -111,7 +113,7 @@ def episodes(hits: DataFrame, gap_days: int = 30) -> DataFrame:
     """
     end = F.greatest("condition_start_date", "condition_end_date")
     merged = _merge_hits(hits, end, gap_days, diagnosis_count=F.count_distinct("condition_occurrence_id"))
-    return merged.drop("period").withColumnsRenamed({"first_date": "episode_start", "last_date": "episode_end"})
+    return merged.withColumnsRenamed({"first_date": "episode_start", "last_date": "episode_end"})
 
 
 def score_as_of(
@@ -119,41 +121,57 @@ def score_as_of(
     day_column: str,
     hits: DataFrame,
     weights: Weights,
-    lookback_days: int = YEAR_DAYS,
+    lookbacks: Mapping[str, int | None],
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add two scores to dated events of persons. Hits on the event's own day count in neither.
+    """Add to dated events of persons one score for each entry of `lookbacks`, in a column named by its key.
 
-    `baseline_score` covers all earlier hits, `lookback_score` those of the `lookback_days` before. Events are not
-    joined to hits: they are sorted in among the days on which their person's scores change, and read the running
-    totals. A person with very many events is cut into pieces that each get all the changes; `keys_from` is as in
-    `join_lookup`.
+    A look-back of n covers the hits that start 1 to n days before the event, and None all earlier hits. Events are
+    not joined to hits: they are sorted in among the days on which their person's scores change, and read the
+    running totals. A person with very many events is cut into pieces that each get all the changes; `keys_from`
+    is as in `join_lookup`.
     """
+    if any(days is not None and days < 1 for days in lookbacks.values()):
+        raise InputError("a look-back must be at least one day long")
     salting = Salting(events if keys_from is None else keys_from, "person_id")
-    asked = salting.scatter(events, [day_column]).withColumn("_day", F.col(day_column))
-    changes = salting.replicate(_score_changes(hits, weights, lookback_days))
-    changes_first = Window.partitionBy(*salting.columns).orderBy("_day", F.isnull("_baseline"))
+    asked = salting.scatter(events, [day_column]).withColumns({"_day": F.col(day_column), "_is_event": F.lit(True)})
+    changes = salting.replicate(_score_changes(hits, weights, lookbacks))
+    changes_first = Window.partitionBy(*salting.columns).orderBy("_day", F.asc_nulls_first("_is_event"))
     so_far = changes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {f"{kind}_score": F.sum(F.zeroifnull(f"_{kind}")).over(so_far) for kind in ("lookback", "baseline")}
+    totals = {name: F.sum(F.zeroifnull(name)).over(so_far) for name in lookbacks}
     swept = asked.unionByName(changes, allowMissingColumns=True).withColumns(totals)
-    return swept.where(F.isnull("_baseline")).select(*events.columns, *totals)
+    return swept.where("_is_event").select(*events.columns, *lookbacks)
 
 
-def _score_changes(hits: DataFrame, weights: Weights, lookback_days: int) -> DataFrame:
-    """The amounts `_lookback` and `_baseline` by which a person's two scores change on `_day`.
+def _score_changes(hits: DataFrame, weights: Weights, lookbacks: Mapping[str, int | None]) -> DataFrame:
+    """The amounts by which a person's scores change on `_day`, in one column per look-back.
 
-    While a category's hits come at most `lookback_days` apart, it stays in the look-back without a break. So each
-    such period adds its weight the day after it begins and takes it away when its last hit has aged out.
+    A category enters a look-back the day after a hit, unless an earlier hit still holds it there, and leaves when
+    the hit ages out, unless a later one has come. Hits closer together than the shortest look-back act as one.
     """
-    periods = assign_weights(_merge_hits(hits, F.col("condition_start_date"), lookback_days), weights)
-    weight = F.col("weight")
+    shortest = min(filter(None, lookbacks.values()), default=YEAR_DAYS)
+    in_order = Window.partitionBy("person_id", "category_id").orderBy("first_date")
+    periods = assign_weights(_merge_hits(hits, F.col("condition_start_date"), shortest), weights).withColumns(
+        {
+            "gap_before": F.datediff("first_date", F.lag("last_date").over(in_order)),
+            "gap_after": F.datediff(F.lead("first_date").over(in_order), "last_date"),
+        }
+    )
+
+    def weight_unless_bridged(gap: str, days: int | None) -> Column:
+        return F.when(F.isnotnull(gap) if days is None else F.col(gap) <= days, 0).otherwise(F.col("weight"))
 
-    def change(day: Column, lookback: Column, baseline: Column) -> Column:
-        return F.struct(day.alias("_day"), lookback.alias("_lookback"), baseline.alias("_baseline"))
+    def change(day: Column, amounts: Mapping[str, Column]) -> Column:
+        return F.struct(day.alias("_day"), *[F.lit(amounts.get(name, 0)).alias(name) for name in lookbacks])
 
-    rise = change(F.date_add("first_date", 1), weight, F.when(F.col("period") == 0, weight).otherwise(0))
-    fall = change(F.date_add("last_date", lookback_days + 1), -weight, F.lit(0))
-    return periods.select("person_id", F.inline(F.array(rise, fall)))
+    rises = {name: weight_unless_bridged("gap_before", days) for name, days in lookbacks.items()}
+    falls = [
+        change(F.date_add("last_date", days + 1), {name: -weight_unless_bridged("gap_after", days)})
+        for name, days in lookbacks.items()
+        if days is not None
+    ]
+    changes = periods.select("person_id", F.inline(F.array(change(F.date_add("first_date", 1), rises), *falls)))
+    return changes.where(sum(F.abs(name) for name in lookbacks) > 0)
 
 
 def progressions(hits: DataFrame, category_ids: Sequence[int]) -> DataFrame:

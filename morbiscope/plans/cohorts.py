@@ -1,5 +1,7 @@
 """Jobs for cohort studies, where each entry is judged by what was known before its own index date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from morbiscope.operators import cohorts, outcomes, timelines
@@ -12,8 +14,29 @@ def score_cohort_lookback(spark: SparkSession, data_dir: str, *, lookback_days:
     """Score each study entry on the diagnoses before its index date, within a look-back and over all time."""
     tables = Tables(spark, data_dir)
     entries, hits = tables.read("cohort_entries"), find_hits(*tables.scoring_inputs)
-    scored = timelines.score_as_of(entries, "index_date", hits, tables.code_set.weights(), lookback_days)
-    return scored.select("entry_id", "person_id", "lookback_score", "baseline_score")
+    lookbacks = {"lookback_score": lookback_days, "baseline_score": None}
+    scored = timelines.score_as_of(entries, "index_date", hits, tables.code_set.weights(), lookbacks)
+    return scored.select("entry_id", "person_id", *lookbacks)
+
+
+def score_lookback_sensitivity(
+    spark: SparkSession, data_dir: str, *, lookback_days: Sequence[int] = (90, 180, 365, 730, 1825)
+) -> DataFrame:
+    """Show how much of each cohort's baseline burden look-backs of different lengths capture, to help choose one."""
+    tables = Tables(spark, data_dir)
+    entries, hits = tables.read("cohort_entries"), find_hits(*tables.scoring_inputs)
+    return cohorts.compare_lookbacks(entries, hits, tables.code_set.weights(), lookback_days)
+
+
+def score_known_at_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each entry's baseline score beside the score that the record showed on its index date.
+
+    Diagnoses are often entered long after they began. A prediction model that is trained on the baseline score
+    therefore knows more than it will when it is used.
+    """
+    tables = Tables(spark, data_dir)
+    entries, hits = tables.read("cohort_entries"), find_hits(*tables.scoring_inputs)
+    return cohorts.known_scores(entries, hits, tables.code_set.weights())
 
 
 def score_age_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,23 @@ SELECT entry_id, person_id,
     baseline_score
 FROM entries"""
 
+SCORE_LOOKBACK_SENSITIVITY = f"""
+WITH {ENTRIES},
+scored AS (
+    SELECT *, {score_where("e.person_id", "index_date - condition_start_date BETWEEN 1 AND lookback_days")} AS score
+    FROM (SELECT *, unnest([90, 180, 365, 730, 1825]) AS lookback_days FROM entries) AS e
+)
+SELECT cohort_name, lookback_days, count(*) AS entry_count, avg(score) AS mean_score,
+    count(*) FILTER (score = 0) / count(*) AS zero_share, sum(score) / nullif(sum(baseline_score), 0) AS captured_share
+FROM scored
+GROUP BY ALL"""
+
+SCORE_KNOWN_AT_ENTRY = f"""
+WITH {ENTRIES}
+SELECT entry_id, baseline_score,
+    {score_where("entries.person_id", "condition_start_date < index_date AND recorded_at < index_date")} AS known_score
+FROM entries"""
+
 SCORE_AGE_ADJUSTED = f"""
 WITH {ENTRIES}
 SELECT entry_id,

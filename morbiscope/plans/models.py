@@ -8,7 +8,7 @@ from morbiscope.functions.dates import DateLike, parse_date
 from morbiscope.models import clusters, hazards, logistic
 from morbiscope.models.features import model_entries
 from morbiscope.operators import outcomes
-from morbiscope.operators.cohorts import study_arms
+from morbiscope.operators.cohorts import balance, study_arms
 from morbiscope.operators.hits import find_hits, person_categories
 from morbiscope.sources.tables import Tables
 from morbiscope.sources.workspace import materialize, new_folder, output_folder
@@ -48,6 +48,12 @@ def learned_treatment_propensity(spark: SparkSession, data_dir: str) -> DataFram
     return _propensities(Tables(spark, data_dir)).select("entry_id", "propensity", "inverse_weight")
 
 
+def learned_weighted_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the propensity weights work: the baseline balance of the two arms once they are applied."""
+    tables = Tables(spark, data_dir)
+    return balance(_propensities(tables), tables.code_set, entry_weight=F.col("inverse_weight"))
+
+
 def learned_morbidity_clusters(spark: SparkSession, data_dir: str, *, cluster_count: int = 6) -> DataFrame:
     """Group the patients who have several diseases into patterns of multimorbidity."""
     tables = Tables(spark, data_dir)

@@ -44,6 +44,11 @@ def problem_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coding.missing_from_problem_list(find_hits(*Tables(spark, data_dir).scoring_inputs, all_sources=True))
 
 
+def category_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure for each category how well the problem list agrees with the other sources of diagnoses."""
+    return coding.source_agreement(*Tables(spark, data_dir).scoring_inputs)
+
+
 def vocabulary_transition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each category's monthly share of diagnoses, to reveal breaks at the change from ICD-9 to ICD-10."""
     return coding.monthly_vocabulary_mix(*Tables(spark, data_dir).scoring_inputs)

@@ -93,6 +93,26 @@ SELECT person_id, category_id, count(DISTINCT condition_occurrence_id) AS diagno
 FROM all_source_hits ANTI JOIN categories USING (person_id, category_id)
 GROUP BY ALL"""
 
+CATEGORY_SOURCE_AGREEMENT = f"""
+WITH {TERMS},
+elsewhere AS (
+    SELECT DISTINCT person_id, category_id, weight
+    FROM all_source_hits
+    WHERE condition_type_concept_id IS DISTINCT FROM 32840
+),
+verdicts AS (
+    SELECT category_id, IF(categories.weight IS NULL, 0, 1) AS a, IF(elsewhere.weight IS NULL, 0, 1) AS b
+    FROM (SELECT *, unnest((SELECT list(DISTINCT category_id) FROM all_source_hits)) AS category_id FROM births)
+    LEFT JOIN categories USING (person_id, category_id)
+    LEFT JOIN elsewhere USING (person_id, category_id)
+    WHERE birth_date IS NOT NULL
+)
+SELECT category_id, count(*) FILTER (a + b = 2) AS both_count, count(*) FILTER (a > b) AS problem_list_only,
+    count(*) FILTER (b > a) AS other_sources_only,
+    1 - avg(abs(a - b)) / nullif(avg(a) * (1 - avg(b)) + avg(b) * (1 - avg(a)), 0) AS kappa
+FROM verdicts
+GROUP BY ALL"""
+
 VOCABULARY_TRANSITION = f"""
 WITH {TERMS},
 months AS (

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import MAIN_RULES, Rules
+from morbiscope.errors import require_columns
 from morbiscope.functions.dates import DateLike
+from morbiscope.functions.scores import score_code_array
 from morbiscope.operators import scoring, study_sets, visits
 from morbiscope.operators.concepts import attach_vocabulary
 from morbiscope.operators.eligibility import filter_date_window, filter_problem_list
@@ -83,6 +85,19 @@ def score_with_codes(
     return scores
 
 
+def score_stored_code_lists(
+    spark: SparkSession, data_dir: str, *, lists_dir: str | None = None, weight_column: str = "revised_weight"
+) -> DataFrame:
+    """Rescore patients under other weights from their stored code lists, without reading the diagnoses again.
+
+    `lists_dir` is a Parquet copy of the result of `score_with_codes`; without it, that job runs first.
+    """
+    rescored = score_code_array("codes", Tables(spark, data_dir).code_set, weight_column)
+    lists = spark.read.parquet(lists_dir) if lists_dir else score_with_codes(spark, data_dir)
+    require_columns(lists, "the table of code lists", ["person_id", "codes", "comorbidity_score"])
+    return lists.select("person_id", F.col("comorbidity_score").alias("stored_score"), rescored.alias("new_score"))
+
+
 def score_stock_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a standard OMOP diagnosis table, which has no vocabulary column, by looking that up in `concepts`."""
     tables = Tables(spark, data_dir)

@@ -48,6 +48,9 @@ SELECT person_id, CAST(sum(weight) AS BIGINT) AS comorbidity_score, CAST(sum(rev
 FROM (SELECT DISTINCT person_id, category_id, weight, revised_weight FROM hits)
 GROUP BY person_id"""
 
+SCORE_STORED_CODE_LISTS = f"""
+SELECT person_id, comorbidity_score AS stored_score, revised_score AS new_score FROM ({SCORE_REVISED_WEIGHTS})"""
+
 SCORE_SEVERITY_HIERARCHY = f"""
 WITH {TERMS},
 judged AS (

@@ -102,7 +102,8 @@ def score_incremental_upsert(spark: SparkSession, data_dir: str, *, output_dir:
         stored.replace(scoring.score(diagnoses, persons, code_set))
     before = stored.read()
     with scratch_folder(spark, "touched-persons") as scratch:
-        touched = materialize(changes.touched_persons(diagnoses, feed), scratch)
-        rescored = changes.rescore(touched, changes.apply_changes(diagnoses, feed), persons, code_set)
+        touched = materialize(changes.touched_persons(diagnoses, feed, code_set), scratch)
+        changed = changes.apply_changes(changes.able_to_score(diagnoses, code_set), feed)
+        rescored = changes.rescore(touched, changed, persons, code_set, keys_from=diagnoses)
         stored.merge(rescored, delete_when=F.isnull("comorbidity_score"))
     return changes.score_differences(before, stored.read())

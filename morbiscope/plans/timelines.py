@@ -19,14 +19,10 @@ def score_at_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     visits = tables.read("visits")
     starts = visits.select("visit_occurrence_id", "person_id", "visit_start_date").distinct()
-    hits = find_hits(*tables.scoring_inputs)
-    scored = timelines.score_as_of(starts, "visit_start_date", hits, tables.code_set.weights(), keys_from=visits)
-    return scored.select(
-        "visit_occurrence_id",
-        "person_id",
-        F.col("baseline_score").alias("prior_score"),
-        F.col("lookback_score").alias("past_year_score"),
-    )
+    hits, weights = find_hits(*tables.scoring_inputs), tables.code_set.weights()
+    lookbacks = {"prior_score": None, "past_year_score": timelines.YEAR_DAYS}
+    scored = timelines.score_as_of(starts, "visit_start_date", hits, weights, lookbacks, keys_from=visits)
+    return scored.drop("visit_start_date")
 
 
 def score_rolling_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ SCHEMAS = {
         "claim_codes": "array<string>",
         "claim_vocabulary_id": "string",
     },
-    "deaths": {"person_id": "bigint", "death_date": "date"},
+    "deaths": {"person_id": "bigint", "death_date": "date", "death_source": "string"},
     "cohort_entries": {
         "entry_id": "bigint",
         "cohort_name": "string",
@@ -59,7 +59,12 @@ SCHEMAS = {
         **DIAGNOSIS_VALUES,
     },
     "diagnosis_lines": {"line_id": "bigint", "file_name": "string", "line_text": "string"},
-    "person_links": {"person_id": "bigint", "other_person_id": "bigint"},
+    "person_links": {
+        "link_id": "bigint",
+        "person_id": "bigint",
+        "other_person_id": "bigint",
+        "linked_at": "timestamp_ntz",
+    },
     "code_set": {
         "category_id": "bigint",
         "category": "string",
@@ -69,7 +74,13 @@ SCHEMAS = {
         "superseded_by": "bigint",
     },
     "study_code_sets": {"code_set_name": "string", "category": "string", "prefix": "string", "weight": "int"},
-    "concepts": {"concept_id": "bigint", "vocabulary_id": "string", "concept_code": "string"},
+    "concepts": {
+        "concept_id": "bigint",
+        "concept_name": "string",
+        "vocabulary_id": "string",
+        "concept_code": "string",
+        "standard_concept": "string",
+    },
     "concept_links": {
         "concept_id_1": "bigint",
         "concept_id_2": "bigint",

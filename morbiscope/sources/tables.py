@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from morbiscope.codesets import CodeSet
+from morbiscope.sources import files
 from morbiscope.sources.schemas import SCHEMAS, ddl
 
 
@@ -14,8 +15,10 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     A declared column that the files lack is left out. Spark would fill it with nulls, and a job that needs the
     column would then score nobody instead of failing. Undeclared columns keep their stored type.
     """
-    stored = spark.read.parquet(path).dtypes
-    columns = {column.lower(): SCHEMAS[name].get(column.lower(), data_type) for column, data_type in stored}
+    columns = SCHEMAS[name]
+    if set(files.parquet_columns(spark, path)) != set(columns):
+        stored = spark.read.parquet(path).dtypes
+        columns = {column.lower(): columns.get(column.lower(), data_type) for column, data_type in stored}
     return spark.read.schema(ddl(columns)).parquet(path)
 
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from morbiscope.sources import workspace
+from morbiscope.sources import files, workspace
 from morbiscope.sources.schemas import ddl, empty_table
 
 COMMIT_NAME = re.compile(r"(?P<version>[0-9]{12})-(?P<kind>delta|full)-[0-9a-f]+")
@@ -96,7 +96,7 @@ class UpsertTable:
         return [F.col(name).cast(data_type) for name, data_type in self.columns.items()]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        workspace.write_with_marker(rows, workspace.new_folder(self.spark, f"{version:012d}-{kind}", self.path))
+        files.write_with_marker(rows, workspace.new_folder(self.spark, f"{version:012d}-{kind}", self.path))
 
     def _scan(self, commits: Sequence[Commit], columns: Mapping[str, str]) -> DataFrame:
         if not commits:
@@ -105,11 +105,11 @@ class UpsertTable:
 
     def _commits(self) -> list[Commit]:
         """Every write that was begun, oldest first."""
-        names = filter(None, map(COMMIT_NAME.fullmatch, workspace.list_names(self.spark, self.path)))
+        names = filter(None, map(COMMIT_NAME.fullmatch, files.list_names(self.spark, self.path)))
         return [Commit(int(name["version"]), name["kind"], f"{self.path}/{name[0]}") for name in names]
 
     def _is_complete(self, commit: Commit) -> bool:
-        return workspace.is_complete(self.spark, commit.folder)
+        return files.is_complete(self.spark, commit.folder)
 
     def _needed_commits(self, version: int | None = None) -> list[Commit]:
         """The complete writes from `version` back to the nearest full one."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from morbiscope.errors import InputError
 from morbiscope.session import runs_in_one_process
+from morbiscope.sources.files import locate
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> st
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """Make a new shared folder for the length of a `with` block, then remove it."""
     folder = new_folder(spark, label)
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     try:
         yield folder
@@ -58,33 +59,3 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     folder = new_folder(spark, "table", parent)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def write_with_marker(rows: DataFrame, folder: str, **options: object) -> None:
-    """Write a new Parquet folder that `is_complete` will recognise, even where a cluster turns markers off."""
-    rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark finished writing `folder`."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
-
-
-def is_folder(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
-    return file_system.isDirectory(path)
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
-
-def _locate(spark: SparkSession, location: str):
-    """The Hadoop file system and path of a location, so that any store that Spark can write to works."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from morbiscope.sources import workspace
+from morbiscope.sources import files, workspace
 from morbiscope.sources.tables import Tables
 
 BATCHES = 3
@@ -18,19 +18,18 @@ def read_arrivals(tables: Tables, name: str, job_folder: str, batches: int = BAT
     is a single file is first cut into several inside `job_folder`, once, with its rows unchanged.
     """
     table, folder = tables.read(name), tables.path(name)
-    if not workspace.is_folder(tables.spark, folder):
+    if not files.is_folder(tables.spark, folder):
         folder = _cut_into_files(table, f"{job_folder}/arrivals/{name}", batches)
-    backlog = len(tables.spark.read.schema(table.schema).parquet(folder).inputFiles())
-    files_per_batch = min(max(backlog // batches, 1), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(files.count_files(tables.spark, folder) // batches, 1), MAX_FILES_PER_BATCH)
     return tables.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _cut_into_files(table: DataFrame, parent: str, files: int) -> str:
+def _cut_into_files(table: DataFrame, parent: str, pieces: int) -> str:
     """The folder with the pieces. A resumed job gets the same one again, because its checkpoint names the files."""
     spark = table.sparkSession
-    for attempt in workspace.list_names(spark, parent):
-        if workspace.is_complete(spark, f"{parent}/{attempt}"):
+    for attempt in files.list_names(spark, parent):
+        if files.is_complete(spark, f"{parent}/{attempt}"):
             return f"{parent}/{attempt}"
     folder = workspace.new_folder(spark, "files", parent)
-    workspace.write_with_marker(table, folder, maxRecordsPerFile=math.ceil(table.count() / files))
+    files.write_with_marker(table, folder, maxRecordsPerFile=math.ceil(table.count() / pieces))
     return folder

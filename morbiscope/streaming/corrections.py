@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
-from morbiscope.operators.changes import DIAGNOSIS_ID, is_deletion, last_changes, rescore
-from morbiscope.operators.eligibility import filter_problem_list
-from morbiscope.operators.matching import keep_listed_codes
+from morbiscope.operators.changes import DIAGNOSIS_ID, able_to_score, is_deletion, last_changes, rescore
 from morbiscope.operators.scoring import score
 from morbiscope.sources.schemas import DIAGNOSIS_VALUES, SCHEMAS, SCORE_COLUMNS
 from morbiscope.sources.upsert_table import UpsertTable
@@ -34,8 +32,7 @@ class ScoreCorrections(StreamingJob):
     def initialise(self, diagnoses: DataFrame) -> None:
         """Store the starting diagnoses and their scores, unless an earlier run did."""
         if not self.state.exists():
-            coded = filter_problem_list(diagnoses).withColumn("code", F.col("condition_source_value"))
-            listed = keep_listed_codes(coded, self.code_set).select(DIAGNOSIS_ID, *DIAGNOSIS_VALUES).distinct()
+            listed = able_to_score(diagnoses, self.code_set).select(DIAGNOSIS_ID, *DIAGNOSIS_VALUES).distinct()
             # A null `changed_at` sorts first, so any change overrides a starting row.
             unchanged = {name: F.lit(None) for name in STATE_COLUMNS if name not in listed.columns}
             self.state.replace(listed.withColumns(unchanged))
@@ -54,4 +51,5 @@ class ScoreCorrections(StreamingJob):
         holders = F.explode(F.array("person_id", "previous_person_id")).alias("person_id")
         touched = self.state.upserted_at(version).select(holders).dropna().distinct()
         current = self.state.read().where(~is_deletion())
-        super().apply(rescore(touched, current, self.persons, self.code_set), version)
+        rescored = rescore(touched, current, self.persons, self.code_set, keys_from=self.state.read(version=0))
+        super().apply(rescored, version)

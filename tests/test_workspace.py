@@ -4,7 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from morbiscope import InputError
-from morbiscope.sources import workspace
+from morbiscope.sources import files, workspace
 
 
 def session_without_checkpoint_folder(master):
@@ -37,6 +37,6 @@ def test_a_local_session_gets_a_folder_of_its_own():
 def test_scratch_tables_end_with_their_block(spark):
     with workspace.scratch_folder(spark, "test") as scratch:
         kept = workspace.materialize(workspace.materialize(spark.range(3), scratch))
-        assert len(workspace.list_names(spark, scratch)) == 1
-    assert not workspace.is_folder(spark, scratch)
+        assert len(files.list_names(spark, scratch)) == 1
+    assert not files.is_folder(spark, scratch)
     assert kept.count() == 3
