@@ -50,11 +50,13 @@ def touched_persons(diagnoses: DataFrame, changes: DataFrame, code_set: CodeSet)
     return former.select("person_id").union(able_to_score(changes, code_set).select("person_id")).dropna().distinct()
 
 
-def rescore(
-    touched: DataFrame, diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet, keys_from: DataFrame | None = None
-) -> DataFrame:
-    """Score only the distinct persons in `touched`, null for those without a hit. `keys_from` is as in `join_lookup`."""
-    their_diagnoses = join_lookup(diagnoses, touched, "person_id", "left_semi", keys_from=keys_from)
+def rows_of_persons(rows: DataFrame, touched: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """The rows that belong to the distinct persons in `touched`. `keys_from` is as in `join_lookup`."""
+    return join_lookup(rows, touched, "person_id", "left_semi", keys_from=keys_from, spread_by=[DIAGNOSIS_ID])
+
+
+def rescore(touched: DataFrame, their_diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
+    """The scores of the distinct persons in `touched`; null for those left without a hit."""
     their_records = join_lookup(persons, touched, "person_id", "left_semi")
     return touched.join(score(their_diagnoses, their_records, code_set), "person_id", "left")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
 from morbiscope.codesets.rules import ICD9, ICD10
-from morbiscope.functions.codes import cleaned, is_tidy
+from morbiscope.functions.codes import cleaned, dotless, is_tidy
 from morbiscope.operators import matching
 from morbiscope.operators.eligibility import (
     filter_on_or_after_birth,
@@ -49,10 +49,10 @@ def frequent_unlisted_codes(
     return frequent.select(F.col("item").alias("dotless_code"), F.col("count").alias("diagnosis_estimate"))
 
 
-def top_codes(hits: DataFrame, size: int = 10) -> DataFrame:
+def top_codes(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet, size: int = 10) -> DataFrame:
     """For each category, the `size` dotless codes that put the most persons into it."""
-    reach = matching.normalize_codes(hits).groupBy("category_id", "dotless_code")
-    counts = reach.agg(F.count_distinct("person_id").alias("person_count"))
+    reached = person_categories(diagnoses, persons, code_set, by=[dotless("code").alias("dotless_code")])
+    counts = reached.groupBy("category_id", "dotless_code").agg(F.count("*").alias("person_count"))
     top = top_per_group(counts, "category_id", [F.desc("person_count"), "dotless_code"], size, "code_rank")
     return top.select("category_id", "code_rank", "dotless_code", "person_count")
 

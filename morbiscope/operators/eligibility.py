@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from morbiscope.errors import require_columns
 from morbiscope.functions.dates import DateLike, parse_date
-from morbiscope.operators.skew import join_lookup
+from morbiscope.operators.skew import fits_broadcast, join_lookup
 
 # The OMOP type concept of the problem list.
 PROBLEM_LIST = 32840
@@ -55,8 +55,8 @@ def birth_dates(persons: DataFrame) -> DataFrame:
 
 def attach_birth_date(rows: DataFrame, persons: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add `birth_date` to every row, null for unknown persons. `keys_from` is as in `join_lookup`."""
-    births = birth_dates(persons)
-    return join_lookup(rows, births, "person_id", "left", keys_from=keys_from, spread_by=["condition_start_date"])
+    spread_by = [name for name in ("condition_occurrence_id", "condition_start_date") if name in rows.columns]
+    return join_lookup(rows, birth_dates(persons), "person_id", "left", keys_from=keys_from, spread_by=spread_by)
 
 
 def filter_on_or_after_birth(rows: DataFrame, persons: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
@@ -75,6 +75,19 @@ def groups_on_or_after_birth(rows: DataFrame, persons: DataFrame, *keys: Column
     return passing.drop("condition_start_date", "birth_date")
 
 
+def days_on_or_after_birth(rows: DataFrame, persons: DataFrame, *keys: str) -> DataFrame:
+    """The person, `keys`, start and `birth_date` of the rows that pass the birth rule, each at least once.
+
+    If the persons are too many to broadcast, repeats are merged first, so the calendar bounds a person's rows.
+    """
+    days, births = rows.select("person_id", *keys, "condition_start_date"), birth_dates(persons)
+    if fits_broadcast(births):
+        joined = days.join(F.broadcast(births), "person_id")
+    else:
+        joined = days.distinct().join(births, "person_id")
+    return joined.where(on_or_after_birth())
+
+
 def eligible_rows(diagnoses: DataFrame, persons: DataFrame) -> DataFrame:
     """The eligible diagnoses under their short column names, repeats included."""
     return filter_on_or_after_birth(filter_problem_list(with_short_names(diagnoses)), persons)

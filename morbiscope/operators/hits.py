@@ -1,7 +1,8 @@
 """Hits: the step that every score and report starts from.
 
 A *hit* pairs an eligible diagnosis with a category that lists one of the prefixes which its code matches and the
-guard keeps. Use `person_categories` when only the presence of a hit matters, and `find_hits` for dates or counts.
+guard keeps. Hits come at three grains, and the coarsest that will do is the cheapest: `person_categories` says
+whether there is one, `hit_days` on which days, and `find_hits` from which diagnoses.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from morbiscope.codesets import MAIN_RULES, CodeSet, Rules
 from morbiscope.operators.eligibility import (
+    days_on_or_after_birth,
     filter_on_or_after_birth,
     filter_problem_list,
     groups_on_or_after_birth,
@@ -42,6 +44,12 @@ def find_hits(
     return filter_on_or_after_birth(matched, persons, diagnoses if keys_from is None else keys_from)
 
 
+def hit_days(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet, *, rules: Rules = MAIN_RULES) -> DataFrame:
+    """One or more rows per (person_id, category_id, condition_start_date) with a hit, with `birth_date`."""
+    matched = _before_birth_rule(diagnoses, code_set, rules, all_sources=False)
+    return days_on_or_after_birth(matched, persons, "category_id")
+
+
 def person_categories(
     diagnoses: DataFrame,
     persons: DataFrame,

@@ -24,6 +24,10 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of `key`, null included, that would fill half an average shuffle partition on their own.
 
@@ -77,7 +81,7 @@ def join_lookup(
     left_semi or left_anti. Hot keys are looked for in `keys_from` if given: a table with the keys of `rows` that
     is cheaper to read, or static where they stream.
     """
-    if estimated_bytes(lookup) <= broadcast_threshold(lookup.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     salting = Salting(rows if keys_from is None else keys_from, key)
     if not salting.hot:

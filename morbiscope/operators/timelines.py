@@ -1,7 +1,8 @@
 """Disease burden over time.
 
 Hits are reduced to one row per person, category and calendar block before any window sees them, so the code set and
-the calendar bound a person's share of a window, however many diagnoses they have.
+the calendar bound a person's share of a window, however many diagnoses they have. `hits` may be the result of
+`hit_days`, except where diagnoses are counted, which takes `find_hits`.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

@@ -9,7 +9,7 @@ from morbiscope.models import clusters, hazards, logistic
 from morbiscope.models.features import model_entries
 from morbiscope.operators import outcomes
 from morbiscope.operators.cohorts import balance, study_arms
-from morbiscope.operators.hits import find_hits, person_categories
+from morbiscope.operators.hits import hit_days, person_categories
 from morbiscope.sources.tables import Tables
 from morbiscope.sources.workspace import materialize, new_folder, output_folder
 
@@ -62,7 +62,7 @@ def learned_morbidity_clusters(spark: SparkSession, data_dir: str, *, cluster_co
 
 
 def _with_features(tables: Tables, entries: DataFrame, *person_facts: DataFrame) -> DataFrame:
-    return model_entries(entries, find_hits(*tables.scoring_inputs), tables.persons, tables.code_set, *person_facts)
+    return model_entries(entries, hit_days(*tables.scoring_inputs), tables.persons, tables.code_set, *person_facts)
 
 
 def _entries_with_deaths(tables: Tables) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morbiscope.operators import population, visits
-from morbiscope.operators.hits import find_hits, person_categories
+from morbiscope.operators.hits import hit_days, person_categories
 from morbiscope.operators.scoring import score
 from morbiscope.sources.exports import write_parquet
 from morbiscope.sources.tables import Tables
@@ -32,13 +32,13 @@ def highest_scores_per_site(spark: SparkSession, data_dir: str, *, size: int = 2
 def site_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the disease burden of the patients that each care site saw in each year."""
     tables = Tables(spark, data_dir)
-    return visits.case_mix(tables.read("visits"), find_hits(*tables.scoring_inputs), tables.code_set.weights())
+    return visits.case_mix(tables.read("visits"), hit_days(*tables.scoring_inputs), tables.code_set.weights())
 
 
 def readmission_by_score(spark: SparkSession, data_dir: str, *, within_days: int = 30) -> DataFrame:
     """Relate the score at discharge from hospital to the rate of readmission."""
     tables = Tables(spark, data_dir)
-    hits = find_hits(*tables.scoring_inputs)
+    hits = hit_days(*tables.scoring_inputs)
     return visits.readmission_rates(tables.read("visits"), hits, tables.code_set.weights(), within_days)
 
 

@@ -36,7 +36,7 @@ def approx_frequent_unlisted_codes(spark: SparkSession, data_dir: str, *, min_sh
 
 def top_codes_per_category(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:
     """Show the source codes that put the most patients into each category."""
-    return coding.top_codes(find_hits(*Tables(spark, data_dir).scoring_inputs), size)
+    return coding.top_codes(*Tables(spark, data_dir).scoring_inputs, size)
 
 
 def problem_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

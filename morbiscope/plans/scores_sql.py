@@ -28,10 +28,10 @@ WITH {TERMS},
 with_parents AS (
     SELECT person_id, parent.prefix, vocabulary
     FROM triples JOIN (SELECT DISTINCT prefix FROM listed) AS parent ON starts_with(triples.prefix, parent.prefix)
-)
+),
+kept AS (SELECT * FROM with_parents WHERE {MAIN_GUARD})
 SELECT person_id, list(prefix ORDER BY prefix) AS codes, comorbidity_score
-FROM with_parents JOIN scores USING (person_id)
-WHERE {MAIN_GUARD}
+FROM kept JOIN {scores_of("kept JOIN listed USING (prefix)")} USING (person_id)
 GROUP BY ALL"""
 
 SCORE_STOCK_SCHEMA = f"""

@@ -103,7 +103,7 @@ def score_incremental_upsert(spark: SparkSession, data_dir: str, *, output_dir:
     before = stored.read()
     with scratch_folder(spark, "touched-persons") as scratch:
         touched = materialize(changes.touched_persons(diagnoses, feed, code_set), scratch)
-        changed = changes.apply_changes(changes.able_to_score(diagnoses, code_set), feed)
-        rescored = changes.rescore(touched, changed, persons, code_set, keys_from=diagnoses)
+        theirs = changes.rows_of_persons(changes.able_to_score(diagnoses, code_set), touched, keys_from=diagnoses)
+        rescored = changes.rescore(touched, changes.apply_changes(theirs, feed), persons, code_set)
         stored.merge(rescored, delete_when=F.isnull("comorbidity_score"))
     return changes.score_differences(before, stored.read())

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morbiscope.operators import timelines
-from morbiscope.operators.hits import find_hits, person_categories
+from morbiscope.operators.hits import find_hits, hit_days, person_categories
 from morbiscope.sources.tables import Tables
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a dated history of each patient's lifetime score, in which the score of any day can be looked up."""
     tables = Tables(spark, data_dir)
-    return timelines.score_periods(find_hits(*tables.scoring_inputs), tables.code_set.weights())
+    return timelines.score_periods(hit_days(*tables.scoring_inputs), tables.code_set.weights())
 
 
 def score_at_visit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def score_at_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     visits = tables.read("visits")
     starts = visits.select("visit_occurrence_id", "person_id", "visit_start_date").distinct()
-    hits, weights = find_hits(*tables.scoring_inputs), tables.code_set.weights()
+    hits, weights = hit_days(*tables.scoring_inputs), tables.code_set.weights()
     lookbacks = {"prior_score": None, "past_year_score": timelines.YEAR_DAYS}
     scored = timelines.score_as_of(starts, "visit_start_date", hits, weights, lookbacks, keys_from=visits)
     return scored.drop("visit_start_date")
@@ -45,9 +45,9 @@ def category_episodes(spark: SparkSession, data_dir: str, *, gap_days: int = 30)
 def category_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which disease categories follow which, in how many patients and after how long."""
     tables = Tables(spark, data_dir)
-    return timelines.progressions(find_hits(*tables.scoring_inputs), tables.code_set.category_ids)
+    return timelines.progressions(hit_days(*tables.scoring_inputs), tables.code_set.category_ids)
 
 
 def approx_onset_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quantiles of age at first diagnosis for each category."""
-    return timelines.onset_age_quantiles(find_hits(*Tables(spark, data_dir).scoring_inputs))
+    return timelines.onset_age_quantiles(hit_days(*Tables(spark, data_dir).scoring_inputs))

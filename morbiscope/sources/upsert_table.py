@@ -6,7 +6,7 @@ the whole table and a *delta* only the changed rows, so an update costs what it
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,10 +47,14 @@ class UpsertTable:
     def exists(self) -> bool:
         return self.version() >= 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is, or as it was at `version`."""
+    def read(self, version: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it is, or as it was at `version`.
+
+        `only` picks rows, for instance by a semi-join. It runs before the stored rows are checked against later
+        changes, so that the others are never shuffled.
+        """
         commits = self._needed_commits(version)
-        full = self._scan([commit for commit in commits if commit.kind == "full"], self.columns)
+        full = only(self._scan([commit for commit in commits if commit.kind == "full"], self.columns))
         deltas = [commit for commit in commits if commit.kind == "delta"]
         if not deltas:
             return full
@@ -59,7 +63,7 @@ class UpsertTable:
         if len(deltas) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             changed = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return changed.where(~F.col("_deleted")).select(*self.columns).unionByName(unchanged)
+        return only(changed.where(~F.col("_deleted")).select(*self.columns)).unionByName(unchanged)
 
     def upserted_at(self, version: int) -> DataFrame:
         """The rows that the merge numbered `version` inserted or replaced."""

@@ -3,8 +3,6 @@
 None of them has a watermark: a diagnosis can be entered years late and must still count.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from morbiscope.functions.literals import literal_array
 from morbiscope.functions.scores import Weights, score_of
 from morbiscope.functions.vectors import earliest_by_category, presence_by_category, score_of_flags
 from morbiscope.sources.schemas import SCORE_COLUMNS
-from morbiscope.sources.upsert_table import UpsertTable
 from morbiscope.streaming.job import StreamingJob
 
 ALERT_COLUMNS = {"person_id": "bigint", "reached_at": "timestamp_ntz", "score_reached": "bigint"}
@@ -24,7 +21,7 @@ def lifetime_scores(hits: DataFrame, weights: Weights, folder: str) -> Streaming
     """Keep every person's lifetime score. The state is one flag per person and category."""
     flagged = hits.groupBy("person_id").agg(presence_by_category(weights).alias("flags"))
     scores = flagged.withColumn("comorbidity_score", score_of_flags("flags", weights))
-    return _job(scores, folder, "scores", SCORE_COLUMNS, ["person_id"])
+    return StreamingJob(scores, folder, "scores", SCORE_COLUMNS, ["person_id"])
 
 
 def high_score_alerts(hits: DataFrame, weights: Weights, folder: str, threshold: int = 5) -> StreamingJob:
@@ -54,19 +51,33 @@ def high_score_alerts(hits: DataFrame, weights: Weights, folder: str, threshold:
         .withColumn("reached_at", F.array_min(F.filter("firsts.at", lambda time: score_at(time) >= threshold)))
         .withColumn("score_reached", score_at(F.col("reached_at")))
     )
-    return _job(alerts, folder, "alerts", ALERT_COLUMNS, ["person_id"], delete_when=F.isnull("reached_at"))
+    return StreamingJob(alerts, folder, "alerts", ALERT_COLUMNS, ["person_id"], delete_when=F.isnull("reached_at"))
 
 
 def daily_category_counts(hits: DataFrame, folder: str) -> StreamingJob:
     """Keep the number of distinct diagnoses per recording day and category.
 
-    The state remembers every counted diagnosis, spread by its id, so one delivered again is never counted twice.
+    The state remembers in which batches each diagnosis came, and only those new in this batch are added to the
+    stored counts. Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a row delivered a
+    billion times loads no single task. In a stream the current time is the batch's, also when a batch is repeated.
     """
-    dated = hits.where(F.isnotnull("recorded_at")).select(
-        "condition_occurrence_id", "category_id", F.col("recorded_at").cast("date").alias("recorded_date")
+    keys = ["recorded_date", "category_id"]
+    first_sightings = (
+        hits.where(F.isnotnull("recorded_at"))
+        .withColumns({"recorded_date": F.col("recorded_at").cast("date"), "batch_time": F.current_timestamp()})
+        .groupBy("condition_occurrence_id", *keys)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
-    counts = dated.dropDuplicates().groupBy("recorded_date", "category_id").agg(F.count("*").alias("diagnosis_count"))
-    return _job(counts, folder, "daily_counts", DAILY_COUNT_COLUMNS, ["recorded_date", "category_id"])
+    return _Tally(first_sightings, folder, "daily_counts", DAILY_COUNT_COLUMNS, keys)
+
+
+class _Tally(StreamingJob):
+    """Adds the number of a batch's rows per key to the stored `diagnosis_count`."""
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        added = batch.groupBy(self.table.keys).count().join(self.table.read(), self.table.keys, "left")
+        super().apply(added.withColumn("diagnosis_count", F.zeroifnull("diagnosis_count") + F.col("count")), version)
 
 
 def visit_scores(hits: DataFrame, visits: DataFrame, weights: Weights, folder: str, within_days: int = 30) -> StreamingJob:
@@ -90,16 +101,4 @@ def visit_scores(hits: DataFrame, visits: DataFrame, weights: Weights, folder: s
         .where(F.size("category_ids") > 0)
         .withColumn("comorbidity_score", score_of("category_ids", weights))
     )
-    return _job(scores, folder, "visit_scores", VISIT_SCORE_COLUMNS, ["visit_occurrence_id"])
-
-
-def _job(
-    updates: DataFrame,
-    folder: str,
-    table_name: str,
-    columns: Mapping[str, str],
-    keys: list[str],
-    delete_when: Column | None = None,
-) -> StreamingJob:
-    table = UpsertTable(updates.sparkSession, f"{folder}/{table_name}", columns, keys)
-    return StreamingJob(updates.select(*columns), table, f"{folder}/{table_name}_checkpoint", delete_when)
+    return StreamingJob(scores, folder, "visit_scores", VISIT_SCORE_COLUMNS, ["visit_occurrence_id"])

@@ -9,6 +9,8 @@ from morbiscope.sources.tables import Tables
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
+# By default Spark skips a new file whose modification time is a week older than the latest it has read.
+MAX_FILE_AGE = "36500d"
 
 
 def read_arrivals(tables: Tables, name: str, job_folder: str, batches: int = BATCHES) -> DataFrame:
@@ -21,7 +23,8 @@ def read_arrivals(tables: Tables, name: str, job_folder: str, batches: int = BAT
     if not files.is_folder(tables.spark, folder):
         folder = _cut_into_files(table, f"{job_folder}/arrivals/{name}", batches)
     files_per_batch = min(max(files.count_files(tables.spark, folder) // batches, 1), MAX_FILES_PER_BATCH)
-    return tables.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = tables.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    return reader.schema(table.schema).parquet(folder)
 
 
 def _cut_into_files(table: DataFrame, parent: str, pieces: int) -> str:

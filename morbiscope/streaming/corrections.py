@@ -9,23 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
-from morbiscope.operators.changes import DIAGNOSIS_ID, able_to_score, is_deletion, last_changes, rescore
+from morbiscope.operators.changes import (
+    DIAGNOSIS_ID,
+    able_to_score,
+    is_deletion,
+    last_changes,
+    rescore,
+    rows_of_persons,
+)
 from morbiscope.operators.scoring import score
 from morbiscope.sources.schemas import DIAGNOSIS_VALUES, SCHEMAS, SCORE_COLUMNS
 from morbiscope.sources.upsert_table import UpsertTable
 from morbiscope.streaming.job import StreamingJob
 
-STATE_COLUMNS = {**SCHEMAS["diagnosis_changes"], "previous_person_id": "bigint"}
+PREVIOUS_PERSON = "previous_person_id"
+STATE_COLUMNS = {**SCHEMAS["diagnosis_changes"], PREVIOUS_PERSON: "bigint"}
 
 
 class ScoreCorrections(StreamingJob):
     """Keeps the lifetime scores in `folder` equal to those of the diagnoses after all `changes` so far."""
 
     def __init__(self, changes: DataFrame, persons: DataFrame, code_set: CodeSet, folder: str):
-        spark = changes.sparkSession
-        scores = UpsertTable(spark, f"{folder}/corrected_scores", SCORE_COLUMNS, ["person_id"])
-        super().__init__(changes, scores, f"{folder}/corrected_scores_checkpoint", F.isnull("comorbidity_score"))
-        self.state = UpsertTable(spark, f"{folder}/scoring_diagnoses", STATE_COLUMNS, [DIAGNOSIS_ID])
+        without_hits = F.isnull("comorbidity_score")
+        super().__init__(changes, folder, "corrected_scores", SCORE_COLUMNS, ["person_id"], delete_when=without_hits)
+        self.state = UpsertTable(changes.sparkSession, f"{folder}/scoring_diagnoses", STATE_COLUMNS, [DIAGNOSIS_ID])
         self.persons = persons
         self.code_set = code_set
 
@@ -44,12 +51,12 @@ class ScoreCorrections(StreamingJob):
 
         Who is touched is read back from the recorded changes, so a stop between the two steps loses nobody.
         """
-        stored = self.state.read().join(batch.select(DIAGNOSIS_ID).distinct(), DIAGNOSIS_ID, "left_semi")
-        history = stored.withColumn("previous_person_id", F.col("person_id")).unionByName(batch, allowMissingColumns=True)
-        self.state.merge(last_changes(history, F.max("previous_person_id").alias("previous_person_id")), version=version)
+        changed_ids = batch.select(DIAGNOSIS_ID).distinct()
+        stored = self.state.read(only=lambda rows: rows.join(changed_ids, DIAGNOSIS_ID, "left_semi"))
+        history = stored.withColumn(PREVIOUS_PERSON, F.col("person_id")).unionByName(batch, allowMissingColumns=True)
+        self.state.merge(last_changes(history, F.max(PREVIOUS_PERSON).alias(PREVIOUS_PERSON)), version=version)
 
-        holders = F.explode(F.array("person_id", "previous_person_id")).alias("person_id")
+        holders = F.explode(F.array("person_id", PREVIOUS_PERSON)).alias("person_id")
         touched = self.state.upserted_at(version).select(holders).dropna().distinct()
-        current = self.state.read().where(~is_deletion())
-        rescored = rescore(touched, current, self.persons, self.code_set, keys_from=self.state.read(version=0))
-        super().apply(rescored, version)
+        theirs = self.state.read(only=lambda rows: rows_of_persons(rows, touched)).where(~is_deletion())
+        super().apply(rescore(touched, theirs, self.persons, self.code_set), version)

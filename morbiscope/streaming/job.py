@@ -1,6 +1,6 @@
 """Running a stream into a stored table, exactly once across restarts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,17 +19,25 @@ STATE_ON_DISK = {
 
 
 class StreamingJob:
-    """Merges each batch of `updates` into `table`; rows for which `delete_when` holds delete their key.
+    """Merges each batch of `updates` into the table `name` in `folder`, deleting the keys where `delete_when` holds.
 
     Batch n becomes version n + 1 of the table, leaving version 0 for a starting state. When Spark repeats a batch
     after a stop, the table recognises its number and is not changed twice. The checkpoint and the table therefore
     belong together: keep or discard both.
     """
 
-    def __init__(self, updates: DataFrame, table: UpsertTable, checkpoint: str, delete_when: Column | None = None):
+    def __init__(
+        self,
+        updates: DataFrame,
+        folder: str,
+        name: str,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        delete_when: Column | None = None,
+    ):
         self.updates = updates
-        self.table = table
-        self.checkpoint = checkpoint
+        self.table = UpsertTable(updates.sparkSession, f"{folder}/{name}", columns, keys)
+        self.checkpoint = f"{folder}/{name}_checkpoint"
         self.delete_when = delete_when
 
     def start(self, **trigger: object) -> StreamingQuery:
@@ -56,7 +64,7 @@ class StreamingJob:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply the settings that the session leaves unset. A query keeps those in force when it starts."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:

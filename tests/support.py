@@ -104,10 +104,12 @@ def write_tables(folder, arriving=(), **tables):
 
 
 def deliver(folder, name, rows):
-    """Add a file to a table that is a folder."""
+    """Add a file to a table that is a folder, and return its path."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[name], rows), table / f"delivery-{len(list(table.iterdir()))}.parquet")
+    file = table / f"delivery-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(arrow_table(SCHEMAS[name], rows), file)
+    return file
 
 
 def run_sql(data_dir, sql):

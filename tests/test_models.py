@@ -70,6 +70,16 @@ def test_propensities(spark, data):
     assert weights == pytest.approx(np.where(treated, 1 / fitted, 1 / (1 - fitted)), rel=1e-6)
 
 
+def test_weighting_balances_the_arms(spark, large_sample_data):
+    entries, features = entries_where(large_sample_data, "cohort_name IN ('treated', 'comparator')")
+    treated, flags = (entries["cohort_name"] == "treated").to_numpy(), features[:, 1:]
+    _, fitted = logistic_fit(features, treated)
+    _, p, q, _ = np.array(rows_of(models.learned_weighted_balance(spark, large_sample_data))).T
+    assert p == pytest.approx(np.average(flags[treated], axis=0, weights=1 / fitted[treated]), rel=1e-5)
+    assert q == pytest.approx(np.average(flags[~treated], axis=0, weights=1 / (1 - fitted[~treated])), rel=1e-5)
+    assert np.abs(p - q).sum() < np.abs(flags[treated].mean(axis=0) - flags[~treated].mean(axis=0)).sum() / 2
+
+
 def test_hazard_ratios_leave_no_gradient(spark, data):
     entries, features = entries_where(data, "days_followed >= 0")
     ratios = as_dict(models.learned_hazard_weights(spark, data))

@@ -40,16 +40,23 @@ def test_scoring_reads_five_columns_once_with_its_filters_pushed_down(plan_of):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_scoring_aggregates_before_it_shuffles_by_person(plan_of):
-    plan = plan_of(scores.score_lifetime)
+@pytest.mark.parametrize(
+    ("job", "first_keys"),
+    [
+        (scores.score_lifetime, "person_id, category_id"),
+        (timelines.score_history, "person_id, category_id, condition_start_date"),
+    ],
+)
+def test_hits_are_aggregated_before_they_are_shuffled_by_person(plan_of, job, first_keys):
+    plan = plan_of(job)
     shuffles = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan)]
-    assert shuffles == ["person_id", "person_id, category_id", "person_id"]
+    assert shuffles == ["person_id", first_keys, "person_id"]
     assert plan.count("BroadcastExchange") == 1
 
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_salting_keeps_pushdown_and_pruning(plan_of):
-    plan = plan_of(timelines.score_history)
+    plan = plan_of(timelines.category_onsets)
     [scan] = diagnosis_scans(plan)
     assert re.search(r"hashpartitioning\(person_id#\d+L, _salt", plan)
     assert "EqualTo(condition_type_concept_id,32840)" in scan

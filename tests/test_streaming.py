@@ -1,5 +1,6 @@
 """Streaming jobs across deliveries, restarts and stops."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -46,6 +47,13 @@ def test_a_category_seen_again_adds_nothing(run_after):
     assert run() == [(1, 7), (2, 2)]
 
 
+def test_a_file_with_an_old_modification_time_still_counts(run_after, tmp_path):
+    run = run_after(streams.stream_lifetime_scores, diagnoses=[diagnosis(1, "I21")])
+    assert run() == [(1, 1)]
+    os.utime(deliver(tmp_path / "data", "diagnoses", [diagnosis(2, "N18")]), (1e9, 1e9))
+    assert run() == [(1, 1), (2, 2)]
+
+
 def test_a_late_row_moves_the_alert(run_after):
     first = [diagnosis(1, "K70.4", recorded_at="2016-01-01"), diagnosis(1, "B20", recorded_at="2018-01-01")]
     run = run_after(streams.stream_high_score_alerts, diagnoses=[*first, diagnosis(2, "B20")])

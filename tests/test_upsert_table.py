@@ -38,6 +38,13 @@ def test_inserts_updates_and_deletes(table):
     assert as_dict(table.upserted_at(1)) == {2: None, 4: "d"}
 
 
+def test_picking_rows_sees_only_their_latest_values(table):
+    table.replace(rows(table, {1: "a", 2: "a", 3: "b", 4: "b"}))
+    merge(table, {2: "b", 3: "a", 4: "a"})
+    merge(table, {4: "c"})
+    assert as_dict(table.read(only=lambda stored: stored.where("value = 'a'"))) == {1: "a", 3: "a"}
+
+
 def test_a_repeated_version_is_skipped(table):
     merge(table, {1: "first"}, version=4)
     merge(table, {1: "again"}, version=4)
