@@ -38,7 +38,11 @@ OPTION_KINDS = {
     bool: {"action": "store_true"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Rules: {"type": _rules, "metavar": "|".join(RULES)},
-    Database | None: {"type": _database, "metavar": "JDBC_URL", "help": f"with ${USER_VARIABLE} and ${PASSWORD_VARIABLE}"},
+    Database | None: {
+        "type": _database,
+        "metavar": "JDBC_URL",
+        "help": f"credentials come from ${USER_VARIABLE} and ${PASSWORD_VARIABLE}",
+    },
 }
 
 
@@ -58,7 +62,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             settings = {"help": "default: %(default)s", **OPTION_KINDS.get(parameter.annotation, {})}
             command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **settings)
     destination = command.add_mutually_exclusive_group()
-    destination.add_argument("--to-parquet", metavar="FOLDER", help="write the result instead of showing its first rows")
+    destination.add_argument("--to-parquet", metavar="FOLDER", help="write the result instead of showing a few rows")
     destination.add_argument("--to-csv", metavar="FOLDER", help="the same as CSV, ordered by the first column")
 
 

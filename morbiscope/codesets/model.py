@@ -60,11 +60,12 @@ class CodeSet:
                 if prefix is not None and len(prefix) in PREFIX_LENGTHS:
                     self._owners.setdefault(prefix, []).append(category)
                 else:
-                    log.warning("Prefix %r of %s is not 3 to 5 characters long and never matches", prefix, category.name)
+                    log.warning("Prefix %r of %s never matches: it is not 3 to 5 characters", prefix, category.name)
 
     def _validate(self) -> None:
         sizes = [len(category.prefixes) for category in self.categories]
-        if len(sizes) > MAX_CATEGORIES or max(sizes, default=0) > MAX_PREFIXES_PER_CATEGORY or sum(sizes) > MAX_PREFIXES:
+        largest = max(sizes, default=0)
+        if len(sizes) > MAX_CATEGORIES or largest > MAX_PREFIXES_PER_CATEGORY or sum(sizes) > MAX_PREFIXES:
             raise InputError(
                 f"a code set holds at most {MAX_CATEGORIES} categories, {MAX_PREFIXES_PER_CATEGORY} prefixes in one "
                 f"and {MAX_PREFIXES} in all; score larger ones with operators.study_sets"
@@ -110,7 +111,7 @@ class CodeSet:
         """Each category's weight in the named column."""
         if weight_column not in self.weight_columns:
             raise InputError(
-                f"the code set has no weight column {weight_column!r}; it has {', '.join(self.weight_columns) or 'none'}"
+                f"the code set has no weight column {weight_column!r}; choose from {list(self.weight_columns)}"
             )
         return {category.category_id: category.weights[weight_column] for category in self.categories}
 

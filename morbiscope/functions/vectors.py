@@ -35,7 +35,8 @@ def flags_before(times: str, moment: str, category_ids: Sized) -> Column:
 
 def score_of_flags(flags: str, weights: Weights) -> Column:
     """The total weight of the flagged categories."""
-    return F.expr(" + ".join(["0L", *(f"{flags}[{slot}] * {weight:d}L" for slot, weight in enumerate(weights.values()))]))
+    terms = [f"{flags}[{slot}] * {weight:d}L" for slot, weight in enumerate(weights.values())]
+    return F.expr(" + ".join(terms) or "0L")
 
 
 def explode_vector(vector: Column | str, category_ids: Iterable[int], name: str) -> Column:

@@ -33,5 +33,6 @@ def feature_vector(numeric: Sequence[str]) -> Column:
 
 def ratio_table(spark: SparkSession, terms: Iterable, coefficients: Iterable[float], name: str) -> DataFrame:
     """Rows of (`term`, `name`), where `name` is e raised to the term's coefficient."""
-    pairs = F.map_from_arrays(literal_array(map(str, terms), "string"), literal_array(map(float, coefficients), "double"))
+    labels, values = literal_array(map(str, terms), "string"), literal_array(map(float, coefficients), "double")
+    pairs = F.map_from_arrays(labels, values)
     return spark.tvf.explode(pairs).select(F.col("key").alias("term"), F.exp("value").alias(name))

@@ -72,7 +72,9 @@ class _PartialLikelihood:
 
     def _risk(self, beta: np.ndarray) -> Column:
         coefficients = literal_array([0.0, *beta.tolist()], "double")
-        linear = F.aggregate("terms", F.lit(0.0), lambda total, term: total + coefficients[term["slot"]] * term["value"])
+        linear = F.aggregate(
+            "terms", F.lit(0.0), lambda total, term: total + coefficients[term["slot"]] * term["value"]
+        )
         return F.col("entries") * F.exp(linear)
 
     def _sums_by_day(self, patterns: DataFrame, weight: Column) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +99,8 @@ def _patterns(followed: DataFrame) -> DataFrame:
     counted = followed.groupBy("day_number", "age", "flags").agg(
         F.count("*").alias("entries"), F.count_if("died").alias("deaths")
     )
-    return counted.select("day_number", "entries", "deaths", F.filter(terms, lambda term: term["value"] != 0).alias("terms"))
+    non_zero = F.filter(terms, lambda term: term["value"] != 0)
+    return counted.select("day_number", "entries", "deaths", non_zero.alias("terms"))
 
 
 def fit_hazards(followed: DataFrame, category_count: int, penalty: float = RIDGE_PENALTY) -> np.ndarray | None:

@@ -46,7 +46,8 @@ def apply_changes(diagnoses: DataFrame, changes: DataFrame) -> DataFrame:
 def touched_persons(diagnoses: DataFrame, changes: DataFrame, code_set: CodeSet) -> DataFrame:
     """The persons whose score the changes can alter: those who lose or are given a diagnosis that is able to score."""
     changed_ids = changes.select(DIAGNOSIS_ID).distinct()
-    former = join_lookup(able_to_score(diagnoses, code_set), changed_ids, DIAGNOSIS_ID, "left_semi", keys_from=diagnoses)
+    candidates = able_to_score(diagnoses, code_set)
+    former = join_lookup(candidates, changed_ids, DIAGNOSIS_ID, "left_semi", keys_from=diagnoses)
     return former.select("person_id").union(able_to_score(changes, code_set).select("person_id")).dropna().distinct()
 
 
@@ -62,7 +63,7 @@ def rescore(touched: DataFrame, their_diagnoses: DataFrame, persons: DataFrame,
 
 
 def score_differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each person of two score tables with `old_score`, `new_score` and the `action` that leads from one to the other."""
+    """Each person of two score tables with `old_score`, `new_score` and the `action` between them."""
     old, new = F.col("old_score"), F.col("new_score")
     action = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old != new, "updated")
     both = before.withColumnRenamed("comorbidity_score", "old_score").join(

@@ -43,7 +43,7 @@ def audit_entries(study_sets: DataFrame) -> DataFrame:
         "repeated": F.col("row_count") > 1,
         "shared": F.col("category_count") > 1,
         "nested": F.col("is_nested"),
-        "bad_weight": (F.col("weight_count") < F.col("row_count")) | (F.col("lowest_weight") < F.col("category_weight")),
+        "bad_weight": F.expr("weight_count < row_count OR lowest_weight < category_weight"),
     }
     findings = F.array_compact(F.array(*[F.when(applies, finding) for finding, applies in checks.items()]))
     return facts.select("code_set_name", "category", "prefix", F.explode(findings).alias("finding"))

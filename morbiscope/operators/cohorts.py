@@ -120,4 +120,5 @@ def match_comparators(entries: DataFrame, persons: DataFrame, hits: DataFrame, w
     pairs = queued.groupBy(*stratum, "place").agg(
         entry_of(TREATED).alias("treated_entry_id"), entry_of(COMPARATOR).alias("comparator_entry_id")
     )
-    return pairs.where(F.isnotnull("treated_entry_id")).select("treated_entry_id", "comparator_entry_id", "baseline_score")
+    treated = pairs.where(F.isnotnull("treated_entry_id"))
+    return treated.select("treated_entry_id", "comparator_entry_id", "baseline_score")

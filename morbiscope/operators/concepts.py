@@ -41,11 +41,14 @@ def category_members(concepts: DataFrame, concept_links: DataFrame, code_set: Co
     A category's members are the concepts that its ICD codes map to, and all their descendants.
     """
     icd_codes = concepts.where(F.col("vocabulary_id").isin(ICD9, ICD10)).select(
-        F.col("concept_id").alias("source"), F.col("concept_code").alias("code"), F.col("vocabulary_id").alias("vocabulary")
+        F.col("concept_id").alias("source"),
+        F.col("concept_code").alias("code"),
+        F.col("vocabulary_id").alias("vocabulary"),
     )
     mapped = guarded_matches(icd_codes, code_set).join(valid_links(concept_links, "Maps to"), "source")
     targets = mapped.select(F.col("target").alias("concept_id"), "category_id").distinct()
-    descendants = join_lookup(ancestors(concept_links), targets.withColumnRenamed("concept_id", "ancestor_id"), "ancestor_id")
+    as_ancestors = targets.withColumnRenamed("concept_id", "ancestor_id")
+    descendants = join_lookup(ancestors(concept_links), as_ancestors, "ancestor_id")
     members = targets.unionByName(descendants.select("concept_id", "category_id"))
     return members.groupBy("concept_id").agg(F.collect_set("category_id").alias("category_ids"))
 
@@ -58,7 +61,9 @@ def mapped_categories(diagnoses: DataFrame, persons: DataFrame, members: DataFra
     return groups_on_or_after_birth(rows.withColumn("category_id", F.explode("category_ids")), persons, "category_id")
 
 
-def source_and_mapped_scores(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet, members: DataFrame) -> DataFrame:
+def source_and_mapped_scores(
+    diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet, members: DataFrame
+) -> DataFrame:
     """Each person's score from source codes beside the score from standard concepts, 0 where one finds nothing."""
     by_code = person_categories(diagnoses, persons, code_set).withColumn("route", F.lit("source"))
     by_concept = mapped_categories(diagnoses, persons, members).withColumn("route", F.lit("mapped"))

@@ -104,5 +104,6 @@ def attach_category_ids(matched: DataFrame, code_set: CodeSet) -> DataFrame:
 def lookup_categories(matched: DataFrame, code_set: CodeSet) -> DataFrame:
     """Repeat each row for every category that lists exactly its `prefix`, with `category_id` and `category`."""
     names = {category.category_id: category.name for category in code_set.categories}
-    rows = attach_category_ids(matched, code_set).select(*matched.columns, F.explode("category_ids").alias("category_id"))
+    categorised = attach_category_ids(matched, code_set)
+    rows = categorised.select(*matched.columns, F.explode("category_ids").alias("category_id"))
     return rows.withColumn("category", look_up("category_id", names, "string"))

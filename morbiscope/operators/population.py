@@ -39,7 +39,7 @@ def prevalence(categories: DataFrame, persons: DataFrame, code_set: CodeSet) ->
     )
     cells = (
         profiles.withColumn("category_id", F.explode(literal_array(code_set.category_ids, "bigint")))
-        .withColumn("cases", F.when(F.array_contains("category_ids", F.col("category_id")), F.col("count")).otherwise(0))
+        .withColumn("cases", F.expr("IF(array_contains(category_ids, category_id), count, 0)"))
         .groupBy("gender", "birth_decade", "category_id")
         .agg(F.sum("count").alias("persons"), F.sum("cases").alias("cases"))
     )

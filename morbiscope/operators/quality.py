@@ -35,7 +35,9 @@ def count_input_faults(diagnoses: DataFrame, persons: DataFrame) -> DataFrame:
     rows = join_lookup(with_short_names(diagnoses), known, "person_id", "left")
     # One bit per fault keeps the shuffle that merges repeated rows to three numbers a diagnosis.
     faults = sum(F.when(F.expr(test), 1 << bit).otherwise(0) for bit, test in enumerate(DIAGNOSIS_FAULTS.values()))
-    distinct = rows.groupBy("condition_occurrence_id").agg(F.count("*").alias("copies"), F.bit_or(faults).alias("faults"))
+    distinct = rows.groupBy("condition_occurrence_id").agg(
+        F.count("*").alias("copies"), F.bit_or(faults).alias("faults")
+    )
     diagnosis_counts = distinct.agg(
         F.zeroifnull(F.sum(F.col("copies") - 1)).alias("repeated_diagnosis"),
         *[F.count_if(F.getbit("faults", F.lit(bit)) == 1).alias(name) for bit, name in enumerate(DIAGNOSIS_FAULTS)],

@@ -27,7 +27,7 @@ def warn_of_unmatchable_prefixes(study_sets: DataFrame) -> None:
     unmatchable = study_sets.where(~has_matchable_length("prefix"))
     count, example = unmatchable.agg(F.count("*"), F.max(F.struct("prefix", "code_set_name"))).first()
     if count:
-        log.warning("%d listed prefixes are not 3 to 5 characters long and never match, such as %r in %s", count, *example)
+        log.warning("%d listed prefixes are not 3 to 5 characters and never match, such as %r in %s", count, *example)
 
 
 def categories_by_set(diagnoses: DataFrame, persons: DataFrame, study_sets: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def case_mix(visits: DataFrame, hits: DataFrame, weights: Weights) -> DataFrame:
 
     The percentiles are exact and come from a histogram of scores.
     """
-    seen = visits.select("care_site_id", F.trunc("visit_start_date", "year").alias("year_start"), "person_id").distinct()
+    year_start = F.trunc("visit_start_date", "year").alias("year_start")
+    seen = visits.select("care_site_id", year_start, "person_id").distinct()
     histogram = (
         score_before(seen, "add_months(year_start, 12)", hits, weights, "score")
         .groupBy("care_site_id", F.year("year_start").alias("visit_year"), "score")

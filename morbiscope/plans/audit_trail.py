@@ -61,7 +61,8 @@ def matched_code_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each patient's categories once, with the weight and one supporting code."""
     tables = Tables(spark, data_dir)
-    evidence = audit_trail.first_code_per_category(person_categories(*tables.scoring_inputs, by=["prefix", "vocabulary"]))
+    coded = person_categories(*tables.scoring_inputs, by=["prefix", "vocabulary"])
+    evidence = audit_trail.first_code_per_category(coded)
     weighted = assign_weights(evidence, tables.code_set.weights())
     return weighted.select("person_id", "category_id", "weight", "prefix", "vocabulary")
 

@@ -13,7 +13,8 @@ SELECT condition_occurrence_id, replace(code, '.', '') AS dotless_code, prefix F
 
 CLASSIFIED_DIAGNOSES = f"""
 WITH {TERMS}
-SELECT person_id, condition_start_date, condition_end_date, code, vocabulary, coalesce(min(category_id), 0) AS category_id
+SELECT person_id, condition_start_date, condition_end_date, code, vocabulary,
+    coalesce(min(category_id), 0) AS category_id
 FROM eligible LEFT JOIN database_matches USING (code)
 GROUP BY ALL"""
 

@@ -15,7 +15,9 @@ WITH RECURSIVE {_LINKS},
 walks AS (
     SELECT [source, target] AS nodes FROM parents WHERE source <> target
     UNION ALL
-    SELECT list_append(nodes, target) FROM walks JOIN parents ON source = nodes[-1] WHERE NOT list_contains(nodes, target)
+    SELECT list_append(nodes, target)
+    FROM walks JOIN parents ON source = nodes[-1]
+    WHERE NOT list_contains(nodes, target)
 )
 SELECT nodes[1] AS concept_id, nodes[-1] AS ancestor_id, CAST(min(len(nodes)) - 1 AS INTEGER) AS min_steps
 FROM walks

@@ -30,7 +30,8 @@ GROUP BY score"""
 HIGHEST_SCORES_PER_SITE = f"""
 WITH {TERMS}
 SELECT care_site_id,
-    CAST(row_number() OVER (PARTITION BY care_site_id ORDER BY comorbidity_score DESC, person_id) AS INTEGER) AS site_rank,
+    CAST(row_number() OVER (PARTITION BY care_site_id ORDER BY comorbidity_score DESC, person_id) AS INTEGER)
+        AS site_rank,
     person_id, comorbidity_score
 FROM scores JOIN (SELECT DISTINCT person_id, care_site_id FROM persons) USING (person_id)
 WHERE care_site_id IS NOT NULL

@@ -39,7 +39,8 @@ WITH judged AS (
         IF(count(*) OVER (PARTITION BY code_set_name, category, prefix) > 1, 'repeated', NULL),
         IF(EXISTS (
             SELECT 1 FROM study_code_sets AS other
-            WHERE other.code_set_name = own.code_set_name AND other.prefix = own.prefix AND other.category <> own.category
+            WHERE other.code_set_name = own.code_set_name AND other.prefix = own.prefix
+                AND other.category <> own.category
         ), 'shared', NULL),
         IF(EXISTS (
             SELECT 1 FROM study_code_sets AS other
@@ -144,7 +145,8 @@ one_sided AS (
     WHERE db.weight IS NULL OR categories.weight IS NULL
     GROUP BY ALL
 )
-SELECT person_id, scores.comorbidity_score AS main_score, db.comorbidity_score AS database_score, only_main, only_database
+SELECT person_id, scores.comorbidity_score AS main_score, db.comorbidity_score AS database_score,
+    only_main, only_database
 FROM one_sided LEFT JOIN scores USING (person_id) LEFT JOIN {scores_of("database_hits")} AS db USING (person_id)"""
 
 SCORE_CODE_SET_REVISION = f"""

@@ -89,7 +89,9 @@ JOIN {scores_of("all_source_hits")} AS overall USING (person_id)"""
 
 SCORE_CONFIRMED_DIAGNOSES = f"""
 WITH {TERMS},
-stays AS (SELECT DISTINCT visit_occurrence_id, person_id, true AS in_hospital FROM visits WHERE visit_concept_id = 9201),
+stays AS (
+    SELECT DISTINCT visit_occurrence_id, person_id, true AS in_hospital FROM visits WHERE visit_concept_id = 9201
+),
 judged AS (
     SELECT person_id, category_id, weight,
         max(condition_start_date) - min(condition_start_date) > 30 OR count(in_hospital) > 0 AS confirmed

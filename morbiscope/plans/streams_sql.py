@@ -18,7 +18,8 @@ GROUP BY person_id"""
 
 STREAM_DAILY_CATEGORY_COUNTS = f"""
 WITH {TERMS}
-SELECT CAST(recorded_at AS DATE) AS recorded_date, category_id, count(DISTINCT condition_occurrence_id) AS diagnosis_count
+SELECT CAST(recorded_at AS DATE) AS recorded_date, category_id,
+    count(DISTINCT condition_occurrence_id) AS diagnosis_count
 FROM hits
 WHERE recorded_at IS NOT NULL
 GROUP BY ALL"""

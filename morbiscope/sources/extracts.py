@@ -38,7 +38,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when((F.isnull("_start") & (start != "")) | (F.isnull("_end") & (end != "")), "bad_date")
         .otherwise(VALID)
     )
-    values = [person, source, F.col("_start"), F.col("_end"), F.nullif(code, F.lit("")), F.nullif(vocabulary, F.lit(""))]
+    texts = [F.nullif(field, F.lit("")) for field in (code, vocabulary)]
+    values = [person, source, F.col("_start"), F.col("_end"), *texts]
     typed = [
         F.when(F.col("status") == VALID, value.try_cast(data_type)).alias(name)
         for value, (name, data_type) in zip(values, DIAGNOSIS_VALUES.items(), strict=True)

@@ -53,7 +53,8 @@ def parquet_columns(spark: SparkSession, location: str) -> list[str]:
         name = entry.getPath().getName()
         if entry.isFile() and entry.getLen() and not name.startswith(("_", ".")):
             parquet = spark._jvm.org.apache.parquet.hadoop
-            reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromStatus(entry, file_system.getConf()))
+            file = parquet.util.HadoopInputFile.fromStatus(entry, file_system.getConf())
+            reader = parquet.ParquetFileReader.open(file)
             try:
                 return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
             finally:

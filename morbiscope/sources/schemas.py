@@ -97,4 +97,5 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan."""
-    return spark.range(0).select([F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items()]).limit(0)
+    nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items()]
+    return spark.range(0).select(nulls).limit(0)

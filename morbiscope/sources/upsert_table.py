@@ -68,7 +68,7 @@ class UpsertTable:
     def upserted_at(self, version: int) -> DataFrame:
         """The rows that the merge numbered `version` inserted or replaced."""
         candidates = [commit for commit in self._commits() if commit[:2] == (version, "delta")]
-        changed = self._scan([commit for commit in candidates if self._is_complete(commit)], self.columns | DELTA_COLUMNS)
+        changed = self._scan(list(filter(self._is_complete, candidates)), self.columns | DELTA_COLUMNS)
         return changed.where(~F.col("_deleted")).select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:

@@ -34,7 +34,8 @@ class YearlyScoreTable:
         """Replace the partitions of `years` by their rows in `scores`, then record them as complete."""
         # Rebalancing merges small years into few files and splits a large year over many tasks.
         rows = scores.where(F.col("score_year").isin(*years)).hint("rebalance", "score_year")
-        replacing(rows, self.path).option("partitionOverwriteMode", "dynamic").partitionBy("score_year").parquet(self.path)
+        writer = replacing(rows, self.path).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("score_year").parquet(self.path)
         self.ledger.merge(self._as_rows(years))
 
     def read(self) -> DataFrame:

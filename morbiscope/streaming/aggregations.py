@@ -31,7 +31,8 @@ def high_score_alerts(hits: DataFrame, weights: Weights, folder: str, threshold:
     whenever the person has a hit, so a late row moves the alert back instead of raising a second one.
     """
     earliest = earliest_by_category("recorded_at", "timestamp_ntz", weights)
-    firsts = F.arrays_zip(earliest, literal_array(weights.values(), "int")).cast("array<struct<at timestamp_ntz, weight int>>")
+    weighted = F.arrays_zip(earliest, literal_array(weights.values(), "int"))
+    firsts = weighted.cast("array<struct<at timestamp_ntz, weight int>>")
     per_person = (
         hits.where(F.isnotnull("recorded_at"))
         .groupBy("person_id")
@@ -80,7 +81,9 @@ class _Tally(StreamingJob):
         super().apply(added.withColumn("diagnosis_count", F.zeroifnull("diagnosis_count") + F.col("count")), version)
 
 
-def visit_scores(hits: DataFrame, visits: DataFrame, weights: Weights, folder: str, within_days: int = 30) -> StreamingJob:
+def visit_scores(
+    hits: DataFrame, visits: DataFrame, weights: Weights, folder: str, within_days: int = 30
+) -> StreamingJob:
     """Keep each visit's score over its own hits, those recorded 0 to `within_days` days after it began.
 
     The two streams meet in one aggregate per visit instead of a stream-stream join. Either may come first, repeats

@@ -68,8 +68,8 @@ def awkward_tables(seed):
             {"person_id": draw.person_id(), "other_person_id": draw.maybe(draw.randrange(-9, 70))} for _ in range(35)
         ],
         "concepts": [
-            {"concept_id": key, "vocabulary_id": draw.choice(VOCABULARIES[:5]), "concept_code": draw.choice(CODES) or "0"}
-            for key in range(40)
+            {"concept_id": key, "vocabulary_id": draw.choice(VOCABULARIES[:5]), "concept_code": code or "0"}
+            for key, code in enumerate(draw.choices(CODES, k=40))
         ],
         "concept_links": draw.with_repeats(_concept_links(draw)),
     }
@@ -105,11 +105,11 @@ def _study_code_sets(draw):
 
 
 def _persons(draw):
-    births = [datetime.datetime(1899, 5, 5), datetime.datetime(1936, 2, 29, 23, 59), datetime.datetime(1965, 1, 3), None]
+    births = ["1899-05-05", "1936-02-29 23:59", "1965-01-03"] * 2
     return [
         {
             "person_id": person_id,
-            "birth_datetime": births[0] if person_id == HOT_PERSON else draw.choice([*births, *births[:3], draw.moment()]),
+            "birth_datetime": births[0] if person_id == HOT_PERSON else draw.choice([*births, None, draw.moment()]),
             "year_of_birth": draw.choice([1939, 1940, 1949]),
             "gender_concept_id": draw.choice([8532, 8507, 0, None, None]),
             "care_site_id": draw.choice([1, 1, 1, 1, 2, None]),

@@ -71,7 +71,8 @@ def arrow_table(columns, rows):
         given = row.get(name)
         return PARSERS[columns[name]](given) if isinstance(given, str) and columns[name] in PARSERS else given
 
-    return pa.table({name: pa.array([value(row, name) for row in rows], ARROW_TYPES[columns[name]]) for name in columns})
+    arrays = {name: pa.array([value(row, name) for row in rows], ARROW_TYPES[kind]) for name, kind in columns.items()}
+    return pa.table(arrays)
 
 
 def frame(spark, name, rows):

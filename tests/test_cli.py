@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from morbiscope import cli
@@ -48,3 +50,8 @@ def test_typed_options(monkeypatch):
     assert parse(["score_yearly_backfill", "data", "--redo-years", "2015", "2016"]).redo_years == [2015, 2016]
     assert parse(["chart_review_sample", "data", "--seed", "3"]).seed == 3
     assert parse(["classified_diagnoses", "data", "--listed-only"]).listed_only
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []

@@ -35,7 +35,9 @@ def test_person_estimates_are_within_five_percent(spark, data):
 
 
 def test_sketches_stay_small_and_merge(spark):
-    overlapping_years = spark.range(600_000).selectExpr("id % 400000 AS person_id", "1 AS category_id", "id div 300000 AS year")
+    overlapping_years = spark.range(600_000).selectExpr(
+        "id % 400000 AS person_id", "1 AS category_id", "id div 300000 AS year"
+    )
     sketches = person_sketches(overlapping_years)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 17_000
     expected = {"0": 300_000, "1": 300_000, "all": 400_000}
@@ -64,9 +66,11 @@ def test_frequent_unlisted_codes(spark, data):
 
 
 def test_frequent_codes_are_found_among_more_values_than_the_sketch_holds(spark):
-    codes = [f"note {number}" for number in range(90_000)] + [f"R{number}" for number in range(40) for _ in range(10 * number)]
+    codes = [f"note {number}" for number in range(90_000)]
+    codes += [f"R{number}" for number in range(40) for _ in range(10 * number)]
     diagnoses = frame(spark, "diagnoses", [diagnosis(1, code) for code in codes])
-    reported = as_dict(coding.frequent_unlisted_codes(diagnoses, frame(spark, "persons", [person(1)]), published_code_set()))
+    persons = frame(spark, "persons", [person(1)])
+    reported = as_dict(coding.frequent_unlisted_codes(diagnoses, persons, published_code_set()))
     assert len(reported) >= 20
     assert_frequent_codes(reported, Counter(codes))
 

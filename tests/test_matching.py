@@ -79,7 +79,8 @@ def test_single_codes(cases, rules, column):
 
 
 def test_longest_prefix(spark):
-    expected = {"437.31": "4373", "43.73": "4373", "437.0": "437", "43.70": None, "404.03": "40403", ".": None, None: None}
+    expected = {"437.31": "4373", "43.73": "4373", "437.0": "437", "404.03": "40403"}
+    expected |= dict.fromkeys(["43.70", ".", None])
     codes = tuples_frame(spark, [(code,) for code in expected], code="string")
     assert as_dict(matching.match_prefix(codes, CODE_SET, how="left")) == expected
 

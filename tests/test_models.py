@@ -112,7 +112,8 @@ def test_later_outcomes_never_inform_the_risk(spark, tmp_path):
     }
     late_death = [{"person_id": 4, "death_date": datetime.date(2018, 2, 1)}]
     without = as_dict(models.learned_mortality_risk(spark, write_tables(tmp_path / "a", **tables)))
-    with_death = as_dict(models.learned_mortality_risk(spark, write_tables(tmp_path / "b", deaths=late_death, **tables)))
+    bereaved = write_tables(tmp_path / "b", deaths=late_death, **tables)
+    with_death = as_dict(models.learned_mortality_risk(spark, bereaved))
     assert with_death == pytest.approx(without)
     assert sorted(without) == [2, 3]
     assert all(0 < risk < 1 for risk in without.values())

@@ -69,7 +69,9 @@ def test_each_bound_is_optional(inputs):
     assert as_dict(score(*inputs, until="2015-01-03")) == {19: 1, 20: 1}
 
 
-@pytest.mark.parametrize("bound", ["2015-02-30", "20150103", "2015-1-3", "2015-01-03\n", "", 2015, datetime.datetime.max])
+@pytest.mark.parametrize(
+    "bound", ["2015-02-30", "20150103", "2015-1-3", "2015-01-03\n", "", 2015, datetime.datetime.max]
+)
 def test_a_bound_that_is_no_date_is_refused(inputs, bound):
     with pytest.raises(InputError, match="until must be a date"):
         score(*inputs, until=bound)
@@ -121,7 +123,8 @@ def test_scoring_a_column_of_prefix_lists(spark):
 
 
 def test_classification_gives_the_first_category_only(inputs):
-    classified = audit_trail.classify_diagnoses(eligible_rows(*inputs), published_code_set()).where("person_id IN (5, 9)")
+    eligible = eligible_rows(*inputs).where("person_id IN (5, 9)")
+    classified = audit_trail.classify_diagnoses(eligible, published_code_set())
     assert as_dict(classified.select("code", "category_id")) == {"404.03": 2, "R51": 0}
     assert as_dict(audit_trail.drop_uncategorized(classified).select("code", "category_id")) == {"404.03": 2}
     weighted = scoring.assign_weights(classified, published_code_set().weights())
@@ -148,7 +151,8 @@ def test_a_missing_column_stops_only_the_jobs_that_need_it(spark, data, inputs):
 
 def test_inputs_are_read_with_their_declared_types(spark, data, inputs):
     narrow = inputs[0].withColumn("person_id", F.col("person_id").cast("int"))
-    narrow.write.mode("overwrite").partitionBy("condition_type_concept_id").parquet(Tables(spark, data).path("diagnoses"))
+    writer = narrow.write.mode("overwrite").partitionBy("condition_type_concept_id")
+    writer.parquet(Tables(spark, data).path("diagnoses"))
     result = scores.score_lifetime(spark, data)
     assert result.dtypes == [("person_id", "bigint"), ("comorbidity_score", "bigint")]
     assert as_dict(result) == LIFETIME

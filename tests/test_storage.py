@@ -45,7 +45,10 @@ def test_a_second_export_leaves_no_line_of_the_first(spark, data_with, out):
 
 def test_an_export_ascends_across_files_and_splits(spark, out):
     scores = spark.range(3_000).selectExpr("id * 7919 % 3001 - 50 AS person_id", "id AS comorbidity_score")
-    small_pieces = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1500"}
+    small_pieces = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "1500",
+    }
     with session_settings(spark, small_pieces):
         exports.write_csv(scores, out, order_by="person_id")
         read_back = rows_of(exports.read_csv_in_order(spark, out, SCORE_COLUMNS))
@@ -79,7 +82,8 @@ def test_a_stopped_backfill_writes_only_the_missing_years(spark, data_with, out,
     assert rows_of(YearlyScoreTable(spark, out).read()) == [(1, 2011, 1)]
 
     first_year = files_of_year(out, 2011)
-    assert rows_of(storage.score_yearly_backfill(spark, data, output_dir=out)) == [(1, 2011, 1), (1, 2012, 6), (2, 2014, 2)]
+    resumed = storage.score_yearly_backfill(spark, data, output_dir=out)
+    assert rows_of(resumed) == [(1, 2011, 1), (1, 2012, 6), (2, 2014, 2)]
     assert files_of_year(out, 2011) == first_year
 
 

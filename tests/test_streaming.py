@@ -94,9 +94,11 @@ def test_visits_and_diagnoses_may_arrive_in_either_order(run_after):
 
 
 def test_an_older_change_cannot_undo_a_deletion(run_after):
-    starting = [diagnosis(1, code, condition_occurrence_id=key) for key, code in enumerate(["B20", "I21", "I22", "R51"])]
+    codes = ["B20", "I21", "I22", "R51"]
+    starting = [diagnosis(1, code, condition_occurrence_id=key) for key, code in enumerate(codes)]
     deletions = [change(5, "2022-02-01", "D", 0), change(6, "2022-02-01", "D", 1)]
-    run = run_after(streams.stream_score_corrections, ["diagnosis_changes"], diagnoses=starting, diagnosis_changes=deletions)
+    tables = {"diagnoses": starting, "diagnosis_changes": deletions}
+    run = run_after(streams.stream_score_corrections, ["diagnosis_changes"], **tables)
     assert run() == [(1, 1)]
     later = [
         change(7, "2022-01-01", "U", 0, person_id=1, code="C78"),
@@ -115,7 +117,9 @@ def test_an_older_change_cannot_undo_a_deletion(run_after):
         (streams.stream_score_corrections, True),
     ],
 )
-def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, awkward_data, tmp_path, monkeypatch, job, after_storing):
+def test_a_stop_within_a_batch_loses_and_doubles_nothing(
+    spark, awkward_data, tmp_path, monkeypatch, job, after_storing
+):
     stop_once(monkeypatch, UpsertTable, "merge", lambda *_, version, **__: version == 2, after=after_storing)
     with pytest.raises(StreamingQueryException, match="Stop"):
         job(spark, awkward_data, output_dir=str(tmp_path))

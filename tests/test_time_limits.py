@@ -9,7 +9,7 @@ from tests.support import as_dict, diagnosis, entry, person, rows_of, visit, wri
 
 
 def test_a_lookback_covers_days_1_to_365_before_the_index_date(spark, tmp_path):
-    diagnoses = [diagnosis(1, "B20", "2013-03-01"), diagnosis(1, "B20", "2015-03-01"), diagnosis(1, "I21", "2014-03-01")]
+    diagnoses = [diagnosis(1, code, f"{year}-03-01") for year, code in {2013: "B20", 2014: "I21", 2015: "B20"}.items()]
     days = ["2013-03-01", "2013-03-02", "2014-03-01", "2014-03-02", "2015-03-01", "2015-03-02", "2016-03-01"]
     entries = [entry(number, 1, day) for number, day in enumerate(days)] + [entry(9, 404, "2020-01-01")]
     data = write_tables(tmp_path, diagnoses=diagnoses, persons=[person(1)], cohort_entries=entries)
@@ -25,22 +25,27 @@ def test_an_episode_bridges_30_days_but_not_31(spark, tmp_path):
         diagnosis(1, "I21", "2015-08-01"),
     ]
     result = timelines.category_episodes(spark, write_tables(tmp_path, diagnoses=diagnoses * 2, persons=[person(1)]))
-    assert rows_of(result) == [(1, 1, date(2015, 1, 1), date(2015, 7, 1), 3), (1, 1, date(2015, 8, 1), date(2015, 8, 1), 1)]
+    assert rows_of(result) == [
+        (1, 1, date(2015, 1, 1), date(2015, 7, 1), 3),
+        (1, 1, date(2015, 8, 1), date(2015, 8, 1), 1),
+    ]
 
 
 def test_an_onset_is_the_first_hit_after_birth(spark, tmp_path):
-    diagnoses = [diagnosis(1, "I21", "1900-01-01"), diagnosis(1, "I21", "2012-01-01"), diagnosis(1, "B20", "2011-01-01")]
+    diagnoses = [diagnosis(1, code, f"{year}-01-01") for year, code in {1900: "I21", 2011: "B20", 2012: "I21"}.items()]
     result = timelines.score_history(spark, write_tables(tmp_path, diagnoses=diagnoses, persons=[person(1)]))
     assert rows_of(result) == [(1, date(2011, 1, 1), date(2012, 1, 1), 6), (1, date(2012, 1, 1), None, 7)]
 
 
 def test_a_lone_hit_lasts_twelve_months(spark, tmp_path):
     data = write_tables(tmp_path, diagnoses=[diagnosis(1, "N18", "2015-01-31")], persons=[person(1)])
-    assert rows_of(timelines.score_rolling_year(spark, data)) == [(1, date(2015, month, 1), 2) for month in range(1, 13)]
+    expected = [(1, date(2015, month, 1), 2) for month in range(1, 13)]
+    assert rows_of(timelines.score_rolling_year(spark, data)) == expected
 
 
 def test_a_leap_day_birthday_falls_on_the_first_of_march(spark, tmp_path):
-    entries = [entry(1, 1, "2010-02-28"), entry(2, 1, "2010-03-01"), entry(3, 1, "2020-02-29"), entry(4, 1, "1960-02-28")]
+    days = ["2010-02-28", "2010-03-01", "2020-02-29", "1960-02-28"]
+    entries = [entry(number, 1, day) for number, day in enumerate(days, start=1)]
     data = write_tables(tmp_path, persons=[person(1, "1960-02-29")], cohort_entries=entries)
     assert rows_of(cohorts.score_age_adjusted(spark, data)) == [(1, 49, 0, 0), (2, 50, 1, 1), (3, 60, 2, 2)]
 
