@@ -34,6 +34,12 @@ SELECT person_id, list(prefix ORDER BY prefix) AS codes, comorbidity_score
 FROM kept JOIN {scores_of("kept JOIN listed USING (prefix)")} USING (person_id)
 GROUP BY ALL"""
 
+SCORE_STORED_CODE_LISTS = f"""
+SELECT person_id, comorbidity_score AS stored_score,
+    (SELECT CAST(coalesce(sum(revised_weight), 0) AS BIGINT) FROM code_set WHERE list_has_any(prefixes, codes))
+        AS new_score
+FROM ({SCORE_WITH_CODES})"""
+
 SCORE_STOCK_SCHEMA = f"""
 WITH {TERMS},
 looked_up AS (
@@ -48,9 +54,6 @@ SELECT person_id, CAST(sum(weight) AS BIGINT) AS comorbidity_score, CAST(sum(rev
 FROM (SELECT DISTINCT person_id, category_id, weight, revised_weight FROM hits)
 GROUP BY person_id"""
 
-SCORE_STORED_CODE_LISTS = f"""
-SELECT person_id, comorbidity_score AS stored_score, revised_score AS new_score FROM ({SCORE_REVISED_WEIGHTS})"""
-
 SCORE_SEVERITY_HIERARCHY = f"""
 WITH {TERMS},
 judged AS (
@@ -105,8 +108,9 @@ GROUP BY person_id"""
 
 PERSON_CATEGORY_FLAGS = f"""
 WITH {TERMS},
-cells AS (SELECT *, unnest((SELECT list(category_id) FROM code_set)) AS category_id FROM births)
-SELECT person_id, birth_date IS NOT NULL AS scorable, list(IF(weight IS NULL, 0, 1) ORDER BY category_id) AS flags,
-    CAST(coalesce(sum(weight), 0) AS BIGINT) AS comorbidity_score
-FROM cells LEFT JOIN categories USING (person_id, category_id)
-GROUP BY ALL"""
+lists AS (SELECT person_id, list(category_id) AS category_ids FROM categories GROUP BY ALL)
+SELECT person_id, birth_date IS NOT NULL AS scorable,
+    (SELECT coalesce(list(IF(list_contains(category_ids, category_id), 1, 0) ORDER BY category_id), []) FROM code_set)
+        AS flags,
+    coalesce(comorbidity_score, 0) AS comorbidity_score
+FROM births LEFT JOIN lists USING (person_id) LEFT JOIN scores USING (person_id)"""

@@ -21,6 +21,17 @@ def read_lines(spark: SparkSession, folder: str, line_separator: str = "\n") ->
     return lines.select("_metadata.file_name", "line_text")
 
 
+def through_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Write a table of lines out as text files and read them from there.
+
+    A text file cannot return a line that holds a line feed or starts with a byte order mark, so those few are
+    taken from the table.
+    """
+    unwritable = F.contains("line_text", F.lit("\n")) | F.startswith("line_text", F.lit("\ufeff"))
+    write_lines(lines.where(~unwritable.eqNullSafe(True)), folder)
+    return read_lines(lines.sparkSession, folder).unionByName(lines.where(unwritable).select("file_name", "line_text"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a `status` to each `line_text`, and the six typed diagnosis columns, which are null unless it is valid.
 

@@ -1,5 +1,6 @@
 """Running a stream into a stored table, exactly once across restarts."""
 
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +17,7 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamingJob:
@@ -43,7 +45,7 @@ class StreamingJob:
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job, for instance with `processingTime="5 minutes"`."""
         writer = self.updates.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        with _default_settings(self.updates.sparkSession, STATE_ON_DISK):
+        with _STARTING, _default_settings(self.updates.sparkSession, STATE_ON_DISK):
             return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._on_batch).start()
 
     def catch_up(self) -> DataFrame:

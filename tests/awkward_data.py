@@ -166,7 +166,7 @@ def _changes(draw):
 
 def _lines(draw):
     damage = ["", " 7", "7 ", "٧", "1" * 19, "1" * 10, "2015-02-30", "0000-01-01", "0001-01-01", "2015-1-1", "a|b", '"']
-    damage += ["person_id", "1582-10-10", "437\r3"]
+    damage += ["person_id", "1582-10-10", "437\r3", "437\n3", "\ufeff7"]
     rows = []
     for line_id in range(400):
         fields = ["" if value is None else str(value) for value in draw.diagnosis_values().values()]

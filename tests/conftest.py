@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -43,6 +44,11 @@ def awkward_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def other_awkward_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     """The published code set, and no row in any other table."""

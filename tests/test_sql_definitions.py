@@ -2,11 +2,20 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from morbiscope.plans.catalog import JOBS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, session_settings
+
+# The data folders, each with the session settings under which the jobs run on it.
+SCENARIOS = {
+    "sample_data": {},
+    "awkward_data": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Kiritimati"},
+    "other_awkward_data": {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"},
+    "empty_data": {},
+}
 
 
 def definition_of(name):
@@ -17,30 +26,38 @@ def definition_of(name):
 DEFINED_JOBS = [name for name in JOBS if definition_of(name)]
 
 
-def compare(spark, name, data_dir):
-    result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, definition_of(name))
-    assert result.columns == expected.columns
-    rows = expected.fetchall()
-    assert_same_rows(result, rows)
-    return rows
+@pytest.fixture(scope="module", params=SCENARIOS)
+def scenario(request):
+    return request.param
 
 
-def test_only_estimates_samples_and_models_lack_a_definition():
-    undefined = set(JOBS) - set(DEFINED_JOBS)
-    assert all(name.startswith(("approx_", "learned_")) or name.endswith("_sample") for name in undefined)
+@pytest.fixture(scope="module")
+def data(request, scenario):
+    return request.getfixturevalue(scenario)
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_sample_data(spark, sample_data, name):
-    assert compare(spark, name, sample_data)
+@pytest.fixture(scope="module")
+def results(request, spark, scenario, data):
+    """The future columns and rows of the selected jobs. A small job leaves cores idle, so several run at once."""
 
+    def run(name):
+        result = JOBS[name](spark, data)
+        return result.columns, result.collect()
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_awkward_data_with_shuffled_joins(spark, awkward_data, name):
-    assert compare(spark, name, awkward_data)
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with session_settings(spark, SCENARIOS[scenario]), ThreadPoolExecutor(4) as pool:
+        yield {case["name"]: pool.submit(run, case["name"]) for case in selected if case["scenario"] == scenario}
+
+
+def test_only_estimates_samples_and_models_lack_a_definition():
+    undefined = set(JOBS) - set(DEFINED_JOBS)
+    assert all(name.startswith(("approx_", "learned_")) or name.endswith("_sample") for name in undefined)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_empty_tables(spark, empty_data, name):
-    compare(spark, name, empty_data)
+def test_job_equals_its_definition(scenario, data, results, name):
+    columns, rows = results[name].result()
+    expected = run_sql(data, definition_of(name))
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
+    assert rows or scenario == "empty_data"
