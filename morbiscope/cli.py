@@ -13,7 +13,7 @@ from morbiscope.codesets import RULES, Rules
 from morbiscope.errors import DatabaseError, InputError
 from morbiscope.plans.catalog import JOBS
 from morbiscope.session import build_session
-from morbiscope.sources import exports
+from morbiscope.sources import exports, files
 from morbiscope.sources.database import Database
 
 # Credentials come from the environment, which keeps them out of process listings and shell histories.
@@ -64,22 +64,30 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     destination = command.add_mutually_exclusive_group()
     destination.add_argument("--to-parquet", metavar="FOLDER", help="write the result instead of showing a few rows")
     destination.add_argument("--to-csv", metavar="FOLDER", help="the same as CSV, ordered by the first column")
+    command.add_argument("--replace", action="store_true", help="let those two replace an earlier result")
+
+
+def _run(job: str, to_parquet: str | None, to_csv: str | None, replace: bool, **options: object) -> None:
+    spark = build_session()
+    folder = to_parquet or to_csv
+    if folder and not replace and files.list_names(spark, folder):
+        raise InputError(f"{folder} is not empty; pass --replace to replace an earlier result")
+    result = JOBS[job](spark, **options)
+    if to_parquet:
+        exports.write_parquet(result, to_parquet)
+    elif to_csv:
+        exports.write_csv(result, to_csv, order_by=result.columns[0])
+    else:
+        result.show(truncate=80)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    job, to_parquet, to_csv = JOBS[options.pop("job")], options.pop("to_parquet"), options.pop("to_csv")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("morbiscope").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
-        if to_parquet:
-            exports.write_parquet(result, to_parquet)
-        elif to_csv:
-            exports.write_csv(result, to_csv, order_by=result.columns[0])
-        else:
-            result.show(truncate=False)
+        _run(**options)
     except (InputError, DatabaseError) as error:
         print(f"morbiscope: {error}", file=sys.stderr)
         return 1

@@ -11,8 +11,7 @@ from morbiscope.operators.eligibility import filter_problem_list, groups_on_or_a
 from morbiscope.operators.graphs import shortest_paths
 from morbiscope.operators.hits import person_categories
 from morbiscope.operators.matching import guarded_matches
-from morbiscope.operators.skew import join_lookup
-from morbiscope.sources.workspace import materialize
+from morbiscope.operators.skew import join_lookup, measured
 
 
 def attach_vocabulary(diagnoses: DataFrame, concepts: DataFrame) -> DataFrame:
@@ -23,6 +22,11 @@ def attach_vocabulary(diagnoses: DataFrame, concepts: DataFrame) -> DataFrame:
     return join_lookup(diagnoses.drop(vocabulary), vocabularies, key, "left")
 
 
+def guarded_concepts(concepts: DataFrame) -> DataFrame:
+    """The ICD-10 concepts: all that the main guard needs of a dictionary, and a small part of a real one."""
+    return measured(concepts.where(F.col("vocabulary_id") == ICD10).select("concept_id", "vocabulary_id"))
+
+
 def valid_links(concept_links: DataFrame, relationship: str) -> DataFrame:
     """The links of one relationship that have not been withdrawn, as (source, target)."""
     chosen = concept_links.where((F.col("relationship_id") == relationship) & F.isnull("invalid_reason"))
@@ -55,8 +59,7 @@ def category_members(concepts: DataFrame, concept_links: DataFrame, code_set: Co
 
 def mapped_categories(diagnoses: DataFrame, persons: DataFrame, members: DataFrame) -> DataFrame:
     """The distinct (person_id, category_id) of the eligible diagnoses whose standard concept is a member."""
-    # Stored so that its true size, not the estimate for a chain of joins, decides whether it is broadcast.
-    lookup = materialize(members.withColumnRenamed("concept_id", "condition_concept_id"))
+    lookup = measured(members.withColumnRenamed("concept_id", "condition_concept_id"))
     rows = join_lookup(filter_problem_list(diagnoses), lookup, "condition_concept_id")
     return groups_on_or_after_birth(rows.withColumn("category_id", F.explode("category_ids")), persons, "category_id")
 

@@ -75,17 +75,22 @@ def groups_on_or_after_birth(rows: DataFrame, persons: DataFrame, *keys: Column
     return passing.drop("condition_start_date", "birth_date")
 
 
-def days_on_or_after_birth(rows: DataFrame, persons: DataFrame, *keys: str) -> DataFrame:
+def days_on_or_after_birth(
+    rows: DataFrame, persons: DataFrame, *keys: str, needed_for: DataFrame | None = None
+) -> DataFrame:
     """The person, `keys`, start and `birth_date` of the rows that pass the birth rule, each at least once.
 
-    If the persons are too many to broadcast, repeats are merged first, so the calendar bounds a person's rows.
+    Persons who are not in `needed_for` may be left out. Birth dates are broadcast if there are few persons or few
+    are needed. Otherwise repeats are merged before the join, so the calendar bounds a person's rows.
     """
     days, births = rows.select("person_id", *keys, "condition_start_date"), birth_dates(persons)
     if fits_broadcast(births):
-        joined = days.join(F.broadcast(births), "person_id")
+        births = F.broadcast(births)
+    elif needed_for is not None and fits_broadcast(needed := needed_for.select("person_id").distinct()):
+        births = F.broadcast(births.join(F.broadcast(needed), "person_id", "left_semi"))
     else:
-        joined = days.distinct().join(births, "person_id")
-    return joined.where(on_or_after_birth())
+        days = days.distinct()
+    return days.join(births, "person_id").where(on_or_after_birth())
 
 
 def eligible_rows(diagnoses: DataFrame, persons: DataFrame) -> DataFrame:

@@ -44,10 +44,21 @@ def find_hits(
     return filter_on_or_after_birth(matched, persons, diagnoses if keys_from is None else keys_from)
 
 
-def hit_days(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet, *, rules: Rules = MAIN_RULES) -> DataFrame:
-    """One or more rows per (person_id, category_id, condition_start_date) with a hit, with `birth_date`."""
+def hit_days(
+    diagnoses: DataFrame,
+    persons: DataFrame,
+    code_set: CodeSet,
+    *,
+    rules: Rules = MAIN_RULES,
+    needed_for: DataFrame | None = None,
+) -> DataFrame:
+    """One or more rows per (person_id, category_id, condition_start_date) with a hit, with `birth_date`.
+
+    `needed_for` is a table of the persons who matter, such as a cohort. If it is small, the hits of everyone else
+    are dropped during the scan instead of being shuffled.
+    """
     matched = _before_birth_rule(diagnoses, code_set, rules, all_sources=False)
-    return days_on_or_after_birth(matched, persons, "category_id")
+    return days_on_or_after_birth(matched, persons, "category_id", needed_for=needed_for)
 
 
 def person_categories(

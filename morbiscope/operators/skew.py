@@ -28,6 +28,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """`lookup`, stored first if its estimate is too large to broadcast, so that its true size decides.
+
+    Estimates ignore filters and multiply across joins. Trusting one would shuffle a huge table to meet a tiny one.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of `key`, null included, that would fill half an average shuffle partition on their own.
 

@@ -13,7 +13,7 @@ from morbiscope.sources.tables import Tables
 def score_cohort_lookback(spark: SparkSession, data_dir: str, *, lookback_days: int = 365) -> DataFrame:
     """Score each study entry on the diagnoses before its index date, within a look-back and over all time."""
     tables = Tables(spark, data_dir)
-    entries, hits = tables.read("cohort_entries"), hit_days(*tables.scoring_inputs)
+    entries, hits = _entries_and_hits(tables)
     lookbacks = {"lookback_score": lookback_days, "baseline_score": None}
     scored = timelines.score_as_of(entries, "index_date", hits, tables.code_set.weights(), lookbacks)
     return scored.select("entry_id", "person_id", *lookbacks)
@@ -24,7 +24,7 @@ def score_lookback_sensitivity(
 ) -> DataFrame:
     """Show how much of each cohort's baseline burden look-backs of different lengths capture, to help choose one."""
     tables = Tables(spark, data_dir)
-    entries, hits = tables.read("cohort_entries"), hit_days(*tables.scoring_inputs)
+    entries, hits = _entries_and_hits(tables)
     return cohorts.compare_lookbacks(entries, hits, tables.code_set.weights(), lookback_days)
 
 
@@ -42,7 +42,7 @@ def score_known_at_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_age_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add points for age to each study entry's baseline score."""
     tables = Tables(spark, data_dir)
-    entries, hits = tables.read("cohort_entries"), hit_days(*tables.scoring_inputs)
+    entries, hits = _entries_and_hits(tables)
     baseline = cohorts.baseline(entries, hits, tables.code_set, birth_dates(tables.persons))
     return cohorts.age_adjusted_scores(baseline, tables.code_set.weights())
 
@@ -50,15 +50,14 @@ def score_age_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_baseline_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each category's baseline prevalence between the treated and the comparator cohort."""
     tables = Tables(spark, data_dir)
-    arms = cohorts.study_arms(tables.read("cohort_entries"))
-    baseline = cohorts.baseline(arms, hit_days(*tables.scoring_inputs), tables.code_set)
-    return cohorts.balance(baseline, tables.code_set)
+    entries, hits = _entries_and_hits(tables)
+    return cohorts.balance(cohorts.baseline(cohorts.study_arms(entries), hits, tables.code_set), tables.code_set)
 
 
 def matched_comparators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each treated patient reproducibly with a comparator of the same gender, birth decade and baseline score."""
     tables = Tables(spark, data_dir)
-    entries, hits = tables.read("cohort_entries"), hit_days(*tables.scoring_inputs)
+    entries, hits = _entries_and_hits(tables)
     return cohorts.match_comparators(entries, tables.persons, hits, tables.code_set.weights())
 
 
@@ -86,6 +85,10 @@ def score_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.discrimination(_baseline_with_deaths(tables), tables.code_set, ["weight", "revised_weight"])
 
 
+def _entries_and_hits(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    entries = tables.read("cohort_entries")
+    return entries, hit_days(*tables.scoring_inputs, needed_for=entries)
+
+
 def _baseline_with_deaths(tables: Tables) -> DataFrame:
-    deaths = outcomes.death_dates(tables.read("deaths"))
-    return cohorts.baseline(tables.read("cohort_entries"), hit_days(*tables.scoring_inputs), tables.code_set, deaths)
+    return cohorts.baseline(*_entries_and_hits(tables), tables.code_set, outcomes.death_dates(tables.read("deaths")))

@@ -62,7 +62,8 @@ def learned_morbidity_clusters(spark: SparkSession, data_dir: str, *, cluster_co
 
 
 def _with_features(tables: Tables, entries: DataFrame, *person_facts: DataFrame) -> DataFrame:
-    return model_entries(entries, hit_days(*tables.scoring_inputs), tables.persons, tables.code_set, *person_facts)
+    hits = hit_days(*tables.scoring_inputs, needed_for=entries)
+    return model_entries(entries, hits, tables.persons, tables.code_set, *person_facts)
 
 
 def _entries_with_deaths(tables: Tables) -> DataFrame:

@@ -10,7 +10,7 @@ from morbiscope.errors import require_columns
 from morbiscope.functions.dates import DateLike
 from morbiscope.functions.scores import score_code_array
 from morbiscope.operators import scoring, study_sets, visits
-from morbiscope.operators.concepts import attach_vocabulary
+from morbiscope.operators.concepts import attach_vocabulary, guarded_concepts
 from morbiscope.operators.eligibility import filter_date_window, filter_problem_list
 from morbiscope.operators.hits import find_hits, matched_codes, person_categories
 from morbiscope.sources.exports import write_csv
@@ -81,7 +81,7 @@ def score_with_codes(
     log.info("%d distinct (person, prefix, vocabulary) matched; %d persons scored", *counts)
     scores = listed.where(is_scored).drop("matched_count")
     if export_dir:
-        write_csv(scores, export_dir, order_by="person_id")
+        write_csv(scores, f"{export_dir}/score_codes_csv", order_by="person_id")
     return scores
 
 
@@ -101,7 +101,7 @@ def score_stored_code_lists(
 def score_stock_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a standard OMOP diagnosis table, which has no vocabulary column, by looking that up in `concepts`."""
     tables = Tables(spark, data_dir)
-    diagnoses = attach_vocabulary(filter_problem_list(tables.diagnoses), tables.read("concepts"))
+    diagnoses = attach_vocabulary(filter_problem_list(tables.diagnoses), guarded_concepts(tables.read("concepts")))
     return scoring.score(diagnoses, tables.persons, tables.code_set)
 
 

@@ -9,6 +9,11 @@ def locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     file_system, path = locate(spark, location)
     return file_system.isDirectory(path)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from morbiscope.session import runs_in_one_process
 from morbiscope.sources.upsert_table import UpsertTable
 
 # No row is ever too late for these jobs, so their state only grows and has to live on disk, not on the heap.
@@ -45,7 +46,7 @@ class StreamingJob:
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job, for instance with `processingTime="5 minutes"`."""
         writer = self.updates.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        with _STARTING, _default_settings(self.updates.sparkSession, STATE_ON_DISK):
+        with _STARTING, _streaming_defaults(self.updates.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._on_batch).start()
 
     def catch_up(self) -> DataFrame:
@@ -66,8 +67,12 @@ class StreamingJob:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves unset. A query keeps those in force when it starts."""
+    settings = dict(STATE_ON_DISK)
+    if runs_in_one_process(spark):
+        # Every shuffle partition opens a state store in every batch, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

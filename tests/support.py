@@ -105,12 +105,12 @@ def write_tables(folder, arriving=(), **tables):
 
 
 def deliver(folder, name, rows):
-    """Add a file to a table that is a folder, and return its path."""
+    """Add a file to a table that is a folder, all at once, and return its path."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(exist_ok=True)
     file = table / f"delivery-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(arrow_table(SCHEMAS[name], rows), file)
-    return file
+    pq.write_table(arrow_table(SCHEMAS[name], rows), table / "_incomplete")
+    return (table / "_incomplete").rename(file)
 
 
 def run_sql(data_dir, sql):

@@ -35,6 +35,15 @@ def test_results_are_shown_or_exported(data, tmp_path, capsys):
     assert [file.read_text() for file in tmp_path.glob("csv/*.csv")] == ["person_id,comorbidity_score\n1,6\n2,2\n"]
 
 
+def test_an_earlier_result_is_replaced_only_on_request(spark, data, tmp_path):
+    out = str(tmp_path / "scores")
+    spark.range(1).write.parquet(out)
+    assert cli.main(["score_lifetime", data, "--to-parquet", out]) == 1
+    assert spark.read.parquet(out).columns == ["id"]
+    assert cli.main(["score_lifetime", data, "--to-parquet", out, "--replace"]) == 0
+    assert as_dict(spark.read.parquet(out)) == {1: 6, 2: 2}
+
+
 def test_bad_input_gives_a_message_and_a_failing_status(data, capsys):
     assert cli.main(["score_date_window", data, "--since", "yesterday"]) == 1
     assert "since must be a date written YYYY-MM-DD" in capsys.readouterr().err

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from morbiscope import Tables
+from morbiscope.operators.hits import hit_days
 from morbiscope.plans import audit_trail, cohorts, population, quality, scores, timelines
 from morbiscope.plans.catalog import JOBS
-from tests.support import session_settings
+from tests.support import rows_of, session_settings, tuples_frame
 
 BATCH_MODULES = {module.__name__ for module in (audit_trail, cohorts, population, quality, scores, timelines)}
 
@@ -63,6 +65,19 @@ def test_salting_keeps_pushdown_and_pruning(plan_of):
     assert "recorded_at" not in scan
 
 
+def test_a_small_cohort_spares_the_shuffle_of_a_large_population(spark, large_sample_data, capsys):
+    tables = Tables(spark, large_sample_data)
+    members = tuples_frame(spark, tables.persons.select("person_id").take(50), person_id="bigint")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        hits = hit_days(*tables.scoring_inputs, needed_for=members)
+        hits.explain()
+        everyones = hit_days(*tables.scoring_inputs).join(members, "person_id", "left_semi")
+        assert rows_of(hits.distinct()) == rows_of(everyones) != []
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+    assert "condition_source_value" in plan[plan.index("FileScan") :].splitlines()[0]
+
+
 @pytest.mark.parametrize(
     "job",
     [scores.score_study_code_sets, quality.score_rules_reconciliation, quality.score_code_set_revision],

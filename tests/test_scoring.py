@@ -110,7 +110,7 @@ def test_code_lists_are_reported_and_exported(spark, data, tmp_path, caplog):
     assert as_dict(listed.drop("codes")) == LIFETIME
     assert as_dict(listed.drop("comorbidity_score"))[7] == ["437", "437", "4373"]
     assert "40 distinct (person, prefix, vocabulary) matched; 13 persons scored" in caplog.text
-    lines = [line for file in sorted((tmp_path / "export").glob("*.csv")) for line in file.read_text().splitlines()]
+    lines = [line for file in sorted((tmp_path / "export").rglob("*.csv")) for line in file.read_text().splitlines()]
     assert lines[0] == "person_id,codes,comorbidity_score"
     assert "7,437;437;4373,2" in lines
 

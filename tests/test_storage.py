@@ -1,5 +1,6 @@
 """Stored results across reruns and stops."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,12 @@ def test_a_rebuilt_table_keeps_nothing_of_the_old_one(spark, data_with, out):
     assert as_dict(spark.table("rebuilt")) == {2: 1}
 
 
+def test_a_relative_folder_starts_at_the_working_directory(spark, data_with, out):
+    data = data_with([diagnosis(1, "B20")])
+    table = storage.score_table_rebuild(spark, data, table_name="placed", output_dir=os.path.relpath(out))
+    assert {Path(file.removeprefix("file://")).parent for file in table.inputFiles()} == {Path(out) / "placed"}
+
+
 def test_a_second_export_leaves_no_line_of_the_first(spark, data_with, out):
     storage.score_csv_export(spark, data_with([diagnosis(1, "B20")]), output_dir=out)
     result = storage.score_csv_export(spark, data_with([diagnosis(10, "I21"), diagnosis(9, "N18")]), output_dir=out)

@@ -7,8 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from morbiscope import Tables
+from morbiscope.operators.hits import find_hits
 from morbiscope.plans import streams, streams_sql
 from morbiscope.sources.upsert_table import UpsertTable
+from morbiscope.streaming.aggregations import lifetime_scores
+from morbiscope.streaming.arrivals import read_arrivals
 from tests.support import (
     assert_same_rows,
     change,
@@ -54,6 +58,25 @@ def test_a_file_with_an_old_modification_time_still_counts(run_after, tmp_path):
     assert run() == [(1, 1), (2, 2)]
 
 
+def test_a_running_job_keeps_its_state_on_disk_and_the_session_unchanged(spark, tmp_path):
+    data = write_tables(tmp_path / "data", ["diagnoses"], persons=[person(1)], diagnoses=[diagnosis(1, "I21")])
+    tables, folder, settings = Tables(spark, data), str(tmp_path / "out"), spark.conf.getAll
+    arriving = read_arrivals(tables, "diagnoses", folder)
+    hits = find_hits(arriving, tables.persons, tables.code_set, keys_from=tables.diagnoses)
+    job = lifetime_scores(hits, tables.code_set.weights(), folder)
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver(data, "diagnoses", [diagnosis(1, "B20")])
+        while query.isActive and job.table.version() < 2:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.table.read()) == [(1, 7)]
+    assert list(Path(job.checkpoint).glob("state/**/*.changelog"))
+    assert spark.conf.getAll == settings
+
+
 def test_a_late_row_moves_the_alert(run_after):
     first = [diagnosis(1, "K70.4", recorded_at="2016-01-01"), diagnosis(1, "B20", recorded_at="2018-01-01")]
     run = run_after(streams.stream_high_score_alerts, diagnoses=[*first, diagnosis(2, "B20")])
