@@ -1,77 +1,114 @@
 """The built-in code set: 17 disease categories in ICD-9-CM and ICD-10."""
 
 from functools import cache
+from typing import NamedTuple
 
 from morbiscope.codesets.model import Category, CodeSet
 from morbiscope.errors import InputError
 
-# The categories and code ranges of Quan et al. 2005 (Medical Care 43(11), table 1), without dots.
-# Each entry is: name, ICD-9-CM ranges, ICD-10 ranges.
+
+class Definition(NamedTuple):
+    name: str
+    weight: int
+    revised_weight: int
+    icd9: str
+    icd10: str
+    superseded_by: int | None = None
+
+
+# The categories and code ranges of Quan et al. 2005 (Medical Care 43(11), table 1), without dots. The weights are
+# the original ones of 1987 (Journal of Chronic Diseases 40(5)) and those of Quan et al. 2011 (American Journal of
+# Epidemiology 173(6)).
 DEFINITIONS = {
-    1: ("Myocardial infarction", "410 412", "I21-I22 I252"),
-    2: (
+    1: Definition("Myocardial infarction", 1, 0, "410 412", "I21-I22 I252"),
+    2: Definition(
         "Congestive heart failure",
-        "39891 40201 40211 40291 40401 40403 40411 40413 40491 40493 4254-4259 428",
-        "I099 I110 I130 I132 I255 I420 I425-I429 I43 I50 P290",
+        weight=1,
+        revised_weight=2,
+        icd9="39891 40201 40211 40291 40401 40403 40411 40413 40491 40493 4254-4259 428",
+        icd10="I099 I110 I130 I132 I255 I420 I425-I429 I43 I50 P290",
     ),
-    3: (
+    3: Definition(
         "Peripheral vascular disease",
-        "0930 4373 440-441 4431-4439 4471 5571 5579 V434",
-        "I70-I71 I731 I738-I739 I771 I790 I792 K551 K558-K559 Z958-Z959",
+        weight=1,
+        revised_weight=0,
+        icd9="0930 4373 440-441 4431-4439 4471 5571 5579 V434",
+        icd10="I70-I71 I731 I738-I739 I771 I790 I792 K551 K558-K559 Z958-Z959",
     ),
-    4: ("Cerebrovascular disease", "36234 430-438", "G45-G46 H340 I60-I69"),
-    5: ("Dementia", "290 29410-29411 3312", "F00-F03 F051 G30 G311"),
-    6: (
+    4: Definition("Cerebrovascular disease", 1, 0, "36234 430-438", "G45-G46 H340 I60-I69"),
+    5: Definition("Dementia", 1, 2, "290 29410-29411 3312", "F00-F03 F051 G30 G311"),
+    6: Definition(
         "Chronic pulmonary disease",
-        "4168-4169 490-496 500-505 5064 5081 5088",
-        "I278-I279 J40-J47 J60-J67 J684 J701 J703",
+        weight=1,
+        revised_weight=1,
+        icd9="4168-4169 490-496 500-505 5064 5081 5088",
+        icd10="I278-I279 J40-J47 J60-J67 J684 J701 J703",
+    ),
+    7: Definition(
+        "Connective tissue disease",
+        weight=1,
+        revised_weight=1,
+        icd9="4465 7100-7104 7140-7142 7148 725",
+        icd10="M05-M06 M315 M32-M34 M351 M353 M360",
     ),
-    7: ("Connective tissue disease", "4465 7100-7104 7140-7142 7148 725", "M05-M06 M315 M32-M34 M351 M353 M360"),
-    8: ("Peptic ulcer disease", "531-534", "K25-K28"),
-    9: (
+    8: Definition("Peptic ulcer disease", 1, 0, "531-534", "K25-K28"),
+    9: Definition(
         "Mild liver disease",
-        "07022-07023 07032-07033 07044 07054 0706 0709 570-571 5733-5734 5738-5739 V427",
-        "B18 K700-K703 K709 K713-K715 K717 K73-K74 K760 K762-K764 K768-K769 Z944",
+        weight=1,
+        revised_weight=2,
+        icd9="07022-07023 07032-07033 07044 07054 0706 0709 570-571 5733-5734 5738-5739 V427",
+        icd10="B18 K700-K703 K709 K713-K715 K717 K73-K74 K760 K762-K764 K768-K769 Z944",
+        superseded_by=15,
     ),
-    10: (
+    10: Definition(
         "Diabetes without complications",
-        "2500-2503 2508-2509",
-        "E100-E101 E106 E108-E111 E116 E118-E121 E126 E128-E131 E136 E138-E141 E146 E148-E149",
+        weight=1,
+        revised_weight=0,
+        icd9="2500-2503 2508-2509",
+        icd10="E100-E101 E106 E108-E111 E116 E118-E121 E126 E128-E131 E136 E138-E141 E146 E148-E149",
+        superseded_by=11,
     ),
-    11: (
+    11: Definition(
         "Diabetes with complications",
-        "2504-2507",
-        "E102-E105 E107 E112-E115 E117 E122-E125 E127 E132-E135 E137 E142-E145 E147",
+        weight=2,
+        revised_weight=1,
+        icd9="2504-2507",
+        icd10="E102-E105 E107 E112-E115 E117 E122-E125 E127 E132-E135 E137 E142-E145 E147",
     ),
-    12: ("Hemiplegia or paraplegia", "3341 342-343 3440-3446 3449", "G041 G114 G801-G802 G81-G82 G830-G834 G839"),
-    13: (
+    12: Definition(
+        "Hemiplegia or paraplegia",
+        weight=2,
+        revised_weight=2,
+        icd9="3341 342-343 3440-3446 3449",
+        icd10="G041 G114 G801-G802 G81-G82 G830-G834 G839",
+    ),
+    13: Definition(
         "Renal disease",
-        "40301 40311 40391 40402-40403 40412-40413 40492-40493 582 5830-5832 5834 5836-5837 585-586 5880 V420 V451 V56",
-        "I120 I131 N032-N037 N052-N057 N18-N19 N250 Z490-Z492 Z940 Z992",
+        weight=2,
+        revised_weight=1,
+        icd9="40301 40311 40391 40402-40403 40412-40413 40492-40493 582 5830-5832 5834 5836-5837 585-586 5880 "
+        "V420 V451 V56",
+        icd10="I120 I131 N032-N037 N052-N057 N18-N19 N250 Z490-Z492 Z940 Z992",
     ),
-    14: (
+    14: Definition(
         "Cancer (including leukemia and lymphoma)",
-        "140-165 170-172 174-176 179-195 200-208 2386",
-        "C00-C26 C30-C34 C37-C41 C43 C45-C58 C60-C76 C81-C85 C88 C90-C97",
+        weight=2,
+        revised_weight=2,
+        icd9="140-165 170-172 174-176 179-195 200-208 2386",
+        icd10="C00-C26 C30-C34 C37-C41 C43 C45-C58 C60-C76 C81-C85 C88 C90-C97",
+        superseded_by=16,
     ),
-    15: (
+    15: Definition(
         "Moderate or severe liver disease",
-        "4560-4562 5722-5724 5728",
-        "I850 I859 I864 I982 K704 K711 K721 K729 K765-K767",
+        weight=3,
+        revised_weight=4,
+        icd9="4560-4562 5722-5724 5728",
+        icd10="I850 I859 I864 I982 K704 K711 K721 K729 K765-K767",
     ),
-    16: ("Metastatic cancer", "196-199", "C77-C80"),
-    17: ("AIDS", "042-044", "B20-B22 B24"),
-}
-
-# Weights in category order: the original ones of 1987 (Journal of Chronic Diseases 40(5)) and the revision of
-# Quan et al. 2011 (American Journal of Epidemiology 173(6)).
-WEIGHTS = {
-    "weight": (1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 2, 2, 2, 2, 3, 6, 6),
-    "revised_weight": (0, 2, 0, 0, 2, 1, 1, 0, 2, 0, 1, 2, 1, 2, 4, 6, 4),
+    16: Definition("Metastatic cancer", 6, 6, "196-199", "C77-C80"),
+    17: Definition("AIDS", 6, 4, "042-044", "B20-B22 B24"),
 }
-
-# The early forms of liver disease, diabetes and cancer, each with its advanced form.
-ADVANCED_FORMS = {9: 15, 10: 11, 14: 16}
+WEIGHT_COLUMNS = ("weight", "revised_weight")
 
 
 def expand_ranges(ranges: str) -> list[str]:
@@ -96,11 +133,11 @@ def published_code_set() -> CodeSet:
     categories = [
         Category(
             category_id=category_id,
-            name=name,
-            prefixes=tuple(expand_ranges(f"{icd9} {icd10}")),
-            weights={column: values[category_id - 1] for column, values in WEIGHTS.items()},
-            superseded_by=ADVANCED_FORMS.get(category_id),
+            name=definition.name,
+            prefixes=tuple(expand_ranges(f"{definition.icd9} {definition.icd10}")),
+            weights={column: getattr(definition, column) for column in WEIGHT_COLUMNS},
+            superseded_by=definition.superseded_by,
         )
-        for category_id, (name, icd9, icd10) in DEFINITIONS.items()
+        for category_id, definition in DEFINITIONS.items()
     ]
-    return CodeSet(categories, list(WEIGHTS))
+    return CodeSet(categories, WEIGHT_COLUMNS)

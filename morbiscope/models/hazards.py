@@ -35,7 +35,7 @@ class _PartialLikelihood:
         self.patterns = patterns
         self.width = width
         self.penalty = penalty
-        self.entry_count, self.last_day = patterns.agg(F.sum("entries"), F.max("day_number")).first()
+        self.entry_count = patterns.agg(F.sum("entries")).first()[0]
         self.death_days, sums = self._sums_by_day(patterns.where("deaths > 0"), F.col("deaths"))
         self.deaths, self.features_of_dead = sums[:, 0], sums[:, 1:].sum(axis=0)
 
@@ -56,8 +56,9 @@ class _PartialLikelihood:
 
     def _second_moments(self, beta: np.ndarray, risk_sets: _RiskSets) -> np.ndarray:
         """The features' outer products, each entry weighted by its expected number of deaths."""
-        cumulative_hazard = np.cumsum(np.bincount(self.death_days, self.deaths / risk_sets.total, self.last_day + 1))
-        expected = self._risk(beta) * literal_array(cumulative_hazard.tolist(), "double")[F.col("day_number")]
+        cumulative_hazard = np.cumsum(np.bincount(self.death_days, self.deaths / risk_sets.total))
+        day = F.least("day_number", F.lit(len(cumulative_hazard) - 1))
+        expected = self._risk(beta) * literal_array(cumulative_hazard.tolist(), "double")[day]
         cells = (
             self.patterns.select(expected.alias("expected"), F.slice("terms", 2, self.width).alias("terms"))
             .select("*", F.inline("terms").alias("i", "x"))

@@ -1,8 +1,10 @@
 """Joins and rankings that stay spread out when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from morbiscope.session import shuffle_partitions
@@ -11,6 +13,7 @@ from morbiscope.sources.workspace import materialize
 # Keys beyond the hottest thousand each hold under 0.1% of the rows; they join unsalted.
 MAX_HOT_KEYS = 1_000
 PROFILE_BYTES = 1 << 20
+PROFILE_FILES = 2_000
 SALTS_PER_PARTITION = 4
 
 
@@ -25,6 +28,7 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
+    """The size check behind every broadcast of a table that can grow."""
     return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
 
 
@@ -45,14 +49,24 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     spark = rows.sparkSession
     if 4 * estimated_bytes(rows) <= broadcast_threshold(spark):
         return []
-    keys = rows.select(key)
-    sample = keys.sample(min(1.0, PROFILE_BYTES / max(estimated_bytes(keys), 1)), seed=0)
-    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("size"))
+    counts = _sample_keys(rows, key).rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("size"))
     largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(MAX_HOT_KEYS + 1)
     partitions = shuffle_partitions(spark)
     return [row[key] for row in largest[1:] if 2 * partitions * row["size"] >= largest[0]["size"]]
 
 
+def _sample_keys(rows: DataFrame, key: str) -> DataFrame:
+    """About `PROFILE_BYTES` of keys. From a table of very many files, only about `PROFILE_FILES` are opened."""
+    size = estimated_bytes(rows.select(key))
+    one_in = len(rows._jdf.inputFiles()) // PROFILE_FILES
+    if one_in > 1:
+        # Rows that went through an aggregate or a union no longer know their file, and are sampled whole.
+        with suppress(AnalysisException):
+            file = rows.metadataColumn("_metadata")["file_path"]
+            rows, size = rows.where(F.pmod(F.xxhash64(file), one_in) == 0), size // one_in
+    return rows.select(key).sample(min(1.0, PROFILE_BYTES / max(size, 1)), seed=0)
+
+
 class Salting:
     """Cuts the hot keys of `profile` into pieces, told apart by a column `_salt`. Other keys are one piece."""
 
@@ -117,7 +131,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
-def top_per_group(rows: DataFrame, group: str, order: Sequence, size: int, name: str) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], size: int, name: str) -> DataFrame:
     """The first `size` rows of each group, numbered from 1 in column `name`.
 
     Spark plans this as a group limit on both sides of the shuffle, so each task sends at most `size` rows a group.

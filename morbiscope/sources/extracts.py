@@ -49,18 +49,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when((F.isnull("_start") & (start != "")) | (F.isnull("_end") & (end != "")), "bad_date")
         .otherwise(VALID)
     )
-    texts = [F.nullif(field, F.lit("")) for field in (code, vocabulary)]
-    values = [person, source, F.col("_start"), F.col("_end"), *texts]
+    source, code, vocabulary = (F.nullif(field, F.lit("")) for field in (source, code, vocabulary))
+    values = [person, source, F.col("_start"), F.col("_end"), code, vocabulary]
     typed = [
         F.when(F.col("status") == VALID, value.try_cast(data_type)).alias(name)
         for value, (name, data_type) in zip(values, DIAGNOSIS_VALUES.items(), strict=True)
     ]
-    # Unlike a projection, a generator is not inlined into later filters, so each line is split only once.
-    split_once = F.explode(F.array(F.split("line_text", r"\|")))
     return (
-        lines.withColumn("_fields", split_once)
+        lines.withColumn("_fields", F.split("line_text", r"\|"))
         .withColumns({"_start": strict_date(start), "_end": strict_date(end)})
-        .withColumn("status", status)
+        # Unlike a projection, a generator is not copied into later filters, so each line is judged only once.
+        .withColumn("status", F.explode(F.array(status)))
         .select(*lines.columns, "status", *typed)
     )
 

@@ -37,6 +37,15 @@ def test_hot_keys_are_found(rows):
     assert skew.hot_keys(rows.where("id < 0"), "key") == []
 
 
+def test_hot_keys_are_found_in_a_few_of_many_files(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "PROFILE_FILES", 20)
+    rows.write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    assert 0 < skew._sample_keys(stored, "key").count() < stored.count()
+    for table in (stored, stored.where("id > 0").select("key"), stored.distinct(), stored.union(stored)):
+        assert skew.hot_keys(table, "key") == [5, None]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(rows, lookup, how):
     assert rows_of(skew.join_lookup(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
