@@ -12,7 +12,11 @@ from morbiscope.sources.tables import Tables
 
 
 def eligible_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the problem-list diagnoses that start on or after the patient's day of birth, each once."""
+    """Select the problem-list diagnoses that start on or after the patient's day of birth, each once.
+
+    One row per diagnosis: condition_occurrence_id, person_id, birth_date, condition_start_date, condition_end_date,
+    code, vocabulary.
+    """
     tables = Tables(spark, data_dir)
     columns = ["birth_date", "condition_start_date", "condition_end_date", "code", "vocabulary"]
     eligible = eligible_rows(tables.diagnoses, tables.persons)
@@ -20,46 +24,71 @@ def eligible_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnosis_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strip the dots from every diagnosis's code and reduce it to its longest listed prefix, if it has one."""
+    """Strip the dots from every diagnosis's code and reduce it to its longest listed prefix, if it has one.
+
+    One row per diagnosis, eligible or not: condition_occurrence_id, dotless_code, prefix.
+    """
     tables = Tables(spark, data_dir)
     codes = tables.diagnoses.select("condition_occurrence_id", F.col("condition_source_value").alias("code")).distinct()
     return matching.match_prefix(matching.normalize_codes(codes), tables.code_set, how="left").drop("code")
 
 
 def classified_diagnoses(spark: SparkSession, data_dir: str, *, listed_only: bool = False) -> DataFrame:
-    """Deduplicate eligible diagnoses and label each with its first category under the database rules, or 0."""
+    """Deduplicate eligible diagnoses and label each with its first category under the database rules, or 0.
+
+    One row per distinct content: person_id, condition_start_date, condition_end_date, code, vocabulary,
+    category_id.
+    """
     tables = Tables(spark, data_dir)
     classified = audit_trail.classify_diagnoses(eligible_rows(tables.diagnoses, tables.persons), tables.code_set)
     return audit_trail.drop_uncategorized(classified) if listed_only else classified
 
 
 def expanded_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each diagnosis that counts under the database rules once per category, with the category's weight."""
+    """List each diagnosis that counts under the database rules once per category, with the category's weight.
+
+    One row per distinct content and category: person_id, condition_start_date, condition_end_date, code,
+    vocabulary, category_id, weight.
+    """
     tables = Tables(spark, data_dir)
     hits = find_hits(*tables.scoring_inputs, rules=DATABASE_RULES)
     return assign_weights(audit_trail.distinct_diagnoses(hits, "category_id"), tables.code_set.weights())
 
 
 def matched_codes_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend each patient's matched prefixes with the listed prefixes that enclose them, counting duplicates."""
+    """Extend each patient's matched prefixes with the listed prefixes that enclose them, counting duplicates.
+
+    One row per patient, prefix and vocabulary, before the guard: person_id, prefix, vocabulary, is_direct, copies.
+    """
     tables = Tables(spark, data_dir)
     return matching.union_parent_prefixes(matched_codes(*tables.scoring_inputs), tables.code_set)
 
 
 def ambiguous_v_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which diagnoses with a code valid in both ICD versions each set of rules keeps."""
+    """Show which diagnoses with a code valid in both ICD versions each set of rules keeps.
+
+    One row per eligible diagnosis and ambiguous prefix: condition_occurrence_id, prefix, person_id, code,
+    vocabulary, kept_main, kept_database.
+    """
     return audit_trail.guard_decisions(*Tables(spark, data_dir).scoring_inputs)
 
 
 def matched_code_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach categories and weights to the prefixes that count for each patient."""
+    """Attach categories and weights to the prefixes that count for each patient.
+
+    One row per patient, prefix, vocabulary and category: person_id, prefix, vocabulary, category_id, category,
+    weight.
+    """
     tables = Tables(spark, data_dir)
     categorised = matching.lookup_categories(counted_prefixes(*tables.scoring_inputs), tables.code_set)
     return assign_weights(categorised, tables.code_set.weights())
 
 
 def category_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each patient's categories once, with the weight and one supporting code."""
+    """List each patient's categories once, with the weight and one supporting code.
+
+    One row per patient and category with a hit: person_id, category_id, weight, prefix, vocabulary.
+    """
     tables = Tables(spark, data_dir)
     coded = person_categories(*tables.scoring_inputs, by=["prefix", "vocabulary"])
     evidence = audit_trail.first_code_per_category(coded)
@@ -68,10 +97,16 @@ def category_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_code_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest the code set into one row per category and prefix."""
+    """Unnest the code set into one row per category and prefix.
+
+    One row per list element: category_id, category, prefix, weight.
+    """
     return code_set_tables.flatten_code_set(Tables(spark, data_dir).read("code_set"))
 
 
 def prefixes_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the listed prefixes by length and mark the lengths that can never match."""
+    """Group the listed prefixes by length and mark the lengths that can never match.
+
+    One row per length: prefix_length, prefixes, matchable.
+    """
     return code_set_tables.group_by_length(flat_code_set(spark, data_dir))

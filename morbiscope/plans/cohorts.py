@@ -11,7 +11,10 @@ from morbiscope.sources.tables import Tables
 
 
 def score_cohort_lookback(spark: SparkSession, data_dir: str, *, lookback_days: int = 365) -> DataFrame:
-    """Score each study entry on the diagnoses before its index date, within a look-back and over all time."""
+    """Score each study entry on the diagnoses before its index date, within a look-back and over all time.
+
+    One row per entry: entry_id, person_id, lookback_score, baseline_score.
+    """
     tables = Tables(spark, data_dir)
     entries, hits = _entries_and_hits(tables)
     lookbacks = {"lookback_score": lookback_days, "baseline_score": None}
@@ -22,7 +25,10 @@ def score_cohort_lookback(spark: SparkSession, data_dir: str, *, lookback_days:
 def score_lookback_sensitivity(
     spark: SparkSession, data_dir: str, *, lookback_days: Sequence[int] = (90, 180, 365, 730, 1825)
 ) -> DataFrame:
-    """Show how much of each cohort's baseline burden look-backs of different lengths capture, to help choose one."""
+    """Show how much of each cohort's baseline burden look-backs of different lengths capture, to help choose one.
+
+    One row per cohort and length: cohort_name, lookback_days, entry_count, mean_score, zero_share, captured_share.
+    """
     tables = Tables(spark, data_dir)
     entries, hits = _entries_and_hits(tables)
     return cohorts.compare_lookbacks(entries, hits, tables.code_set.weights(), lookback_days)
@@ -33,6 +39,8 @@ def score_known_at_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Diagnoses are often entered long after they began. A prediction model that is trained on the baseline score
     therefore knows more than it will when it is used.
+
+    One row per entry: entry_id, baseline_score, known_score.
     """
     tables = Tables(spark, data_dir)
     entries, hits = tables.read("cohort_entries"), find_hits(*tables.scoring_inputs)
@@ -40,7 +48,10 @@ def score_known_at_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_age_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add points for age to each study entry's baseline score."""
+    """Add points for age to each study entry's baseline score.
+
+    One row per entry of a patient born by then: entry_id, age, age_points, adjusted_score.
+    """
     tables = Tables(spark, data_dir)
     entries, hits = _entries_and_hits(tables)
     baseline = cohorts.baseline(entries, hits, tables.code_set, birth_dates(tables.persons))
@@ -48,39 +59,58 @@ def score_age_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_baseline_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each category's baseline prevalence between the treated and the comparator cohort."""
+    """Compare each category's baseline prevalence between the treated and the comparator cohort.
+
+    One row per category: category_id, treated_share, comparator_share, standardized_difference.
+    """
     tables = Tables(spark, data_dir)
     entries, hits = _entries_and_hits(tables)
     return cohorts.balance(cohorts.baseline(cohorts.study_arms(entries), hits, tables.code_set), tables.code_set)
 
 
 def matched_comparators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each treated patient reproducibly with a comparator of the same gender, birth decade and baseline score."""
+    """Pair each treated patient reproducibly with a comparator of the same gender, birth decade and baseline score.
+
+    One row per treated patient: treated_entry_id, comparator_entry_id, baseline_score.
+    """
     tables = Tables(spark, data_dir)
     entries, hits = _entries_and_hits(tables)
     return cohorts.match_comparators(entries, tables.persons, hits, tables.code_set.weights())
 
 
 def cohort_category_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how fast each cohort acquires new disease categories per time at risk."""
+    """Measure how fast each cohort acquires new disease categories per time at risk.
+
+    One row per cohort and category with an entry at risk: cohort_name, category_id, entry_count, case_count,
+    days_at_risk, rate.
+    """
     tables = Tables(spark, data_dir)
     return outcomes.incidence(_baseline_with_deaths(tables), tables.code_set)
 
 
 def mortality_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the score against one-year mortality in each cohort."""
+    """Validate the score against one-year mortality in each cohort.
+
+    One row per cohort and score: cohort_name, baseline_score, entry_count, death_count, mortality.
+    """
     tables = Tables(spark, data_dir)
     return outcomes.mortality(_baseline_with_deaths(tables), tables.code_set.weights())
 
 
 def survival_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate survival curves by band of baseline score, allowing for incomplete follow-up."""
+    """Estimate survival curves by band of baseline score, allowing for incomplete follow-up.
+
+    One row per band and day with a death: score_band, day_number, at_risk, death_count, survival.
+    """
     tables = Tables(spark, data_dir)
     return outcomes.survival_curves(_baseline_with_deaths(tables), tables.code_set.weights())
 
 
 def score_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how well the usual and the revised weights rank one-year mortality."""
+    """Compare how well the usual and the revised weights rank one-year mortality.
+
+    One row per cohort and weighting: cohort_name, weight_column, death_count, survivor_count, c_statistic.
+    """
     tables = Tables(spark, data_dir)
     return outcomes.discrimination(_baseline_with_deaths(tables), tables.code_set, ["weight", "revised_weight"])
 

@@ -8,19 +8,28 @@ from morbiscope.sources.tables import Tables
 
 
 def concept_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand the concept hierarchy to all ancestors, so that a concept can stand for its descendants."""
+    """Expand the concept hierarchy to all ancestors, so that a concept can stand for its descendants.
+
+    One row per concept and ancestor: concept_id, ancestor_id, min_steps.
+    """
     return concepts.ancestors(Tables(spark, data_dir).read("concept_links"))
 
 
 def score_mapped_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how scores change when categories come from mapped standard concepts instead of source codes."""
+    """Measure how scores change when categories come from mapped standard concepts instead of source codes.
+
+    One row per patient with a category either way: person_id, source_score, mapped_score.
+    """
     tables = Tables(spark, data_dir)
     members = concepts.category_members(tables.read("concepts"), tables.read("concept_links"), tables.code_set)
     return concepts.source_and_mapped_scores(*tables.scoring_inputs, members)
 
 
 def score_linked_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score patients whose history is spread over several linked record ids."""
+    """Score patients whose history is spread over several linked record ids.
+
+    One row per patient record: person_id, master_person_id, record_count, comorbidity_score.
+    """
     tables = Tables(spark, data_dir)
     groups = linkage.linked_groups(tables.read("person_links"))
     categories = person_categories(*tables.scoring_inputs)

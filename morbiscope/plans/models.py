@@ -15,13 +15,19 @@ from morbiscope.sources.workspace import materialize, new_folder, output_folder
 
 
 def learned_mortality_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each category's age-adjusted odds ratio for one-year mortality, to recalibrate the weights."""
+    """Learn each category's age-adjusted odds ratio for one-year mortality, to recalibrate the weights.
+
+    One row per category id, and for `intercept` and `age`: term, odds_ratio.
+    """
     tables = Tables(spark, data_dir)
     return logistic.odds_ratios(outcomes.one_year_outcome(_entries_with_deaths(tables)), tables.code_set)
 
 
 def learned_hazard_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each category's age-adjusted hazard ratio for death from follow-up of unequal length."""
+    """Learn each category's age-adjusted hazard ratio for death from follow-up of unequal length.
+
+    One row per category id, and for `age`: term, hazard_ratio.
+    """
     tables = Tables(spark, data_dir)
     return hazards.hazard_ratios(outcomes.follow_up(_entries_with_deaths(tables)), tables.code_set)
 
@@ -32,6 +38,8 @@ def learned_mortality_risk(
     """Train a model of one-year mortality on the study entries before a date, store it, and apply it to the rest.
 
     Every run stores its model in a folder of its own, so earlier predictions stay reproducible.
+
+    One row per later entry of a known, living patient: entry_id, risk.
     """
     earlier = F.col("index_date") < parse_date(train_until, "train_until")
     tables = Tables(spark, data_dir)
@@ -44,18 +52,27 @@ def learned_mortality_risk(
 
 
 def learned_treatment_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each entry's probability of being treated, with the weight that adjusts for confounding."""
+    """Estimate each entry's probability of being treated, with the weight that adjusts for confounding.
+
+    One row per treated or comparator entry of a known patient: entry_id, propensity, inverse_weight.
+    """
     return _propensities(Tables(spark, data_dir)).select("entry_id", "propensity", "inverse_weight")
 
 
 def learned_weighted_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the propensity weights work: the baseline balance of the two arms once they are applied."""
+    """Check that the propensity weights work: the baseline balance of the two arms once they are applied.
+
+    One row per category: category_id, treated_share, comparator_share, standardized_difference.
+    """
     tables = Tables(spark, data_dir)
     return balance(_propensities(tables), tables.code_set, entry_weight=F.col("inverse_weight"))
 
 
 def learned_morbidity_clusters(spark: SparkSession, data_dir: str, *, cluster_count: int = 6) -> DataFrame:
-    """Group the patients who have several diseases into patterns of multimorbidity."""
+    """Group the patients who have several diseases into patterns of multimorbidity.
+
+    One row per patient with two or more categories: person_id, cluster_id, squared_distance.
+    """
     tables = Tables(spark, data_dir)
     categories = person_categories(*tables.scoring_inputs)
     return clusters.morbidity_clusters(categories, tables.code_set.category_ids, cluster_count)

@@ -12,49 +12,74 @@ from morbiscope.sources.workspace import output_folder
 
 
 def category_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the prevalence of each category by gender and birth decade, with all subtotals."""
+    """Report the prevalence of each category by gender and birth decade, with all subtotals.
+
+    One row per group of patients and category: gender, birth_decade, category_id, person_count, case_count,
+    prevalence.
+    """
     tables = Tables(spark, data_dir)
     return population.prevalence(person_categories(*tables.scoring_inputs), tables.persons, tables.code_set)
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the distribution of lifetime scores over all patients, the healthy included."""
+    """Give the distribution of lifetime scores over all patients, the healthy included.
+
+    One row per score: comorbidity_score, person_count, share, cumulative_share.
+    """
     tables = Tables(spark, data_dir)
     return population.score_histogram(score(*tables.scoring_inputs), tables.persons)
 
 
 def highest_scores_per_site(spark: SparkSession, data_dir: str, *, size: int = 20) -> DataFrame:
-    """List each care site's most burdened patients, for care management."""
+    """List each care site's most burdened patients, for care management.
+
+    One row per site and rank: care_site_id, site_rank, person_id, comorbidity_score.
+    """
     tables = Tables(spark, data_dir)
     return population.highest_scores(score(*tables.scoring_inputs), tables.persons, size)
 
 
 def site_case_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the disease burden of the patients that each care site saw in each year."""
+    """Compare the disease burden of the patients that each care site saw in each year.
+
+    One row per site and year: care_site_id, visit_year, person_count, mean_score, median_score, p90_score.
+    """
     tables = Tables(spark, data_dir)
     return visits.case_mix(tables.read("visits"), hit_days(*tables.scoring_inputs), tables.code_set.weights())
 
 
 def readmission_by_score(spark: SparkSession, data_dir: str, *, within_days: int = 30) -> DataFrame:
-    """Relate the score at discharge from hospital to the rate of readmission."""
+    """Relate the score at discharge from hospital to the rate of readmission.
+
+    One row per score: discharge_score, stay_count, readmitted_count, readmission_rate.
+    """
     tables = Tables(spark, data_dir)
     hits = hit_days(*tables.scoring_inputs)
     return visits.readmission_rates(tables.read("visits"), hits, tables.code_set.weights(), within_days)
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often two categories occur in the same patient, compared with chance."""
+    """Measure how often two categories occur in the same patient, compared with chance.
+
+    One row per pair that occurs: category_a, category_b, both_count, a_count, b_count, lift.
+    """
     tables = Tables(spark, data_dir)
     return population.cooccurrence(person_categories(*tables.scoring_inputs), tables.persons)
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str, *, min_percent: int = 1) -> DataFrame:
-    """Find every combination of categories that many patients share."""
+    """Find every combination of categories that many patients share.
+
+    One row per combination: category_ids, person_count, support.
+    """
     return population.frequent_sets(person_categories(*Tables(spark, data_dir).scoring_inputs), min_percent)
 
 
 def approx_persons_per_category(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Estimate the patients in each category per year and overall, from stored sketches that can be merged later."""
+    """Estimate the patients in each category per year and overall, from stored sketches that can be merged later.
+
+    One row per category and year, and one for `all` years: category_id, period, person_estimate.
+    """
     year = F.year("condition_start_date").alias("year")
     sketches = population.person_sketches(person_categories(*Tables(spark, data_dir).scoring_inputs, by=[year]))
     stored = write_parquet(sketches, f"{output_folder(spark, output_dir, 'sketches')}/person_sketches")

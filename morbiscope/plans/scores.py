@@ -29,7 +29,10 @@ def score_lifetime(
     weight_column: str = "weight",
     rules: Rules = MAIN_RULES,
 ) -> DataFrame:
-    """Score every patient's disease burden from the problem list, since birth unless bounds are given."""
+    """Score every patient's disease burden from the problem list, since birth unless bounds are given.
+
+    One row per patient with a hit: person_id, comorbidity_score.
+    """
     inputs = Tables(spark, data_dir).scoring_inputs
     return scoring.score(*inputs, since=since, until=until, weight_column=weight_column, rules=rules)
 
@@ -40,6 +43,8 @@ def score_date_window(
     """Score every patient on the diagnoses that start within one window, from `since` to the day before `until`.
 
     Only the start counts: a condition that began earlier is left out even if it is still active.
+
+    One row per patient with a hit in the window: person_id, comorbidity_score.
     """
     return score_lifetime(spark, data_dir, since=since, until=until)
 
@@ -53,7 +58,10 @@ def score_published_code_set(
     weight_column: str = "weight",
     rules: Rules = MAIN_RULES,
 ) -> DataFrame:
-    """Score every patient with the built-in 17-category code set, for data folders that bring none."""
+    """Score every patient with the built-in 17-category code set, for data folders that bring none.
+
+    One row per patient with a hit: person_id, comorbidity_score.
+    """
     tables = Tables(spark, data_dir)
     return scoring.score(
         tables.diagnoses, tables.persons, since=since, until=until, weight_column=weight_column, rules=rules
@@ -72,6 +80,8 @@ def score_with_codes(
     """Score each patient and list the code prefixes behind the score, so that it can be explained.
 
     Logs how many codes matched and how many patients were scored. With `export_dir`, also writes the rows as CSV.
+
+    One row per patient with a hit: person_id, codes, comorbidity_score.
     """
     diagnoses, persons, code_set = Tables(spark, data_dir).scoring_inputs
     matched = matched_codes(filter_date_window(diagnoses, since, until), persons, code_set)
@@ -91,6 +101,8 @@ def score_stored_code_lists(
     """Rescore patients under other weights from their stored code lists, without reading the diagnoses again.
 
     `lists_dir` is a Parquet copy of the result of `score_with_codes`; without it, that job runs first.
+
+    One row per stored list: person_id, stored_score, new_score.
     """
     rescored = score_code_array("codes", Tables(spark, data_dir).code_set, weight_column)
     lists = spark.read.parquet(lists_dir) if lists_dir else score_with_codes(spark, data_dir)
@@ -99,14 +111,20 @@ def score_stored_code_lists(
 
 
 def score_stock_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score a standard OMOP diagnosis table, which has no vocabulary column, by looking that up in `concepts`."""
+    """Score a standard OMOP diagnosis table, which has no vocabulary column, by looking that up in `concepts`.
+
+    One row per patient with a hit: person_id, comorbidity_score.
+    """
     tables = Tables(spark, data_dir)
     diagnoses = attach_vocabulary(filter_problem_list(tables.diagnoses), guarded_concepts(tables.read("concepts")))
     return scoring.score(diagnoses, tables.persons, tables.code_set)
 
 
 def score_revised_weights(spark: SparkSession, data_dir: str, *, weight_column: str = "revised_weight") -> DataFrame:
-    """Score each patient under a second weight column, beside the usual score."""
+    """Score each patient under a second weight column, beside the usual score.
+
+    One row per patient with a hit: person_id, comorbidity_score, revised_score.
+    """
     tables = Tables(spark, data_dir)
     usual, revised = tables.code_set.weights(), tables.code_set.weights(weight_column)
     categories = person_categories(*tables.scoring_inputs)
@@ -114,19 +132,28 @@ def score_revised_weights(spark: SparkSession, data_dir: str, *, weight_column:
 
 
 def score_severity_hierarchy(spark: SparkSession, data_dir: str, *, weight_column: str = "weight") -> DataFrame:
-    """Score patients so that the advanced form of a disease replaces its early form instead of adding to it."""
+    """Score patients so that the advanced form of a disease replaces its early form instead of adding to it.
+
+    One row per patient with a hit: person_id, comorbidity_score, superseded_count.
+    """
     tables = Tables(spark, data_dir)
     return scoring.score_with_hierarchy(person_categories(*tables.scoring_inputs), tables.code_set, weight_column)
 
 
 def score_study_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all patients against every set in `study_code_sets`, reading the diagnoses once."""
+    """Score all patients against every set in `study_code_sets`, reading the diagnoses once.
+
+    One row per set and patient with a hit in it: code_set_name, person_id, category_count, comorbidity_score.
+    """
     tables = Tables(spark, data_dir)
     return study_sets.score_code_sets(tables.diagnoses, tables.persons, tables.read("study_code_sets"))
 
 
 def score_claim_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each visit on its list of billing codes. No eligibility rule applies."""
+    """Score each visit on its list of billing codes. No eligibility rule applies.
+
+    One row per visit: visit_occurrence_id, prefixes, comorbidity_score.
+    """
     tables = Tables(spark, data_dir)
     return visits.score_code_lists(
         tables.read("visits"),
@@ -138,7 +165,11 @@ def score_claim_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_by_diagnosis_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each patient's score depends on the source of diagnoses: problem list, encounter, billing or claim."""
+    """Show how each patient's score depends on the source of diagnoses: problem list, encounter, billing or claim.
+
+    One row per patient and source with a hit: person_id, condition_type_concept_id, source_score,
+    all_sources_score.
+    """
     tables = Tables(spark, data_dir)
     categories = person_categories(*tables.scoring_inputs, by=["condition_type_concept_id"], all_sources=True)
     return scoring.score_by_source(categories, tables.code_set.weights())
@@ -148,6 +179,8 @@ def score_confirmed_diagnoses(spark: SparkSession, data_dir: str, *, min_gap_day
     """Score patients from all sources, counting only categories confirmed by a hospital stay or by repetition.
 
     Billing codes often record a suspicion that was then ruled out; asking for confirmation filters those.
+
+    One row per patient with a hit from any source: person_id, comorbidity_score, unconfirmed_count.
     """
     tables = Tables(spark, data_dir)
     hits = find_hits(*tables.scoring_inputs, all_sources=True)
@@ -155,6 +188,9 @@ def score_confirmed_diagnoses(spark: SparkSession, data_dir: str, *, min_gap_day
 
 
 def person_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the covariate table for studies: every patient, with a flag per category and zero scores filled in."""
+    """Build the covariate table for studies: every patient, with a flag per category and zero scores filled in.
+
+    One row per patient: person_id, scorable, flags, comorbidity_score.
+    """
     tables = Tables(spark, data_dir)
     return scoring.category_flags(person_categories(*tables.scoring_inputs), tables.persons, tables.code_set)

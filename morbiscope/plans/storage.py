@@ -32,13 +32,19 @@ def score_table_rebuild(
     until: DateLike | None = None,
     rules: Rules = DATABASE_RULES,
 ) -> DataFrame:
-    """Replace a catalog table with everyone's score, by default under the database rules."""
+    """Replace a catalog table with everyone's score, by default under the database rules.
+
+    One row per patient with a hit: person_id, comorbidity_score.
+    """
     scores = score_lifetime(spark, data_dir, since=since, until=until, rules=rules)
     return exports.write_catalog_table(scores, table_name, f"{output_folder(spark, output_dir, 'tables')}/{table_name}")
 
 
 def score_csv_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Export everyone's score as CSV files in patient order, replacing an earlier export."""
+    """Export everyone's score as CSV files in patient order, replacing an earlier export.
+
+    One row per exported line: person_id, comorbidity_score, line_position.
+    """
     folder = f"{output_folder(spark, output_dir, 'export')}/scores_csv"
     exports.write_csv(score_lifetime(spark, data_dir), folder, order_by="person_id")
     return exports.read_csv_in_order(spark, folder, SCORE_COLUMNS)
@@ -55,6 +61,8 @@ def score_yearly_backfill(
     """Fill a stored table with each calendar year's scores, writing only the years that are missing or to be redone.
 
     The missing years are scored in one pass over the diagnoses, then stored and recorded a group at a time.
+
+    One row per patient and year with a hit: person_id, score_year, comorbidity_score.
     """
     diagnoses, persons, code_set = Tables(spark, data_dir).scoring_inputs
     table = YearlyScoreTable(spark, output_folder(spark, output_dir, "backfill"))
@@ -76,6 +84,9 @@ def diagnoses_merge_changes(spark: SparkSession, data_dir: str, *, output_dir: s
 
     The first run stores the diagnoses. Every run then writes only the diagnoses that the feed changes; the feed
     holds all changes since the diagnoses were taken.
+
+    One row per surviving diagnosis: condition_occurrence_id, person_id, condition_type_concept_id,
+    condition_start_date, condition_end_date, condition_source_value, condition_source_concept_vocabulary_id.
     """
     tables = Tables(spark, data_dir)
     columns = {changes.DIAGNOSIS_ID: "bigint", **DIAGNOSIS_VALUES}
@@ -90,8 +101,10 @@ def diagnoses_merge_changes(spark: SparkSession, data_dir: str, *, output_dir: s
 def score_incremental_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Bring a stored score table up to date after diagnosis changes, rescoring only the patients they touch.
 
-    The first run stores the scores of the unchanged diagnoses. Returns each patient's stored score before and
+    The first run stores the scores of the unchanged diagnoses. The result compares the stored scores before and
     after this run's update.
+
+    One row per patient scored before or after: person_id, old_score, new_score, action.
     """
     tables = Tables(spark, data_dir)
     diagnoses, persons, code_set = tables.scoring_inputs

@@ -15,7 +15,10 @@ from morbiscope.streaming.corrections import ScoreCorrections
 
 
 def stream_lifetime_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Keep every patient's lifetime score current as diagnoses arrive."""
+    """Keep every patient's lifetime score current as diagnoses arrive.
+
+    One row per patient with a hit: person_id, comorbidity_score.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "stream")
     return aggregations.lifetime_scores(_arriving_hits(tables, folder), tables.code_set.weights(), folder).catch_up()
 
@@ -23,27 +26,39 @@ def stream_lifetime_scores(spark: SparkSession, data_dir: str, *, output_dir: st
 def stream_high_score_alerts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, threshold: int = 5
 ) -> DataFrame:
-    """Keep one alert for each patient whose recorded diagnoses have reached a high score."""
+    """Keep one alert for each patient whose recorded diagnoses have reached a high score.
+
+    One row per such patient: person_id, reached_at, score_reached.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "stream")
     hits = _arriving_hits(tables, folder)
     return aggregations.high_score_alerts(hits, tables.code_set.weights(), folder, threshold).catch_up()
 
 
 def stream_daily_category_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Monitor how many diagnoses of each category are recorded per day, despite late and redelivered rows."""
+    """Monitor how many diagnoses of each category are recorded per day, despite late and redelivered rows.
+
+    One row per day and category with a hit: recorded_date, category_id, diagnosis_count.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "stream")
     return aggregations.daily_category_counts(_arriving_hits(tables, folder), folder).catch_up()
 
 
 def stream_visit_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Score each visit on its own diagnoses while visits and diagnoses arrive in separate streams."""
+    """Score each visit on its own diagnoses while visits and diagnoses arrive in separate streams.
+
+    One row per visit with a hit recorded within 30 days: visit_occurrence_id, person_id, comorbidity_score.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "stream")
     hits, visits = _arriving_hits(tables, folder), read_arrivals(tables, "visits", folder)
     return aggregations.visit_scores(hits, visits, tables.code_set.weights(), folder).catch_up()
 
 
 def stream_score_corrections(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Keep scores current under a stream of corrections and deletions, which can lower or remove a score."""
+    """Keep scores current under a stream of corrections and deletions, which can lower or remove a score.
+
+    One row per patient who still has a hit: person_id, comorbidity_score.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "stream")
     job = ScoreCorrections(read_arrivals(tables, "diagnosis_changes", folder), tables.persons, tables.code_set, folder)
     job.initialise(tables.diagnoses)

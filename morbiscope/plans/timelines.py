@@ -9,13 +9,19 @@ from morbiscope.sources.tables import Tables
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a dated history of each patient's lifetime score, in which the score of any day can be looked up."""
+    """Build a dated history of each patient's lifetime score, in which the score of any day can be looked up.
+
+    One row per patient and day on which a category began: person_id, valid_from, valid_to, comorbidity_score.
+    """
     tables = Tables(spark, data_dir)
     return timelines.score_periods(hit_days(*tables.scoring_inputs), tables.code_set.weights())
 
 
 def score_at_visit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every visit its patient's score before the visit began, over all time and over the past year."""
+    """Give every visit its patient's score before the visit began, over all time and over the past year.
+
+    One row per visit: visit_occurrence_id, person_id, prior_score, past_year_score.
+    """
     tables = Tables(spark, data_dir)
     visits = tables.read("visits")
     starts = visits.select("visit_occurrence_id", "person_id", "visit_start_date").distinct()
@@ -26,28 +32,44 @@ def score_at_visit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_rolling_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each patient's burden month by month over a trailing twelve months."""
+    """Follow each patient's burden month by month over a trailing twelve months.
+
+    One row per patient and month with a hit in its window: person_id, score_month, comorbidity_score.
+    """
     tables = Tables(spark, data_dir)
     month = F.trunc("condition_start_date", "month").alias("hit_month")
     return timelines.rolling_scores(person_categories(*tables.scoring_inputs, by=[month]), tables.code_set.weights())
 
 
 def category_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a disease register: when each patient's categories were first and last diagnosed."""
+    """Keep a disease register: when each patient's categories were first and last diagnosed.
+
+    One row per patient and category with a hit: person_id, category_id, first_date, last_date, diagnosis_count,
+    onset_age_days.
+    """
     return timelines.disease_register(find_hits(*Tables(spark, data_dir).scoring_inputs))
 
 
 def category_episodes(spark: SparkSession, data_dir: str, *, gap_days: int = 30) -> DataFrame:
-    """Combine each patient's overlapping or nearby diagnoses of one category into episodes."""
+    """Combine each patient's overlapping or nearby diagnoses of one category into episodes.
+
+    One row per episode: person_id, category_id, episode_start, episode_end, diagnosis_count.
+    """
     return timelines.episodes(find_hits(*Tables(spark, data_dir).scoring_inputs), gap_days)
 
 
 def category_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which disease categories follow which, in how many patients and after how long."""
+    """Show which disease categories follow which, in how many patients and after how long.
+
+    One row per ordered pair that occurs: from_category, to_category, person_count, median_days.
+    """
     tables = Tables(spark, data_dir)
     return timelines.progressions(hit_days(*tables.scoring_inputs), tables.code_set.category_ids)
 
 
 def approx_onset_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quantiles of age at first diagnosis for each category."""
+    """Estimate the quantiles of age at first diagnosis for each category.
+
+    One row per category and percentile 5, 25, 50, 75 or 95: category_id, percentile, age_days.
+    """
     return timelines.onset_age_quantiles(hit_days(*Tables(spark, data_dir).scoring_inputs))

@@ -61,3 +61,4 @@ def test_job_equals_its_definition(scenario, data, results, name):
     assert columns == expected.columns
     assert_same_rows(rows, expected.fetchall())
     assert rows or scenario == "empty_data"
+    assert " ".join(JOBS[name].__doc__.split()).endswith(f": {', '.join(columns)}.")
