@@ -10,7 +10,7 @@ class InputError(ValueError):
 
 
 class DatabaseError(RuntimeError):
-    """A database query failed; none of its rows are returned."""
+    """A database query failed, or a table did not arrive whole."""
 
 
 def require_columns(table: DataFrame, name: str, columns: Iterable[str]) -> None:

@@ -26,7 +26,8 @@ def fit_logistic(
         patterns = materialize(counted, scratch)
         if patterns.select("label").distinct().count() < 2:
             return None
-        # MLlib multiplies half the squared norm by regParam.
+        # MLlib multiplies half the squared norm by regParam. The coefficients are reported, so the search runs to
+        # the limit of double precision, where L-BFGS may log a failed line search; the result is still the optimum.
         estimator = LogisticRegression(
             family="binomial", weightCol="count", regParam=2 * penalty, standardization=False, maxIter=1_000, tol=1e-14
         )

@@ -22,11 +22,16 @@ def score_code_lists(rows: DataFrame, code_set: CodeSet, *, key: str, codes: str
     Only the codes that match are shuffled. A row without any gets an empty list and a score of 0.
     """
     single_codes = rows.select(key, F.explode(codes).alias("code"), F.col(vocabulary).alias("vocabulary"))
-    matched = guarded_matches(single_codes, code_set).select(key, "prefix", "category_id")
-    with_unmatched_keys = matched.unionByName(rows.select(key), allowMissingColumns=True)
-    return with_unmatched_keys.groupBy(key).agg(
-        F.sort_array(F.collect_set("prefix")).alias("prefixes"),
-        score_of(F.collect_set("category_id"), code_set.weights()).alias("comorbidity_score"),
+    matched = (
+        guarded_matches(single_codes, code_set)
+        .groupBy(key)
+        .agg(F.collect_set("prefix").alias("prefixes"), F.collect_set("category_id").alias("category_ids"))
+    )
+    every_key = rows.select(key).distinct().join(matched, key, "left")
+    return every_key.select(
+        key,
+        F.coalesce(F.sort_array("prefixes"), F.array()).alias("prefixes"),
+        score_of("category_ids", code_set.weights()).alias("comorbidity_score"),
     )
 
 

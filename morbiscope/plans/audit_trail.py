@@ -101,7 +101,7 @@ def flat_code_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per list element: category_id, category, prefix, weight.
     """
-    return code_set_tables.flatten_code_set(Tables(spark, data_dir).read("code_set"))
+    return code_set_tables.flatten_code_set(Tables(spark, data_dir).code_set_table)
 
 
 def prefixes_by_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from morbiscope.plans.terms_sql import TERMS, hits_of, scores_of
 
 MATCHED_CODES_FROM_DATABASE = f"WITH {TERMS} SELECT * FROM triples"
 
+SCORE_IN_DATABASE = f"WITH {TERMS} SELECT * FROM scores"
+
 
 def _is_bad_date(text: str) -> str:
     well_formed = f"regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} >= '0001'"

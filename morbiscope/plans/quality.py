@@ -106,4 +106,4 @@ def score_code_set_revision(spark: SparkSession, data_dir: str, *, code_set_name
     """
     tables = Tables(spark, data_dir)
     proposed = tables.read("study_code_sets").where(F.col("code_set_name") == code_set_name)
-    return comparisons.compare_code_sets(tables.diagnoses, tables.persons, tables.read("code_set"), proposed)
+    return comparisons.compare_code_sets(tables.diagnoses, tables.persons, tables.code_set_table, proposed)

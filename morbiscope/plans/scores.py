@@ -58,7 +58,7 @@ def score_published_code_set(
     weight_column: str = "weight",
     rules: Rules = MAIN_RULES,
 ) -> DataFrame:
-    """Score every patient with the built-in 17-category code set, for data folders that bring none.
+    """Score every patient with the built-in 17-category code set, even if the data folder brings its own.
 
     One row per patient with a hit: person_id, comorbidity_score.
     """

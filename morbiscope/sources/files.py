@@ -14,6 +14,11 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     file_system, path = locate(spark, location)
     return file_system.isDirectory(path)
@@ -40,8 +45,7 @@ def write_with_marker(rows: DataFrame, folder: str, **options: object) -> None:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing `folder`."""
-    file_system, marker = locate(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def parquet_columns(spark: SparkSession, location: str) -> list[str]:

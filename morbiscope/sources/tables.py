@@ -1,13 +1,17 @@
 """The input tables of one data folder."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from morbiscope.codesets import CodeSet
+from morbiscope.codesets import CodeSet, published_code_set
+from morbiscope.errors import InputError
 from morbiscope.sources import files
 from morbiscope.sources.schemas import SCHEMAS, ddl
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder with the column types declared for table `name`.
@@ -17,6 +21,8 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     columns = SCHEMAS[name]
     if set(files.parquet_columns(spark, path)) != set(columns):
+        if not files.exists(spark, path):
+            raise InputError(f"the table {name} is missing: there is no {path}")
         stored = spark.read.parquet(path).dtypes
         columns = {column.lower(): columns.get(column.lower(), data_type) for column, data_type in stored}
     return spark.read.schema(ddl(columns)).parquet(path)
@@ -43,9 +49,17 @@ class Tables:
     def persons(self) -> DataFrame:
         return self.read("persons")
 
+    @cached_property
+    def code_set_table(self) -> DataFrame:
+        """The folder's own code set, or the published one if it has none."""
+        if files.exists(self.spark, self.path("code_set")):
+            return self.read("code_set")
+        log.warning("There is no %s; using the published code set", self.path("code_set"))
+        return published_code_set().to_table(self.spark)
+
     @cached_property
     def code_set(self) -> CodeSet:
-        return CodeSet.from_table(self.read("code_set"))
+        return CodeSet.from_table(self.code_set_table)
 
     @property
     def scoring_inputs(self) -> tuple[DataFrame, DataFrame, CodeSet]:

@@ -149,6 +149,15 @@ def test_a_missing_column_stops_only_the_jobs_that_need_it(spark, data, inputs):
     assert as_dict(scores.score_stock_schema(spark, data)) == LIFETIME | {22: 1}
 
 
+def test_a_folder_without_a_code_set_gets_the_published_one(spark, inputs, tmp_path, caplog):
+    with pytest.raises(InputError, match="the table diagnoses is missing"):
+        scores.score_lifetime(spark, str(tmp_path))
+    for name, table in zip(("diagnoses", "persons"), inputs, strict=True):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert as_dict(scores.score_lifetime(spark, str(tmp_path))) == LIFETIME
+    assert "using the published code set" in caplog.text
+
+
 def test_inputs_are_read_with_their_declared_types(spark, data, inputs):
     narrow = inputs[0].withColumn("person_id", F.col("person_id").cast("int"))
     writer = narrow.write.mode("overwrite").partitionBy("condition_type_concept_id")
