@@ -23,22 +23,42 @@ def earliest_by_category(time: str, time_type: str, category_ids: Iterable[int])
     return _vector((f"min(IF(category_id = {category:d}, {time}, NULL))" for category in category_ids), time_type)
 
 
+def latest_by_category(time: str, time_type: str, category_ids: Iterable[int]) -> Column:
+    """Aggregate: as `earliest_by_category`, with the latest."""
+    return _vector((f"max(IF(category_id = {category:d}, {time}, NULL))" for category in category_ids), time_type)
+
+
 def presence_by_category(category_ids: Iterable[int]) -> Column:
     """Aggregate: 1 for each `category_id` that the group has a row of, otherwise 0."""
     return _vector((f"max(IF(category_id = {category:d}, 1, 0))" for category in category_ids), "int")
 
 
+def no_flags(category_ids: Sized) -> Column:
+    return F.array_repeat(F.lit(0), len(category_ids))
+
+
 def flags_before(times: str, moment: str, category_ids: Sized) -> Column:
     """1 for each element of vector `times` that is before `moment`, otherwise 0; all 0 for a null vector."""
     return _vector((f"IF({times}[{slot}] < {moment}, 1, 0)" for slot in range(len(category_ids))), "int")
 
 
+def flags_since(times: str, moment: str, category_ids: Sized) -> Column:
+    """As `flags_before`, for the elements at or after `moment`."""
+    return _vector((f"IF({times}[{slot}] >= {moment}, 1, 0)" for slot in range(len(category_ids))), "int")
+
+
 def score_of_flags(flags: str, weights: Weights) -> Column:
     """The total weight of the flagged categories."""
     terms = [f"{flags}[{slot}] * {weight:d}L" for slot, weight in enumerate(weights.values())]
     return F.expr(" + ".join(terms) or "0L")
 
 
+def dot(vector: str, coefficients: Iterable[float]) -> Column:
+    """The sum of a vector's elements times finite coefficients."""
+    terms = [f"{vector}[{slot}] * {float(coefficient)!r}D" for slot, coefficient in enumerate(coefficients)]
+    return F.expr(" + ".join(terms) or "0D")
+
+
 def explode_vector(vector: Column | str, category_ids: Iterable[int], name: str) -> Column:
     """Generator: one row per category with `category_id` and its element as `name`, null if the vector is."""
     pairs = F.arrays_zip(literal_array(category_ids, "bigint"), F.coalesce(vector, F.array()))

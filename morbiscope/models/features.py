@@ -1,9 +1,9 @@
 """The features that the regression models share."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
@@ -26,13 +26,8 @@ def model_entries(
     return rows.where(F.isnotnull("year_of_birth")).withColumn("age", age)
 
 
-def feature_vector(numeric: Sequence[str]) -> Column:
-    """The numeric columns followed by the category `flags`."""
-    return array_to_vector(F.concat(F.array(*numeric).cast("array<double>"), F.col("flags").cast("array<double>")))
-
-
-def ratio_table(spark: SparkSession, terms: Iterable, coefficients: Iterable[float], name: str) -> DataFrame:
-    """Rows of (`term`, `name`), where `name` is e raised to the term's coefficient."""
-    labels, values = literal_array(map(str, terms), "string"), literal_array(map(float, coefficients), "double")
-    pairs = F.map_from_arrays(labels, values)
-    return spark.tvf.explode(pairs).select(F.col("key").alias("term"), F.exp("value").alias(name))
+def ratio_table(spark: SparkSession, terms: Iterable, coefficients: Iterable[float] | None, name: str) -> DataFrame:
+    """Rows of (`term`, `name`), where `name` is e raised to the term's coefficient; none without coefficients."""
+    pairs = [] if coefficients is None else zip(terms, coefficients, strict=True)
+    rows = [{"term": str(term), name: math.exp(coefficient)} for term, coefficient in pairs]
+    return spark.tvf.inline(literal_array(rows, f"struct<term: string, {name}: double>"))

@@ -1,11 +1,9 @@
-"""Cox's proportional-hazards model with Breslow's handling of ties, fitted by Newton's method.
+"""Cox's proportional-hazards model with Breslow's handling of ties.
 
 Risk sets are never listed. The likelihood and its derivatives need only sums per day of follow-up, so each step is
 two Spark aggregates, and what comes back has one row per day and term, or per pair of terms.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,70 +11,51 @@ from pyspark.sql import functions as F
 from morbiscope.codesets import CodeSet
 from morbiscope.functions.literals import literal_array
 from morbiscope.models.features import RIDGE_PENALTY, ratio_table
+from morbiscope.models.newton import Loss, count_patterns, linear_predictor, minimise, outer_products
 from morbiscope.sources.workspace import materialize, scratch_folder
 
-MAX_EVALUATIONS = 200
-# Newton's method converges quadratically, so after a step this short the remaining error is negligible.
-FINAL_STEP = 1e-5
 
+def hazard_ratios(followed: DataFrame, code_set: CodeSet) -> DataFrame:
+    """The hazard ratios of death for age and each category; no rows if nobody died."""
+    beta = fit_hazards(followed, len(code_set.category_ids))
+    return ratio_table(followed.sparkSession, ["age", *code_set.category_ids], beta, "hazard_ratio")
 
-@dataclass(frozen=True)
-class _RiskSets:
-    """For each day with a death: the total relative risk of those still followed, and their weighted mean features."""
 
-    total: np.ndarray
-    mean: np.ndarray
+def fit_hazards(followed: DataFrame, category_count: int, penalty: float = RIDGE_PENALTY) -> np.ndarray | None:
+    """The coefficients of age and each category, from the result of `follow_up`; None if nobody died."""
+    with scratch_folder(followed.sparkSession, "hazards") as scratch:
+        patterns = materialize(count_patterns(followed, F.col("died"), "day_number"), scratch)
+        likelihood = _PartialLikelihood(patterns, slots=category_count + 2)
+        return minimise(likelihood.loss, np.full(category_count + 1, penalty)) if likelihood.deaths.any() else None
 
 
 class _PartialLikelihood:
-    """The penalised mean negative log partial likelihood of stored patterns, as made by `_patterns`."""
+    """The model has no intercept; slot 0 of the patterns only serves to sum the weights themselves."""
 
-    def __init__(self, patterns: DataFrame, width: int, penalty: float):
+    def __init__(self, patterns: DataFrame, slots: int):
         self.patterns = patterns
-        self.width = width
-        self.penalty = penalty
+        self.slots = slots
         self.entry_count = patterns.agg(F.sum("entries")).first()[0]
-        self.death_days, sums = self._sums_by_day(patterns.where("deaths > 0"), F.col("deaths"))
+        self.death_days, sums = self._sums_by_day(patterns.where("events > 0"), F.col("events"))
         self.deaths, self.features_of_dead = sums[:, 0], sums[:, 1:].sum(axis=0)
 
-    def risk_sets(self, beta: np.ndarray) -> _RiskSets:
-        days, leaving = self._sums_by_day(self.patterns, self._risk(beta))
+    def loss(self, beta: np.ndarray) -> Loss:
+        """The negative log partial likelihood per entry."""
+        risk = F.col("entries") * F.exp(linear_predictor([0, *beta]))
+        days, leaving = self._sums_by_day(self.patterns, risk)
         still_followed = np.cumsum(leaving[::-1], axis=0)[::-1][np.searchsorted(days, self.death_days)]
-        return _RiskSets(total=still_followed[:, 0], mean=still_followed[:, 1:] / still_followed[:, :1])
+        total_risk, mean_features = still_followed[:, 0], still_followed[:, 1:] / still_followed[:, :1]
+        value = self.deaths @ np.log(total_risk) - self.features_of_dead @ beta
+        if not np.isfinite(value):
+            return Loss(value)
 
-    def loss(self, beta: np.ndarray, risk_sets: _RiskSets) -> float:
-        unpenalised = self.deaths @ np.log(risk_sets.total) - self.features_of_dead @ beta
-        return unpenalised / self.entry_count + self.penalty * beta @ beta
-
-    def newton_step(self, beta: np.ndarray, risk_sets: _RiskSets) -> np.ndarray:
-        ridge = 2 * self.penalty * self.entry_count
-        gradient = self.deaths @ risk_sets.mean - self.features_of_dead + ridge * beta
-        hessian = self._second_moments(beta, risk_sets) - (risk_sets.mean.T * self.deaths) @ risk_sets.mean
-        return -np.linalg.solve(hessian + ridge * np.eye(self.width), gradient)
-
-    def _second_moments(self, beta: np.ndarray, risk_sets: _RiskSets) -> np.ndarray:
-        """The features' outer products, each entry weighted by its expected number of deaths."""
-        cumulative_hazard = np.cumsum(np.bincount(self.death_days, self.deaths / risk_sets.total))
+        cumulative_hazard = np.cumsum(np.bincount(self.death_days, self.deaths / total_risk))
         day = F.least("day_number", F.lit(len(cumulative_hazard) - 1))
-        expected = self._risk(beta) * literal_array(cumulative_hazard.tolist(), "double")[day]
-        cells = (
-            self.patterns.select(expected.alias("expected"), F.slice("terms", 2, self.width).alias("terms"))
-            .select("*", F.inline("terms").alias("i", "x"))
-            .select("expected", "i", "x", F.inline("terms").alias("j", "y"))
-            .groupBy("i", "j")
-            .agg(F.expr("sum(expected * x * y) AS total"))
-            .toArrow()
-        )
-        moments = np.zeros((self.width, self.width))
-        moments[cells["i"].to_numpy() - 1, cells["j"].to_numpy() - 1] = cells["total"].to_numpy()
-        return moments
-
-    def _risk(self, beta: np.ndarray) -> Column:
-        coefficients = literal_array([0.0, *beta.tolist()], "double")
-        linear = F.aggregate(
-            "terms", F.lit(0.0), lambda total, term: total + coefficients[term["slot"]] * term["value"]
-        )
-        return F.col("entries") * F.exp(linear)
+        expected_deaths = risk * literal_array(cumulative_hazard.tolist(), "double")[day]
+        [moments] = outer_products(self.patterns, self.slots, expected_deaths)
+        gradient = self.deaths @ mean_features - self.features_of_dead
+        hessian = moments[1:, 1:] - (mean_features.T * self.deaths) @ mean_features
+        return Loss(value / self.entry_count, gradient / self.entry_count, hessian / self.entry_count)
 
     def _sums_by_day(self, patterns: DataFrame, weight: Column) -> tuple[np.ndarray, np.ndarray]:
         """The ascending days that occur, and for each the weighted sum of every slot."""
@@ -88,49 +67,6 @@ class _PartialLikelihood:
             .toArrow()
         )
         days, rows = np.unique(cells["day_number"].to_numpy(), return_inverse=True)
-        sums = np.zeros((len(days), self.width + 1))
+        sums = np.zeros((len(days), self.slots))
         sums[rows, cells["slot"].to_numpy()] = cells["total"].to_numpy()
         return days, sums
-
-
-def _patterns(followed: DataFrame) -> DataFrame:
-    """Equal entries counted together, with their non-zero `terms`: slot 0 holds 1, slot 1 the age, then the flags."""
-    values = F.concat(F.array(F.lit(1.0), "age"), F.col("flags").cast("array<double>"))
-    terms = F.transform(values, lambda value, slot: F.struct(slot.alias("slot"), value.alias("value")))
-    counted = followed.groupBy("day_number", "age", "flags").agg(
-        F.count("*").alias("entries"), F.count_if("died").alias("deaths")
-    )
-    non_zero = F.filter(terms, lambda term: term["value"] != 0)
-    return counted.select("day_number", "entries", "deaths", non_zero.alias("terms"))
-
-
-def fit_hazards(followed: DataFrame, category_count: int, penalty: float = RIDGE_PENALTY) -> np.ndarray | None:
-    """The coefficients of age and each category, from the result of `follow_up`; None if nobody died."""
-    with scratch_folder(followed.sparkSession, "hazards") as scratch:
-        likelihood = _PartialLikelihood(materialize(_patterns(followed), scratch), category_count + 1, penalty)
-        return _minimise(likelihood) if likelihood.deaths.any() else None
-
-
-def _minimise(likelihood: _PartialLikelihood) -> np.ndarray:
-    """Newton's method from zero, halving any step that fails to lower the loss."""
-    beta = step = np.zeros(likelihood.width)
-    loss = np.inf
-    for _ in range(MAX_EVALUATIONS):
-        candidate = beta + step
-        risk_sets = likelihood.risk_sets(candidate)
-        candidate_loss = likelihood.loss(candidate, risk_sets)
-        if np.isfinite(candidate_loss) and candidate_loss <= loss:
-            beta, loss, step = candidate, candidate_loss, likelihood.newton_step(candidate, risk_sets)
-        else:
-            step = step / 2
-        if np.abs(step).max() < FINAL_STEP:
-            return beta + step
-    raise ArithmeticError(f"the hazard model did not converge in {MAX_EVALUATIONS} evaluations")
-
-
-def hazard_ratios(followed: DataFrame, code_set: CodeSet) -> DataFrame:
-    """The hazard ratios of death for age and each category; no rows if nobody died."""
-    beta = fit_hazards(followed, len(code_set.category_ids))
-    if beta is None:
-        return ratio_table(followed.sparkSession, [], [], "hazard_ratio")
-    return ratio_table(followed.sparkSession, ["age", *code_set.category_ids], beta, "hazard_ratio")

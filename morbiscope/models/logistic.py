@@ -1,93 +1,57 @@
-"""Logistic models of mortality and of treatment. `entries` is the result of `model_entries`."""
+"""Logistic models on age and the category flags. `entries` is the result of `model_entries`."""
 
-from collections.abc import Sequence
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
-from morbiscope.functions.vectors import score_of_flags
-from morbiscope.models.features import RIDGE_PENALTY, feature_vector, ratio_table
+from morbiscope.functions.vectors import dot
+from morbiscope.models.features import RIDGE_PENALTY, ratio_table
+from morbiscope.models.newton import Loss, count_patterns, linear_predictor, minimise, outer_products
 from morbiscope.operators.cohorts import TREATED
-from morbiscope.operators.population import FEMALE, MALE
 from morbiscope.sources.workspace import materialize, scratch_folder
 
-RISK_FEATURES = ("age", "is_female", "is_male", "baseline_score")
+# A pattern's log loss and its first two derivatives by the log odds, written so that none overflows.
+LOG_LOSS = (
+    "entries * (greatest(log_odds, 0) + log1p(exp(-abs(log_odds)))) - events * log_odds",
+    "entries / (1 + exp(-log_odds)) - events",
+    "entries / (2 + 2 * cosh(log_odds))",
+)
 
 
 def fit_logistic(
-    rows: DataFrame, label: Column, numeric: Sequence[str], penalty: float = RIDGE_PENALTY
-) -> LogisticRegressionModel | None:
-    """The ridge-penalised fit of a boolean `label` on unscaled features; None unless both labels occur."""
-    counted = rows.groupBy(label.cast("double").alias("label"), *numeric, "flags").count()
-    with scratch_folder(rows.sparkSession, "logistic") as scratch:
-        patterns = materialize(counted, scratch)
-        if patterns.select("label").distinct().count() < 2:
+    entries: DataFrame, label: Column, category_count: int, penalty: float = RIDGE_PENALTY
+) -> np.ndarray | None:
+    """The intercept and the coefficients of age and each category for a boolean `label`; None unless both occur."""
+    penalties = np.array([0, *[penalty] * (category_count + 1)])
+    with scratch_folder(entries.sparkSession, "logistic") as scratch:
+        patterns = materialize(count_patterns(entries, label), scratch)
+        entry_count, event_count = patterns.agg(F.sum("entries"), F.sum("events")).first()
+        if not event_count or event_count == entry_count:
             return None
-        # MLlib multiplies half the squared norm by regParam. The coefficients are reported, so the search runs to
-        # the limit of double precision, where L-BFGS may log a failed line search; the result is still the optimum.
-        estimator = LogisticRegression(
-            family="binomial", weightCol="count", regParam=2 * penalty, standardization=False, maxIter=1_000, tol=1e-14
-        )
-        return estimator.fit(patterns.withColumn("features", feature_vector(numeric)))
 
+        def loss_at(beta: np.ndarray) -> Loss:
+            predicted = patterns.withColumn("log_odds", linear_predictor(beta))
+            values, slopes, curvatures = outer_products(predicted, len(beta), *map(F.expr, LOG_LOSS))
+            return Loss(values[0, 0] / entry_count, slopes[0] / entry_count, curvatures / entry_count)
 
-def predict(model: LogisticRegressionModel, rows: DataFrame, numeric: Sequence[str], name: str) -> DataFrame:
-    """Add the fitted probability of the label as column `name`."""
-    predicted = model.transform(rows.withColumn("features", feature_vector(numeric)))
-    return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        return minimise(loss_at, penalties)
 
 
 def odds_ratios(entries: DataFrame, code_set: CodeSet) -> DataFrame:
     """The odds ratios of `died` for the intercept, age and each category; no rows unless both outcomes occur."""
-    model = fit_logistic(entries, F.col("died"), ["age"])
-    if model is None:
-        return ratio_table(entries.sparkSession, [], [], "odds_ratio")
-    terms = ["intercept", "age", *code_set.category_ids]
-    return ratio_table(entries.sparkSession, terms, [model.intercept, *model.coefficients.toArray()], "odds_ratio")
+    beta = fit_logistic(entries, F.col("died"), len(code_set.category_ids))
+    return ratio_table(entries.sparkSession, ["intercept", "age", *code_set.category_ids], beta, "odds_ratio")
 
 
-def propensities(arm_entries: DataFrame) -> DataFrame:
+def propensities(arm_entries: DataFrame, code_set: CodeSet) -> DataFrame:
     """Each entry's `propensity` to be treated and its untrimmed `inverse_weight`; no rows unless both arms occur."""
     rows = materialize(arm_entries.select("entry_id", "cohort_name", "age", "flags"))
     treated = F.col("cohort_name") == TREATED
-    model = fit_logistic(rows, treated, ["age"])
-    if model is None:
-        scored = rows.withColumn("propensity", F.lit(None).cast("double")).limit(0)
-    else:
-        scored = predict(model, rows, ["age"], "propensity")
-    own_arm = F.when(treated, F.col("propensity")).otherwise(1 - F.col("propensity"))
-    return scored.withColumn("inverse_weight", F.try_divide(F.lit(1), own_arm))
-
-
-def train_risk_model(entries: DataFrame, code_set: CodeSet) -> LogisticRegressionModel:
-    """Fit `died` on age, gender, the categories and the baseline score.
-
-    With the score among the features, the penalty pulls rare categories towards their usual weight instead of zero.
-    One notional death and one survivor at the origin act as a Laplace prior, so that any cohort yields a model.
-    """
-    observed = _with_risk_features(entries, code_set).select("died", *RISK_FEATURES, "flags")
-    no_flags = F.array_repeat(F.lit(0), len(code_set.category_ids))
-    prior = entries.sparkSession.tvf.explode(F.array(F.lit(True), F.lit(False))).select(
-        F.col("col").alias("died"), *[F.lit(0).alias(name) for name in RISK_FEATURES], no_flags.alias("flags")
-    )
-    return fit_logistic(observed.unionByName(prior), F.col("died"), RISK_FEATURES)
-
-
-def predict_risk(model: LogisticRegressionModel, entries: DataFrame, code_set: CodeSet) -> DataFrame:
-    """Rows of (entry_id, risk) from a model that was trained with the same code set."""
-    rows = _with_risk_features(entries, code_set)
-    return predict(model, rows, RISK_FEATURES, "risk").select("entry_id", "risk")
-
-
-def _with_risk_features(entries: DataFrame, code_set: CodeSet) -> DataFrame:
-    gender = F.col("gender_concept_id")
-    return entries.withColumns(
-        {
-            "is_female": gender.eqNullSafe(FEMALE).cast("int"),
-            "is_male": gender.eqNullSafe(MALE).cast("int"),
-            "baseline_score": score_of_flags("flags", code_set.weights()),
-        }
-    )
+    beta = fit_logistic(rows, treated, len(code_set.category_ids))
+    if beta is None:
+        rows, beta = rows.limit(0), np.zeros(2)
+    intercept, per_decade, *per_category = beta.tolist()
+    log_odds = intercept + per_decade * F.col("age") + dot("flags", per_category)
+    odds_against_own_arm = F.exp(F.when(treated, -1).otherwise(1) * log_odds)
+    return rows.withColumns({"propensity": 1 / (1 + F.exp(-log_odds)), "inverse_weight": 1 + odds_against_own_arm})

@@ -21,7 +21,10 @@ from morbiscope.operators.eligibility import (
 from morbiscope.operators.matching import guarded_matches, match_prefix
 
 
-def _before_birth_rule(diagnoses: DataFrame, code_set: CodeSet, rules: Rules, all_sources: bool) -> DataFrame:
+def candidate_hits(
+    diagnoses: DataFrame, code_set: CodeSet, rules: Rules = MAIN_RULES, all_sources: bool = False
+) -> DataFrame:
+    """The rows that are hits if they also pass the birth rule. Finding them shuffles nothing."""
     rows = with_short_names(diagnoses)
     return guarded_matches(rows if all_sources else filter_problem_list(rows), code_set, rules)
 
@@ -40,7 +43,7 @@ def find_hits(
     `all_sources` accepts diagnoses from outside the problem list too. Streaming diagnoses need `keys_from`, a
     static table in which to look for persons with very many rows.
     """
-    matched = _before_birth_rule(diagnoses, code_set, rules, all_sources)
+    matched = candidate_hits(diagnoses, code_set, rules, all_sources)
     return filter_on_or_after_birth(matched, persons, diagnoses if keys_from is None else keys_from)
 
 
@@ -57,7 +60,7 @@ def hit_days(
     `needed_for` is a table of the persons who matter, such as a cohort. If it is small, the hits of everyone else
     are dropped during the scan instead of being shuffled.
     """
-    matched = _before_birth_rule(diagnoses, code_set, rules, all_sources=False)
+    matched = candidate_hits(diagnoses, code_set, rules)
     return days_on_or_after_birth(matched, persons, "category_id", needed_for=needed_for)
 
 
@@ -71,7 +74,7 @@ def person_categories(
     all_sources: bool = False,
 ) -> DataFrame:
     """The distinct (person_id, category_id, *by) with a hit."""
-    matched = _before_birth_rule(diagnoses, code_set, rules, all_sources)
+    matched = candidate_hits(diagnoses, code_set, rules, all_sources)
     return groups_on_or_after_birth(matched, persons, "category_id", *by)
 
 
@@ -83,7 +86,7 @@ def matched_codes(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -
 
 def counted_prefixes(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
     """The distinct (person_id, prefix, vocabulary) behind hits: every matched prefix that the guard keeps."""
-    matched = _before_birth_rule(diagnoses, code_set, MAIN_RULES, all_sources=False)
+    matched = candidate_hits(diagnoses, code_set)
     return groups_on_or_after_birth(matched, persons, "prefix", "vocabulary")
 
 

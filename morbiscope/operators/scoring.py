@@ -7,7 +7,7 @@ from morbiscope.codesets import MAIN_RULES, CodeSet, Rules, published_code_set
 from morbiscope.functions.dates import DateLike
 from morbiscope.functions.literals import look_up
 from morbiscope.functions.scores import Weights, score_of, weight_of
-from morbiscope.functions.vectors import presence_by_category, score_of_flags
+from morbiscope.functions.vectors import no_flags, presence_by_category, score_of_flags
 from morbiscope.operators import matching
 from morbiscope.operators.eligibility import birth_dates, filter_date_window
 from morbiscope.operators.hits import category_lists, person_categories
@@ -105,8 +105,10 @@ def category_flags(categories: DataFrame, persons: DataFrame, code_set: CodeSet)
     `scorable` is false for persons without a birth date, who can have no hit however ill they are.
     """
     flagged = categories.groupBy("person_id").agg(presence_by_category(code_set.category_ids).alias("flags"))
-    no_flags = F.array_repeat(F.lit(0), len(code_set.category_ids))
-    everyone = birth_dates(persons).join(flagged, "person_id", "left")
-    return everyone.select(
-        "person_id", F.isnotnull("birth_date").alias("scorable"), F.coalesce("flags", no_flags).alias("flags")
-    ).withColumn("comorbidity_score", score_of_flags("flags", code_set.weights()))
+    flags = F.coalesce("flags", no_flags(code_set.category_ids))
+    return (
+        birth_dates(persons)
+        .join(flagged, "person_id", "left")
+        .select("person_id", F.isnotnull("birth_date").alias("scorable"), flags.alias("flags"))
+        .withColumn("comorbidity_score", score_of_flags("flags", code_set.weights()))
+    )

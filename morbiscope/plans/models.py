@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morbiscope.functions.dates import DateLike, parse_date
-from morbiscope.models import clusters, hazards, logistic
+from morbiscope.models import clusters, hazards, logistic, risk
 from morbiscope.models.features import model_entries
 from morbiscope.operators import outcomes
 from morbiscope.operators.cohorts import balance, study_arms
@@ -46,9 +46,9 @@ def learned_mortality_risk(
     columns = ["entry_id", "index_date", "age", "gender_concept_id", "flags", "died"]
     entries = materialize(outcomes.one_year_outcome(_entries_with_deaths(tables)).select(columns))
     model_folder = new_folder(spark, "mortality_model", output_folder(spark, output_dir, "models"))
-    logistic.train_risk_model(entries.where(earlier), tables.code_set).save(model_folder)
+    risk.train_risk_model(entries.where(earlier), tables.code_set).save(model_folder)
     later = entries.where(~earlier).drop("died")
-    return logistic.predict_risk(LogisticRegressionModel.load(model_folder), later, tables.code_set)
+    return risk.predict_risk(LogisticRegressionModel.load(model_folder), later, tables.code_set)
 
 
 def learned_treatment_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +88,4 @@ def _entries_with_deaths(tables: Tables) -> DataFrame:
 
 
 def _propensities(tables: Tables) -> DataFrame:
-    return logistic.propensities(_with_features(tables, study_arms(tables.read("cohort_entries"))))
+    return logistic.propensities(_with_features(tables, study_arms(tables.read("cohort_entries"))), tables.code_set)

@@ -20,7 +20,8 @@ def stream_lifetime_scores(spark: SparkSession, data_dir: str, *, output_dir: st
     One row per patient with a hit: person_id, comorbidity_score.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "stream")
-    return aggregations.lifetime_scores(_arriving_hits(tables, folder), tables.code_set.weights(), folder).catch_up()
+    diagnoses = read_arrivals(tables, "diagnoses", folder)
+    return aggregations.lifetime_scores(diagnoses, tables.persons, tables.code_set, folder).catch_up()
 
 
 def stream_high_score_alerts(

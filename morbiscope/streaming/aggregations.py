@@ -6,9 +6,12 @@ None of them has a watermark: a diagnosis can be entered years late and must sti
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from morbiscope.codesets import CodeSet
 from morbiscope.functions.literals import literal_array
 from morbiscope.functions.scores import Weights, score_of
-from morbiscope.functions.vectors import earliest_by_category, presence_by_category, score_of_flags
+from morbiscope.functions.vectors import earliest_by_category, flags_since, latest_by_category, score_of_flags
+from morbiscope.operators.eligibility import birth_dates
+from morbiscope.operators.hits import candidate_hits
 from morbiscope.sources.schemas import SCORE_COLUMNS
 from morbiscope.streaming.job import StreamingJob
 
@@ -17,10 +20,22 @@ DAILY_COUNT_COLUMNS = {"recorded_date": "date", "category_id": "bigint", "diagno
 VISIT_SCORE_COLUMNS = {"visit_occurrence_id": "bigint", **SCORE_COLUMNS}
 
 
-def lifetime_scores(hits: DataFrame, weights: Weights, folder: str) -> StreamingJob:
-    """Keep every person's lifetime score. The state is one flag per person and category."""
-    flagged = hits.groupBy("person_id").agg(presence_by_category(weights).alias("flags"))
-    scores = flagged.withColumn("comorbidity_score", score_of_flags("flags", weights))
+def lifetime_scores(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet, folder: str) -> StreamingJob:
+    """Keep every person's lifetime score from a stream of diagnoses.
+
+    The state is the latest start of each of a person's categories. That is all the birth rule needs, so the person
+    table is joined to one row per changed person instead of to every diagnosis.
+    """
+    latest = latest_by_category("condition_start_date", "date", code_set.category_ids)
+    scores = (
+        candidate_hits(diagnoses, code_set)
+        .groupBy("person_id")
+        .agg(latest.alias("latest"))
+        .join(birth_dates(persons), "person_id")
+        .withColumn("flags", flags_since("latest", "birth_date", code_set.category_ids))
+        .where(F.array_contains("flags", 1))
+        .withColumn("comorbidity_score", score_of_flags("flags", code_set.weights()))
+    )
     return StreamingJob(scores, folder, "scores", SCORE_COLUMNS, ["person_id"])
 
 

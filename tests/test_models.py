@@ -57,7 +57,7 @@ def test_odds_ratios(spark, data):
     entries, features = entries_where(data, "coalesce(days_to_death, 0) >= 0")
     beta, _ = logistic_fit(features, entries["days_to_death"] <= 365)
     expected = dict(zip(["intercept", "age", *category_terms(data)], np.exp(beta), strict=True))
-    assert as_dict(models.learned_mortality_weights(spark, data)) == pytest.approx(expected, rel=1e-6)
+    assert as_dict(models.learned_mortality_weights(spark, data)) == pytest.approx(expected, rel=1e-8)
 
 
 def test_propensities(spark, data):
@@ -66,8 +66,8 @@ def test_propensities(spark, data):
     _, fitted = logistic_fit(features, treated)
     ids, propensities, weights = zip(*rows_of(models.learned_treatment_propensity(spark, data)), strict=True)
     assert list(ids) == list(entries["entry_id"])
-    assert propensities == pytest.approx(fitted, rel=1e-6)
-    assert weights == pytest.approx(np.where(treated, 1 / fitted, 1 / (1 - fitted)), rel=1e-6)
+    assert propensities == pytest.approx(fitted, rel=1e-8)
+    assert weights == pytest.approx(np.where(treated, 1 / fitted, 1 / (1 - fitted)), rel=1e-8)
 
 
 def test_weighting_balances_the_arms(spark, large_sample_data):
@@ -75,8 +75,8 @@ def test_weighting_balances_the_arms(spark, large_sample_data):
     treated, flags = (entries["cohort_name"] == "treated").to_numpy(), features[:, 1:]
     _, fitted = logistic_fit(features, treated)
     _, p, q, _ = np.array(rows_of(models.learned_weighted_balance(spark, large_sample_data))).T
-    assert p == pytest.approx(np.average(flags[treated], axis=0, weights=1 / fitted[treated]), rel=1e-5)
-    assert q == pytest.approx(np.average(flags[~treated], axis=0, weights=1 / (1 - fitted[~treated])), rel=1e-5)
+    assert p == pytest.approx(np.average(flags[treated], axis=0, weights=1 / fitted[treated]), rel=1e-8)
+    assert q == pytest.approx(np.average(flags[~treated], axis=0, weights=1 / (1 - fitted[~treated])), rel=1e-8)
     assert np.abs(p - q).sum() < np.abs(flags[treated].mean(axis=0) - flags[~treated].mean(axis=0)).sum() / 2
 
 

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from morbiscope import Tables
-from morbiscope.operators.hits import find_hits
 from morbiscope.plans import streams, streams_sql
 from morbiscope.sources.upsert_table import UpsertTable
 from morbiscope.streaming.aggregations import lifetime_scores
@@ -61,9 +60,7 @@ def test_a_file_with_an_old_modification_time_still_counts(run_after, tmp_path):
 def test_a_running_job_keeps_its_state_on_disk_and_the_session_unchanged(spark, tmp_path):
     data = write_tables(tmp_path / "data", ["diagnoses"], persons=[person(1)], diagnoses=[diagnosis(1, "I21")])
     tables, folder, settings = Tables(spark, data), str(tmp_path / "out"), spark.conf.getAll
-    arriving = read_arrivals(tables, "diagnoses", folder)
-    hits = find_hits(arriving, tables.persons, tables.code_set, keys_from=tables.diagnoses)
-    job = lifetime_scores(hits, tables.code_set.weights(), folder)
+    job = lifetime_scores(read_arrivals(tables, "diagnoses", folder), tables.persons, tables.code_set, folder)
     query = job.start(processingTime="100 milliseconds")
     try:
         query.processAllAvailable()
