@@ -15,13 +15,15 @@ from morbiscope.operators.skew import fits_broadcast, join_lookup
 PROBLEM_LIST = 32840
 
 SHORT_NAMES = {"condition_source_value": "code", "condition_source_concept_vocabulary_id": "vocabulary"}
+# The columns that matching and the birth rule add. Input columns with these names are ignored.
+WORKING_COLUMNS = (*SHORT_NAMES.values(), "stem", "listed", "longer", "prefix", "category_id", "birth_date")
 
 
 def with_short_names(diagnoses: DataFrame) -> DataFrame:
     """Check for the columns that scoring needs, and call the two longest `code` and `vocabulary`."""
     needed = ["person_id", "condition_type_concept_id", "condition_start_date", *SHORT_NAMES]
     require_columns(diagnoses, "diagnoses", needed)
-    return diagnoses.withColumnsRenamed(SHORT_NAMES)
+    return diagnoses.drop(*WORKING_COLUMNS).withColumnsRenamed(SHORT_NAMES)
 
 
 def on_problem_list() -> Column:

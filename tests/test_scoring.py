@@ -88,6 +88,12 @@ def test_repeating_and_shuffling_rows_changes_nothing(inputs):
     assert as_dict(score(diagnoses, persons)) == LIFETIME
 
 
+def test_upper_case_and_extra_columns_do_no_harm(inputs):
+    extra = dict.fromkeys(["code", "prefix", "category_id", "birth_date"], F.lit("local"))
+    diagnoses, persons = (table.toDF(*map(str.upper, table.columns)).withColumns(extra) for table in inputs)
+    assert as_dict(score(diagnoses, persons)) == LIFETIME
+
+
 def test_widening_the_window_never_lowers_a_score(spark, sample_data):
     narrow = as_dict(scores.score_date_window(spark, sample_data))
     wide = as_dict(scores.score_date_window(spark, sample_data, since="2012-01-01", until=None))

@@ -67,6 +67,11 @@ def test_salting_spreads_rows_of_one_input_partition(rows, lookup):
     assert largest_share(skew.join_lookup(one_partition, lookup, "key", "left", spread_by=["id"])) < 0.3
 
 
+def test_a_row_keeps_its_salt_when_its_partition_is_read_in_another_order(rows):
+    salting = skew.Salting(rows, "key")
+    assert rows_of(salting.scatter(rows)) == rows_of(salting.scatter(rows.sortWithinPartitions(F.desc("id"))))
+
+
 def test_numbering_by_ranges_equals_a_window(rows):
     table = rows.withColumn("order", (F.col("id") * 31) % 17)
     expected = table.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("order", "id")))
