@@ -4,9 +4,9 @@ Documents are rows with a `text` and, where rows must be told apart, a `doc_id`.
 the tables of a data folder.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import morbiscope
+
 # Task code travels with its tasks, so executors need the third-party packages but not this library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(morbiscope)
