@@ -1,17 +1,28 @@
 """Each corpus operator applied, with production settings, to the whole tables of a data folder."""
 
 import os
+from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morbiscope.errors import InputError
-from morbiscope.llm import bpe, exact_search, sharding, token_store
+from morbiscope.llm import bpe, exact_search, language_id, mixing, sharding, token_store, toxicity, url_filter
+from morbiscope.llm.near_duplicates import find_near_duplicates
+from morbiscope.llm.shingles import MinHash
 from morbiscope.sources.workspace import output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
+TOXIC_FROM = 0.3
+SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +37,34 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def repeating_weights(sources: list[str | None]) -> list[int]:
+    """`SOURCE_WEIGHTS`, repeated until every source has one."""
+    return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, *, redirects: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page by `URL_RULES`, carried over to its aliases. `redirects` adds to the pages' own links.
+
+    Columns: page_id, host, path, rule, verdict, alias_class, alias_rule.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    return url_filter.judge_urls(pages, url_filter.rule_table(spark, URL_RULES), redirects)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from two thirds of the documents and identify them all, so that the rest measures accuracy.
+
+    Columns: doc_id, held_out, lang_pred, score.
+    """
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, 3))
+    model = language_id.fit(documents.where("NOT held_out"))
+    return language_id.identify(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def stored_tokens(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -74,3 +113,36 @@ def document_shards(
     stored = sharding.write_shards(read_table(spark, data_dir, "documents"), folder, range(shard_count))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return stored.select("doc_id", "shard", "slot", n_bytes.alias("n_bytes"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from three quarters of the labels and score every document, so that the rest measures accuracy.
+
+    Columns: doc_id, held_out, score, predicted, n_passages (the significant ones).
+    """
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    model = toxicity.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix as many words as there are by `repeating_weights`, and report what the mix takes of each document.
+
+    Columns: doc_id, size, source_size, target, taken, source, first_shard (null if the document is not taken).
+    """
+    report = mixing.plan_mix(read_table(spark, data_dir, "documents"), repeating_weights).report()
+    return report.withColumn("first_shard", F.get("shards", 0)).drop("shards")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 80% of their four-word shingles, and keep the first of each.
+
+    Columns: doc_id, n_shingles, component_id, kept.
+    """
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
