@@ -86,8 +86,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encoded on its own, so repeated rows stay; other columns pass through, except one named `token_ids`.
     """
     require_columns(documents, "documents", ["text"])
-    columns = {"token_ids": "array<int>"}
-    return with_computed_columns(documents, whole_text(), lambda texts: [_encode(texts, vocabulary).to_lists()], columns)
+    return with_computed_columns(
+        documents, whole_text(), lambda texts: [_encode(texts, vocabulary).to_lists()], {"token_ids": "array<int>"}
+    )
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

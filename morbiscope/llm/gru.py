@@ -59,7 +59,7 @@ def predict(network: Network, windows: np.ndarray, tape: list | None = None) ->
 
 
 def loss_and_gradients(network: Network, windows: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
-    """Cross-entropy averaged within each window and over windows, with its gradients by backpropagation through time."""
+    """Cross-entropy averaged within and over windows, with its gradients by backpropagation through time."""
     tape = []
     errors = predict(network, windows, tape)
     every, hidden = np.arange(len(labels)), network.state_weights.shape[-1]

@@ -45,7 +45,8 @@ class Words:
 
         spelt = Ragged(utf8.values, first_bytes[cuts]).to_binary().take(chosen).dictionary_encode()
         forms = pc.utf8_lower(spelt.dictionary.cast(pa.string())).dictionary_encode()
-        numbers = Ragged(forms.indices.take(spelt.indices).to_numpy(), np.searchsorted(cuts[chosen], characters.offsets))
+        first_words = np.searchsorted(cuts[chosen], characters.offsets)
+        numbers = Ragged(forms.indices.take(spelt.indices).to_numpy(), first_words)
         origins = np.repeat(characters.offsets[:-1], numbers.lengths)
         return cls(numbers, cuts[chosen] - origins, cuts[chosen + 1] - origins, forms.dictionary)
 

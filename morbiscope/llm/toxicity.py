@@ -98,8 +98,8 @@ def score(documents: DataFrame, model: ToxicityModel, *, significance: float = 0
         return passage.withField("p_value", F.exp(-model.chance.surprise(passage["log_odds"], n_words)))
 
     significant = F.filter(F.transform("passages", tested), lambda passage: passage["p_value"] <= significance)
-    scored = _scan(documents, model.lexicon).withColumn("score", F.when(F.size("passages") > 0, probability).otherwise(0))
-    return scored.withColumn("passages", significant)
+    results = {"score": F.when(F.size("passages") > 0, probability).otherwise(0), "passages": significant}
+    return _scan(documents, model.lexicon).withColumns(results)
 
 
 def _scan(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -177,7 +177,7 @@ def _significant_terms(forms: DataFrame, share: float) -> DataFrame:
 
     stems = [F.when(F.length("form") >= n, F.concat(F.left("form", F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS]
     terms = forms.withColumn("term", F.explode(F.array("form", *stems))).dropna().groupBy("term").agg(*_class_sums())
-    tests = {name: is_significant(F.col("toxic") - less[0], F.col("clean") - less[1]) for name, less in LEFT_OUT.items()}
+    tests = {name: is_significant(F.col("toxic") - off[0], F.col("clean") - off[1]) for name, off in LEFT_OUT.items()}
     return terms.withColumns(tests).where(F.greatest(*tests))
 
 
@@ -198,7 +198,7 @@ def _log_odds(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 
 def _fit_chance(clean: DataFrame) -> ChanceModel:
-    """Maximum-likelihood estimates from the passages of clean texts, plus one passage of the score that theory expects."""
+    """Maximum-likelihood estimates from the passages of clean texts, plus one with the score that theory expects."""
     total = F.aggregate("passages.log_odds", F.lit(0.0), lambda so_far, log_odds: so_far + log_odds)
     sums = clean.select(F.sum(F.size("passages")), F.sum(total), F.sum("n_words")).first()
     passages, log_odds, words = (1 + (value or 0) for value in sums)

@@ -16,7 +16,8 @@ ODD_TEXTS = [
     "Two  words\n",
     "it's  we'll\t'd 'Re x''s 42's ?'t",
     "tabs\t\tand   blanks \n\n end  ",
-    "na\u00efve e\u0301 \u0301 \u039f\u0394\u039f\u03a3 \u0130 \u65e5\u672c\u8a9e\u3000\U0001f600\u00a0x\u2028y\x85z\x1c\x00",
+    "na\u00efve e\u0301 \u0301 \u039f\u0394\u039f\u03a3 \u0130",
+    "\u65e5\u672c\u8a9e\u3000\U0001f600\u00a0x\u2028y\x85z\x1c\x00",
     "a<|endoftext|>b <|endoftext|> <|startoftext|><|ENDOFTEXT|> <|endoftext",
     "12345 3.14 \u00bd \u0663",
     "a" * 5_001,
@@ -38,7 +39,7 @@ def prose(count, seed, lang="aa"):
 
 
 def documents(spark, rows):
-    """A table from texts, which are numbered from 0, or from (doc_id, text, lang, source) tuples that may stop early."""
+    """A table from texts, numbered from 0, or from (doc_id, text, lang, source) tuples that may stop early."""
     full = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in full], DOCUMENTS))
 

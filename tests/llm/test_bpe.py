@@ -47,13 +47,14 @@ def test_very_long_text_and_word(spark, vocabulary, library):
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_bytes(spark, vocabulary, library):
     half_a_character = library.encode("\U0001f600").ids[:1]
-    rows = spark.createDataFrame([(0, None), (1, [64, None, -1, 10**6, 65]), (2, half_a_character)], "n int, token_ids array<int>")
+    lists = [(0, None), (1, [64, None, -1, 10**6, 65]), (2, half_a_character)]
+    rows = spark.createDataFrame(lists, "n int, token_ids array<int>")
     decoded = bpe.decode(rows, vocabulary).orderBy("n").collect()
     assert [row.decoded_text for row in decoded] == ["", "ab", library.decode(half_a_character)]
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark, vocabulary):
-    rows = documents(spark, [(None, "a"), (None, "a")]).withColumn("TOKEN_IDS", F.lit("old")).withColumn("a.b", F.lit(1))
+    rows = documents(spark, [(None, "a")] * 2).withColumns({"TOKEN_IDS": F.lit("old"), "a.b": F.lit(1)})
     encoded = bpe.encode(rows, vocabulary)
     assert encoded.columns == ["doc_id", "text", "lang", "source", "a.b", "token_ids"]
     assert [row.token_ids for row in encoded.collect()] == [[64], [64]]
@@ -75,5 +76,6 @@ def test_digests_of_the_sample(spark, sample_data, library):
     for row in pq.read_table(f"{sample_data}/documents.parquet").to_pylist():
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         texts = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        assert found.pop(row["doc_id"])[1:] == (len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts))
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
+        assert found.pop(row["doc_id"])[1:] == (len(ids), *digests)
     assert not found

@@ -75,5 +75,6 @@ def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_data):
-    found = queries.document_languages(spark, sample_data).join(queries.read_table(spark, sample_data, "documents"), "doc_id")
+    truth = queries.read_table(spark, sample_data, "documents")
+    found = queries.document_languages(spark, sample_data).join(truth, "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98

@@ -39,24 +39,31 @@ def test_shards_vary_as_those_of_a_full_shuffle():
 def test_a_worked_mix(spark, without_broadcasts):
     sources = ["small"] * 10 + ["large"] * 160 + [None] * 30
     table = documents(spark, [(n, prose(10, n), None, source) for n, source in enumerate(sources)])
-    mix = plan_mix(table, {"small": 6, "large": 1, None: 1}, block_words=50, min_shards=4)
+    weights = {"small": 6, "large": 1, None: 1}
+    mix = plan_mix(table, weights, block_words=50, min_shards=4)
     copies = defaultdict(Counter)
     for row in mix.report().collect():
         copies[row.source, row.source_size, row.target][row.taken // 10] += 1
-    assert copies == {("small", 100, 300): {3: 10}, ("large", 1_600, 850): {1: 85, 0: 75}, (None, 300, 850): {3: 25, 2: 5}}
+    assert copies == {
+        ("small", 100, 300): {3: 10},
+        ("large", 1_600, 850): {1: 85, 0: 75},
+        (None, 300, 850): {3: 25, 2: 5},
+    }
 
     mixed = mix.apply(table, with_shard=True).collect()
     assert [row.shard for row in mixed] == [shard for shard in range(4) for _ in range(50)]
     assert sum(one.source != other.source for one, other in zip(mixed, mixed[1:])) > 12
-    again = plan_mix(table.orderBy("text").repartition(3), {"small": 6, "large": 1, None: 1}, block_words=50, min_shards=4)
+    again = plan_mix(table.orderBy("text").repartition(3), weights, block_words=50, min_shards=4)
     assert again.apply(table, with_shard=True).collect() == mixed
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None, "a"), (2, " \n", None, "a"), (3, prose(200_000, 0), None, "b"), (None, "x\u00a0y\x0bz", None, "b")]
-    table = documents(spark, rows * 2).withColumns({name: F.lit("mine") for name in ("size", "shard", "row", "content")})
+    rows = [(1, None, None, "a"), (2, " \n", None, "a")]
+    rows += [(3, prose(200_000, 0), None, "b"), (None, "x\u00a0y\x0bz", None, "b")]
+    table = documents(spark, rows * 2).withColumns(dict.fromkeys(["size", "shard", "row", "content"], F.lit("mine")))
     mix = plan_mix(table, queries.repeating_weights)
-    expected = [(1, 0, 0, 0, 0), (2, 0, 0, 0, 0), (3, 200_000, 200_002, 200_002, 200_000), (None, 2, 200_002, 200_002, 2)]
+    expected = [(1, 0, 0, 0, 0), (2, 0, 0, 0, 0)]
+    expected += [(3, 200_000, 200_002, 200_002, 200_000), (None, 2, 200_002, 200_002, 2)]
     assert_same_rows(mix.report().drop("source", "shards"), expected)
     assert_same_rows(mix.apply(table), table.where("source = 'b'").distinct())
 

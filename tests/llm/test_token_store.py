@@ -38,7 +38,8 @@ def test_blocks_come_near_the_entropy_and_decode_alone():
     ids = np.random.default_rng(0).geometric(0.02, 200_000)
     table = rans.FrequencyTable.of(ids)
     blocks, counts = rans.encode_blocks(ids, table), np.unique(ids, return_counts=True)[1]
-    assert 8 * sum(len(block.words + block.checkpoint) for block in blocks) < 1.03 * -counts @ np.log2(counts / len(ids))
+    entropy = -counts @ np.log2(counts / len(ids))
+    assert 8 * sum(len(block.words + block.checkpoint) for block in blocks) < 1.03 * entropy
     pieces = np.split(ids, range(rans.BLOCK_TOKENS, len(ids), rans.BLOCK_TOKENS))
     assert (rans.decode_blocks([blocks[-1], blocks[3]], table) == np.concatenate([pieces[-1], pieces[3]])).all()
 
@@ -53,7 +54,9 @@ def test_damage_is_noticed():
         rans.decode_blocks([damaged], table)
 
 
-@pytest.mark.parametrize(("tokenizer", "word_by_word"), [(queries.WORD_TOKENIZER, True), (queries.BYTE_TOKENIZER, False)])
+@pytest.mark.parametrize(
+    ("tokenizer", "word_by_word"), [(queries.WORD_TOKENIZER, True), (queries.BYTE_TOKENIZER, False)]
+)
 def test_odd_texts_over_many_segments(spark, tmp_path, tokenizer, word_by_word):
     texts = [*ODD_TEXTS, prose(100_000, 0), *(prose(40, seed) for seed in range(150))]
     rows = [(7 * number - 50, text) for number, text in enumerate(texts)]

@@ -40,7 +40,8 @@ def best_first(scores, start, end):
     loss, length, first = min(runs, default=(0, 0, 0))
     if loss >= 0:
         return []
-    return [*best_first(scores, start, first), (first, first + length - 1, -loss), *best_first(scores, first + length, end)]
+    before, after = best_first(scores, start, first), best_first(scores, first + length, end)
+    return [*before, (first, first + length - 1, -loss), *after]
 
 
 def test_the_scan_finds_every_maximal_segment():
@@ -87,6 +88,7 @@ def test_too_few_labels_find_nothing_toxic(spark, marks):
 
 
 def test_held_out_accuracy_on_the_sample(spark, large_sample_data):
-    scores, truth = queries.toxicity_scores(spark, large_sample_data), queries.read_table(spark, large_sample_data, "labels")
+    scores = queries.toxicity_scores(spark, large_sample_data)
+    truth = queries.read_table(spark, large_sample_data, "labels")
     flagged = dict(scores.where("held_out").join(truth, "doc_id").groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01

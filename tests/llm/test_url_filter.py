@@ -53,8 +53,8 @@ def test_blocks_spread_over_links_and_allows_prevail(spark, without_broadcasts):
         (10, "http://e.example/10", canonical("http://example.com/de/9")),
         (11, None, canonical(blocked)),
     ]
-    redirects = [("http://c.example/4?a=1&b=2", "http://hop.example"), ("http://hop.example/", blocked), (None, blocked)]
-    found = by_id(judged(spark, pages, redirects=redirects), "page_id")
+    redirects = [("http://c.example/4?a=1&b=2", "http://hop.example"), ("http://hop.example/", blocked)]
+    found = by_id(judged(spark, pages, redirects=[*redirects, (None, blocked)]), "page_id")
     assert {page for page, row in found.items() if row.verdict == "block"} == {1, 2, 3, 4, 5, 9}
     assert {(found[page].alias_class, found[page].alias_rule) for page in range(1, 6)} == {("a.example/1", "net/")}
     assert (found[10].rule, found[10].alias_rule, found[9].alias_rule) == (None, "org/fr/", None)
