@@ -5,7 +5,6 @@ starts from the four groups formed by the two commonest categories and only ever
 reproducible and never worse than that obvious grouping.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,10 +16,6 @@ from morbiscope.functions.literals import literal_array, look_up
 from morbiscope.operators.hits import category_lists
 from morbiscope.sources.workspace import materialize, scratch_folder
 
-log = logging.getLogger(__name__)
-
-MAX_STEPS = 200
-
 
 @dataclass(frozen=True)
 class _Clusters:
@@ -68,14 +63,12 @@ def _fit(patterns: DataFrame, width: int, k: int) -> tuple[Column, _Clusters]:
     for slot in commonest[: min(2, k.bit_length() - 1)]:
         assignment = 2 * assignment + F.array_contains("slots", int(slot)).cast("int")
 
-    clusters = _summarise(patterns, assignment, width, k)
-    for _ in range(MAX_STEPS):
-        assignment, before = _improve(assignment, clusters), clusters
+    # Every move lowers the error, so a state comes twice only once the clusters stand still.
+    clusters, seen = _summarise(patterns, assignment, width, k), set()
+    while (state := clusters.sizes.tobytes() + clusters.cases.tobytes()) not in seen:
+        seen.add(state)
+        assignment = _improve(assignment, clusters)
         clusters = _summarise(patterns, assignment, width, k)
-        if np.array_equal(clusters.sizes, before.sizes) and np.array_equal(clusters.cases, before.cases):
-            break
-    else:
-        log.warning("Clusters were still moving after %d steps", MAX_STEPS)
     return assignment, clusters
 
 

@@ -5,13 +5,14 @@ two Spark aggregates, and what comes back has one row per day and term, or per p
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
-from morbiscope.functions.literals import literal_array
 from morbiscope.models.features import RIDGE_PENALTY, ratio_table
 from morbiscope.models.newton import Loss, count_patterns, linear_predictor, minimise, outer_products
+from morbiscope.operators.skew import join_lookup
 from morbiscope.sources.workspace import materialize, scratch_folder
 
 
@@ -49,10 +50,10 @@ class _PartialLikelihood:
         if not np.isfinite(value):
             return Loss(value)
 
-        cumulative_hazard = np.cumsum(np.bincount(self.death_days, self.deaths / total_risk))
-        day = F.least("day_number", F.lit(len(cumulative_hazard) - 1))
-        expected_deaths = risk * literal_array(cumulative_hazard.tolist(), "double")[day]
-        [moments] = outer_products(self.patterns, self.slots, expected_deaths)
+        hazard = np.bincount(np.searchsorted(days, self.death_days), self.deaths / total_risk, len(days))
+        by_day = pa.table({"day_number": days, "cumulative_hazard": np.cumsum(hazard)})
+        exposed = join_lookup(self.patterns, self.patterns.sparkSession.createDataFrame(by_day), "day_number")
+        [moments] = outer_products(exposed, self.slots, risk * F.col("cumulative_hazard"))
         gradient = self.deaths @ mean_features - self.features_of_dead
         hessian = moments[1:, 1:] - (mean_features.T * self.deaths) @ mean_features
         return Loss(value / self.entry_count, gradient / self.entry_count, hessian / self.entry_count)

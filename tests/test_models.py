@@ -94,6 +94,20 @@ def test_hazard_ratios_leave_no_gradient(spark, data):
     assert np.abs(gradient).max() < 1e-9
 
 
+def test_hazards_depend_on_the_order_of_deaths_not_on_how_far_off_they_lie(spark, tmp_path):
+    def ratios(last_day):
+        data = write_tables(
+            tmp_path,
+            persons=[person(key, f"{1940 + 5 * key}-01-01") for key in range(5)],
+            diagnoses=[diagnosis(1, "B20")],
+            cohort_entries=[entry(key, key, "2016-01-01", end=last_day) for key in range(5)],
+            deaths=[{"person_id": 1, "death_date": "2017-01-01"}, {"person_id": 2, "death_date": last_day}],
+        )
+        return as_dict(models.learned_hazard_weights(spark, data))
+
+    assert ratios("9999-12-31") == pytest.approx(ratios("2020-01-01"))
+
+
 def test_risk_holds_up_on_later_entries(spark, large_sample_data, tmp_path):
     entries, _ = entries_where(large_sample_data, "coalesce(days_to_death, 0) >= 0 AND index_date >= '2018-01-01'")
     predicted = as_dict(models.learned_mortality_risk(spark, large_sample_data, output_dir=str(tmp_path)))
