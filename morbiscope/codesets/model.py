@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
@@ -9,7 +11,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from morbiscope.errors import InputError, require_columns
@@ -17,10 +18,8 @@ from morbiscope.functions.codes import PREFIX_LENGTHS, SHORTEST_PREFIX, STEM_LEN
 
 log = logging.getLogger(__name__)
 
-# A code set is broadcast, so its size is checked. `operators.study_sets` scores tables of any size.
-MAX_CATEGORIES = 1_000
-MAX_PREFIXES_PER_CATEGORY = 10_000
-MAX_PREFIXES = 200_000
+# The lookups of a code set with more (prefix, category) pairs than this are shuffled instead of broadcast.
+BROADCAST_ENTRIES = 200_000
 
 COLUMN_TYPES = {
     "category_id": pa.int64(),
@@ -47,13 +46,14 @@ class Category:
 
 
 class CodeSet:
-    """A size-checked code set that supplies the broadcast lookups for matching."""
+    """A code set of any size, which supplies the lookups for matching."""
 
     def __init__(self, categories: Iterable[Category], weight_columns: Sequence[str] = ("weight",)):
         self.categories = sorted(categories, key=lambda category: category.category_id)
         self.category_ids = [category.category_id for category in self.categories]
         self.weight_columns = tuple(weight_columns)
-        self._validate()
+        if len(set(self.category_ids)) < len(self.category_ids):
+            raise InputError("the code set uses a category_id twice")
         self._owners: dict[str, list[Category]] = {}
         for category in self.categories:
             for prefix in dict.fromkeys(category.prefixes):
@@ -62,16 +62,19 @@ class CodeSet:
                 else:
                     log.warning("Prefix %r of %s never matches: it is not 3 to 5 characters", prefix, category.name)
 
-    def _validate(self) -> None:
-        sizes = [len(category.prefixes) for category in self.categories]
-        largest = max(sizes, default=0)
-        if len(sizes) > MAX_CATEGORIES or largest > MAX_PREFIXES_PER_CATEGORY or sum(sizes) > MAX_PREFIXES:
-            raise InputError(
-                f"a code set holds at most {MAX_CATEGORIES} categories, {MAX_PREFIXES_PER_CATEGORY} prefixes in one "
-                f"and {MAX_PREFIXES} in all; score larger ones with operators.study_sets"
-            )
-        if len(set(self.category_ids)) < len(self.category_ids):
-            raise InputError("the code set uses a category_id twice")
+    @property
+    def matchable_prefixes(self) -> list[str]:
+        return list(self._owners)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return sum(map(len, self._owners.values())) <= BROADCAST_ENTRIES
+
+    @property
+    def fingerprint(self) -> str:
+        """A digest of everything that decides a hit or a score under the usual weights."""
+        owners = sorted((prefix, [c.category_id for c in listing]) for prefix, listing in self._owners.items())
+        return hashlib.sha256(json.dumps([owners, self.weights()]).encode()).hexdigest()[:16]
 
     @classmethod
     def from_table(cls, table: DataFrame) -> CodeSet:
@@ -82,9 +85,7 @@ class CodeSet:
             for field in table.schema
             if isinstance(field.dataType, IntegralType) and field.name not in ("category_id", "superseded_by")
         ]
-        # One element past each bound is enough for the size check to refuse an oversized table.
-        bounded = table.withColumn("prefixes", F.slice("prefixes", 1, MAX_PREFIXES_PER_CATEGORY + 1))
-        rows = [row.asDict() for row in bounded.take(MAX_CATEGORIES + 1)]
+        rows = [row.asDict() for row in table.collect()]
         if any(row["category_id"] is None for row in rows):
             raise InputError("the code set has a row without a category_id")
         categories = [
@@ -124,7 +125,7 @@ class CodeSet:
             for category in self._owners[prefix]
             for stem in _stems(listed)
         ]
-        return F.broadcast(_local_table(spark, rows, "stem", "listed", "prefix", "category_id"))
+        return _local_table(spark, rows, "stem", "listed", "prefix", "category_id")
 
     def prefix_lookup(self, spark: SparkSession) -> DataFrame:
         """By stem: each listed `prefix` with the `longer` ones that a code could match as well."""
@@ -137,17 +138,17 @@ class CodeSet:
             for prefix in self._owners
             for stem in _stems(prefix)
         ]
-        return F.broadcast(_local_table(spark, rows, "stem", "prefix", "longer"))
+        return _local_table(spark, rows, "stem", "prefix", "longer")
 
     def parent_lookup(self, spark: SparkSession) -> DataFrame:
         """Each `listed` prefix with every listed `prefix` that it starts with, itself included."""
         rows = [(listed, prefix) for listed in self._owners for prefix in self._brought_by(listed)]
-        return F.broadcast(_local_table(spark, rows, "listed", "prefix"))
+        return _local_table(spark, rows, "listed", "prefix")
 
     def category_lookup(self, spark: SparkSession) -> DataFrame:
         """Each listed `prefix` once, with the distinct `category_ids` that list it."""
         rows = [(prefix, [c.category_id for c in owners]) for prefix, owners in self._owners.items()]
-        return F.broadcast(_local_table(spark, rows, "prefix", "category_ids"))
+        return _local_table(spark, rows, "prefix", "category_ids")
 
     def _brought_by(self, listed: str) -> list[str]:
         beginnings = (listed[:length] for length in range(SHORTEST_PREFIX, len(listed) + 1))

@@ -28,11 +28,6 @@ def latest_by_category(time: str, time_type: str, category_ids: Iterable[int]) -
     return _vector((f"max(IF(category_id = {category:d}, {time}, NULL))" for category in category_ids), time_type)
 
 
-def presence_by_category(category_ids: Iterable[int]) -> Column:
-    """Aggregate: 1 for each `category_id` that the group has a row of, otherwise 0."""
-    return _vector((f"max(IF(category_id = {category:d}, 1, 0))" for category in category_ids), "int")
-
-
 def no_flags(category_ids: Sized) -> Column:
     return F.array_repeat(F.lit(0), len(category_ids))
 

@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from morbiscope.codesets import DATABASE_RULES, MAIN_RULES, CodeSet, Rules
 from morbiscope.codesets.rules import AMBIGUOUS_PREFIXES
 from morbiscope.operators import matching
-from morbiscope.operators.eligibility import filter_on_or_after_birth, filter_problem_list, with_short_names
+from morbiscope.operators.eligibility import (
+    birth_dates,
+    distinct_on_or_after_birth,
+    filter_on_or_after_birth,
+    filter_problem_list,
+    on_or_after_birth,
+    with_short_names,
+)
+from morbiscope.operators.hits import candidate_hits
+from morbiscope.operators.skew import join_for_grouping
 
 # Two diagnoses that agree on these say the same thing, whatever their ids.
 DIAGNOSIS_CONTENT = ("person_id", "condition_start_date", "condition_end_date", "code", "vocabulary")
@@ -14,16 +23,20 @@ DIAGNOSIS_CONTENT = ("person_id", "condition_start_date", "condition_end_date",
 UNCATEGORIZED = 0
 
 
-def distinct_diagnoses(rows: DataFrame, *also: str) -> DataFrame:
-    """One row per distinct content and value of the columns in `also`; nulls equal each other."""
-    return rows.select(*DIAGNOSIS_CONTENT, *also).distinct()
+def distinct_hits(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet, rules: Rules) -> DataFrame:
+    """One row per distinct content and `category_id` with a hit; nulls equal each other."""
+    matched = candidate_hits(diagnoses, code_set, rules)
+    return distinct_on_or_after_birth(matched, persons, [*DIAGNOSIS_CONTENT, "category_id"], keys_from=diagnoses)
 
 
-def classify_diagnoses(rows: DataFrame, code_set: CodeSet, rules: Rules = DATABASE_RULES) -> DataFrame:
-    """One row per distinct content with the lowest `category_id` that its code matches, or 0. No guard applies."""
-    matched = matching.match_categories(rows, code_set, rules, how="left")
-    lowest = F.coalesce(F.min("category_id"), F.lit(UNCATEGORIZED))
-    return matched.groupBy(*DIAGNOSIS_CONTENT).agg(lowest.alias("category_id"))
+def classify_diagnoses(
+    diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet, rules: Rules = DATABASE_RULES
+) -> DataFrame:
+    """One row per distinct eligible content with the lowest `category_id` that it matches, or 0. No guard applies."""
+    matched = matching.match_categories(filter_problem_list(with_short_names(diagnoses)), code_set, rules, how="left")
+    joined = join_for_grouping(matched, birth_dates(persons), "person_id", ["condition_start_date"], diagnoses)
+    lowest = F.coalesce(F.min("category_id"), F.lit(UNCATEGORIZED)).alias("category_id")
+    return joined.where(on_or_after_birth()).groupBy("_salt", *DIAGNOSIS_CONTENT).agg(lowest).drop("_salt")
 
 
 def drop_uncategorized(classified: DataFrame) -> DataFrame:

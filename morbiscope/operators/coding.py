@@ -51,7 +51,8 @@ def frequent_unlisted_codes(
 
 def top_codes(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet, size: int = 10) -> DataFrame:
     """For each category, the `size` dotless codes that put the most persons into it."""
-    reached = person_categories(diagnoses, persons, code_set, by=[dotless("code").alias("dotless_code")])
+    by_code = [dotless("code").alias("dotless_code")]
+    reached = person_categories(diagnoses, persons, code_set, by=by_code, free_text=True)
     counts = reached.groupBy("category_id", "dotless_code").agg(F.count("*").alias("person_count"))
     top = top_per_group(counts, "category_id", [F.desc("person_count"), "dotless_code"], size, "code_rank")
     return top.select("category_id", "code_rank", "dotless_code", "person_count")

@@ -4,12 +4,14 @@ A diagnosis is *eligible* if it is on the problem list and starts on or after th
 A null type, start or birth fails, and so does a person who is missing from the person table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from morbiscope.errors import require_columns
 from morbiscope.functions.dates import DateLike, parse_date
-from morbiscope.operators.skew import fits_broadcast, join_lookup
+from morbiscope.operators.skew import fits_broadcast, join_for_grouping, join_lookup
 
 # The OMOP type concept of the problem list.
 PROBLEM_LIST = 32840
@@ -50,7 +52,9 @@ def filter_date_window(diagnoses: DataFrame, since: DateLike | None = None, unti
 
 
 def birth_dates(persons: DataFrame) -> DataFrame:
-    """One row per person with `birth_date`, which may be null."""
+    """One row per person with `birth_date`, which may be null. A stored result of this function is left as it is."""
+    if persons.columns == ["person_id", "birth_date"]:
+        return persons
     require_columns(persons, "persons", ["person_id", "birth_datetime"])
     return persons.groupBy("person_id").agg(F.min(F.col("birth_datetime").cast("date")).alias("birth_date"))
 
@@ -66,35 +70,50 @@ def filter_on_or_after_birth(rows: DataFrame, persons: DataFrame, keys_from: Dat
     return attach_birth_date(rows, persons, keys_from).where(on_or_after_birth())
 
 
-def groups_on_or_after_birth(rows: DataFrame, persons: DataFrame, *keys: Column | str) -> DataFrame:
+def distinct_on_or_after_birth(
+    rows: DataFrame, persons: DataFrame, columns: Sequence[str], keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The distinct `columns`, `person_id` among them, of the rows that pass the birth rule. Rows are shuffled once."""
+    together = [name for name in ("condition_occurrence_id", "condition_start_date") if name in columns]
+    joined = join_for_grouping(rows, birth_dates(persons), "person_id", together, keys_from)
+    return joined.where(on_or_after_birth()).select("_salt", *columns).distinct().drop("_salt")
+
+
+def groups_on_or_after_birth(
+    rows: DataFrame, persons: DataFrame, *keys: Column | str, keys_from: DataFrame | None = None
+) -> DataFrame:
     """The distinct (person_id, *keys) that have a row passing the birth rule.
 
     A group has such a row exactly if its latest start passes. So the rows are reduced to one per group before
-    they are shuffled by person, and a person with billions of diagnoses reaches the join with a handful.
+    they are shuffled by person, and a person with billions of diagnoses reaches the join with a handful. Where
+    `keys` hold free text, which nothing bounds, give `keys_from` as in `join_lookup` to have such persons salted.
     """
     latest = rows.groupBy("person_id", *keys).agg(F.max("condition_start_date").alias("condition_start_date"))
-    passing = latest.join(birth_dates(persons), "person_id").where(on_or_after_birth())
+    if keys_from is None:
+        passing = latest.join(birth_dates(persons), "person_id").where(on_or_after_birth())
+    else:
+        passing = filter_on_or_after_birth(latest, persons, keys_from)
     return passing.drop("condition_start_date", "birth_date")
 
 
 def days_on_or_after_birth(
     rows: DataFrame, persons: DataFrame, *keys: str, needed_for: DataFrame | None = None
 ) -> DataFrame:
-    """The person, `keys`, start and `birth_date` of the rows that pass the birth rule, each at least once.
+    """The distinct person, `keys`, start and `birth_date` of the rows that pass the birth rule.
 
-    Persons who are not in `needed_for` may be left out. Birth dates are broadcast if there are few persons or few
-    are needed. Otherwise repeats are merged before the join, so the calendar bounds a person's rows.
+    With `needed_for`, only the persons in that table. Few birth dates are broadcast and drop rows during the scan.
+    Otherwise repeats are merged before the join, so the calendar bounds a person's rows.
     """
     days, births = rows.select("person_id", *keys, "condition_start_date"), birth_dates(persons)
-    if fits_broadcast(births):
-        births = F.broadcast(births)
-    elif needed_for is not None and fits_broadcast(needed := needed_for.select("person_id").distinct()):
-        births = F.broadcast(births.join(F.broadcast(needed), "person_id", "left_semi"))
-    else:
-        days = days.distinct()
-    return days.join(births, "person_id").where(on_or_after_birth())
-
-
-def eligible_rows(diagnoses: DataFrame, persons: DataFrame) -> DataFrame:
-    """The eligible diagnoses under their short column names, repeats included."""
-    return filter_on_or_after_birth(filter_problem_list(with_short_names(diagnoses)), persons)
+    are_few = fits_broadcast(births)
+    if needed_for is not None:
+        needed = needed_for.select("person_id").distinct()
+        births, are_few = births.join(needed, "person_id", "left_semi"), are_few or fits_broadcast(needed)
+    if are_few:
+        return days.join(F.broadcast(births), "person_id").where(on_or_after_birth()).distinct()
+    return days.distinct().join(births, "person_id").where(on_or_after_birth())
+
+
+def eligible_rows(diagnoses: DataFrame, persons: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct `columns` of the eligible diagnoses, under their short names. `birth_date` may be one."""
+    return distinct_on_or_after_birth(filter_problem_list(with_short_names(diagnoses)), persons, columns)

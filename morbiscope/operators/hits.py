@@ -55,10 +55,10 @@ def hit_days(
     rules: Rules = MAIN_RULES,
     needed_for: DataFrame | None = None,
 ) -> DataFrame:
-    """One or more rows per (person_id, category_id, condition_start_date) with a hit, with `birth_date`.
+    """One row per (person_id, category_id, condition_start_date) with a hit, with `birth_date`.
 
-    `needed_for` is a table of the persons who matter, such as a cohort. If it is small, the hits of everyone else
-    are dropped during the scan instead of being shuffled.
+    `needed_for` limits the result to the persons of a table, such as a cohort. If it is small, the hits of everyone
+    else are dropped during the scan instead of being shuffled.
     """
     matched = candidate_hits(diagnoses, code_set, rules)
     return days_on_or_after_birth(matched, persons, "category_id", needed_for=needed_for)
@@ -72,22 +72,23 @@ def person_categories(
     by: Sequence[Column | str] = (),
     rules: Rules = MAIN_RULES,
     all_sources: bool = False,
+    free_text: bool = False,
 ) -> DataFrame:
-    """The distinct (person_id, category_id, *by) with a hit."""
+    """The distinct (person_id, category_id, *by) with a hit. Set `free_text` if `by` can take any number of values."""
     matched = candidate_hits(diagnoses, code_set, rules, all_sources)
-    return groups_on_or_after_birth(matched, persons, "category_id", *by)
+    return groups_on_or_after_birth(matched, persons, "category_id", *by, keys_from=diagnoses if free_text else None)
 
 
 def matched_codes(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
     """The distinct (person_id, longest matched prefix, vocabulary) of eligible diagnoses, before the guard."""
     matched = match_prefix(filter_problem_list(with_short_names(diagnoses)), code_set)
-    return groups_on_or_after_birth(matched, persons, "prefix", "vocabulary")
+    return groups_on_or_after_birth(matched, persons, "prefix", "vocabulary", keys_from=diagnoses)
 
 
 def counted_prefixes(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
     """The distinct (person_id, prefix, vocabulary) behind hits: every matched prefix that the guard keeps."""
     matched = candidate_hits(diagnoses, code_set)
-    return groups_on_or_after_birth(matched, persons, "prefix", "vocabulary")
+    return groups_on_or_after_birth(matched, persons, "prefix", "vocabulary", keys_from=diagnoses)
 
 
 def category_lists(categories: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Matching codes to the prefixes of a code set.
 
-The inputs have a `code` column and, where the guard applies, a `vocabulary` column. Every match is one broadcast
-hash join on the code's stem, after which the rules test the few prefixes with that stem. Nothing is shuffled.
+The inputs have a `code` column and, where the guard applies, a `vocabulary` column. Every match is one join on the
+code's stem, after which the rules test the few prefixes with that stem. Nothing is shuffled unless the code set is
+too large to broadcast; then frequent stems are salted.
 """
 
 from functools import reduce
@@ -13,14 +14,27 @@ from pyspark.sql import functions as F
 from morbiscope.codesets import MAIN_RULES, CodeSet, Rules
 from morbiscope.functions.codes import PREFIX_LENGTHS, dotless, stem_key
 from morbiscope.functions.literals import look_up
+from morbiscope.operators.skew import Salting, join_lookup
 
 
-def _same_stem() -> Column:
-    return stem_key("code") == F.xxhash64("stem")
+def _join_by_stem(rows: DataFrame, code_set: CodeSet, lookup: DataFrame, condition: Column, how: str) -> DataFrame:
+    if code_set.fits_broadcast:
+        return rows.join(F.broadcast(lookup), (stem_key("code") == F.xxhash64("stem")) & condition, how)
+    keyed = rows.withColumn("_stem", stem_key("code"))
+    salting = Salting(keyed, "_stem")
+    names = {"_stem": "_listed_stem", "_salt": "_listed_salt"}
+    copies = salting.replicate(lookup.withColumn("_stem", F.xxhash64("stem"))).withColumnsRenamed(names)
+    same_piece = F.expr("_stem = _listed_stem AND _salt = _listed_salt")
+    return salting.scatter(keyed, ["code"]).join(copies, same_piece & condition, how).drop(*names, *names.values())
 
 
-def _matches(listed: str, rules: Rules) -> Column:
-    return _same_stem() & rules.matches(F.col("code"), F.col(listed))
+def _join_by_prefix(rows: DataFrame, code_set: CodeSet, lookup: DataFrame, key: str) -> DataFrame:
+    return rows.join(F.broadcast(lookup), key) if code_set.fits_broadcast else join_lookup(rows, lookup, key)
+
+
+def _join_listed(rows: DataFrame, code_set: CodeSet, rules: Rules, how: str) -> DataFrame:
+    matches = rules.matches(F.col("code"), F.col("listed"))
+    return _join_by_stem(rows, code_set, code_set.hit_lookup(rows.sparkSession), matches, how)
 
 
 def passes_guard(rules: Rules = MAIN_RULES) -> Column:
@@ -39,21 +53,20 @@ def normalize_codes(rows: DataFrame) -> DataFrame:
 
 def keep_listed_codes(rows: DataFrame, code_set: CodeSet, rules: Rules = MAIN_RULES) -> DataFrame:
     """Keep the rows whose code matches a prefix, before the guard."""
-    return rows.join(code_set.hit_lookup(rows.sparkSession), _matches("listed", rules), "left_semi")
+    return _join_listed(rows, code_set, rules, "left_semi")
 
 
 def keep_unlisted_codes(rows: DataFrame, code_set: CodeSet, rules: Rules = MAIN_RULES) -> DataFrame:
     """Keep the rows that have a code and match no prefix."""
-    coded = rows.where(F.col("code").isNotNull())
-    return coded.join(code_set.hit_lookup(rows.sparkSession), _matches("listed", rules), "left_anti")
+    return _join_listed(rows.where(F.col("code").isNotNull()), code_set, rules, "left_anti")
 
 
 def match_prefix(rows: DataFrame, code_set: CodeSet, how: str = "inner") -> DataFrame:
     """Add `prefix`, the longest one that the code matches under the main rules; `how="left"` keeps other rows."""
-    longest = _matches("prefix", MAIN_RULES)
+    longest = MAIN_RULES.matches(F.col("code"), F.col("prefix"))
     for length in PREFIX_LENGTHS[1:]:
         longest &= ~F.array_contains("longer", F.substring(dotless("code"), 1, length))
-    return rows.join(code_set.prefix_lookup(rows.sparkSession), longest, how).drop("stem", "longer")
+    return _join_by_stem(rows, code_set, code_set.prefix_lookup(rows.sparkSession), longest, how).drop("stem", "longer")
 
 
 def match_categories(rows: DataFrame, code_set: CodeSet, rules: Rules = MAIN_RULES, how: str = "inner") -> DataFrame:
@@ -61,12 +74,12 @@ def match_categories(rows: DataFrame, code_set: CodeSet, rules: Rules = MAIN_RUL
 
     A matched prefix brings the listed prefixes that it starts with, as 4373 brings 437, so a pair can come twice.
     """
-    return rows.join(code_set.hit_lookup(rows.sparkSession), _matches("listed", rules), how).drop("stem", "listed")
+    return _join_listed(rows, code_set, rules, how).drop("stem", "listed")
 
 
 def match_under_each(rows: DataFrame, code_set: CodeSet, *all_rules: Rules) -> DataFrame:
     """The guarded matches of several sets of rules in one pass, with a boolean column named after each set."""
-    candidates = rows.join(code_set.hit_lookup(rows.sparkSession), _same_stem())
+    candidates = _join_by_stem(rows, code_set, code_set.hit_lookup(rows.sparkSession), F.lit(True), "inner")
     verdicts = {rules.name: rules.matches(F.col("code"), F.col("listed")) & passes_guard(rules) for rules in all_rules}
     return candidates.withColumns(verdicts).where(reduce(or_, map(F.col, verdicts))).drop("stem", "listed")
 
@@ -86,7 +99,8 @@ def append_parent_prefixes(matched: DataFrame, code_set: CodeSet) -> DataFrame:
 
     Duplicates are kept. `is_direct` is false on the added rows.
     """
-    parents = matched.withColumnRenamed("prefix", "listed").join(code_set.parent_lookup(matched.sparkSession), "listed")
+    listed = matched.withColumnRenamed("prefix", "listed")
+    parents = _join_by_prefix(listed, code_set, code_set.parent_lookup(matched.sparkSession), "listed")
     return parents.select(*matched.columns, (F.col("listed") == F.col("prefix")).alias("is_direct"))
 
 
@@ -98,7 +112,7 @@ def union_parent_prefixes(matched: DataFrame, code_set: CodeSet) -> DataFrame:
 
 def attach_category_ids(matched: DataFrame, code_set: CodeSet) -> DataFrame:
     """Add `category_ids`, the categories that list exactly the row's `prefix`."""
-    return matched.join(code_set.category_lookup(matched.sparkSession), "prefix")
+    return _join_by_prefix(matched, code_set, code_set.category_lookup(matched.sparkSession), "prefix")
 
 
 def lookup_categories(matched: DataFrame, code_set: CodeSet) -> DataFrame:

@@ -1,12 +1,11 @@
 """Counts of what is wrong with the input, and of where rows fall away on the way to a score."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
 from morbiscope.operators import matching
 from morbiscope.operators.eligibility import (
-    attach_birth_date,
     birth_dates,
     filter_problem_list,
     groups_on_or_after_birth,
@@ -14,7 +13,7 @@ from morbiscope.operators.eligibility import (
     on_problem_list,
     with_short_names,
 )
-from morbiscope.operators.skew import join_lookup
+from morbiscope.operators.skew import join_for_grouping
 
 # Each fault that scoring passes over silently, with the condition under which a diagnosis has it.
 DIAGNOSIS_FAULTS = {
@@ -31,11 +30,10 @@ DIAGNOSIS_FAULTS = {
 
 def count_input_faults(diagnoses: DataFrame, persons: DataFrame) -> DataFrame:
     """Rows of (check_name, row_count): the repeated rows of both tables, and the distinct diagnoses with each fault."""
-    known = birth_dates(persons).withColumn("is_known", F.lit(True))
-    rows = join_lookup(with_short_names(diagnoses), known, "person_id", "left")
-    # One bit per fault keeps the shuffle that merges repeated rows to three numbers a diagnosis.
+    # Only whether the texts are empty or null matters, so no more than a character of each is shuffled.
+    rows = with_short_names(diagnoses).withColumns({text: F.left(text, F.lit(1)) for text in ("code", "vocabulary")})
     faults = sum(F.when(F.expr(test), 1 << bit).otherwise(0) for bit, test in enumerate(DIAGNOSIS_FAULTS.values()))
-    distinct = rows.groupBy("condition_occurrence_id").agg(
+    distinct = _by_diagnosis(rows, persons, diagnoses).agg(
         F.count("*").alias("copies"), F.bit_or(faults).alias("faults")
     )
     diagnosis_counts = distinct.agg(
@@ -50,15 +48,11 @@ def count_stages(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) ->
     """Rows of (stage, row_count), from all input rows down to the scored persons."""
     rows = matching.match_prefix(with_short_names(diagnoses), code_set, how="left")
     eligible = on_problem_list() & on_or_after_birth()
-    distinct = (
-        attach_birth_date(rows, persons, keys_from=diagnoses)
-        .groupBy("condition_occurrence_id")
-        .agg(
-            F.count("*").alias("copies"),
-            F.some(on_problem_list()).alias("problem_list"),
-            F.some(eligible).alias("eligible"),
-            F.some(eligible & F.col("prefix").isNotNull()).alias("matched"),
-        )
+    distinct = _by_diagnosis(rows, persons, diagnoses).agg(
+        F.count("*").alias("copies"),
+        F.some(on_problem_list()).alias("problem_list"),
+        F.some(eligible).alias("eligible"),
+        F.some(eligible & F.col("prefix").isNotNull()).alias("matched"),
     )
     diagnosis_counts = distinct.agg(
         F.zeroifnull(F.sum("copies")).alias("input_rows"),
@@ -69,11 +63,19 @@ def count_stages(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) ->
     return _as_rows(diagnosis_counts, "stage").unionByName(_as_rows(person_counts, "stage"))
 
 
+def _by_diagnosis(rows: DataFrame, persons: DataFrame, keys_from: DataFrame) -> GroupedData:
+    """The copies of each diagnosis, with `is_known` and `birth_date`. They share their person, so one shuffle does."""
+    known = birth_dates(persons).withColumn("is_known", F.lit(True))
+    joined = join_for_grouping(rows, known, "person_id", ["condition_occurrence_id"], keys_from)
+    return joined.groupBy("person_id", "_salt", "condition_occurrence_id")
+
+
 def _count_matches(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
     """One row with the stages that count codes, categories and persons instead of diagnoses."""
     listed = matching.match_prefix(filter_problem_list(with_short_names(diagnoses)), code_set)
     matched = matching.match_categories(listed.withColumnRenamed("prefix", "longest"), code_set)
-    groups = groups_on_or_after_birth(matched, persons, "longest", "vocabulary", matching.kept_category().alias("hit"))
+    keys = "longest", "vocabulary", matching.kept_category().alias("hit")
+    groups = groups_on_or_after_birth(matched, persons, *keys, keys_from=diagnoses)
     return groups.agg(
         F.count_distinct(F.struct("person_id", "longest", "vocabulary")).alias("matched_codes"),
         F.count_distinct("person_id", "hit").alias("person_categories"),

@@ -1,13 +1,12 @@
 """Scores per person: the total weight of the distinct categories with a hit."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import MAIN_RULES, CodeSet, Rules, published_code_set
 from morbiscope.functions.dates import DateLike
-from morbiscope.functions.literals import look_up
+from morbiscope.functions.literals import literal_array, look_up
 from morbiscope.functions.scores import Weights, score_of, weight_of
-from morbiscope.functions.vectors import no_flags, presence_by_category, score_of_flags
 from morbiscope.operators import matching
 from morbiscope.operators.eligibility import birth_dates, filter_date_window
 from morbiscope.operators.hits import category_lists, person_categories
@@ -104,11 +103,14 @@ def category_flags(categories: DataFrame, persons: DataFrame, code_set: CodeSet)
 
     `scorable` is false for persons without a birth date, who can have no hit however ill they are.
     """
-    flagged = categories.groupBy("person_id").agg(presence_by_category(code_set.category_ids).alias("flags"))
-    flags = F.coalesce("flags", no_flags(code_set.category_ids))
-    return (
-        birth_dates(persons)
-        .join(flagged, "person_id", "left")
-        .select("person_id", F.isnotnull("birth_date").alias("scorable"), flags.alias("flags"))
-        .withColumn("comorbidity_score", score_of_flags("flags", code_set.weights()))
+
+    def flag(category_id: Column) -> Column:
+        return F.array_contains("category_ids", category_id).eqNullSafe(True).cast("int")
+
+    everyone = birth_dates(persons).join(category_lists(categories), "person_id", "left")
+    return everyone.select(
+        "person_id",
+        F.isnotnull("birth_date").alias("scorable"),
+        F.transform(literal_array(code_set.category_ids, "bigint"), flag).alias("flags"),
+        score_of("category_ids", code_set.weights()).alias("comorbidity_score"),
     )

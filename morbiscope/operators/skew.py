@@ -44,10 +44,11 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of `key`, null included, that would fill half an average shuffle partition on their own.
 
     They are estimated from a sample of fixed expected size. The estimate decides only where rows are processed,
-    never which. A table well under the broadcast threshold cannot overload a task and is not examined.
+    never which. A table well under the broadcast threshold cannot overload a task and is not examined, and a
+    stream cannot be.
     """
     spark = rows.sparkSession
-    if 4 * estimated_bytes(rows) <= broadcast_threshold(spark):
+    if rows.isStreaming or 4 * estimated_bytes(rows) <= broadcast_threshold(spark):
         return []
     counts = _sample_keys(rows, key).rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("size"))
     largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(MAX_HOT_KEYS + 1)
@@ -83,6 +84,10 @@ class Salting:
         """
         return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), self._pieces))
 
+    def scatter_by(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Put each row into a piece chosen by `columns` alone, so that rows which agree in them stay together."""
+        return rows.withColumn("_salt", F.pmod(F.hash(*columns), self._pieces))
+
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row into every piece of its key."""
         return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
@@ -111,6 +116,22 @@ def join_lookup(
     return salting.scatter(rows, spread_by).join(salting.replicate(lookup), salting.columns, how).drop("_salt")
 
 
+def join_for_grouping(
+    rows: DataFrame, lookup: DataFrame, key: str, together: Sequence[str], keys_from: DataFrame | None = None
+) -> DataFrame:
+    """A left `join_lookup` for rows that are next grouped by `key`, the added `_salt`, `together` and any others.
+
+    Hot keys are salted by `together`, so the join's shuffle serves the grouping too. That cannot spread rows which
+    agree in `together` as well; if such a set is itself hot, it is scattered and the grouping shuffles again.
+    """
+    profile = rows if keys_from is None else keys_from
+    if fits_broadcast(lookup) or hot_keys(profile.withColumn("_group", F.xxhash64(key, *together)), "_group"):
+        scattered = join_lookup(rows, lookup, key, "left", keys_from=profile, spread_by=together)
+        return scattered.withColumn("_salt", F.lit(0))
+    salting = Salting(profile, key)
+    return salting.scatter_by(rows, together).join(salting.replicate(lookup), salting.columns, "left")
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add `row_number() over (partition by group order by order)` without sending a group to one task.
 
@@ -135,6 +156,11 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], si
     """The first `size` rows of each group, numbered from 1 in column `name`.
 
     Spark plans this as a group limit on both sides of the shuffle, so each task sends at most `size` rows a group.
+    For a size beyond that optimisation, groups are first cut into pieces and only each piece's best rows meet.
     """
+    spark = rows.sparkSession
+    if size > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        piece = Window.partitionBy(group, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark))))
+        rows = rows.withColumn(name, F.row_number().over(piece.orderBy(*order))).where(F.col(name) <= size)
     ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return ranked.where(F.col(name) <= size)

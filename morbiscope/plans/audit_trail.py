@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from morbiscope.codesets import DATABASE_RULES
 from morbiscope.operators import audit_trail, code_set_tables, matching
 from morbiscope.operators.eligibility import eligible_rows
-from morbiscope.operators.hits import counted_prefixes, find_hits, matched_codes, person_categories
+from morbiscope.operators.hits import counted_prefixes, matched_codes, person_categories
 from morbiscope.operators.scoring import assign_weights
 from morbiscope.sources.tables import Tables
 
@@ -19,8 +19,7 @@ def eligible_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     columns = ["birth_date", "condition_start_date", "condition_end_date", "code", "vocabulary"]
-    eligible = eligible_rows(tables.diagnoses, tables.persons)
-    return eligible.select("condition_occurrence_id", "person_id", *columns).distinct()
+    return eligible_rows(tables.diagnoses, tables.persons, ["condition_occurrence_id", "person_id", *columns])
 
 
 def diagnosis_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +38,7 @@ def classified_diagnoses(spark: SparkSession, data_dir: str, *, listed_only: boo
     One row per distinct content: person_id, condition_start_date, condition_end_date, code, vocabulary,
     category_id.
     """
-    tables = Tables(spark, data_dir)
-    classified = audit_trail.classify_diagnoses(eligible_rows(tables.diagnoses, tables.persons), tables.code_set)
+    classified = audit_trail.classify_diagnoses(*Tables(spark, data_dir).scoring_inputs)
     return audit_trail.drop_uncategorized(classified) if listed_only else classified
 
 
@@ -51,8 +49,8 @@ def expanded_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary, category_id, weight.
     """
     tables = Tables(spark, data_dir)
-    hits = find_hits(*tables.scoring_inputs, rules=DATABASE_RULES)
-    return assign_weights(audit_trail.distinct_diagnoses(hits, "category_id"), tables.code_set.weights())
+    hits = audit_trail.distinct_hits(*tables.scoring_inputs, DATABASE_RULES)
+    return assign_weights(hits, tables.code_set.weights())
 
 
 def matched_codes_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +88,7 @@ def category_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per patient and category with a hit: person_id, category_id, weight, prefix, vocabulary.
     """
     tables = Tables(spark, data_dir)
-    coded = person_categories(*tables.scoring_inputs, by=["prefix", "vocabulary"])
+    coded = person_categories(*tables.scoring_inputs, by=["prefix", "vocabulary"], free_text=True)
     evidence = audit_trail.first_code_per_category(coded)
     weighted = assign_weights(evidence, tables.code_set.weights())
     return weighted.select("person_id", "category_id", "weight", "prefix", "vocabulary")

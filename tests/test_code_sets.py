@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from morbiscope import Category, CodeSet, InputError, published_code_set
 from morbiscope.codesets import model
 from morbiscope.codesets.published import expand_ranges
+from morbiscope.plans.catalog import JOBS
+from tests.support import diagnosis, person, rows_of, write_tables
 
 PUBLISHED = published_code_set()
 ALL_PREFIXES = [prefix for category in PUBLISHED.categories for prefix in category.prefixes]
@@ -58,11 +60,23 @@ def test_unmatchable_prefixes_are_reported(caplog):
     assert [record.args[0] for record in caplog.records] == ["42", "428000", None]
 
 
-@pytest.mark.parametrize("bound", ["MAX_CATEGORIES", "MAX_PREFIXES_PER_CATEGORY", "MAX_PREFIXES"])
-def test_an_oversized_table_is_refused_not_cut(spark, monkeypatch, bound):
-    monkeypatch.setattr(model, bound, 16)
-    with pytest.raises(InputError, match="at most"):
-        CodeSet.from_table(PUBLISHED.to_table(spark))
+def test_a_category_may_list_any_number_of_prefixes(spark, tmp_path):
+    wide = {"category_id": 1, "category": "Wide", "prefixes": [f"{n:05d}" for n in range(10_001)], "weight": 3}
+    data = write_tables(tmp_path, code_set=[wide], persons=[person(1)], diagnoses=[diagnosis(1, "100.00")])
+    assert rows_of(JOBS["score_lifetime"](spark, data)) == [(1, 3)]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(
+    "name", ["score_with_codes", "classified_diagnoses", "near_miss_codes", "score_rules_reconciliation"]
+)
+def test_a_code_set_too_large_to_broadcast_gives_the_same_rows(spark, awkward_data, monkeypatch, capsys, name):
+    expected = rows_of(JOBS[name](spark, awkward_data))
+    monkeypatch.setattr(model, "BROADCAST_ENTRIES", 0)
+    shuffled = JOBS[name](spark, awkward_data)
+    shuffled.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(shuffled) == expected
 
 
 def test_repeated_category_ids_are_refused():

@@ -8,7 +8,8 @@ from morbiscope import Tables
 from morbiscope.operators.hits import hit_days
 from morbiscope.plans import audit_trail, cohorts, population, quality, scores, timelines
 from morbiscope.plans.catalog import JOBS
-from tests.support import rows_of, session_settings, tuples_frame
+from morbiscope.plans.terms_sql import TERMS
+from tests.support import rows_of, run_sql, session_settings, tuples_frame
 
 BATCH_MODULES = {module.__name__ for module in (audit_trail, cohorts, population, quality, scores, timelines)}
 
@@ -72,9 +73,9 @@ def test_a_small_cohort_spares_the_shuffle_of_a_large_population(spark, large_sa
         hits = hit_days(*tables.scoring_inputs, needed_for=members)
         hits.explain()
         everyones = hit_days(*tables.scoring_inputs).join(members, "person_id", "left_semi")
-        assert rows_of(hits.distinct()) == rows_of(everyones) != []
+        assert rows_of(hits) == rows_of(everyones) != []
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan[: plan.index("FileScan")]
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin [person_id") : plan.index("FileScan")]
     assert "condition_source_value" in plan[plan.index("FileScan") :].splitlines()[0]
 
 
@@ -84,3 +85,37 @@ def test_a_small_cohort_spares_the_shuffle_of_a_large_population(spark, large_sa
 )
 def test_comparisons_read_the_diagnoses_once(plan_of, job):
     assert len(diagnosis_scans(plan_of(job))) == 1
+
+
+@pytest.mark.parametrize("threshold", ["-1", "2000", "10000000"])
+def test_hit_days_do_not_depend_on_the_broadcast_threshold(spark, sample_data, threshold):
+    members = tuples_frame(spark, Tables(spark, sample_data).persons.select("person_id").take(60), person_id="bigint")
+    listed = ", ".join(str(row.person_id) for row in members.collect())
+    days = "SELECT DISTINCT person_id, category_id, condition_start_date, birth_date FROM hits"
+    expected = run_sql(sample_data, f"WITH {TERMS} {days} WHERE person_id IN ({listed})").fetchall()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = rows_of(hit_days(*Tables(spark, sample_data).scoring_inputs, needed_for=members))
+    assert found == rows_of(expected) != []
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.stage_counts,
+        quality.input_quality_report,
+        audit_trail.eligible_diagnoses,
+        audit_trail.classified_diagnoses,
+        audit_trail.expanded_diagnoses,
+    ],
+)
+def test_one_salted_shuffle_serves_the_person_join_and_the_merging_of_copies(plan_of, job):
+    shuffles = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(job))]
+    assert "person_id, _salt" in shuffles
+    assert not [keys for keys in shuffles if "condition_" in keys]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("job", [quality.top_codes_per_category, audit_trail.category_evidence])
+def test_groups_of_free_text_meet_their_persons_salted(plan_of, job):
+    assert re.search(r"hashpartitioning\(person_id#\d+L, _salt", plan_of(job))

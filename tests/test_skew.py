@@ -76,3 +76,20 @@ def test_numbering_by_ranges_equals_a_window(rows):
     table = rows.withColumn("order", (F.col("id") * 31) % 17)
     expected = table.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("order", "id")))
     assert rows_of(skew.number_rows(table, ["key"], ["order", "id"], "place")) == rows_of(expected)
+
+
+@pytest.mark.parametrize("together", ["id", "same"])
+def test_a_join_for_grouping_spreads_hot_keys_and_hot_copies(rows, lookup, together):
+    table = rows.withColumn("same", F.col("key"))
+    joined = skew.join_for_grouping(table, lookup, "key", [together])
+    assert largest_share(joined) < 0.3
+    counted = joined.groupBy("key", "_salt", together).count().drop("_salt")
+    assert rows_of(counted) == rows_of(table.groupBy("key", together).count())
+
+
+def test_a_long_ranking_is_cut_down_in_pieces_first(spark, capsys):
+    table = spark.range(100_000).withColumn("key", F.lit(1) + (F.col("id") < 3).cast("int"))
+    top = skew.top_per_group(table, "key", [F.desc("id")], 5_000, "place")
+    top.explain()
+    assert capsys.readouterr().out.count("Window [") == 2
+    assert rows_of(top) == [(n, 2, 3 - n) for n in range(3)] + [(n, 1, 100_000 - n) for n in range(95_000, 100_000)]
