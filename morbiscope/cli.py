@@ -6,6 +6,7 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,8 @@ from morbiscope.plans.catalog import JOBS
 from morbiscope.session import build_session
 from morbiscope.sources import exports, files
 from morbiscope.sources.database import Database
+from morbiscope.sources.tables import CHECK_EVERY_FILE, USE_PUBLISHED_CODE_SET
+from morbiscope.sources.workspace import has_shared_folder, scoped_workspace
 
 # Credentials come from the environment, which keeps them out of process listings and shell histories.
 USER_VARIABLE = "MORBISCOPE_DATABASE_USER"
@@ -44,6 +47,10 @@ OPTION_KINDS = {
         "help": f"credentials come from ${USER_VARIABLE} and ${PASSWORD_VARIABLE}",
     },
 }
+SETTING_FLAGS = {
+    "--published-code-set": (USE_PUBLISHED_CODE_SET, "use the built-in code set in place of the table code_set"),
+    "--check-every-file": (CHECK_EVERY_FILE, "check the columns of every input file, not only of one per table"),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -62,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    command.add_argument("data_dir", help="the folder that holds the input tables as <name>.parquet")
+    command.add_argument("data_dir", help="the folder that holds the input tables as <name>.parquet, or catalog:SCHEMA")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
             settings = {"help": "default: %(default)s", **OPTION_KINDS.get(parameter.annotation, {})}
@@ -71,20 +78,30 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     destination.add_argument("--to-parquet", metavar="FOLDER", help="write the result instead of showing a few rows")
     destination.add_argument("--to-csv", metavar="FOLDER", help="the same as CSV, ordered by the first column")
     command.add_argument("--replace", action="store_true", help="let those two replace an earlier result")
+    for flag, (setting, purpose) in SETTING_FLAGS.items():
+        command.add_argument(flag, dest="settings", action="append_const", const=setting, default=[], help=purpose)
 
 
-def _run(job: str, to_parquet: str | None, to_csv: str | None, replace: bool, **options: object) -> None:
+def _run(
+    job: str, to_parquet: str | None, to_csv: str | None, replace: bool, settings: list[str], **options: object
+) -> None:
     spark = build_session()
     folder = to_parquet or to_csv
     if folder and not replace and files.list_names(spark, folder):
         raise InputError(f"{folder} is not empty; pass --replace to replace an earlier result")
-    result = JOBS[job](spark, **options)
-    if to_parquet:
-        exports.write_parquet(result, to_parquet)
-    elif to_csv:
-        exports.write_csv(result, to_csv, order_by=result.columns[0])
-    else:
-        result.show(truncate=80)
+    with ExitStack() as run:
+        for setting in settings:
+            spark.conf.set(setting, "true")
+            run.callback(spark.conf.unset, setting)
+        if has_shared_folder(spark):
+            run.enter_context(scoped_workspace(spark))
+        result = JOBS[job](spark, **options)
+        if to_parquet:
+            exports.write_parquet(result, to_parquet)
+        elif to_csv:
+            exports.write_csv(result, to_csv, order_by=result.columns[0])
+        else:
+            result.show(truncate=80)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -4,14 +4,11 @@ For each `condition_occurrence_id` the last change decides: the latest `changed_
 Operation D removes the diagnosis and any other operation replaces it whole, so arrival order and repeats are harmless.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morbiscope.codesets import CodeSet
-from morbiscope.operators.eligibility import filter_problem_list
-from morbiscope.operators.matching import keep_listed_codes
-from morbiscope.operators.scoring import score
-from morbiscope.operators.skew import join_lookup
 from morbiscope.sources.schemas import DIAGNOSIS_VALUES
 
 DIAGNOSIS_ID = "condition_occurrence_id"
@@ -22,44 +19,20 @@ def is_deletion() -> Column:
     return F.col("operation").eqNullSafe("D")
 
 
-def last_changes(changes: DataFrame, *also: Column) -> DataFrame:
-    """The deciding change of each diagnosis, beside the aggregates in `also`."""
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The deciding change of each diagnosis."""
     change = F.struct(*CHANGE_ORDER, "operation", *DIAGNOSIS_VALUES)
-    latest = changes.groupBy(DIAGNOSIS_ID).agg(F.max(change).alias("last"), *also)
-    return latest.select("*", "last.*").drop("last")
-
-
-def able_to_score(rows: DataFrame, code_set: CodeSet) -> DataFrame:
-    """The diagnoses or changes on the problem list with a listed code. Dropping the rest first spares their shuffle."""
-    coded = filter_problem_list(rows).withColumn("code", F.col("condition_source_value"))
-    return keep_listed_codes(coded, code_set).drop("code")
-
-
-def apply_changes(diagnoses: DataFrame, changes: DataFrame) -> DataFrame:
-    """The id and the six value columns of the diagnoses after the changes. Untouched rows keep their repeats."""
-    untouched = join_lookup(diagnoses, changes.select(DIAGNOSIS_ID).distinct(), DIAGNOSIS_ID, "left_anti")
-    replacements = last_changes(changes).where(~is_deletion())
-    columns = [DIAGNOSIS_ID, *DIAGNOSIS_VALUES]
-    return untouched.select(columns).unionByName(replacements.select(columns))
-
-
-def touched_persons(diagnoses: DataFrame, changes: DataFrame, code_set: CodeSet) -> DataFrame:
-    """The persons whose score the changes can alter: those who lose or are given a diagnosis that is able to score."""
-    changed_ids = changes.select(DIAGNOSIS_ID).distinct()
-    candidates = able_to_score(diagnoses, code_set)
-    former = join_lookup(candidates, changed_ids, DIAGNOSIS_ID, "left_semi", keys_from=diagnoses)
-    return former.select("person_id").union(able_to_score(changes, code_set).select("person_id")).dropna().distinct()
-
+    return changes.groupBy(DIAGNOSIS_ID).agg(F.max(change).alias("last")).select(DIAGNOSIS_ID, "last.*")
 
-def rows_of_persons(rows: DataFrame, touched: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """The rows that belong to the distinct persons in `touched`. `keys_from` is as in `join_lookup`."""
-    return join_lookup(rows, touched, "person_id", "left_semi", keys_from=keys_from, spread_by=[DIAGNOSIS_ID])
 
+def newer_than_stored(latest: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes of `latest` that come after the `stored` one of their key, if any, with its other columns.
 
-def rescore(touched: DataFrame, their_diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
-    """The scores of the distinct persons in `touched`; null for those left without a hit."""
-    their_records = join_lookup(persons, touched, "person_id", "left_semi")
-    return touched.join(score(their_diagnoses, their_records, code_set), "person_id", "left")
+    Both tables have one row per key. A stored row without `changed_at` was never changed.
+    """
+    earlier = stored.withColumn("_stored_order", F.struct(*CHANGE_ORDER)).drop(*CHANGE_ORDER)
+    is_outdated = F.struct(*CHANGE_ORDER) <= F.col("_stored_order")
+    return latest.join(earlier, list(keys), "left").where(~is_outdated.eqNullSafe(True)).drop("_stored_order")
 
 
 def score_differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Graph closures over an edge table with columns `source` and `target`.
 
-Both take a number of passes that grows with the logarithm of the longest path. Each pass is written to shared
+All take a number of passes that grows with the logarithm of the longest path. Each pass is written to shared
 storage, so losing an executor costs at most that pass.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(join_lookup(names, components, "name").drop("name"))
 
 
+def chain_ends(pointers: DataFrame, folder: str | None = None) -> DataFrame:
+    """For the distinct sources of `pointers`, each `node` with the `end` that following the targets leads to.
+
+    That is a node whose target is null or that has no row, or else the smallest node of a cycle. Each pass doubles the
+    distance to `ahead` and notes the `lowest` node on the way there; once no end moves, every chain has run out or
+    gone around its cycle. The passes are written to `folder`.
+    """
+    ahead, end = F.coalesce("target", "source").alias("ahead"), F.coalesce("next_lowest", "ahead")
+    first = pointers.select(F.col("source").alias("node"), ahead, F.col("source").alias("lowest"))
+    jumps = materialize(first.withColumn("end", F.col("node")), folder)
+    for passes in count(1):
+        onward = jumps.select("node", "ahead", "lowest").toDF("ahead", "next_ahead", "next_lowest")
+        doubled = join_lookup(jumps, onward, "ahead", "left", spread_by=["node"]).select(
+            "node",
+            F.coalesce("next_ahead", "ahead").alias("ahead"),
+            F.least("lowest", end).alias("lowest"),
+            end.alias("end"),
+            (end != F.col("end")).alias("moved"),
+        )
+        jumps = materialize(doubled, folder)
+        if passes > 1 and jumps.where("moved").isEmpty():
+            return jumps.select("node", "end")
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     """Each link once, without loops and without null ends."""
     ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")

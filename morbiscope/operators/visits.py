@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
+from morbiscope.functions.dates import decade
 from morbiscope.functions.scores import Weights, score_of, weight_of
 from morbiscope.operators.matching import guarded_matches
-from morbiscope.operators.timelines import score_before
+from morbiscope.operators.skew import join_lookup
+from morbiscope.operators.timelines import score_as_of, score_before
 
 # The OMOP concept of a hospital stay.
 INPATIENT = 9201
@@ -107,3 +109,32 @@ def readmission_rates(visits: DataFrame, hits: DataFrame, weights: Weights, with
         )
     )
     return counts.withColumn("readmission_rate", F.col("readmitted_count") / F.col("stay_count"))
+
+
+def adjusted_mortality(
+    visits: DataFrame, lives: DataFrame, hits: DataFrame, weights: Weights, within_days: int = 30
+) -> DataFrame:
+    """Per site: the stays, the deaths within `within_days` of admission, and the deaths that its case mix predicts.
+
+    `lives` has one row per known person, with `year_of_birth` and `death_date`. This is indirect standardisation: a
+    stay is expected to end in death as often as the stays of all sites with its prior score and decade of age.
+    """
+    admitted = hospital_stays(visits)
+    stays = admitted.select("visit_occurrence_id", "person_id", "visit_start_date", "care_site_id").distinct()
+    scored = score_as_of(stays, "visit_start_date", hits, weights, {"prior_score": None})
+    known = join_lookup(scored, lives, "person_id", keys_from=admitted, spread_by=["visit_occurrence_id"])
+    days_to_death = F.datediff("death_date", "visit_start_date")
+    age_group = decade(F.year("visit_start_date") - F.col("year_of_birth").cast("bigint")).alias("age_group")
+    cells = (
+        known.where(days_to_death.isNull() | (days_to_death >= 0))
+        .groupBy("care_site_id", "prior_score", age_group)
+        .agg(F.count("*").alias("stays"), F.count_if(days_to_death <= within_days).alias("deaths"))
+    )
+    stratum = Window.partitionBy("prior_score", "age_group")
+    rated = cells.withColumn("rate", F.sum("deaths").over(stratum) / F.sum("stays").over(stratum))
+    sites = rated.groupBy("care_site_id").agg(
+        F.sum("stays").alias("stay_count"),
+        F.sum("deaths").alias("observed_deaths"),
+        F.sum(F.col("stays") * F.col("rate")).alias("expected_deaths"),
+    )
+    return sites.withColumn("mortality_ratio", F.try_divide("observed_deaths", "expected_deaths"))

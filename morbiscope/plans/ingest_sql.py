@@ -1,9 +1,13 @@
 """The results of the jobs in `ingest`, in DuckDB SQL."""
 
+from morbiscope.plans.scores_sql import SCORE_WITH_CODES
 from morbiscope.plans.terms_sql import TERMS, hits_of, scores_of
 
 MATCHED_CODES_FROM_DATABASE = f"WITH {TERMS} SELECT * FROM triples"
 
+SCORE_EXPORT_FROM_DATABASE = f"""
+SELECT *, row_number() OVER (ORDER BY person_id) AS record_position FROM ({SCORE_WITH_CODES})"""
+
 SCORE_IN_DATABASE = f"WITH {TERMS} SELECT * FROM scores"
 
 

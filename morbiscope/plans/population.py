@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from morbiscope.operators import population, visits
 from morbiscope.operators.hits import hit_days, person_categories
+from morbiscope.operators.outcomes import death_dates
 from morbiscope.operators.scoring import score
 from morbiscope.sources.exports import write_parquet
 from morbiscope.sources.tables import Tables
@@ -58,6 +59,18 @@ def readmission_by_score(spark: SparkSession, data_dir: str, *, within_days: int
     return visits.readmission_rates(tables.read("visits"), hits, tables.code_set.weights(), within_days)
 
 
+def site_adjusted_mortality(spark: SparkSession, data_dir: str, *, within_days: int = 30) -> DataFrame:
+    """Compare each care site's deaths soon after admission with the number expected from its patients' scores and ages.
+
+    One row per site with a stay: care_site_id, stay_count, observed_deaths, expected_deaths, mortality_ratio.
+    """
+    tables = Tables(spark, data_dir)
+    births = population.person_attributes(tables.persons, "year_of_birth")
+    lives = births.join(death_dates(tables.read("deaths")), "person_id", "left")
+    hits = hit_days(*tables.scoring_inputs)
+    return visits.adjusted_mortality(tables.read("visits"), lives, hits, tables.code_set.weights(), within_days)
+
+
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often two categories occur in the same patient, compared with chance.
 

@@ -102,3 +102,23 @@ SELECT category_id, coalesce(CAST(year(condition_start_date) AS VARCHAR), 'all')
     count(DISTINCT person_id) AS person_count
 FROM hits
 GROUP BY category_id, ROLLUP (year(condition_start_date))"""
+
+SITE_ADJUSTED_MORTALITY = f"""
+WITH {TERMS},
+stays AS (
+    SELECT care_site_id, coalesce(death_date - visit_start_date <= 30, false) AS died,
+        {score_where("v.person_id", "condition_start_date < visit_start_date")} AS prior_score,
+        floor((year(visit_start_date) - year_of_birth) / 10) AS age_group
+    FROM (
+        SELECT DISTINCT visit_occurrence_id, person_id, visit_start_date, care_site_id
+        FROM visits WHERE visit_concept_id = 9201
+    ) AS v
+    JOIN (SELECT DISTINCT person_id, year_of_birth FROM persons) USING (person_id)
+    LEFT JOIN (SELECT person_id, min(death_date) AS death_date FROM deaths GROUP BY ALL) USING (person_id)
+    WHERE coalesce(death_date >= visit_start_date, true)
+),
+rated AS (SELECT *, avg(CAST(died AS DOUBLE)) OVER (PARTITION BY prior_score, age_group) AS rate FROM stays)
+SELECT care_site_id, count(*) AS stay_count, count(*) FILTER (died) AS observed_deaths, sum(rate) AS expected_deaths,
+    observed_deaths / nullif(expected_deaths, 0) AS mortality_ratio
+FROM rated
+GROUP BY care_site_id"""

@@ -1,6 +1,7 @@
 """Jobs that keep results in stored tables and exports.
 
-Each stores into `output_dir`, or into a new shared folder without one, and returns the rows as read back.
+Each stores into `output_dir` and returns the rows as read back. Without that folder, a catalog table keeps one place
+in the warehouse, and any other result gets a new shared folder.
 Running a job again with the same `output_dir`, also after a stop, completes it and doubles nothing.
 """
 
@@ -10,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import DATABASE_RULES, Rules
+from morbiscope.errors import InputError
 from morbiscope.functions.dates import DateLike, outside_years
+from morbiscope.incremental.corrections import CorrectedScores
+from morbiscope.incremental.merges import MergedScores
+from morbiscope.incremental.state import MaintainedScores
 from morbiscope.operators import changes, scoring
 from morbiscope.operators.hits import person_categories
 from morbiscope.plans.scores import score_lifetime
@@ -37,7 +42,50 @@ def score_table_rebuild(
     One row per patient with a hit: person_id, comorbidity_score.
     """
     scores = score_lifetime(spark, data_dir, since=since, until=until, rules=rules)
-    return exports.write_catalog_table(scores, table_name, f"{output_folder(spark, output_dir, 'tables')}/{table_name}")
+    return exports.write_catalog_table(scores, table_name, output_dir)
+
+
+def score_database_date_window(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table_name: str = "window_comorbidity_scores",
+    output_dir: str | None = None,
+    since: DateLike | None = "2015-01-03",
+    until: DateLike | None = "2016-01-03",
+) -> DataFrame:
+    """Replace a catalog table with scores under the database rules, from `since` to the day before `until`.
+
+    One row per patient with a hit in the window: person_id, comorbidity_score.
+    """
+    return score_table_rebuild(spark, data_dir, table_name=table_name, output_dir=output_dir, since=since, until=until)
+
+
+def score_from_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    diagnosis_table: str | None = None,
+    person_table: str | None = None,
+    code_set_table: str | None = None,
+    score_table: str = "catalog_comorbidity_scores",
+    output_dir: str | None = None,
+    since: DateLike | None = None,
+    until: DateLike | None = None,
+) -> DataFrame:
+    """Score the patients of named catalog tables or views, and publish the scores as a table of the catalog.
+
+    An input that is given no name is first registered from the data folder.
+
+    One row per patient with a hit: person_id, comorbidity_score.
+    """
+    folder = Tables(spark, data_dir)
+    given = {"diagnoses": diagnosis_table, "persons": person_table, "code_set": code_set_table}
+    names = {name: table or folder.register(name, as_view=name == "diagnoses") for name, table in given.items()}
+    if exports.full_name(spark, score_table) in [exports.full_name(spark, table) for table in names.values()]:
+        raise InputError(f"the score table {score_table} is one of the inputs")
+    scores = scoring.score(*Tables(spark, data_dir, names).scoring_inputs, since=since, until=until)
+    return exports.write_catalog_table(scores, score_table, output_dir)
 
 
 def score_csv_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -101,22 +149,32 @@ def diagnoses_merge_changes(spark: SparkSession, data_dir: str, *, output_dir: s
 def score_incremental_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Bring a stored score table up to date after diagnosis changes, rescoring only the patients they touch.
 
-    The first run stores the scores of the unchanged diagnoses. The result compares the stored scores before and
-    after this run's update.
+    The first run stores the scores and what supports them; later runs never open the diagnoses. A feed may hold only
+    new changes or repeat earlier ones. The result compares the stored scores before and after this run's update.
 
     One row per patient scored before or after: person_id, old_score, new_score, action.
     """
     tables = Tables(spark, data_dir)
-    diagnoses, persons, code_set = tables.scoring_inputs
-    feed = tables.read("diagnosis_changes")
-    folder = output_folder(spark, output_dir, "upsert")
-    stored = UpsertTable(spark, f"{folder}/updated_scores", SCORE_COLUMNS, ["person_id"])
-    if not stored.exists():
-        stored.replace(scoring.score(diagnoses, persons, code_set))
-    before = stored.read()
-    with scratch_folder(spark, "touched-persons") as scratch:
-        touched = materialize(changes.touched_persons(diagnoses, feed, code_set), scratch)
-        theirs = changes.rows_of_persons(changes.able_to_score(diagnoses, code_set), touched, keys_from=diagnoses)
-        rescored = changes.rescore(touched, changes.apply_changes(theirs, feed), persons, code_set)
-        stored.merge(rescored, delete_when=F.isnull("comorbidity_score"))
-    return changes.score_differences(before, stored.read())
+    state = CorrectedScores(tables, output_folder(spark, output_dir, "upsert"), "updated_scores")
+    return _update(state, tables.read("diagnosis_changes"))
+
+
+def score_after_person_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Update a stored score table after births are corrected and records merged, rescoring only those touched.
+
+    A merged record's diagnoses pass to its survivor, whose own birth alone counts. Runs and feeds are as in
+    `score_incremental_upsert`.
+
+    One row per patient scored before or after: person_id, survivor_id, old_score, new_score.
+    """
+    tables = Tables(spark, data_dir)
+    state = MergedScores(tables, output_folder(spark, output_dir, "merges"))
+    differences = _update(state, tables.read("person_changes"))
+    return state.with_survivor(differences).select("person_id", "survivor_id", "old_score", "new_score")
+
+
+def _update(state: MaintainedScores, feed: DataFrame) -> DataFrame:
+    state.initialise()
+    before = state.scores.read()
+    state.apply_feed(feed)
+    return changes.score_differences(before, state.scores.read())

@@ -1,9 +1,18 @@
 """The results of the jobs in `storage`, in DuckDB SQL."""
 
-from morbiscope.plans.terms_sql import CHANGED_DIAGNOSES, CHANGED_SCORES, TERMS, scores_of
+from morbiscope.plans.terms_sql import CHANGED_DIAGNOSES, CHANGED_SCORES, TERMS, hits_of, scores_of
 
 SCORE_TABLE_REBUILD = f"WITH {TERMS} SELECT * FROM {scores_of('database_hits')}"
 
+SCORE_DATABASE_DATE_WINDOW = f"""
+WITH {TERMS},
+windowed AS (
+    SELECT * FROM database_hits WHERE condition_start_date >= '2015-01-03' AND condition_start_date < '2016-01-03'
+)
+SELECT * FROM {scores_of("windowed")}"""
+
+SCORE_FROM_CATALOG = f"WITH {TERMS} SELECT * FROM scores"
+
 SCORE_CSV_EXPORT = f"WITH {TERMS} SELECT *, row_number() OVER (ORDER BY person_id) AS line_position FROM scores"
 
 SCORE_YEARLY_BACKFILL = f"""
@@ -23,3 +32,38 @@ SELECT person_id, scores.comorbidity_score AS old_score, changed_scores.comorbid
         ELSE 'unchanged'
     END AS action
 FROM scores FULL JOIN changed_scores USING (person_id)"""
+
+SCORE_AFTER_PERSON_CHANGES = f"""
+WITH RECURSIVE {TERMS},
+in_force AS (
+    SELECT * FROM person_changes
+    QUALIFY row_number() OVER (PARTITION BY person_id, operation ORDER BY changed_at DESC, change_id DESC) = 1
+),
+pointers AS (
+    SELECT person_id AS here, merged_into_id AS there FROM in_force WHERE operation = 'M' AND merged_into_id IS NOT NULL
+),
+reached AS (
+    SELECT here AS origin, there AS node FROM pointers
+    UNION
+    SELECT origin, there FROM reached JOIN pointers ON here = node
+),
+survivors AS (
+    SELECT origin AS person_id, min(node) AS survivor_id
+    FROM reached
+    WHERE node NOT IN (SELECT here FROM pointers) OR node IN (SELECT origin FROM reached WHERE origin = node)
+    GROUP BY origin
+),
+corrected AS (SELECT person_id, CAST(birth_datetime AS DATE) AS birth_date FROM in_force WHERE operation = 'B'),
+new_births AS (SELECT * FROM corrected UNION ALL SELECT * FROM births ANTI JOIN corrected USING (person_id)),
+passed_on AS (
+    SELECT new_births.person_id, code, vocabulary
+    FROM dx
+    LEFT JOIN survivors USING (person_id)
+    JOIN new_births ON new_births.person_id = coalesce(survivor_id, dx.person_id)
+    WHERE condition_type_concept_id = 32840 AND condition_start_date >= birth_date
+)
+SELECT person_id, coalesce(survivor_id, person_id) AS survivor_id, scores.comorbidity_score AS old_score,
+    rescored.comorbidity_score AS new_score
+FROM scores
+FULL JOIN {scores_of(hits_of("passed_on"))} AS rescored USING (person_id)
+LEFT JOIN survivors USING (person_id)"""

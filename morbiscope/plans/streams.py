@@ -1,17 +1,23 @@
 """Jobs that read their input as a stream and keep a stored table current.
 
 Each works off what has arrived, stops and returns its table. Scheduled with the same `output_dir`, it resumes from
-its checkpoint and reads only the new files. To keep one running instead, see `StreamingJob.start`.
+its checkpoint and reads only the new files. It keeps the birth dates of its first run, and refuses to resume under
+another code set. To keep one running instead, see `StreamingJob.start`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from morbiscope.codesets import CodeSet
+from morbiscope.incremental.corrections import CorrectedScores
+from morbiscope.incremental.links import LinkedScores
+from morbiscope.operators.eligibility import birth_dates
 from morbiscope.operators.hits import find_hits
+from morbiscope.sources import pinned
 from morbiscope.sources.tables import Tables
 from morbiscope.sources.workspace import output_folder
 from morbiscope.streaming import aggregations
 from morbiscope.streaming.arrivals import read_arrivals
-from morbiscope.streaming.corrections import ScoreCorrections
+from morbiscope.streaming.job import MaintenanceJob
 
 
 def stream_lifetime_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -20,8 +26,7 @@ def stream_lifetime_scores(spark: SparkSession, data_dir: str, *, output_dir: st
     One row per patient with a hit: person_id, comorbidity_score.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "stream")
-    diagnoses = read_arrivals(tables, "diagnoses", folder)
-    return aggregations.lifetime_scores(diagnoses, tables.persons, tables.code_set, folder).catch_up()
+    return aggregations.lifetime_scores(*_scoring_inputs(tables, folder), folder).catch_up()
 
 
 def stream_high_score_alerts(
@@ -61,11 +66,27 @@ def stream_score_corrections(spark: SparkSession, data_dir: str, *, output_dir:
     One row per patient who still has a hit: person_id, comorbidity_score.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "stream")
-    job = ScoreCorrections(read_arrivals(tables, "diagnosis_changes", folder), tables.persons, tables.code_set, folder)
-    job.initialise(tables.diagnoses)
-    return job.catch_up()
+    state = CorrectedScores(tables, folder, "corrected_scores")
+    return MaintenanceJob(read_arrivals(tables, "diagnosis_changes", folder), state).catch_up()
+
+
+def stream_linked_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Keep the scores of linked patient records current while links and diagnoses arrive in separate streams.
+
+    A link joins two whole groups, with their earlier and later diagnoses.
+
+    One row per patient record: person_id, master_person_id, record_count, comorbidity_score.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "stream")
+    state = LinkedScores(tables, folder)
+    events = state.events(read_arrivals(tables, "person_links", folder), read_arrivals(tables, "diagnoses", folder))
+    return MaintenanceJob(events, state).catch_up()
+
+
+def _scoring_inputs(tables: Tables, folder: str) -> tuple[DataFrame, DataFrame, CodeSet]:
+    code_set, births = pinned.code_set(tables, folder), pinned.table(birth_dates(tables.persons), f"{folder}/births")
+    return read_arrivals(tables, "diagnoses", folder), births, code_set
 
 
 def _arriving_hits(tables: Tables, folder: str) -> DataFrame:
-    arriving = read_arrivals(tables, "diagnoses", folder)
-    return find_hits(arriving, tables.persons, tables.code_set, keys_from=tables.diagnoses)
+    return find_hits(*_scoring_inputs(tables, folder), keys_from=tables.diagnoses)

@@ -1,5 +1,6 @@
 """The tables that the jobs in `streams` hold once everything has arrived, in DuckDB SQL."""
 
+from morbiscope.plans.graphs_sql import SCORE_LINKED_PERSONS
 from morbiscope.plans.scores_sql import SCORE_LIFETIME
 from morbiscope.plans.terms_sql import CHANGED_SCORES, TERMS, score_where, scores_of
 
@@ -33,3 +34,5 @@ visit_hits AS (
 SELECT * FROM {scores_of("visit_hits", "visit_occurrence_id, person_id")}"""
 
 STREAM_SCORE_CORRECTIONS = f"WITH {TERMS}, {CHANGED_SCORES} SELECT * FROM changed_scores"
+
+STREAM_LINKED_SCORES = SCORE_LINKED_PERSONS

@@ -8,28 +8,28 @@ from morbiscope.sources.exports import replacing
 from morbiscope.sources.schemas import DIAGNOSIS_VALUES
 
 VALID = "valid"
+# What a text file cannot return: line feeds, a leading byte order mark and null lines. They travel in escaped form.
+ESCAPES = {"%": "%25", "\n": "%0A", "\ufeff": "%FF"}
+NULL_LINE = "%00"
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Replace the text files in `folder` by column `line_text`, unchanged."""
-    replacing(lines.select("line_text"), folder).text(folder, lineSep="\n")
-
-
-def read_lines(spark: SparkSession, folder: str, line_separator: str = "\n") -> DataFrame:
-    """The lines of a folder of text files, as (file_name, line_text)."""
-    lines = spark.read.schema("line_text string").text(folder, lineSep=line_separator)
-    return lines.select("_metadata.file_name", "line_text")
+def read_lines(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
+    """The lines of a folder of text files, as (file_name, line_text). By default, both LF and CRLF end a line."""
+    lines = spark.read.schema("line_text string").text(folder, lineSep=line_separator or "\n")
+    text = F.col("line_text") if line_separator else F.regexp_replace("line_text", r"\r\z", "")
+    return lines.select("_metadata.file_name", text.alias("line_text"))
 
 
 def through_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Write a table of lines out as text files and read them from there.
-
-    A text file cannot return a line that holds a line feed or starts with a byte order mark, so those few are
-    taken from the table.
-    """
-    unwritable = F.contains("line_text", F.lit("\n")) | F.startswith("line_text", F.lit("\ufeff"))
-    write_lines(lines.where(~unwritable.eqNullSafe(True)), folder)
-    return read_lines(lines.sparkSession, folder).unionByName(lines.where(unwritable).select("file_name", "line_text"))
+    """Write a table of lines out as text files in `folder` and read them from there, every one unchanged."""
+    escaped = restored = F.col("line_text")
+    for plain, code in ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(plain), F.lit(code))
+    for plain, code in reversed(ESCAPES.items()):
+        restored = F.replace(restored, F.lit(code), F.lit(plain))
+    replacing(lines.select(F.coalesce(escaped, F.lit(NULL_LINE))), folder).text(folder, lineSep="\n")
+    read_back = read_lines(lines.sparkSession, folder, "\n")
+    return read_back.withColumn("line_text", F.when(F.col("line_text") != NULL_LINE, restored))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
 """Looking at files through Hadoop's file systems, so that any store that Spark can reach works."""
 
+import json
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def locate(spark: SparkSession, location: str):
@@ -14,6 +18,23 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def from_uri(uri: str) -> str:
+    """The location of a file that Spark names by its URI."""
+    return unquote(uri)
+
+
+def fingerprint(spark: SparkSession, file: str) -> str:
+    """A file's size and modification time."""
+    file_system, path = locate(spark, file)
+    status = file_system.getFileStatus(path)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def touch(spark: SparkSession, file: str) -> None:
+    file_system, path = locate(spark, file)
+    file_system.createNewFile(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = locate(spark, location)
     return file_system.exists(path)
@@ -38,9 +59,10 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getFileCount()
 
 
-def write_with_marker(rows: DataFrame, folder: str, **options: object) -> None:
+def write_with_marker(rows: DataFrame, folder: str, partition_by: str | None = None, **options: object) -> None:
     """Write a new Parquet folder that `is_complete` will recognise, even where a cluster turns markers off."""
-    rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(folder, partitionBy=partition_by)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -48,14 +70,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def parquet_columns(spark: SparkSession, location: str) -> list[str]:
-    """The column names of a Parquet file, or of one directly inside a folder; none if there is no such file.
+def parquet_types(spark: SparkSession, location: str) -> dict[str, str]:
+    """The column types of a Parquet file, or of one directly inside a folder; none if there is no such file.
 
     This reads one footer, where asking Spark for the schema would list the whole table and run a job.
     """
     file_system, path = locate(spark, location)
     if not file_system.exists(path):
-        return []
+        return {}
     entries = file_system.listStatusIterator(path)
     while entries.hasNext():
         entry = entries.next()
@@ -65,7 +87,11 @@ def parquet_columns(spark: SparkSession, location: str) -> list[str]:
             file = parquet.util.HadoopInputFile.fromStatus(entry, file_system.getConf())
             reader = parquet.ParquetFileReader.open(file)
             try:
-                return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+                stored = reader.getFileMetaData().getSchema()
             finally:
                 reader.close()
-    return []
+            sources = "org.apache.spark.sql.execution.datasources"
+            converter = getattr(spark._jvm, f"{sources}.parquet.ParquetToSparkSchemaConverter")
+            schema = converter(spark._jsparkSession.sessionState().conf()).convert(stored).json()
+            return {field.name: field.dataType.simpleString() for field in StructType.fromJson(json.loads(schema))}
+    return {}

@@ -65,6 +65,14 @@ SCHEMAS = {
         "other_person_id": "bigint",
         "linked_at": "timestamp_ntz",
     },
+    "person_changes": {
+        "change_id": "bigint",
+        "changed_at": "timestamp_ntz",
+        "operation": "string",
+        "person_id": "bigint",
+        "birth_datetime": "timestamp_ntz",
+        "merged_into_id": "bigint",
+    },
     "code_set": {
         "category_id": "bigint",
         "category": "string",

@@ -1,45 +1,112 @@
-"""The input tables of one data folder."""
+"""The input tables of a job: Parquet in a data folder, or tables and views of the session's catalog."""
 
-import logging
+import hashlib
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet, published_code_set
 from morbiscope.errors import InputError
 from morbiscope.sources import files
 from morbiscope.sources.schemas import SCHEMAS, ddl
 
-log = logging.getLogger(__name__)
+CATALOG_PREFIX = "catalog:"
+# Session settings, both off unless set to "true".
+USE_PUBLISHED_CODE_SET = "spark.morbiscope.publishedCodeSet"
+CHECK_EVERY_FILE = "spark.morbiscope.checkEveryFile"
 
+NUMBERS = ("tinyint", "smallint", "int", "bigint", "decimal", "double")
+TIMES = ("date", "timestamp", "timestamp_ntz")
+# The stored types that Spark's Parquet reader converts to a declared type by itself.
+READABLE_AS = {"int": NUMBERS[:2], "bigint": NUMBERS[:3], "timestamp_ntz": ("timestamp",)}
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a Parquet file or folder with the column types declared for table `name`.
+
+def reader_schema(spark: SparkSession, path: str, name: str) -> str:
+    """The schema with which to read the Parquet file or folder of table `name`; `with_declared_types` completes it.
 
     A declared column that the files lack is left out. Spark would fill it with nulls, and a job that needs the
-    column would then score nobody instead of failing. Undeclared columns keep their stored type.
+    column would then score nobody instead of failing. One file is taken to stand for all, unless `CHECK_EVERY_FILE`
+    is set, which costs a request for each file's footer.
     """
-    columns = SCHEMAS[name]
-    if set(files.parquet_columns(spark, path)) != set(columns):
+    declared, stored = SCHEMAS[name], files.parquet_types(spark, path)
+    if stored.keys() != declared.keys():
         if not files.exists(spark, path):
             raise InputError(f"the table {name} is missing: there is no {path}")
-        stored = spark.read.parquet(path).dtypes
-        columns = {column.lower(): columns.get(column.lower(), data_type) for column, data_type in stored}
-    return spark.read.schema(ddl(columns)).parquet(path)
+        stored = {column.lower(): data_type for column, data_type in spark.read.parquet(path).dtypes}
+    schema = ddl({c: declared[c] if t in READABLE_AS.get(declared.get(c), ()) else t for c, t in stored.items()})
+    if spark.conf.get(CHECK_EVERY_FILE, None) == "true":
+        _require_same_columns(spark, name, spark.read.schema(schema).parquet(path).inputFiles())
+    return schema
+
+
+def _require_same_columns(spark: SparkSession, name: str, uris: list[str]) -> None:
+    held = {uri: {column.lower() for column in files.parquet_types(spark, files.from_uri(uri))} for uri in uris}
+    expected = set().union(*held.values()) & SCHEMAS[name].keys()
+    for uri, columns in held.items():
+        if missing := sorted(expected - columns):
+            raise InputError(f"{uri} lacks the column(s) {', '.join(missing)}, which other files of {name} have")
+
+
+def with_declared_types(table: DataFrame, name: str) -> DataFrame:
+    """Cast numbers and times to the types declared for table `name`. Any other difference is an error."""
+    casts = {}
+    for column, stored in table.dtypes:
+        declared, kind = SCHEMAS[name].get(column.lower()), stored.partition("(")[0]
+        if declared is None or (column, stored) == (column.lower(), declared):
+            continue
+        if stored not in (declared, "void") and not any({kind, declared} <= set(alike) for alike in (NUMBERS, TIMES)):
+            raise InputError(f"the column {column} of {name} holds {stored}, but must hold {declared}")
+        casts[column.lower()] = F.col(column).cast(declared)
+    return table.withColumns(casts) if casts else table
 
 
 class Tables:
-    """A folder that holds each input table as `<name>.parquet`, a file or a folder. Tables open on first use."""
+    """The input tables, each opened on first use.
+
+    `data_dir` is a folder that holds each table as `<name>.parquet`, a file or a folder, or it is `catalog:<schema>`
+    for the tables and views of a schema. `names` gives single tables a catalog name of their own.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, names: Mapping[str, str] | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.names = dict(names or {})
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    def catalog_name(self, name: str) -> str | None:
+        """The name under which the catalog has the table; None if it is read from files."""
+        schema = self.data_dir.removeprefix(CATALOG_PREFIX)
+        return self.names.get(name) or (f"{schema}.{name}" if schema != self.data_dir else None)
+
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), name)
+        if not (qualified := self.catalog_name(name)):
+            schema = reader_schema(self.spark, self.path(name), name)
+            return with_declared_types(self.spark.read.schema(schema).parquet(self.path(name)), name)
+        if not self.spark.catalog.tableExists(qualified):
+            raise InputError(f"the table {name} is missing: the catalog has no {qualified}")
+        self.spark.catalog.refreshTable(qualified)
+        return with_declared_types(self.spark.table(qualified), name)
+
+    def register(self, name: str, *, as_view: bool = False) -> str:
+        """Make a table known to the catalog without copying it, in a schema of the folder's own; return its name."""
+        if qualified := self.catalog_name(name):
+            return qualified
+        columns, path = reader_schema(self.spark, self.path(name), name), files.absolute(self.spark, self.path(name))
+        schema = f"morbiscope_{_digest(files.absolute(self.spark, self.data_dir))}"
+        table = f"{schema}.{name}_{_digest(columns)}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        if not self.spark.catalog.tableExists(table):
+            self.spark.catalog.createTable(table, path, "parquet", self.spark.read.schema(columns).parquet(path).schema)
+        if any(column.isPartition for column in self.spark.catalog.listColumns(table)):
+            self.spark.catalog.recoverPartitions(table)
+        if not as_view:
+            return table
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {table}_view AS SELECT * FROM {table}")
+        return f"{table}_view"
 
     @cached_property
     def diagnoses(self) -> DataFrame:
@@ -51,11 +118,10 @@ class Tables:
 
     @cached_property
     def code_set_table(self) -> DataFrame:
-        """The folder's own code set, or the published one if it has none."""
-        if files.exists(self.spark, self.path("code_set")):
-            return self.read("code_set")
-        log.warning("There is no %s; using the published code set", self.path("code_set"))
-        return published_code_set().to_table(self.spark)
+        """The table `code_set`, or the published code set if `USE_PUBLISHED_CODE_SET` asks for it."""
+        if self.spark.conf.get(USE_PUBLISHED_CODE_SET, None) == "true":
+            return published_code_set().to_table(self.spark)
+        return self.read("code_set")
 
     @cached_property
     def code_set(self) -> CodeSet:
@@ -65,3 +131,7 @@ class Tables:
     def scoring_inputs(self) -> tuple[DataFrame, DataFrame, CodeSet]:
         """Diagnoses, persons and the code set: the leading arguments of most operators."""
         return self.diagnoses, self.persons, self.code_set
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]

@@ -6,7 +6,7 @@ the whole table and a *delta* only the changed rows, so an update costs what it
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from morbiscope.sources import files, workspace
 from morbiscope.sources.schemas import ddl, empty_table
 
-COMMIT_NAME = re.compile(r"(?P<version>[0-9]{12})-(?P<kind>delta|full)-[0-9a-f]+")
+COMMIT_NAME = re.compile(r"(?P<version>[0-9]{12})-(?P<kind>delta|full|partial)-[0-9a-f]+")
 DELTA_COLUMNS = {"_version": "bigint", "_deleted": "boolean"}
 
 
@@ -42,7 +42,7 @@ class UpsertTable:
 
     def version(self) -> int:
         """The number of the last complete write; -1 before the first."""
-        return max((commit.version for commit in self._needed_commits()), default=-1)
+        return next((commit.version for commit in reversed(self._commits()) if self._is_complete(commit)), -1)
 
     def exists(self) -> bool:
         return self.version() >= 0
@@ -53,8 +53,10 @@ class UpsertTable:
         `only` picks rows, for instance by a semi-join. It runs before the stored rows are checked against later
         changes, so that the others are never shuffled.
         """
-        commits = self._needed_commits(version)
-        full = only(self._scan([commit for commit in commits if commit.kind == "full"], self.columns))
+        return self._combine(self._needed_commits(version), only)
+
+    def _combine(self, commits: Sequence[Commit], only: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        full = only(self._scan([commit for commit in commits if commit.kind != "delta"], self.columns))
         deltas = [commit for commit in commits if commit.kind == "delta"]
         if not deltas:
             return full
@@ -80,22 +82,24 @@ class UpsertTable:
 
         A caller that numbers its merges can repeat them safely: a `version` that the table has reached is skipped.
         """
-        commits = self._needed_commits()
-        reached = max((commit.version for commit in commits), default=-1)
+        reached = self.version()
         version = reached + 1 if version is None else version
         if version <= reached:
             return
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         marks = F.lit(version).cast("bigint").alias("_version"), deleted.alias("_deleted")
         self._write(rows.select(*self._typed_columns(), *marks), version, "delta")
-        if sum(commit.kind == "delta" for commit in commits) + 1 >= self.max_deltas:
-            self._write(self.read(), version, "full")
+        self._compact(version)
 
     def expired_folders(self) -> list[str]:
-        """The folders older than the latest full one. A retention job may remove them once nothing reads them."""
+        """The folders older than any that the table needs. A retention job may remove them once nothing reads them."""
         oldest_needed = min((commit.version for commit in self._needed_commits()), default=0)
         return [commit.folder for commit in self._commits() if commit.version < oldest_needed]
 
+    def _compact(self, version: int) -> None:
+        if _count_deltas(self._needed_commits()) >= self.max_deltas:
+            self._write(self.read(), version, "full")
+
     def _typed_columns(self) -> list[Column]:
         return [F.col(name).cast(data_type) for name, data_type in self.columns.items()]
 
@@ -105,7 +109,7 @@ class UpsertTable:
     def _scan(self, commits: Sequence[Commit], columns: Mapping[str, str]) -> DataFrame:
         if not commits:
             return empty_table(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(*[commit.folder for commit in commits])
+        return self.spark.read.schema(ddl(columns)).parquet(*[commit.folder for commit in commits]).select(*columns)
 
     def _commits(self) -> list[Commit]:
         """Every write that was begun, oldest first."""
@@ -119,8 +123,69 @@ class UpsertTable:
         """The complete writes from `version` back to the nearest full one."""
         needed = []
         for commit in reversed(self._commits()):
-            if (version is None or commit.version <= version) and self._is_complete(commit):
+            is_wanted = commit.kind != "partial" and (version is None or commit.version <= version)
+            if is_wanted and self._is_complete(commit):
                 needed.append(commit)
                 if commit.kind == "full":
                     break
         return needed
+
+
+class BucketedTable(UpsertTable):
+    """An `UpsertTable` whose folders are partitioned by a hash of the first key into a fixed number of `buckets`.
+
+    A lookup opens only the buckets of its keys, and a bucket is written again only after `max_deltas` merges have
+    touched it, into a *partial* folder. Until folders are expired, a plain `UpsertTable` can read it too.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        buckets: int,
+        max_deltas: int = 16,
+    ):
+        super().__init__(spark, path, columns, keys, max_deltas)
+        self.buckets = buckets
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose first key occurs in `rows`."""
+        wanted = rows.select(self.keys[0]).distinct()
+        buckets = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        commits = [commit for history in self._histories(buckets) for commit in history]
+        return self._combine(commits, lambda stored: stored.join(wanted, self.keys[0], "left_semi"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(self.columns[self.keys[0]])), F.lit(self.buckets))
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        folder = workspace.new_folder(self.spark, f"{version:012d}-{kind}", self.path)
+        files.write_with_marker(rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket"), folder, "bucket")
+
+    def _compact(self, version: int) -> None:
+        if version < self.max_deltas - 1:
+            return
+        due = [history for history in self._histories(range(self.buckets)) if _count_deltas(history) >= self.max_deltas]
+        if commits := [commit for history in due if history[0].version == version for commit in history]:
+            self._write(self._combine(commits, lambda rows: rows), version, "partial")
+
+    def _needed_commits(self, version: int | None = None) -> list[Commit]:
+        return [commit for history in self._histories(range(self.buckets), version) for commit in history]
+
+    def _histories(self, buckets: Iterable[int], version: int | None = None) -> list[list[Commit]]:
+        """For each bucket, its folders from `version` back to the nearest that holds all of it."""
+        histories = {f"bucket={bucket}": [] for bucket in buckets}
+        unfinished = set(histories)
+        for commit in reversed(self._commits()):
+            if unfinished and (version is None or commit.version <= version) and self._is_complete(commit):
+                held = unfinished.intersection(files.list_names(self.spark, commit.folder))
+                for name in held:
+                    histories[name].append(commit._replace(folder=f"{commit.folder}/{name}"))
+                unfinished -= {"delta": set(), "partial": held, "full": set(histories)}[commit.kind]
+        return list(histories.values())
+
+
+def _count_deltas(commits: Iterable[Commit]) -> int:
+    return sum(commit.kind == "delta" for commit in commits)

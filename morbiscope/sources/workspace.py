@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,20 @@ from morbiscope.sources.files import locate
 
 log = logging.getLogger(__name__)
 
+_scope: ContextVar[str | None] = ContextVar("workspace", default=None)
+
+
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def has_shared_folder(spark: SparkSession) -> bool:
+    return bool(_configured_folder(spark)) or runs_in_one_process(spark)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may do without that setting."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
+    if configured := _configured_folder(spark):
         return configured.rstrip("/")
     if not runs_in_one_process(spark):
         raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
@@ -50,12 +60,26 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def scoped_workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a `with` block, the intermediate tables that this thread writes within it.
+
+    They hold patient data, and results may rest on them: write or collect a result before the block ends.
+    """
+    with scratch_folder(spark, "workspace") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Write `rows` to shared storage and read them back.
 
     The result has no lineage, outlives any executor and has a true size, on which Spark can choose its joins.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "table", parent)
+    folder = new_folder(spark, "table", parent or _scope.get())
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

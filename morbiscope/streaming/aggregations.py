@@ -13,6 +13,7 @@ from morbiscope.functions.vectors import earliest_by_category, flags_since, late
 from morbiscope.operators.eligibility import birth_dates
 from morbiscope.operators.hits import candidate_hits
 from morbiscope.sources.schemas import SCORE_COLUMNS
+from morbiscope.sources.upsert_table import UpsertTable
 from morbiscope.streaming.job import StreamingJob
 
 ALERT_COLUMNS = {"person_id": "bigint", "reached_at": "timestamp_ntz", "score_reached": "bigint"}
@@ -36,7 +37,7 @@ def lifetime_scores(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet,
         .where(F.array_contains("flags", 1))
         .withColumn("comorbidity_score", score_of_flags("flags", code_set.weights()))
     )
-    return StreamingJob(scores, folder, "scores", SCORE_COLUMNS, ["person_id"])
+    return StreamingJob(scores, UpsertTable(scores.sparkSession, f"{folder}/scores", SCORE_COLUMNS, ["person_id"]))
 
 
 def high_score_alerts(hits: DataFrame, weights: Weights, folder: str, threshold: int = 5) -> StreamingJob:
@@ -67,7 +68,8 @@ def high_score_alerts(hits: DataFrame, weights: Weights, folder: str, threshold:
         .withColumn("reached_at", F.array_min(F.filter("firsts.at", lambda time: score_at(time) >= threshold)))
         .withColumn("score_reached", score_at(F.col("reached_at")))
     )
-    return StreamingJob(alerts, folder, "alerts", ALERT_COLUMNS, ["person_id"], delete_when=F.isnull("reached_at"))
+    table = UpsertTable(hits.sparkSession, f"{folder}/alerts", ALERT_COLUMNS, ["person_id"])
+    return StreamingJob(alerts, table, delete_when=F.isnull("reached_at"))
 
 
 def daily_category_counts(hits: DataFrame, folder: str) -> StreamingJob:
@@ -85,7 +87,7 @@ def daily_category_counts(hits: DataFrame, folder: str) -> StreamingJob:
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
     )
-    return _Tally(first_sightings, folder, "daily_counts", DAILY_COUNT_COLUMNS, keys)
+    return _Tally(first_sightings, UpsertTable(hits.sparkSession, f"{folder}/daily_counts", DAILY_COUNT_COLUMNS, keys))
 
 
 class _Tally(StreamingJob):
@@ -119,4 +121,5 @@ def visit_scores(
         .where(F.size("category_ids") > 0)
         .withColumn("comorbidity_score", score_of("category_ids", weights))
     )
-    return StreamingJob(scores, folder, "visit_scores", VISIT_SCORE_COLUMNS, ["visit_occurrence_id"])
+    table = UpsertTable(hits.sparkSession, f"{folder}/visit_scores", VISIT_SCORE_COLUMNS, ["visit_occurrence_id"])
+    return StreamingJob(scores, table)

@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame
 
-from morbiscope.sources import files, workspace
-from morbiscope.sources.tables import Tables
+from morbiscope.sources import files, pinned
+from morbiscope.sources.tables import Tables, reader_schema, with_declared_types
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
@@ -16,23 +16,28 @@ MAX_FILE_AGE = "36500d"
 def read_arrivals(tables: Tables, name: str, job_folder: str, batches: int = BATCHES) -> DataFrame:
     """Stream table `name` with its declared schema, working off the backlog in about `batches` batches or more.
 
-    A table that is a folder is watched in place, and files added to it later arrive in later batches. A table that
-    is a single file is first cut into several inside `job_folder`, once, with its rows unchanged.
+    A folder or a catalog table is watched in place, and files added to it later arrive in later batches. A table that
+    is a single file is first cut into several inside `job_folder`, once, with its rows unchanged. Such a file cannot
+    say which rows are new, so a resumed job refuses it if it has changed.
     """
-    table, folder = tables.read(name), tables.path(name)
-    if not files.is_folder(tables.spark, folder):
-        folder = _cut_into_files(table, f"{job_folder}/arrivals/{name}", batches)
-    files_per_batch = min(max(files.count_files(tables.spark, folder) // batches, 1), MAX_FILES_PER_BATCH)
-    reader = tables.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
-    return reader.schema(table.schema).parquet(folder)
+    spark = tables.spark
+    reader = spark.readStream.options(maxFilesPerTrigger=MAX_FILES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
+    if qualified := tables.catalog_name(name):
+        return with_declared_types(reader.table(qualified), name)
+    folder = tables.path(name)
+    schema = reader_schema(spark, folder, name)
+    if not files.is_folder(spark, folder):
+        pinned.require_unchanged(spark, job_folder, name, files.fingerprint(spark, folder))
+        folder = _cut_into_files(spark.read.schema(schema).parquet(folder), f"{job_folder}/arrivals/{name}", batches)
+    files_per_batch = min(max(files.count_files(spark, folder) // batches, 1), MAX_FILES_PER_BATCH)
+    arriving = reader.option("maxFilesPerTrigger", files_per_batch).schema(schema).parquet(folder)
+    return with_declared_types(arriving, name)
 
 
 def _cut_into_files(table: DataFrame, parent: str, pieces: int) -> str:
     """The folder with the pieces. A resumed job gets the same one again, because its checkpoint names the files."""
-    spark = table.sparkSession
-    for attempt in files.list_names(spark, parent):
-        if files.is_complete(spark, f"{parent}/{attempt}"):
-            return f"{parent}/{attempt}"
-    folder = workspace.new_folder(spark, "files", parent)
-    files.write_with_marker(table, folder, maxRecordsPerFile=math.ceil(table.count() / pieces))
-    return folder
+
+    def write(folder: str) -> None:
+        files.write_with_marker(table, folder, maxRecordsPerFile=math.ceil(table.count() / pieces))
+
+    return pinned.first_copy(table.sparkSession, parent, write)

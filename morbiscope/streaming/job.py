@@ -1,12 +1,13 @@
 """Running a stream into a stored table, exactly once across restarts."""
 
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from morbiscope.incremental.state import MaintainedScores
 from morbiscope.session import runs_in_one_process
 from morbiscope.sources.upsert_table import UpsertTable
 
@@ -22,25 +23,17 @@ _STARTING = threading.Lock()
 
 
 class StreamingJob:
-    """Merges each batch of `updates` into the table `name` in `folder`, deleting the keys where `delete_when` holds.
+    """Merges each batch of `updates` into `table`, deleting the keys where `delete_when` holds.
 
     Batch n becomes version n + 1 of the table, leaving version 0 for a starting state. When Spark repeats a batch
     after a stop, the table recognises its number and is not changed twice. The checkpoint and the table therefore
     belong together: keep or discard both.
     """
 
-    def __init__(
-        self,
-        updates: DataFrame,
-        folder: str,
-        name: str,
-        columns: Mapping[str, str],
-        keys: Sequence[str],
-        delete_when: Column | None = None,
-    ):
+    def __init__(self, updates: DataFrame, table: UpsertTable, delete_when: Column | None = None):
         self.updates = updates
-        self.table = UpsertTable(updates.sparkSession, f"{folder}/{name}", columns, keys)
-        self.checkpoint = f"{folder}/{name}_checkpoint"
+        self.table = table
+        self.checkpoint = f"{table.path}_checkpoint"
         self.delete_when = delete_when
 
     def start(self, **trigger: object) -> StreamingQuery:
@@ -66,6 +59,21 @@ class StreamingJob:
             batch.write.format("noop").mode("append").save()
 
 
+class MaintenanceJob(StreamingJob):
+    """Applies each batch of `changes` to maintained scores, whose starting state it stores first if need be."""
+
+    def __init__(self, changes: DataFrame, state: MaintainedScores):
+        super().__init__(changes, state.scores)
+        self.state = state
+
+    def start(self, **trigger: object) -> StreamingQuery:
+        self.state.initialise()
+        return super().start(**trigger)
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        self.state.apply(batch, version)
+
+
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves unset. A query keeps those in force when it starts."""

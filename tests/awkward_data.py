@@ -72,6 +72,7 @@ def awkward_tables(seed):
             for key, code in enumerate(draw.choices(CODES, k=40))
         ],
         "concept_links": draw.with_repeats(_concept_links(draw)),
+        "person_changes": draw.with_repeats(_person_changes(draw)),
     }
 
 
@@ -164,6 +165,20 @@ def _changes(draw):
     return rows
 
 
+def _person_changes(draw):
+    return [
+        {
+            "change_id": change_id,
+            "changed_at": datetime.datetime(2022, 1, draw.randint(1, 3)),
+            "operation": draw.choice("BBMMMm"),
+            "person_id": draw.choice(PERSON_IDS),
+            "birth_datetime": draw.maybe(draw.moment()),
+            "merged_into_id": draw.maybe(draw.randrange(-5, 63)),
+        }
+        for change_id in range(130)
+    ]
+
+
 def _lines(draw):
     damage = ["", " 7", "7 ", "٧", "1" * 19, "1" * 10, "2015-02-30", "0000-01-01", "0001-01-01", "2015-1-1", "a|b", '"']
     damage += ["person_id", "1582-10-10", "437\r3", "437\n3", "\ufeff7"]

@@ -4,6 +4,7 @@ import pytest
 
 from morbiscope import cli
 from morbiscope.plans.catalog import JOBS
+from morbiscope.sources import files, workspace
 from tests.support import as_dict, diagnosis, person, write_tables
 
 
@@ -44,6 +45,15 @@ def test_an_earlier_result_is_replaced_only_on_request(spark, data, tmp_path):
     assert as_dict(spark.read.parquet(out)) == {1: 6, 2: 2}
 
 
+def test_a_run_leaves_no_intermediate_table_and_no_setting(spark, data, tmp_path):
+    (Path(data) / "code_set.parquet").unlink()
+    shared, out = workspace.shared_folder(spark), str(tmp_path / "scores")
+    before = files.list_names(spark, shared), spark.conf.getAll
+    assert cli.main(["score_with_codes", data, "--published-code-set", "--check-every-file", "--to-parquet", out]) == 0
+    assert (files.list_names(spark, shared), spark.conf.getAll) == before
+    assert as_dict(spark.read.parquet(out).drop("codes")) == {1: 6, 2: 2}
+
+
 def test_bad_input_gives_a_message_and_a_failing_status(data, capsys):
     assert cli.main(["score_date_window", data, "--since", "yesterday"]) == 1
     assert "since must be a date written YYYY-MM-DD" in capsys.readouterr().err

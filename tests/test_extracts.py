@@ -41,7 +41,7 @@ def test_each_line_gets_the_first_status_that_applies(spark, ansi):
 
 
 def test_a_folder_of_files_is_scored_and_its_bad_lines_kept_unchanged(spark, tmp_path):
-    malformed = ["person_id|type|start|end|code|vocabulary", " 1|32840|2015-01-01||B20|\r", "", "1|\t|é"]
+    malformed = ["person_id|type|start|end|code|vocabulary", " 1|32840|2015-01-01||B\r20|", "", "1|\t|é"]
     inbox, out = tmp_path / "inbox", tmp_path / "out"
     inbox.mkdir()
     (inbox / "a.txt").write_bytes("\n".join([*malformed, "1|32840|2015-01-01||042|ICD9CM"]).encode())
@@ -49,8 +49,27 @@ def test_a_folder_of_files_is_scored_and_its_bad_lines_kept_unchanged(spark, tmp
     data = write_tables(tmp_path / "data", persons=[person(1)])
     for _ in range(2):
         assert as_dict(ingest.score_from_text_files(spark, data, extract_dir=str(inbox), output_dir=str(out))) == {1: 7}
-    quarantined = b"".join(file.read_bytes() for file in out.glob("quarantined_files/*.txt")).decode()
-    assert quarantined.split("\n")[:-1] == malformed
+    quarantined = spark.read.parquet(str(out / "malformed_lines")).select("file_name", "line_text")
+    assert rows_of(quarantined) == [("a.txt", line) for line in sorted(malformed)]
+
+
+def test_a_carriage_return_before_the_line_feed_does_not_defeat_the_guard(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "a.txt").write_bytes(b"1|32840|2015-01-01||V56.0XXA|ICD10CM\r\n1|32840|2015-01-01||I21|ICD10CM\r\n")
+    data = write_tables(tmp_path / "data", persons=[person(1)])
+    assert as_dict(ingest.score_from_text_files(spark, data, extract_dir=str(inbox))) == {1: 1}
+    assert as_dict(ingest.score_from_text_files(spark, data, extract_dir=str(inbox), line_separator="\n")) == {1: 3}
+
+
+def test_every_line_of_the_table_passes_through_the_files_unchanged(spark, tmp_path):
+    texts = [None, "", "%00", "%0A%25", "x\r"]
+    texts += ["junk\n1|32840|2016-01-01||B20|ICD10CM", "\ufeff1|32840|2016-01-01||B20|"]
+    lines = [{"line_id": number, "file_name": "a.txt", "line_text": text} for number, text in enumerate(texts)]
+    data, out = write_tables(tmp_path / "data", persons=[person(1)], diagnosis_lines=lines), tmp_path / "out"
+    assert as_dict(ingest.score_from_text_files(spark, data, output_dir=str(out))) == {}
+    assert sum(file.read_bytes().count(b"\n") for file in out.glob("extract_files/*.txt")) == len(texts)
+    quarantined = spark.read.parquet(str(out / "malformed_lines")).select("line_text")
+    assert rows_of(quarantined) == rows_of([(text,) for text in texts])
 
 
 def test_loading_again_adds_no_second_copy(spark, tmp_path):

@@ -34,3 +34,14 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark, passes):
     components = [[3, 4], [*range(100, 400), 500], sorted(chain)]
     assert rows_of(result) == [(node, nodes[0], len(nodes)) for nodes in components for node in nodes]
     assert len(passes) <= 20
+
+
+def test_chains_end_at_a_root_or_at_the_smallest_node_of_a_cycle(spark, passes):
+    rng = random.Random(0)
+    cycle, tail, chain = rng.sample(range(500, 600), 37), rng.sample(range(100), 50), rng.sample(range(200, 300), 70)
+    paths = [*tail, *cycle, cycle[0]], chain, [701, 700, 700], [800, 801, None], [901, 900, 901]
+    pointers = [pair for path in paths for pair in zip(path, path[1:], strict=False)]
+    ends = min(cycle), chain[-1], 700, 801, 900
+    expected = sorted((node, end) for path, end in zip(paths, ends, strict=True) for node in path[:-1])
+    assert rows_of(graphs.chain_ends(edge_table(spark, pointers))) == expected
+    assert len(passes) <= 10

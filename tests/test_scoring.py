@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from morbiscope import DATABASE_RULES, MAIN_RULES, Category, CodeSet, InputError, Tables, published_code_set, score
 from morbiscope.functions.scores import score_code_array
 from morbiscope.operators import audit_trail, scoring
-from morbiscope.operators.eligibility import eligible_rows
 from morbiscope.operators.hits import person_categories
 from morbiscope.plans import scores
+from morbiscope.sources.tables import USE_PUBLISHED_CODE_SET
 from tests.support import as_dict, diagnosis, frame, person, rows_of, session_settings, tuples_frame, write_tables
 
 EVERY_CATEGORY = "I21 I50 I70 I63 F03 J44 M05 K25 K74 E11.9 E11.2 G81 N18 C50 K70.4 C78 B20"
@@ -129,19 +129,18 @@ def test_scoring_a_column_of_prefix_lists(spark):
 
 
 def test_classification_gives_the_first_category_only(inputs):
-    eligible = eligible_rows(*inputs).where("person_id IN (5, 9)")
-    classified = audit_trail.classify_diagnoses(eligible, published_code_set())
+    classified = audit_trail.classify_diagnoses(*inputs, published_code_set()).where("person_id IN (5, 9)")
     assert as_dict(classified.select("code", "category_id")) == {"404.03": 2, "R51": 0}
     assert as_dict(audit_trail.drop_uncategorized(classified).select("code", "category_id")) == {"404.03": 2}
     weighted = scoring.assign_weights(classified, published_code_set().weights())
     assert as_dict(weighted.select("code", "weight")) == {"404.03": 1, "R51": 0}
 
 
-@pytest.mark.parametrize("size", [0, 300])
+@pytest.mark.parametrize("size", [0, 300, 1_200])
 def test_code_sets_of_unusual_size(spark, size):
-    code_set = CodeSet(Category(number, str(number), [f"{number:03d}"], {"weight": number}) for number in range(size))
+    code_set = CodeSet(Category(number, str(number), [f"{number:04d}"], {"weight": number}) for number in range(size))
     persons = frame(spark, "persons", [person(1)])
-    diagnoses = frame(spark, "diagnoses", [diagnosis(1, f"{number:03d}.9") for number in range(0, 300, 3)])
+    diagnoses = frame(spark, "diagnoses", [diagnosis(1, f"{number:04d}.9") for number in range(0, 1_200, 3)])
     [row] = scoring.category_flags(person_categories(diagnoses, persons, code_set), persons, code_set).collect()
     assert row.flags == [1, 0, 0] * (size // 3)
     assert row.comorbidity_score == sum(range(0, size, 3))
@@ -155,13 +154,15 @@ def test_a_missing_column_stops_only_the_jobs_that_need_it(spark, data, inputs):
     assert as_dict(scores.score_stock_schema(spark, data)) == LIFETIME | {22: 1}
 
 
-def test_a_folder_without_a_code_set_gets_the_published_one(spark, inputs, tmp_path, caplog):
+def test_a_folder_without_a_code_set_gets_the_published_one_only_on_request(spark, inputs, tmp_path):
     with pytest.raises(InputError, match="the table diagnoses is missing"):
         scores.score_lifetime(spark, str(tmp_path))
     for name, table in zip(("diagnoses", "persons"), inputs, strict=True):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert as_dict(scores.score_lifetime(spark, str(tmp_path))) == LIFETIME
-    assert "using the published code set" in caplog.text
+    with pytest.raises(InputError, match="the table code_set is missing"):
+        scores.score_lifetime(spark, str(tmp_path))
+    with session_settings(spark, {USE_PUBLISHED_CODE_SET: "true"}):
+        assert as_dict(scores.score_lifetime(spark, str(tmp_path))) == LIFETIME
 
 
 def test_inputs_are_read_with_their_declared_types(spark, data, inputs):

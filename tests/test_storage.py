@@ -37,6 +37,17 @@ def test_a_rebuilt_table_keeps_nothing_of_the_old_one(spark, data_with, out):
     assert as_dict(spark.table("rebuilt")) == {2: 1}
 
 
+def test_rebuilds_without_a_folder_leave_one_set_of_files(spark, data_with):
+    [old] = storage.score_table_rebuild(spark, data_with([diagnosis(1, "B20")]), table_name="Unplaced").inputFiles()
+    data = data_with([diagnosis(2, "I21"), diagnosis(3, "I21", "2016-01-03")])
+    rebuilt = storage.score_database_date_window(spark, data, table_name="default.unplaced")
+    old, new = (Path(file.removeprefix("file://")) for file in (old, *rebuilt.inputFiles()))
+    assert list(old.parent.glob("*.parquet")) == [new] and as_dict(rebuilt) == {2: 1}
+    with pytest.raises(InputError, match="until must be a date"):
+        storage.score_database_date_window(spark, data, table_name="unplaced", until="2015-02-30")
+    assert as_dict(spark.table("unplaced")) == {2: 1}
+
+
 def test_a_relative_folder_starts_at_the_working_directory(spark, data_with, out):
     data = data_with([diagnosis(1, "B20")])
     table = storage.score_table_rebuild(spark, data, table_name="placed", output_dir=os.path.relpath(out))

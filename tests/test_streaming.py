@@ -128,13 +128,27 @@ def test_an_older_change_cannot_undo_a_deletion(run_after):
     assert run(diagnosis_changes=later) == [(2, 3)]
 
 
+def test_a_link_joins_whole_groups_with_their_earlier_and_later_diagnoses(run_after):
+    def link(one, other):
+        return {"person_id": one, "other_person_id": other}
+
+    tables = {"diagnoses": [diagnosis(1, "I21"), diagnosis(7, "B20")], "person_links": [link(1, 7), link(8, 2)]}
+    run = run_after(streams.stream_linked_scores, ["diagnoses", "person_links"], **tables)
+    assert run() == [(1, 1, 2, 1), (2, 2, 2, 0)]
+    assert run(person_links=[link(7, 0), link(0, 8), link(7, 1)]) == [(1, 0, 5, 1), (2, 0, 5, 1)]
+    assert run(diagnoses=[diagnosis(2, "N18"), diagnosis(2, "B20", "1959-12-31")]) == [(1, 0, 5, 3), (2, 0, 5, 3)]
+
+
 @pytest.mark.parametrize(
     ("job", "after_storing"),
     [
         (streams.stream_daily_category_counts, False),
         (streams.stream_daily_category_counts, True),
         (streams.stream_lifetime_scores, True),
+        (streams.stream_high_score_alerts, True),
+        (streams.stream_visit_scores, False),
         (streams.stream_score_corrections, True),
+        (streams.stream_linked_scores, True),
     ],
 )
 def test_a_stop_within_a_batch_loses_and_doubles_nothing(

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from morbiscope.sources.upsert_table import UpsertTable
+from morbiscope.sources.upsert_table import BucketedTable, UpsertTable
 from tests.support import as_dict, tuples_frame
 
 COLUMNS = {"key": "bigint", "value": "string"}
@@ -75,3 +75,18 @@ def test_deltas_are_compacted(table):
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
     expired = {Path(folder).name for folder in table.expired_folders()}
     assert (len(in_use), len(expired), in_use & expired) == (2, 2, set())
+
+
+def test_only_a_bucket_with_many_deltas_is_written_again(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "table"), COLUMNS, ["key"], buckets=4, max_deltas=2)
+    expected = dict.fromkeys(range(40), "first")
+    table.replace(rows(table, expected))
+    for value in ("second", "gone", "back"):
+        merge(table, {7: value})
+    assert as_dict(table.read()) == expected | {7: "back"}
+    assert 7 not in as_dict(table.read(version=2))
+    [rewritten] = Path(table.path).glob("*partial*/bucket=*")
+
+    found = table.read_keys(rows(table, {7: None}))
+    assert as_dict(found) == {7: "back"}
+    assert [Path(file).parent.name for file in found.inputFiles()] == [rewritten.name] * 2
