@@ -46,7 +46,7 @@ def search(
     Both tables hold `vec_id`, integer `terms` and as many integer `weights`; other columns are ignored. Rows with a
     null in any of the three take no part. Rows that share an id must be copies, and count once. Ties go to the smaller
     `vec_id`. A row that shares no term with the query scores 0 and can be returned, so a query gets fewer than `k`
-    rows only if the corpus has no more. Weights whose products could pass 64 bits stop the job.
+    rows only if the corpus has no more. A score that does not fit 64 bits stops the job.
     """
     if min(k, shard_rows, block_queries) < 1:
         raise InputError("k, shard_rows and block_queries must be positive")
@@ -100,9 +100,14 @@ class _Postings:
 
     def accumulate(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The inner product of one sparse query with every row."""
-        if np.abs(weights.astype(float)).sum() * self.largest_weight >= 2.0**63:
+        roughly = weights.astype(float)
+        may_overflow = np.abs(roughly).sum() * self.largest_weight >= 2.0**63
+        if may_overflow and np.abs(self._scatter(terms, roughly)).max() >= 2.0**63:
             raise OverflowError("these weights are too large for 64-bit scores; quantize with a smaller scale")
-        scores = np.zeros(self.row_count, np.int64)
+        return self._scatter(terms, weights)
+
+    def _scatter(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        scores = np.zeros(self.row_count, weights.dtype)
         starts, ends = np.searchsorted(self.terms, terms, "left"), np.searchsorted(self.terms, terms, "right")
         for start, end, weight in zip(starts.tolist(), ends.tolist(), weights.tolist(), strict=True):
             np.add.at(scores, self.rows[start:end], weight * self.weights[start:end])

@@ -47,6 +47,8 @@ def test_empty_sides(spark):
 
 
 def test_scores_never_wrap_around(spark):
+    fitting = sparse(spark, [(1, {1: 2**40, 2: 1}), (2, {1: 1, 2: 2**40})])
+    assert search(fitting.where("vec_id = 1"), fitting.where("vec_id = 2")).first().score == 2**41
     vectors = sparse(spark, [(1, {1: 2**40}), (2, {1: 2**40})])
     with pytest.raises(PythonException, match="too large"):
         search(vectors, vectors).collect()
