@@ -13,7 +13,7 @@ from morbiscope.functions.dates import completed_years, decade
 from morbiscope.functions.scores import Weights, age_points
 from morbiscope.functions.vectors import earliest_by_category, explode_vector, flags_before, score_of_flags
 from morbiscope.operators.population import person_attributes
-from morbiscope.operators.skew import join_lookup, number_rows
+from morbiscope.operators.skew import Salting, join_lookup, number_rows
 from morbiscope.operators.timelines import onset_vectors, score_as_of, score_before
 
 TREATED = "treated"
@@ -25,9 +25,9 @@ def baseline(entries: DataFrame, hits: DataFrame, code_set: CodeSet, *person_fac
 
     Each of `person_facts` has one row per person and adds its columns, null for the persons it lacks.
     """
-    rows = entries
+    rows, salting = entries, Salting(entries, "person_id")
     for facts in (*person_facts, onset_vectors(hits, code_set.category_ids)):
-        rows = join_lookup(rows, facts, "person_id", "left", keys_from=entries, spread_by=["index_date"])
+        rows = join_lookup(rows, facts, "person_id", "left", keys_from=salting, spread_by=["index_date"])
     return rows.withColumn("flags", flags_before("onsets", "index_date", code_set.category_ids))
 
 

@@ -8,7 +8,7 @@ from morbiscope.codesets.rules import ICD9, ICD10
 from morbiscope.errors import require_columns
 from morbiscope.functions.scores import weight_of
 from morbiscope.operators.eligibility import filter_problem_list, groups_on_or_after_birth
-from morbiscope.operators.graphs import shortest_paths
+from morbiscope.operators.graphs import inherited_labels, shortest_paths
 from morbiscope.operators.hits import person_categories
 from morbiscope.operators.matching import guarded_matches
 from morbiscope.operators.skew import join_lookup, measured
@@ -50,11 +50,8 @@ def category_members(concepts: DataFrame, concept_links: DataFrame, code_set: Co
         F.col("vocabulary_id").alias("vocabulary"),
     )
     mapped = guarded_matches(icd_codes, code_set).join(valid_links(concept_links, "Maps to"), "source")
-    targets = mapped.select(F.col("target").alias("concept_id"), "category_id").distinct()
-    as_ancestors = targets.withColumnRenamed("concept_id", "ancestor_id")
-    descendants = join_lookup(ancestors(concept_links), as_ancestors, "ancestor_id")
-    members = targets.unionByName(descendants.select("concept_id", "category_id"))
-    return members.groupBy("concept_id").agg(F.collect_set("category_id").alias("category_ids"))
+    targets = mapped.selectExpr("target AS node", "category_id AS label")
+    return inherited_labels(valid_links(concept_links, "Is a"), targets).toDF("concept_id", "category_ids")
 
 
 def mapped_categories(diagnoses: DataFrame, persons: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Graph closures over an edge table with columns `source` and `target`.
 
-All take a number of passes that grows with the logarithm of the longest path. Each pass is written to shared
+Long chains take a number of passes that grows with the logarithm of their length. Each pass is written to shared
 storage, so losing an executor costs at most that pass.
 """
 
@@ -31,6 +31,28 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         return materialize(paths)
 
 
+def inherited_labels(edges: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each `node` that has or reaches a `label` of `labelled`, with all such `labels`. Cycles are allowed.
+
+    Labels flow against the edges until none moves, so no pass holds more than a row per edge and label. Every node
+    also takes those of a `jump` target, whose distance along the smallest targets doubles with each pass.
+    """
+    with scratch_folder(edges.sparkSession, "labels") as scratch:
+        links = materialize(edges.where("source != target").selectExpr("source AS node", "target").distinct(), scratch)
+        own = labelled.groupBy("node").agg(F.collect_set("label").alias("labels"))
+        state = materialize(own.join(links.groupBy("node").agg(F.min("target").alias("jump")), "node", "full"), scratch)
+        while True:
+            asking = links.withColumn("jumps", F.lit(False)).union(state.select("node", "jump", F.lit(True)).dropna())
+            answers = state.selectExpr("node AS target", "labels", "jump")
+            told = join_lookup(asking, answers, "target", spread_by=["node"])
+            heard = told.selectExpr("node", "labels", "IF(jumps, jump, NULL) AS jump", "0 AS had")
+            single = heard.union(state.selectExpr("node", "labels", "NULL", "zeroifnull(array_size(labels))"))
+            totals = F.collect_set("label").alias("labels"), F.max("jump").alias("jump"), F.max("had").alias("had")
+            merged = single.withColumn("label", F.explode_outer("labels")).groupBy("node").agg(*totals)
+            if (state := materialize(merged, scratch)).where("size(labels) > had").isEmpty():
+                return materialize(state.where("size(labels) > 0").select("node", "labels"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with its component's `smallest_node` and `node_count`.
 

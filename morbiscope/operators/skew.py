@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -69,13 +70,23 @@ def _sample_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 class Salting:
-    """Cuts the hot keys of `profile` into pieces, told apart by a column `_salt`. Other keys are one piece."""
+    """Cuts the hot keys of `profile` into pieces, told apart by a column `_salt`. Other keys are one piece.
+
+    The keys are looked for once, when they are first needed.
+    """
 
     def __init__(self, profile: DataFrame, key: str):
-        self.hot = hot_keys(profile, key)
+        self.profile, self.key = profile, key
         self.columns = [key, "_salt"]
-        is_hot = F.col(key).isNull() | F.col(key).isin([value for value in self.hot if value is not None])
-        self._pieces = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(profile.sparkSession)).otherwise(1)
+
+    @cached_property
+    def hot(self) -> list:
+        return hot_keys(self.profile, self.key)
+
+    @cached_property
+    def _pieces(self) -> Column:
+        is_hot = F.isnull(self.key) | F.col(self.key).isin([value for value in self.hot if value is not None])
+        return F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(self.profile.sparkSession)).otherwise(1)
 
     def scatter(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """Put each row into one piece of its key, chosen by its input partition and the `spread_by` columns.
@@ -99,18 +110,18 @@ def join_lookup(
     key: str,
     how: str = "inner",
     *,
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | Salting | None = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, where a key may be very frequent, to a `lookup` with few rows per key.
 
     A lookup within the broadcast threshold is broadcast; beyond it, hot keys are salted. `how` is inner, left,
     left_semi or left_anti. Hot keys are looked for in `keys_from` if given: a table with the keys of `rows` that
-    is cheaper to read, or static where they stream.
+    is cheaper to read, or static where they stream. Joins that are given one `Salting` share the search.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    salting = Salting(rows if keys_from is None else keys_from, key)
+    salting = keys_from if isinstance(keys_from, Salting) else Salting(rows if keys_from is None else keys_from, key)
     if not salting.hot:
         return rows.join(lookup, key, how)
     return salting.scatter(rows, spread_by).join(salting.replicate(lookup), salting.columns, how).drop("_salt")

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import MAIN_RULES, Rules
@@ -85,11 +85,12 @@ def score_with_codes(
     """
     diagnoses, persons, code_set = Tables(spark, data_dir).scoring_inputs
     matched = matched_codes(filter_date_window(diagnoses, since, until), persons, code_set)
-    listed = materialize(scoring.collect_person_codes(matched, code_set, code_set.weights(weight_column)))
-    is_scored = F.size("codes") > 0
-    counts = listed.agg(F.zeroifnull(F.sum("matched_count")), F.count_if(is_scored)).first()
-    log.info("%d distinct (person, prefix, vocabulary) matched; %d persons scored", *counts)
-    scores = listed.where(is_scored).drop("matched_count")
+    listed = scoring.collect_person_codes(matched, code_set, code_set.weights(weight_column))
+    is_scored, counts = F.size("codes") > 0, Observation()
+    counted = listed.observe(counts, F.sum("matched_count").alias("matched"), F.count_if(is_scored).alias("scored"))
+    scores = materialize(counted.where(is_scored).drop("matched_count"))
+    totals = [counts.get.get(name) or 0 for name in ("matched", "scored")]
+    log.info("%d distinct (person, prefix, vocabulary) matched; %d persons scored", *totals)
     if export_dir:
         write_csv(scores, f"{export_dir}/score_codes_csv", order_by="person_id")
     return scores
