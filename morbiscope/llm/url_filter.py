@@ -120,7 +120,9 @@ def _resolve_all(bases: pa.Array, links: pa.Array) -> pa.Array:
 
 def _alias_edges(located: DataFrame, redirects: DataFrame | None) -> DataFrame:
     links = located.select("url", F.explode("links").alias("link"))
-    moves = links.select("url", F.arrow_udf(_resolve_all, "string")("url", "link").alias("target_url"))
+    # Spark would otherwise resolve every link a second time for the filter that follows.
+    resolve = F.arrow_udf(_resolve_all, "string").asNondeterministic()
+    moves = links.select("url", resolve("url", "link").alias("target_url"))
     if redirects is not None:
         require_columns(redirects, "redirects", moves.columns)
         moves = moves.union(redirects.select(moves.columns))
