@@ -5,9 +5,11 @@ The components are those that comparing all pairs of every bucket would give, bu
 1. Documents with equal sets are linked to the first of them, which stands for them all.
 2. Each bucket picks its most central member as leader, and the buckets of one leader form a group.
 3. Every member is compared with its leader. That settles a group of near copies of any size in linear time.
-4. Members left outside their leader's component are compared with the rest of the group. Before that, documents
-   that share too few shingles with other components to gain any link are set aside, which empties the buckets that
-   only boilerplate holds together.
+4. Members left outside their leader's component are compared with the rest of the group. Before that, members whose
+   private shingles alone rule out any link are set aside, which empties groups that only boilerplate holds together.
+
+Step 3 keeps each member's symmetric difference from the leader, which is small for a near copy. Two members' sets
+differ exactly where their differences do, so step 4 is exact without moving a text or a set again.
 
 Comparisons run in tiles of bounded size, which return only the links that join components. Work grows faster than a
 group only where many of its members are all just short of the limit.
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morbiscope.errors import require_columns
-from morbiscope.llm.batches import Ragged, whole_text, with_computed_columns
+from morbiscope.llm.batches import Ragged, row_sizes, running_offsets, whole_text, with_computed_columns
 from morbiscope.llm.components import connected_components
 from morbiscope.llm.groups import with_group_totals
 from morbiscope.llm.shingles import MinHash
@@ -28,8 +30,10 @@ from morbiscope.operators.skew import join_lookup
 from morbiscope.sources.workspace import materialize, scratch_folder
 
 TILE_SHINGLES = 1 << 19
-# What a document adds to a tile besides its shingles, counted in shingles.
-ROW_OVERHEAD = 128
+# What a document adds to a tile besides its shingles. It keeps a tile to a few hundred documents a side.
+ROW_OVERHEAD = 2_048
+LINK = ("source", "target")
+COMPARED = "leader bigint, doc_id bigint, n_shingles bigint, signature binary, is_linked boolean, changes array<bigint>"
 
 
 def find_near_duplicates(
@@ -42,19 +46,19 @@ def find_near_duplicates(
     `tile_shingles` is the expected size of each side of a tile, and does not affect the result.
     """
     require_columns(documents, "documents", ["doc_id", "text"])
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").dropna(subset="doc_id")
+    identified = documents.dropna(subset="doc_id")
+    texts = identified.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
     with scratch_folder(documents.sparkSession, "near-duplicates") as scratch:
         sketches = materialize(_sketch(texts, minhash).dropDuplicates(["doc_id"]), scratch)
         worded = sketches.where("n_shingles > 0")
         copies = materialize(_link_equal_sets(worded), scratch)
         seats = _form_groups(worded, copies, minhash, scratch)
-        candidates = texts.dropDuplicates(["doc_id"]).join(seats, "doc_id", "left_semi")
-        sets = materialize(_full_sets(candidates, minhash), scratch)
+        signed = texts.dropDuplicates(["doc_id"]).join(sketches.select("doc_id", "signature"), "doc_id")
+        compared = materialize(_compare_with_leaders(seats, signed, minhash, tile_shingles), scratch)
 
-        led = seats.withColumns({"component_id": F.col("doc_id"), "probes": F.col("doc_id") == F.col("leader")})
-        settled = connected_components(_link_in_tiles(led, sets, minhash, tile_shingles), scratch)
-        open_seats = _open_seats(seats, settled, sets, minhash, scratch)
-        links = copies.union(settled).union(_link_in_tiles(open_seats, sets, minhash, tile_shingles))
+        settled = connected_components(compared.where("is_linked").select("doc_id", "leader").toDF(*LINK), scratch)
+        open_seats = _open_seats(compared, settled, minhash, scratch)
+        links = copies.union(settled).union(_link_the_rest(open_seats, minhash, tile_shingles))
 
         labelled = _with_component(sketches.select("doc_id", "n_shingles"), connected_components(links, scratch))
         return materialize(labelled).withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -68,31 +72,25 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
 
 def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    def compute(batch: pa.Array) -> list[pa.Array]:
-        sets = minhash.sets(batch)
-        digests = pa.array([xxhash.xxh3_128_digest(sets[row].tobytes()) for row in range(len(sets))])
-        buckets = minhash.buckets(minhash.signatures(sets)).view(np.int64)
-        return [pa.array(sets.lengths), digests, pa.array(list(buckets))]
-
-    columns = {"n_shingles": "bigint", "digest": "binary", "buckets": "array<bigint>"}
-    return with_computed_columns(texts, whole_text(), compute, columns).drop("text")
-
-
-def _full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each text's `shingles` and `signature`. One byte of each minimum is enough to count equal ones."""
+    """Each text's set size, digest, buckets and `signature`. One byte of each minimum is enough to count equal ones."""
 
     def compute(batch: pa.Array) -> list[pa.Array]:
         sets = minhash.sets(batch)
-        signatures = pa.array([row.tobytes() for row in minhash.signatures(sets).astype(np.uint8)])
-        return [Ragged(sets.values.view(np.int64), sets.offsets).to_lists(), signatures]
+        minima = minhash.signatures(sets)
+        return [
+            pa.array(sets.lengths),
+            pa.array([xxhash.xxh3_128_digest(sets[row].tobytes()) for row in range(len(sets))]),
+            pa.array(list(minhash.buckets(minima).view(np.int64))),
+            pa.array([row.tobytes() for row in minima.astype(np.uint8)]),
+        ]
 
-    columns = {"shingles": "array<bigint>", "signature": "binary"}
-    return with_computed_columns(texts, whole_text(), compute, columns).drop("text")
+    columns = {"n_shingles": "bigint", "digest": "binary", "buckets": "array<bigint>", "signature": "binary"}
+    return with_computed_columns(texts, F.col("text"), compute, columns).drop("text")
 
 
 def _link_equal_sets(sketches: DataFrame) -> DataFrame:
     firsts = with_group_totals(sketches.select("digest", "doc_id"), "digest", "doc_id", target=(F.min, "doc_id"))
-    return firsts.where("doc_id != target").select(F.col("doc_id").alias("source"), "target")
+    return firsts.where("doc_id != target").select("doc_id", "target").toDF(*LINK)
 
 
 def _form_groups(sketches: DataFrame, copies: DataFrame, minhash: MinHash, scratch: str) -> DataFrame:
@@ -120,67 +118,97 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _open_seats(seats: DataFrame, settled: DataFrame, sets: DataFrame, minhash: MinHash, scratch: str) -> DataFrame:
-    """The seats that may still join two components. Those outside their leader's component are the `probes`."""
-    leaders_own = F.when(F.col("doc_id") == F.col("leader"), F.col("component_id"))
-    totals = {"lowest": (F.min, "component_id"), "highest": (F.max, "component_id"), "led": (F.max, leaders_own)}
-    labelled = with_group_totals(_with_component(seats, settled), "leader", "doc_id", **totals)
-    probes = F.col("component_id") != F.col("led")
-    divided = materialize(labelled.where("lowest != highest").withColumn("probes", probes).drop(*totals), scratch)
+def _own_place(count: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), count)
+
 
-    holders = sets.join(divided.select("doc_id", "component_id").distinct(), "doc_id")
-    held = holders.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
-    spread = with_group_totals(held, "shingle", "doc_id", lowest=totals["lowest"], highest=totals["highest"])
-    crossing = spread.where("lowest != highest").groupBy("doc_id").agg(F.count("*").alias("crossing"))
-    may_link = 100 * F.col("crossing") >= minhash.percent * F.col("n_shingles")
-    return materialize(divided.join(crossing, "doc_id").where(may_link).drop("crossing"), scratch)
+def _compare_with_leaders(seats: DataFrame, signed: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
+    """For every seat but the leader's: whether it `is_linked` to the leader, and the `changes` between their sets."""
+    sized = with_group_totals(seats, "leader", "doc_id", volume=(F.sum, F.col("n_shingles") + ROW_OVERHEAD))
+    count, leads = F.ceil(F.col("volume") / tile_shingles), F.col("doc_id") == F.col("leader")
+    tiles = F.when(leads, F.sequence(F.lit(0), count - 1)).otherwise(F.array(_own_place(count)))
+    dealt = sized.join(signed, "doc_id").select("leader", "doc_id", "text", "signature", F.explode(tiles).alias("tile"))
 
+    def compare(table: pa.Table) -> pa.Table:
+        tile = table.combine_chunks().to_batches()[0]
+        sets, signatures = minhash.sets(tile["text"]), _signatures(tile)
+        is_member = tile["doc_id"].to_numpy() != tile["leader"].to_numpy()
+        leader = is_member.argmin()
+        changes = pa.array([np.setxor1d(sets[row], sets[leader], True).view(np.int64) for row in range(len(sets))])
+        is_linked = minhash.look_alike(signatures, signatures[leader])
+        is_linked &= minhash.slack(sets.lengths + sets.lengths[leader], row_sizes(changes)) >= 0
+        columns = {"n_shingles": sets.lengths, "is_linked": is_linked, "changes": changes}
+        return pa.table({name: tile[name] for name in ("leader", "doc_id", "signature")} | columns).filter(is_member)
 
-def _link_in_tiles(seats: DataFrame, sets: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
+    return dealt.groupBy("leader", "tile").applyInArrow(compare, COMPARED)
+
+
+def _open_seats(compared: DataFrame, settled: DataFrame, minhash: MinHash, scratch: str) -> DataFrame:
+    """The seats that may still join two components. Those outside their leader's component are the `probes`.
+
+    A change that only one member of a group has is `private`, and counts against each of that member's links.
+    """
+    leaders = _with_component(compared.selectExpr("leader AS doc_id").distinct(), settled).toDF("leader", "led")
+    labelled = _with_component(compared.select("leader", "doc_id"), settled)
+    led = join_lookup(labelled, leaders, "leader", keys_from=compared, spread_by=["doc_id"])
+    marked = led.withColumn("probes", F.col("component_id") != F.col("led"))
+    counted = with_group_totals(marked, "leader", "doc_id", divided=(F.max, "probes"), members=(F.sum, F.lit(1)))
+    unsettled = counted.where("divided AND members > 1").select("leader", "doc_id", "component_id", "probes")
+    divided = materialize(compared.join(unsettled, ["leader", "doc_id"]), scratch)
+
+    changes = divided.select("leader", "doc_id", F.explode("changes").alias("change"))
+    holders = changes.groupBy("leader", "change").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+    private = holders.where("holders = 1").groupBy("leader", "doc_id").agg(F.count("*").alias("private"))
+    slack = minhash.slack(F.col("n_shingles"), F.zeroifnull("private")).alias("slack")
+    slacks = divided.join(private, ["leader", "doc_id"], "left").select("leader", "doc_id", slack)
+    hopeful = with_group_totals(slacks, "leader", "doc_id", most=(F.max, "slack")).where("slack + most >= 0")
+    return materialize(divided.join(hopeful, ["leader", "doc_id"], "left_semi"), scratch)
+
+
+def _link_the_rest(seats: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
     """Compare the `probes` of each group with all its members, and return links between their components.
 
     A group is a grid of tiles. A probe goes to one row of it, and every member to one column.
     """
-    volume = F.col("n_shingles") + ROW_OVERHEAD
+    volume = F.size("changes") + ROW_OVERHEAD
     volumes = {"probe_volume": (F.sum, F.when(F.col("probes"), volume)), "volume": (F.sum, volume)}
     sized = with_group_totals(seats, "leader", "doc_id", **volumes).dropna(subset="probe_volume")
     rows, columns = F.ceil(F.col("probe_volume") / tile_shingles), F.ceil(F.col("volume") / tile_shingles)
 
-    def own(count: Column) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), count)
-
     def place(row: Column, column: Column, as_probe: bool) -> Column:
         return F.struct((row * columns + column).alias("tile"), F.lit(as_probe).alias("as_probe"))
 
-    along_row = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: place(own(rows), column, True))
-    down_column = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: place(row, own(columns), False))
+    along_row = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: place(_own_place(rows), column, True))
+    down_column = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: place(row, _own_place(columns), False))
     places = F.when(F.col("probes"), F.concat(along_row, down_column)).otherwise(down_column)
-    dealt = sized.join(sets, "doc_id").select("leader", "component_id", "shingles", "signature", F.inline(places))
-    least_equal, percent = minhash.least_equal_minima, minhash.percent
+    dealt = sized.select("leader", "component_id", "n_shingles", "signature", "changes", F.inline(places))
 
     def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile.combine_chunks().to_batches()[0], least_equal, percent)
+        return _link_tile(tile.combine_chunks().to_batches()[0], minhash)
 
     return dealt.groupBy("leader", "tile").applyInArrow(link, "source bigint, target bigint")
 
 
-def _link_tile(tile: pa.RecordBatch, least_equal: int, percent: int) -> pa.Table:
-    """Check signatures, confirm on the full sets, and skip pairs that are connected already."""
+def _signatures(tile: pa.RecordBatch) -> np.ndarray:
+    return Ragged.from_texts(tile["signature"]).values.reshape(len(tile), -1)
+
+
+def _link_tile(tile: pa.RecordBatch, minhash: MinHash) -> pa.Table:
+    """Check signatures, confirm on the sets, and skip pairs that are connected already."""
     components, as_probe = tile["component_id"].to_numpy().copy(), tile["as_probe"].to_numpy(zero_copy_only=False)
-    signatures = Ragged.from_texts(tile["signature"]).values.reshape(len(tile), -1)
-    hashed = Ragged.from_lists(tile["shingles"])
+    signatures, sizes, hashed = _signatures(tile), tile["n_shingles"].to_numpy(), Ragged.from_lists(tile["changes"])
     distinct, numbers = np.unique(hashed.values, return_inverse=True)
-    sets, in_probe = Ragged(numbers, hashed.offsets), np.zeros(len(distinct), bool)
+    changes, in_probe = Ragged(numbers, hashed.offsets), np.zeros(len(distinct), bool)
     links = []
     for probe in np.flatnonzero(as_probe):
         others = np.flatnonzero(~as_probe & (components != components[probe]))
-        others = others[np.count_nonzero(signatures[others] == signatures[probe], axis=1) >= least_equal]
-        theirs = sets.take(others)
-        in_probe[sets[probe]] = True
-        common = np.add.reduceat(in_probe[theirs.values], theirs.offsets[:-1], dtype=np.int64)
-        in_probe[sets[probe]] = False
-        linked = others[100 * common >= percent * (len(sets[probe]) + theirs.lengths - common)]
-        joined = np.unique(components[linked])
+        others = others[minhash.look_alike(signatures[others], signatures[probe])]
+        theirs = changes.take(others)
+        in_probe[changes[probe]] = True
+        common = np.diff(running_offsets(in_probe[theirs.values])[theirs.offsets])
+        in_probe[changes[probe]] = False
+        differing = len(changes[probe]) + theirs.lengths - 2 * common
+        joined = np.unique(components[others[minhash.slack(sizes[probe] + sizes[others], differing) >= 0]])
         links += [(components[probe], component) for component in joined]
         components[np.isin(components, joined)] = components[probe]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["source", "target"])
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=LINK)

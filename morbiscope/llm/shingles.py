@@ -1,8 +1,9 @@
 """Word shingles and their MinHash signatures, for one batch of texts."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,10 @@ from morbiscope.llm.batches import Ragged, index_ranges, mix64, slices, split_wo
 # Hashing this many shingles at a time keeps them in the processor's cache for all hash functions.
 CACHED_SHINGLES = 1 << 15
 
+Count = TypeVar("Count")
 
-@dataclass(frozen=True)
+
+@dataclass
 class MinHash:
     """What makes two texts near duplicates, and the signature by which they are looked for.
 
@@ -29,18 +32,23 @@ class MinHash:
     bands: int = 40
     band_size: int = 4
     miss_rate: float = 5e-6
+    least_equal_bands: int = field(init=False)
+    least_equal_minima: int = field(init=False)
 
     def __post_init__(self):
         if min(self.shingle_words, self.bands, self.band_size) < 1 or not 0 < self.percent <= 100:
             raise InputError("shingle_words, bands and band_size must be positive, and percent from 1 to 100")
+        limit = self.percent / 100
+        self.least_equal_bands = max(1, _lower_quantile(self.bands, limit**self.band_size, self.miss_rate))
+        self.least_equal_minima = _lower_quantile(self.bands * self.band_size, limit, self.miss_rate)
 
-    @property
-    def least_equal_bands(self) -> int:
-        return max(1, _lower_quantile(self.bands, (self.percent / 100) ** self.band_size, self.miss_rate))
+    def slack(self, total_size: Count, differing: Count) -> Count:
+        """Not negative if two sets reach the limit, given their sizes' sum and their symmetric difference's size."""
+        return (100 - self.percent) * total_size - (100 + self.percent) * differing
 
-    @property
-    def least_equal_minima(self) -> int:
-        return _lower_quantile(self.bands * self.band_size, self.percent / 100, self.miss_rate)
+    def look_alike(self, signatures: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether each signature agrees with `other` often enough for the sets to be worth comparing."""
+        return np.count_nonzero(signatures == other, axis=1) >= self.least_equal_minima
 
     def sets(self, texts: pa.Array) -> Ragged:
         """The distinct 64-bit hashes of each text's shingles, ascending.

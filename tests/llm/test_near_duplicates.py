@@ -73,7 +73,7 @@ def test_groups_around_the_limit_lose_no_link(spark, without_broadcasts):
     rng.shuffle(texts)
     expected = brute_force(texts)
     assert 100 < sum(kept for *_, kept in expected) < 330
-    assert_same_rows(find_near_duplicates(documents(spark, texts), tile_shingles=8_000), expected)
+    assert_same_rows(find_near_duplicates(documents(spark, texts), tile_shingles=60_000), expected)
 
 
 def test_odd_texts_and_the_exact_limit(spark):
