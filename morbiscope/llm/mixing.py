@@ -166,4 +166,6 @@ def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int
                 columns = [numbers, blocks, np.full(len(blocks), shard, np.int32), np.arange(len(blocks))]
                 yield pa.record_batch(columns, ["number", "block", "shard", "position"])
 
-    return spark.range(shards).mapInArrow(deal, "number bigint, block bigint, shard int, position bigint")
+    blocks = spark.range(shards).mapInArrow(deal, "number bigint, block bigint, shard int, position bigint")
+    # Spark would size this table by its few shards and broadcast it, though it grows with the mix.
+    return blocks.hint("merge")

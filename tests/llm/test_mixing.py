@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ from morbiscope import InputError
 from morbiscope.llm import queries
 from morbiscope.llm.mixing import plan_mix, share_out
 from morbiscope.llm.splitting_tree import shard_blocks
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import by_id, documents, plan_of, prose
 from tests.support import assert_same_rows
 
 
@@ -68,6 +69,11 @@ def test_odd_rows(spark):
     assert_same_rows(mix.apply(table), table.where("source = 'b'").distinct())
 
 
+def test_the_table_of_blocks_is_never_broadcast(spark):
+    draws = plan_mix(documents(spark, ["a b"]), queries.repeating_weights).draws
+    assert re.search(r"SortMergeJoin \[number#\d+L, block#", plan_of(draws))
+
+
 def test_empty_table(spark):
     mix = plan_mix(documents(spark, []), queries.repeating_weights)
     assert mix.report().collect() == mix.apply(documents(spark, [])).collect() == []
