@@ -45,3 +45,13 @@ def test_chains_end_at_a_root_or_at_the_smallest_node_of_a_cycle(spark, passes):
     expected = sorted((node, end) for path, end in zip(paths, ends, strict=True) for node in path[:-1])
     assert rows_of(graphs.chain_ends(edge_table(spark, pointers))) == expected
     assert len(passes) <= 10
+
+
+def test_labels_flow_down_a_long_chain_through_forks_and_a_cycle(spark, passes):
+    edges = [(node + 1, node) for node in range(100)] + [(200, 50), (200, 300), (300, 301), (301, 300), (400, 401)]
+    labelled = tuples_frame(spark, [(0, 1), (0, 1), (60, 2), (301, 3), (500, 4)], node="bigint", label="bigint")
+    inherited = graphs.inherited_labels(edge_table(spark, edges), labelled)
+    found = {node: sorted(labels) for node, labels in inherited.collect()}
+    chain = {node: [1] if node < 60 else [1, 2] for node in range(101)}
+    assert found == chain | {200: [1, 3], 300: [3], 301: [3], 500: [4]}
+    assert len(passes) <= 12
