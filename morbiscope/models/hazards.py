@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from morbiscope.codesets import CodeSet
 from morbiscope.models.features import RIDGE_PENALTY, ratio_table
 from morbiscope.models.newton import Loss, count_patterns, linear_predictor, minimise, outer_products
-from morbiscope.operators.skew import join_lookup
 from morbiscope.sources.workspace import materialize, scratch_folder
 
 
@@ -51,8 +50,9 @@ class _PartialLikelihood:
             return Loss(value)
 
         hazard = np.bincount(np.searchsorted(days, self.death_days), self.deaths / total_risk, len(days))
+        # The calendar bounds this table, which has a row for each day that occurs.
         by_day = pa.table({"day_number": days, "cumulative_hazard": np.cumsum(hazard)})
-        exposed = join_lookup(self.patterns, self.patterns.sparkSession.createDataFrame(by_day), "day_number")
+        exposed = self.patterns.join(F.broadcast(self.patterns.sparkSession.createDataFrame(by_day)), "day_number")
         [moments] = outer_products(exposed, self.slots, risk * F.col("cumulative_hazard"))
         gradient = self.deaths @ mean_features - self.features_of_dead
         hessian = moments[1:, 1:] - (mean_features.T * self.deaths) @ mean_features

@@ -13,6 +13,8 @@ from morbiscope.sources.workspace import materialize
 
 # Keys beyond the hottest thousand each hold under 0.1% of the rows; they join unsalted.
 MAX_HOT_KEYS = 1_000
+# The more partitions, the smaller the share that makes a key hot, and the larger the sample that shows it.
+PROFILE_BYTES_PER_PARTITION = 1 << 12
 PROFILE_BYTES = 1 << 20
 PROFILE_FILES = 2_000
 SALTS_PER_PARTITION = 4
@@ -48,25 +50,33 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     never which. A table well under the broadcast threshold cannot overload a task and is not examined, and a
     stream cannot be.
     """
+    return _hot_keys_and_groups(rows, key)[0]
+
+
+def _hot_keys_and_groups(rows: DataFrame, key: str, *together: str) -> tuple[list, bool]:
+    """`hot_keys`, and from the same sample whether some rows that also agree in `together` are as many."""
     spark = rows.sparkSession
     if rows.isStreaming or 4 * estimated_bytes(rows) <= broadcast_threshold(spark):
-        return []
-    counts = _sample_keys(rows, key).rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("size"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(MAX_HOT_KEYS + 1)
+        return [], False
+    grouped = _sample_keys(rows, key, *together).rollup(key, *together)
+    counts = grouped.agg(F.bit_count(F.grouping_id()).alias("level"), F.count("*").alias("size"))
+    largest = counts.orderBy(F.desc("size"), F.desc("level")).take(MAX_HOT_KEYS * (1 + len(together)) + 1)
     partitions = shuffle_partitions(spark)
-    return [row[key] for row in largest[1:] if 2 * partitions * row["size"] >= largest[0]["size"]]
+    hot = [row for row in largest[1:] if 2 * partitions * row["size"] >= largest[0]["size"]]
+    return [row[key] for row in hot if row["level"] == len(together)], any(row["level"] == 0 for row in hot)
 
 
-def _sample_keys(rows: DataFrame, key: str) -> DataFrame:
-    """About `PROFILE_BYTES` of keys. From a table of very many files, only about `PROFILE_FILES` are opened."""
-    size = estimated_bytes(rows.select(key))
+def _sample_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """Up to about `PROFILE_BYTES` of keys. From a table of very many files, only about `PROFILE_FILES` are opened."""
+    wanted = min(PROFILE_BYTES, PROFILE_BYTES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    size = estimated_bytes(rows.select(*keys))
     one_in = len(rows._jdf.inputFiles()) // PROFILE_FILES
     if one_in > 1:
         # Rows that went through an aggregate or a union no longer know their file, and are sampled whole.
         with suppress(AnalysisException):
             file = rows.metadataColumn("_metadata")["file_path"]
             rows, size = rows.where(F.pmod(F.xxhash64(file), one_in) == 0), size // one_in
-    return rows.select(key).sample(min(1.0, PROFILE_BYTES / max(size, 1)), seed=0)
+    return rows.select(*keys).sample(min(1.0, wanted / max(size, 1)), seed=0)
 
 
 class Salting:
@@ -135,11 +145,12 @@ def join_for_grouping(
     Hot keys are salted by `together`, so the join's shuffle serves the grouping too. That cannot spread rows which
     agree in `together` as well; if such a set is itself hot, it is scattered and the grouping shuffles again.
     """
-    profile = rows if keys_from is None else keys_from
-    if fits_broadcast(lookup) or hot_keys(profile.withColumn("_group", F.xxhash64(key, *together)), "_group"):
-        scattered = join_lookup(rows, lookup, key, "left", keys_from=profile, spread_by=together)
+    salting, groups_are_hot = Salting(rows if keys_from is None else keys_from, key), False
+    if not (is_small := fits_broadcast(lookup)):
+        salting.hot, groups_are_hot = _hot_keys_and_groups(salting.profile, key, *together)
+    if is_small or groups_are_hot:
+        scattered = join_lookup(rows, lookup, key, "left", keys_from=salting, spread_by=together)
         return scattered.withColumn("_salt", F.lit(0))
-    salting = Salting(profile, key)
     return salting.scatter_by(rows, together).join(salting.replicate(lookup), salting.columns, "left")
 
 
