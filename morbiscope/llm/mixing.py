@@ -127,8 +127,8 @@ def _content() -> Column:
 
 
 def _identity() -> Column:
-    """A struct, because structs with equal nulls are equal."""
-    return F.struct("doc_id", "content").alias("identity")
+    """One join key that is never null, so that merging repeated rows and joining them share a shuffle."""
+    return F.concat_ws(":", "doc_id", "content").alias("identity")
 
 
 def _source_totals(measured: DataFrame) -> pa.Table:

@@ -74,6 +74,12 @@ def test_the_table_of_blocks_is_never_broadcast(spark):
     assert re.search(r"SortMergeJoin \[number#\d+L, block#", plan_of(draws))
 
 
+def test_texts_are_shuffled_once_to_meet_their_draws(spark, without_broadcasts):
+    table = documents(spark, ["a b"])
+    plan = plan_of(plan_mix(table, queries.repeating_weights).apply(table))
+    assert len(re.findall(r"hashpartitioning\((?:cast\()?identity", plan)) == 2
+
+
 def test_empty_table(spark):
     mix = plan_mix(documents(spark, []), queries.repeating_weights)
     assert mix.report().collect() == mix.apply(documents(spark, [])).collect() == []
