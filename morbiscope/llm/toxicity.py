@@ -151,14 +151,14 @@ def _fit_lexicons(forms: DataFrame, max_terms: int) -> list[Lexicon]:
     shares = totals / totals.sum()
     table = _significant_terms(forms, float(shares[0])).orderBy(F.desc("toxic"), "term").limit(max_terms).toArrow()
     terms, counts = table["term"].to_pylist(), np.column_stack([table["toxic"], table["clean"]])
-    own = _own_sightings(terms, counts)
+    own, is_fragment = _own_sightings(terms, counts), _fragments(terms, counts[:, 0])
     background = min(float(_log_odds(totals - own.sum(axis=0), shares)), -SCORE_UNIT)
     # Where longer terms explain a stem, its other words start from one sighting divided as the whole stem's are.
     inherited = (own < counts).any(axis=1, keepdims=True) * counts / counts.sum(axis=1, keepdims=True)
 
     def lexicon(variant: str) -> Lexicon:
         log_odds = _log_odds(np.maximum(own - LEFT_OUT[variant], 0) + inherited, shares)
-        is_listed = table[variant].to_numpy() & (log_odds >= LEAST_LOG_ODDS)
+        is_listed = table[variant].to_numpy() & (log_odds >= LEAST_LOG_ODDS) & ~is_fragment
         return Lexicon(pa.array(terms, pa.string()).filter(is_listed), log_odds[is_listed], background)
 
     return [lexicon(variant) for variant in LEFT_OUT]
@@ -181,17 +181,35 @@ def _significant_terms(forms: DataFrame, share: float) -> DataFrame:
     return terms.withColumns(tests).where(F.greatest(*tests))
 
 
-def _own_sightings(terms: list[str], counts: np.ndarray) -> np.ndarray:
-    """Each term's counts less those of the longer terms under it, so that "wor-" gains nothing from "worthless"."""
-    rows, own = {term: row for row, term in enumerate(terms)}, counts.copy()
+def _nested_terms(terms: list[str]) -> Iterator[tuple[int, int]]:
+    """The row of each term that falls under another, with the row of the longest such stem."""
+    rows = {term: row for row, term in enumerate(terms)}
     for row, term in enumerate(terms):
         stems = (term[:length] + STEM_MARK for length in reversed(STEM_LENGTHS))
         parent = next((rows[stem] for stem in stems if stem in rows and stem != term), None)
         if parent is not None:
-            own[parent] -= counts[row]
+            yield row, parent
+
+
+def _own_sightings(terms: list[str], counts: np.ndarray) -> np.ndarray:
+    """Each term's counts less those of the longer terms under it."""
+    own = counts.copy()
+    for row, parent in _nested_terms(terms):
+        own[parent] -= counts[row]
     return own
 
 
+def _fragments(terms: list[str], toxic: np.ndarray) -> np.ndarray:
+    """Which stems owe most of their `toxic` sightings to one longer stem.
+
+    "wor-" is significant only because "worthless" is, and listing it would count against "work".
+    """
+    is_fragment = np.zeros(len(terms), bool)
+    for row, parent in _nested_terms(terms):
+        is_fragment[parent] |= terms[row].endswith(STEM_MARK) and 2 * toxic[row] > toxic[parent]
+    return is_fragment
+
+
 def _log_odds(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The posterior log-odds for (toxic, clean) counts."""
     return np.log(counts / shares + PRIOR_COUNT) @ [1, -1]

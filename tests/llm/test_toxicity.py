@@ -71,6 +71,12 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert toxicity.score(documents(spark, ["harmless harmless"]), model).first().score == 0
 
 
+def test_an_unseen_word_counts_if_it_extends_an_insult_but_not_if_it_only_begins_alike(spark, model):
+    found = by_id(toxicity.score(documents(spark, ["gruel grubby snack zogs", "grubwits"]), model, significance=1))
+    assert (found[0].score, found[0].passages) == (0, [])
+    assert [(passage.start, passage.end) for passage in found[1].passages] == [(0, 8)]
+
+
 def test_odd_rows(spark, model):
     table = documents(spark, [*ODD_TEXTS, *[(None, "zoggish grubwit")] * 2]).withColumn("score", F.lit("old"))
     result = toxicity.score(table.withColumn("passages", F.lit(0)), model)
