@@ -50,6 +50,8 @@ DOCUMENT = pa.schema(
     }
 )
 PART_BYTES = 128 << 20
+# The size that Spark gives a source which it cannot measure.
+UNKNOWN_BYTES = 2**63 - 1
 SEGMENT_TEXT_BYTES = 6 << 20
 CACHED_WORDS = 2_000_000
 # Parquet weighs a row group only every hundred rows unless told otherwise, and these rows take megabytes each.
@@ -69,18 +71,20 @@ def write_tokens(
     word_by_word: bool = False,
     block_tokens: int = rans.BLOCK_TOKENS,
     segment_text_bytes: int = SEGMENT_TEXT_BYTES,
+    part_bytes: int = PART_BYTES,
 ) -> None:
     """Tokenize every whole `text`, append `end_id`, and write a store to the new `folder`. Texts are shuffled once.
 
     Null and empty texts give the end id alone. A null `doc_id` sorts first; rows that share one are all stored, in
-    text order. Other columns are ignored, and an empty table gives an empty store.
+    text order. Other columns are ignored, and an empty table gives an empty store. Each task writes one part, from
+    about `part_bytes` of input.
 
     `word_by_word` sends each distinct word to the tokenizer once per task, which is several times faster. Set it only
     for a tokenizer that drops white space, so that a word's ids do not depend on its neighbours.
     """
     require_columns(documents, "documents", ["doc_id", "text"])
-    if end_id < 0 or block_tokens < 1:
-        raise InputError("end_id must not be negative, and block_tokens must be positive")
+    if end_id < 0 or min(block_tokens, part_bytes) < 1:
+        raise InputError("end_id must not be negative, and block_tokens and part_bytes must be positive")
     spark = documents.sparkSession
     spec = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -95,7 +99,7 @@ def write_tokens(
                 start += len(ids.values)
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange(_part_count(documents), "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = texts.repartitionByRange(_part_count(documents, part_bytes), "doc_id").sortWithinPartitions("doc_id", "text")
     segments = ordered.mapInArrow(encode_part, from_arrow_schema(SEGMENT))
     segments.write.options(**LARGE_ROW_OPTIONS).parquet(f"{folder}/segments")
 
@@ -116,11 +120,17 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return segments.mapInArrow(_decode_segments, from_arrow_schema(DOCUMENT))
 
 
-def _part_count(documents: DataFrame) -> int:
-    """Parts of about `PART_BYTES` of input: at least one for each core, at most one for each shuffle partition."""
+def _part_count(documents: DataFrame, part_bytes: int) -> int:
+    """One part for every `part_bytes` of input and at least one for each core; without a size, the shuffle partitions.
+
+    Spark's estimate multiplies across joins, so it counts only up to the total size of the sources.
+    """
     spark = documents.sparkSession
-    wanted = max(estimated_bytes(documents) // PART_BYTES, spark.sparkContext.defaultParallelism)
-    return min(wanted, shuffle_partitions(spark))
+    sources = documents._jdf.queryExecution().optimizedPlan().collectLeaves()
+    source_bytes = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    if source_bytes >= UNKNOWN_BYTES:
+        return shuffle_partitions(spark)
+    return max(min(source_bytes, estimated_bytes(documents)) // part_bytes, spark.sparkContext.defaultParallelism)
 
 
 def _read_segments(spark: SparkSession, folder: str) -> DataFrame:

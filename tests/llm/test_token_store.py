@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from morbiscope import InputError
 from morbiscope.llm import queries, rans
 from morbiscope.llm.token_store import read_tokens, write_tokens
+from morbiscope.session import shuffle_partitions
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -70,6 +71,18 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark, tmp_path):
     assert stored(table, tmp_path, word_by_word=True) == list(expected_rows(rows))
 
 
+@pytest.mark.parametrize("joined", [False, True])
+def test_parts_follow_the_size_of_the_input_beyond_the_shuffle_partitions(spark, tmp_path, joined):
+    rows, file = [(n, prose(40, n)) for n in range(400)], tmp_path / "texts.parquet"
+    pq.write_table(documents(spark, rows).toArrow(), file)
+    table = spark.read.parquet(str(file))
+    table = table.join(spark.range(400).toDF("doc_id"), "doc_id") if joined else table
+    wanted = 3 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    found = stored(table, tmp_path, word_by_word=True, part_bytes=file.stat().st_size // wanted)
+    assert found == list(expected_rows(rows))
+    assert len(pq.read_table(tmp_path / "store" / "manifest")) == pytest.approx(wanted, rel=0.15)
+
+
 def test_empty_table(spark, tmp_path):
     assert stored(documents(spark, []), tmp_path) == []
 
