@@ -5,30 +5,31 @@ The stream is cut into blocks of equal word count, which fixes the source's exac
 tree deals the blocks to the shards. A document goes whole into the block that holds its middle, so a source misses
 its target by at most half a document.
 
-All of this works on ids and sizes. Only the list of sources is collected, and texts move only once they are placed.
+All of this works on ids and sizes, and texts move only once they are placed. Sources stay in a table too, so there
+may be as many as there are web sites: each run of `SOURCES_PER_TREE` has a tree of its own.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from morbiscope.errors import InputError, require_columns
 from morbiscope.llm.groups import uniform
 from morbiscope.llm.splitting_tree import MAX_BLOCKS, shard_blocks
+from morbiscope.operators.skew import join_lookup, number_rows
+from morbiscope.session import shuffle_partitions
 from morbiscope.sources.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Sources are weighed one by one and their table is broadcast; this is its size check.
-MAX_SOURCES = 1_000_000
-MAX_SHARD_BLOCKS = 1 << 16
+SOURCES_PER_TREE = 1_024
+SHARD_BLOCKS = 1 << 16
 
-Weights = Mapping[str | None, float] | Callable[[list[str | None]], Iterable[float]]
+Weights = Mapping[str | None, float] | Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -75,9 +76,10 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of `percent` of all words, shared among the values of `source` by weight.
 
-    `weights` maps sources to weights, where a missing source weighs 0, or is a function of all sources in code point
-    order with null last. No target passes `max_repeats` times its source's size; the excess goes to the others by
-    weight. There are more than `min_shards` shards, and larger blocks, only where the size of the mix calls for it.
+    `weights` maps sources to weights, where a missing source weighs 0, or is a function of two columns: the source,
+    and its number from 0 in code point order with null last. No target passes `max_repeats` times its source's size;
+    the excess goes to the others by weight. There are more than `min_shards` shards, and larger blocks, only where
+    the size of the mix calls for it.
 
     A null source is a source of its own. Null texts and texts without words have size 0 and are not drawn. Rows equal
     in `doc_id`, `source` and `text` are one document; other columns play no part. The plan follows from the rows and
@@ -86,40 +88,43 @@ def plan_mix(
     require_columns(documents, "documents", ["doc_id", "text", "source"])
     if min(max_repeats, block_words, min_shards) < 1 or min(percent, seed) < 0:
         raise InputError("max_repeats, block_words and min_shards must be positive, percent and seed not negative")
-    spark = documents.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     measured = materialize(documents.select("doc_id", _content(), "source", size.alias("size")).distinct())
 
-    sources = _source_totals(measured)
-    names, words = sources["source"].to_pylist(), sources["source_size"].to_pylist()
-    weighed = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = share_out(Fraction(percent * sum(words), 100), list(weighed), [max_repeats * size for size in words])
-    block_words = max(block_words, math.ceil(sum(targets) / MAX_BLOCKS))
-    quotas = np.array([math.ceil(target / block_words) for target in targets], np.int64)
-    shards = max(min_shards, math.ceil(quotas.sum() / MAX_SHARD_BLOCKS))
-
-    sources = sources.append_column("number", pa.array(range(len(names)), pa.int64()))
-    sources = sources.append_column("target", pa.array(map(float, targets), pa.float64()))
-    table = spark.createDataFrame(sources).withColumnRenamed("source", "name")
-    sizes = measured.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name")))
+    sources = materialize(_weighed_sources(measured, weights))
+    words = sources.select(F.zeroifnull(F.sum("source_size"))).first()[0]
+    total = min(percent, 100 * max_repeats) * words / 100
+    targets = share_out(sources.withColumn("limit", max_repeats * F.col("source_size")), total)
+    block_words = max(block_words, math.ceil(total / MAX_BLOCKS))
+    shards = max(min_shards, math.ceil(total / block_words / SHARD_BLOCKS))
+    quotas = targets.select("number", F.ceil(F.col("target") / block_words).alias("quota"))
+
+    sizes = join_lookup(measured.select("*", _source_key()), targets, "source_key", spread_by=["doc_id", "content"])
     blocked = _stream_places(sizes, seed).withColumn("block", F.expr(f"place DIV {block_words}"))
-    draws = blocked.join(_deal_blocks(spark, quotas, shards, seed), ["number", "block"])
+    draws = blocked.join(_deal_blocks(quotas, shards, seed), ["number", "block"])
     return Mix(
         sizes.select("doc_id", "content", "source", "size", "source_size", "target"),
         draws.select("doc_id", "content", "shard", "position", "place"),
     )
 
 
-def share_out(total: Fraction, weights: Sequence[float], limits: Sequence[int]) -> list[Fraction]:
-    """Share `total` by weight, exactly, with what passes a limit shared again among the others."""
-    if len(weights) != len(limits) or not all(0 <= weight < math.inf for weight in weights):
-        raise InputError("every source needs one finite weight that is not negative")
-    weights = [Fraction(weight) for weight in weights]
-    shares, weight_left = [Fraction(0)] * len(limits), sum(weights)
-    for n in sorted((n for n, weight in enumerate(weights) if weight), key=lambda n: limits[n] / weights[n]):
-        shares[n] = min(Fraction(limits[n]), total * weights[n] / weight_left)
-        total, weight_left = total - shares[n], weight_left - weights[n]
-    return shares
+def share_out(sources: DataFrame, total: float) -> DataFrame:
+    """Add `target`: `total` shared by `weight`, with what passes a `limit` shared again among the others.
+
+    Each pass is one aggregate. It raises the offer to the sources that are not full, until no further one fills up.
+    """
+    weight, limit = F.col("weight"), F.col("limit")
+    is_valid = ((weight >= 0) & (weight < math.inf)).eqNullSafe(True)
+    offer, full_before = F.lit(0.0), -1
+    while True:
+        is_full = limit <= offer
+        sums = F.zeroifnull(F.sum(F.when(is_full, limit))), F.sum(F.when(~is_full, weight))
+        invalid, full, given, open_weight = sources.select(F.count_if(~is_valid), F.count_if(is_full), *sums).first()
+        if invalid:
+            raise InputError("every source needs a finite weight that is not negative")
+        if full <= full_before or not open_weight:
+            return sources.withColumn("target", F.least(limit, offer))
+        offer, full_before = weight * float(total - given) / open_weight, full
 
 
 def _content() -> Column:
@@ -131,12 +136,25 @@ def _identity() -> Column:
     return F.concat_ws(":", "doc_id", "content").alias("identity")
 
 
-def _source_totals(measured: DataFrame) -> pa.Table:
+def _source_key() -> Column:
+    """The source as a key that is never null, and sorts by code point with null last."""
+    return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key")
+
+
+def _weighed_sources(measured: DataFrame, weights: Weights) -> DataFrame:
+    """One row per `source_key`, with its `number`, `weight`, `source_size` and count of `documents`."""
     totals = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    sources = totals.limit(MAX_SOURCES + 1).toArrow()
-    if len(sources) > MAX_SOURCES:
-        raise InputError(f"there are more than {MAX_SOURCES} sources; group them before giving them weights")
-    return sources.sort_by("source")
+    ranked = number_rows(totals.select("*", _source_key(), F.lit(0).alias("all")), ["all"], ["source_key"], "rank")
+    source, number = F.col("source"), F.col("rank") - 1
+    weight = weights(source, number) if callable(weights) else _listed_weight(source, weights)
+    return ranked.withColumns({"number": number, "weight": weight.cast("double")}).drop("source", "all", "rank")
+
+
+def _listed_weight(source: Column, weights: Mapping[str | None, float]) -> Column:
+    names = [name for name in weights if name is not None]
+    values = F.lit([float(weights[name]) for name in names]).cast("array<double>")
+    listed = F.try_element_at(F.map_from_arrays(F.lit(names).cast("array<string>"), values), source)
+    return F.when(source.isNull(), float(weights.get(None, 0))).otherwise(F.zeroifnull(listed))
 
 
 def _stream_places(sizes: DataFrame, seed: int) -> DataFrame:
@@ -158,14 +176,31 @@ def _stream_places(sizes: DataFrame, seed: int) -> DataFrame:
     return repeated.withColumn("place", F.expr("pass * source_size + middle")).where("place < target")
 
 
-def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
+def _deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The `shard` and `position` of each `block` of each source `number`.
+
+    A tree's shards are divided among `hands` of about `SHARD_BLOCKS` blocks. Only the trees' totals meet in one window.
+    """
+    planted = quotas.withColumn("first_source", F.col("number") - F.col("number") % SOURCES_PER_TREE)
+    by_tree = planted.groupBy("first_source")
+    first_block = F.sum("blocks").over(Window.orderBy("first_source")) - F.col("blocks")
+    totals = by_tree.agg(F.sum("quota").alias("blocks")).withColumn("first_block", first_block).where("blocks > 0")
+    lists = by_tree.agg(F.sort_array(F.collect_list(F.struct("number", "quota")))["quota"].alias("quotas"))
+    trees = lists.join(totals, "first_source").withColumn("hands", F.ceil(F.col("blocks") / SHARD_BLOCKS))
+    hands = trees.withColumn("hand", F.explode(F.sequence(F.lit(0), F.col("hands") - 1)))
+
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch["id"].to_pylist():
-                numbers, blocks = shard_blocks(quotas, shards, shard, seed)
-                columns = [numbers, blocks, np.full(len(blocks), shard, np.int32), np.arange(len(blocks))]
+        for tree in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            held, first = np.array(tree["quotas"], np.int64), tree["first_block"]
+            for turn in range(tree["hand"], min(tree["blocks"], shards), tree["hands"]):
+                shard = (first + turn) % shards
+                sources, blocks = shard_blocks(held, shards, shard, seed, first)
+                # Sorted random positions keep the tree's shuffle, and interleave it evenly with those of other trees.
+                positions = np.sort(np.random.default_rng([seed, first, shard, shard, 1]).random(len(blocks)))
+                columns = [tree["first_source"] + sources, blocks, np.full(len(blocks), shard, np.int32), positions]
                 yield pa.record_batch(columns, ["number", "block", "shard", "position"])
 
-    blocks = spark.range(shards).mapInArrow(deal, "number bigint, block bigint, shard int, position bigint")
-    # Spark would size this table by its few shards and broadcast it, though it grows with the mix.
+    spread = hands.repartition(min(shards, shuffle_partitions(quotas.sparkSession)), "first_source", "hand")
+    blocks = spread.mapInArrow(deal, "number bigint, block bigint, shard int, position double")
+    # Spark would size this table by its few trees and broadcast it, though it grows with the mix.
     return blocks.hint("merge")

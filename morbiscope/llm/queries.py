@@ -1,7 +1,6 @@
 """Each corpus operator applied, with production settings, to the whole tables of a data folder."""
 
 import os
-from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +36,9 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def repeating_weights(sources: list[str | None]) -> list[int]:
+def repeating_weights(source: Column, number: Column) -> Column:
     """`SOURCE_WEIGHTS`, repeated until every source has one."""
-    return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
+    return F.get(F.lit(list(SOURCE_WEIGHTS)), (number % len(SOURCE_WEIGHTS)).cast("int"))
 
 
 def _in_fold(fold: int, folds: int) -> Column:

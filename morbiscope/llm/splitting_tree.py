@@ -14,29 +14,42 @@ MAX_BLOCKS = 900_000_000
 FEISTEL_ROUNDS = 6
 
 
-def shard_blocks(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def shard_blocks(
+    quotas: np.ndarray, shards: int, shard: int, seed: int, first_block: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
     """The source and the block number of each block of one shard, shuffled.
 
-    Over all shards, each source's blocks from 0 to its quota occur exactly once. Shard sizes differ by at most one.
+    Over all shards, each source's blocks from 0 to its quota occur exactly once. A shard gets as many blocks as if
+    they were dealt round after `first_block` others, so sizes differ by at most one, also summed over several trees.
     """
-    total = int(quotas.sum())
+    end_block = first_block + int(quotas.sum())
+
+    def room_below(edge: int) -> int:
+        return _dealt_round(end_block, shards, edge) - _dealt_round(first_block, shards, edge)
+
     held, drawn_before, low, high = quotas, np.zeros_like(quotas), 0, shards
     while high - low > 1:
         middle = (low + high) // 2
-        rng = np.random.default_rng([seed, low, high])
-        left = rng.multivariate_hypergeometric(held, total * middle // shards - total * low // shards)
+        rng = np.random.default_rng([seed, first_block, low, high])
+        left = rng.multivariate_hypergeometric(held, room_below(middle) - room_below(low))
         if shard < middle:
             held, high = left, middle
         else:
             held, drawn_before, low = held - left, drawn_before + left, middle
 
     sources = np.repeat(np.arange(len(quotas)), held)
-    keys = np.random.default_rng([seed]).integers(1 << 64, size=len(quotas), dtype=np.uint64)
+    keys = np.random.default_rng([seed, first_block]).integers(1 << 64, size=len(quotas), dtype=np.uint64)
     blocks = permute(index_ranges(drawn_before, held), quotas[sources], keys[sources])
-    order = np.random.default_rng([seed, low, high]).permutation(len(blocks))
+    order = np.random.default_rng([seed, first_block, low, high]).permutation(len(blocks))
     return sources[order], blocks[order]
 
 
+def _dealt_round(blocks: int, shards: int, edge: int) -> int:
+    """How many of `blocks` go to the shards below `edge` when they are dealt one by one in turn."""
+    turns, left_over = divmod(blocks, shards)
+    return turns * edge + min(left_over, edge)
+
+
 def permute(values: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Each value's image under a keyed permutation of range(size), without building that permutation.
 

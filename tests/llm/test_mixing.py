@@ -1,24 +1,29 @@
 import re
 from collections import Counter, defaultdict
-from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from morbiscope import InputError
-from morbiscope.llm import queries
-from morbiscope.llm.mixing import plan_mix, share_out
+from morbiscope.llm import mixing, queries
+from morbiscope.llm.mixing import SOURCES_PER_TREE, plan_mix, share_out
 from morbiscope.llm.splitting_tree import shard_blocks
 from tests.llm.corpus import by_id, documents, plan_of, prose
 from tests.support import assert_same_rows
 
 
-def test_excess_is_shared_again_until_none_is_left():
-    assert share_out(Fraction(100), [5, 2, 1, 0], [10, 40, 999, 999]) == [10, 40, 50, 0]
-    assert share_out(Fraction(100), [1, 1], [0, 30]) == [0, 30]
-    with pytest.raises(InputError):
-        share_out(Fraction(1), [-1], [1])
+def test_excess_is_shared_again_until_none_is_left(spark):
+    def targets(total, weights, limits):
+        sources = spark.createDataFrame(pa.table({"weight": pa.array(weights, pa.float64()), "limit": limits}))
+        return [row.target for row in share_out(sources, total).collect()]
+
+    assert targets(100, [5, 2, 1, 0], [10, 40, 999, 999]) == [10, 40, 50, 0]
+    assert targets(100, [1, 1], [0, 30]) == [0, 30]
+    for weight in (-1, None, float("nan"), float("inf")):
+        with pytest.raises(InputError):
+            targets(1, [weight], [1])
 
 
 @pytest.mark.parametrize("shards", [1, 7, 16, 900])
@@ -58,6 +63,32 @@ def test_a_worked_mix(spark, without_broadcasts):
     assert again.apply(table, with_shard=True).collect() == mixed
 
 
+def test_sources_of_several_trees_fill_equal_shards(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 500)
+    small = 2 * SOURCES_PER_TREE + 100
+    sources = [f"site{n:05d}" for n in range(small)] + [None] * small
+    table = documents(spark, [(n, "one two", None, source) for n, source in enumerate(sources)])
+    mix = plan_mix(table, lambda source, number: F.when(number == small, small).otherwise(1), block_words=2)
+    mixed = mix.apply(table, with_shard=True).collect()
+    assert sorted(row.doc_id for row in mixed) == list(range(2 * small))
+    sizes = Counter(row.shard for row in mixed).values()
+    assert len(sizes) == 16 and max(sizes) - min(sizes) <= 1
+    assert {min(row.doc_id, small) // SOURCES_PER_TREE for row in mixed[:40]} == {0, 1, 2}
+
+
+def test_sources_are_numbered_by_code_point_with_null_last(spark):
+    ordered = ["", "Z", "a", "\uff5e", "\U0001f600", None]
+    table = documents(spark, [(n, prose(7, n), None, source) for n, source in enumerate(ordered)][::-1])
+    report = by_id(plan_mix(table, lambda source, number: number + 1).report())
+    assert [report[n].target for n in range(6)] == [2, 4, 6, 8, 10, 12]
+
+
+@pytest.mark.parametrize(("weights", "taken"), [({"a": 1}, [6, 0, 0]), ({None: 2}, [0, 0, 6]), ({}, [0, 0, 0])])
+def test_a_source_without_a_weight_is_not_taken(spark, weights, taken):
+    table = documents(spark, [(n, "one two", None, source) for n, source in enumerate(["a", "b", None])])
+    assert [row.taken for row in sorted(plan_mix(table, weights).report().collect())] == taken
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "a"), (2, " \n", None, "a")]
     rows += [(3, prose(200_000, 0), None, "b"), (None, "x\u00a0y\x0bz", None, "b")]
