@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
 from morbiscope.operators import matching
-from morbiscope.operators.eligibility import (
-    birth_dates,
-    filter_problem_list,
-    groups_on_or_after_birth,
-    on_or_after_birth,
-    on_problem_list,
-    with_short_names,
-)
+from morbiscope.operators.eligibility import birth_dates, on_or_after_birth, on_problem_list, with_short_names
 from morbiscope.operators.skew import join_for_grouping
 
 # Each fault that scoring passes over silently, with the condition under which a diagnosis has it.
@@ -45,42 +38,45 @@ def count_input_faults(diagnoses: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def count_stages(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
-    """Rows of (stage, row_count), from all input rows down to the scored persons."""
-    rows = matching.match_prefix(with_short_names(diagnoses), code_set, how="left")
-    eligible = on_problem_list() & on_or_after_birth()
-    distinct = _by_diagnosis(rows, persons, diagnoses).agg(
+    """Rows of (stage, row_count), from all input rows down to the scored persons, in one pass over the diagnoses."""
+    # A diagnosis is counted on a row without its code. A matched one gets a second row, which meets its categories.
+    codes = F.explode_outer(F.when(F.col("matched"), F.array(F.lit(None), "code")))
+    reached = _stages_reached(diagnoses, persons, code_set).withColumn("code", codes)
+    is_counted, hit = F.isnull("code"), matching.kept_category()
+    scored_person = F.when(hit.isNotNull(), F.col("person_id"))
+    counts = matching.match_categories(reached, code_set, how="left").agg(
+        F.zeroifnull(F.sum(F.when(is_counted, F.col("copies")))).alias("input_rows"),
+        F.count_if(is_counted).alias("distinct_diagnoses"),
+        *[F.count_if(is_counted & F.col(stage)).alias(stage) for stage in ("problem_list", "eligible", "matched")],
+        F.count_distinct(F.when(~is_counted, F.struct("person_id", "longest", "vocabulary"))).alias("matched_codes"),
+        F.count_distinct(scored_person, hit).alias("person_categories"),
+        F.count_distinct(scored_person).alias("scored_persons"),
+    )
+    return _as_rows(counts, "stage")
+
+
+def _stages_reached(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
+    """One row per diagnosis with its `copies`, a flag for each stage and its `longest` matched prefix.
+
+    Only the listed codes of the problem list take their texts through the shuffle.
+    """
+    rows = with_short_names(diagnoses).withColumn("code", F.when(on_problem_list(), F.col("code")))
+    listed = matching.match_prefix(rows, code_set, how="left").withColumnRenamed("prefix", "longest")
+    is_listed, eligible = F.isnotnull("longest"), on_problem_list() & on_or_after_birth()
+    narrow = listed.withColumns({text: F.when(is_listed, F.col(text)) for text in ("code", "vocabulary")})
+    return _by_diagnosis(narrow, persons, diagnoses, "longest", "code", "vocabulary").agg(
         F.count("*").alias("copies"),
         F.some(on_problem_list()).alias("problem_list"),
         F.some(eligible).alias("eligible"),
-        F.some(eligible & F.col("prefix").isNotNull()).alias("matched"),
+        F.some(eligible & is_listed).alias("matched"),
     )
-    diagnosis_counts = distinct.agg(
-        F.zeroifnull(F.sum("copies")).alias("input_rows"),
-        F.count("*").alias("distinct_diagnoses"),
-        *[F.count_if(stage).alias(stage) for stage in ("problem_list", "eligible", "matched")],
-    )
-    person_counts = _count_matches(diagnoses, persons, code_set)
-    return _as_rows(diagnosis_counts, "stage").unionByName(_as_rows(person_counts, "stage"))
 
 
-def _by_diagnosis(rows: DataFrame, persons: DataFrame, keys_from: DataFrame) -> GroupedData:
+def _by_diagnosis(rows: DataFrame, persons: DataFrame, keys_from: DataFrame, *kept: str) -> GroupedData:
     """The copies of each diagnosis, with `is_known` and `birth_date`. They share their person, so one shuffle does."""
     known = birth_dates(persons).withColumn("is_known", F.lit(True))
     joined = join_for_grouping(rows, known, "person_id", ["condition_occurrence_id"], keys_from)
-    return joined.groupBy("person_id", "_salt", "condition_occurrence_id")
-
-
-def _count_matches(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
-    """One row with the stages that count codes, categories and persons instead of diagnoses."""
-    listed = matching.match_prefix(filter_problem_list(with_short_names(diagnoses)), code_set)
-    matched = matching.match_categories(listed.withColumnRenamed("prefix", "longest"), code_set)
-    keys = "longest", "vocabulary", matching.kept_category().alias("hit")
-    groups = groups_on_or_after_birth(matched, persons, *keys, keys_from=diagnoses)
-    return groups.agg(
-        F.count_distinct(F.struct("person_id", "longest", "vocabulary")).alias("matched_codes"),
-        F.count_distinct("person_id", "hit").alias("person_categories"),
-        F.count_distinct(F.when(F.isnotnull("hit"), F.col("person_id"))).alias("scored_persons"),
-    )
+    return joined.groupBy("person_id", "_salt", "condition_occurrence_id", *kept)
 
 
 def _as_rows(counts: DataFrame, label: str) -> DataFrame:

@@ -87,6 +87,12 @@ def test_comparisons_read_the_diagnoses_once(plan_of, job):
     assert len(diagnosis_scans(plan_of(job))) == 1
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("job", [quality.stage_counts, quality.input_quality_report])
+def test_counting_reports_read_the_diagnoses_once(plan_of, job):
+    assert len(diagnosis_scans(plan_of(job))) == 1
+
+
 @pytest.mark.parametrize("threshold", ["-1", "2000", "10000000"])
 def test_hit_days_do_not_depend_on_the_broadcast_threshold(spark, sample_data, threshold):
     members = tuples_frame(spark, Tables(spark, sample_data).persons.select("person_id").take(60), person_id="bigint")
