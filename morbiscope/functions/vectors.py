@@ -2,10 +2,11 @@
 
 A vector is built by one fixed-width aggregate, and the expressions on it are spelled out element by element, so
 both stay inside generated code, which `collect_list` and higher-order functions do not. Columns are given as SQL
-text: a single parsed expression is far quicker to build than a tree of column objects.
+text: a single parsed expression is far quicker to build than a tree of column objects. Vectors too wide for generated
+code get loops instead, with the same results, so that their plans do not grow with the code set.
 """
 
-from collections.abc import Iterable, Sized
+from collections.abc import Collection, Iterable, Sized
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from pyspark.sql import functions as F
 from morbiscope.functions.literals import literal_array
 from morbiscope.functions.scores import Weights
 
+MAX_SPELLED_OUT = 64
+
+
+def is_wide(elements: Sized) -> bool:
+    return len(elements) > MAX_SPELLED_OUT
+
 
 def _vector(elements: Iterable[str], element_type: str) -> Column:
     return F.expr(f"CAST(array({', '.join(elements)}) AS array<{element_type}>)")
@@ -28,32 +35,52 @@ def latest_by_category(time: str, time_type: str, category_ids: Iterable[int]) -
     return _vector((f"max(IF(category_id = {category:d}, {time}, NULL))" for category in category_ids), time_type)
 
 
+def vector_of_map(by_category: str, category_ids: Iterable[int]) -> Column:
+    """The values of a map with category ids as keys; null for the categories that it lacks."""
+    return F.transform(literal_array(category_ids, "bigint"), lambda category: F.try_element_at(by_category, category))
+
+
 def no_flags(category_ids: Sized) -> Column:
     return F.array_repeat(F.lit(0), len(category_ids))
 
 
 def flags_before(times: str, moment: str, category_ids: Sized) -> Column:
     """1 for each element of vector `times` that is before `moment`, otherwise 0; all 0 for a null vector."""
-    return _vector((f"IF({times}[{slot}] < {moment}, 1, 0)" for slot in range(len(category_ids))), "int")
+    return _flags(times, f"< {moment}", category_ids)
 
 
 def flags_since(times: str, moment: str, category_ids: Sized) -> Column:
     """As `flags_before`, for the elements at or after `moment`."""
-    return _vector((f"IF({times}[{slot}] >= {moment}, 1, 0)" for slot in range(len(category_ids))), "int")
+    return _flags(times, f">= {moment}", category_ids)
+
+
+def _flags(times: str, comparison: str, category_ids: Sized) -> Column:
+    if is_wide(category_ids):
+        return F.coalesce(F.expr(f"transform({times}, _time -> IF(_time {comparison}, 1, 0))"), no_flags(category_ids))
+    return _vector((f"IF({times}[{slot}] {comparison}, 1, 0)" for slot in range(len(category_ids))), "int")
 
 
 def score_of_flags(flags: str, weights: Weights) -> Column:
     """The total weight of the flagged categories."""
+    if is_wide(weights):
+        return _looped_dot(flags, weights.values(), "bigint")
     terms = [f"{flags}[{slot}] * {weight:d}L" for slot, weight in enumerate(weights.values())]
     return F.expr(" + ".join(terms) or "0L")
 
 
-def dot(vector: str, coefficients: Iterable[float]) -> Column:
-    """The sum of a vector's elements times finite coefficients."""
+def dot(vector: str, coefficients: Collection[float]) -> Column:
+    """The sum of a vector's elements times as many finite coefficients."""
+    if is_wide(coefficients):
+        return _looped_dot(vector, map(float, coefficients), "double")
     terms = [f"{vector}[{slot}] * {float(coefficient)!r}D" for slot, coefficient in enumerate(coefficients)]
     return F.expr(" + ".join(terms) or "0D")
 
 
+def _looped_dot(vector: str, factors: Iterable[float], number_type: str) -> Column:
+    products = F.zip_with(vector, literal_array(factors, number_type), lambda element, factor: element * factor)
+    return F.aggregate(products, F.lit(0).cast(number_type), lambda total, product: total + product)
+
+
 def explode_vector(vector: Column | str, category_ids: Iterable[int], name: str) -> Column:
     """Generator: one row per category with `category_id` and its element as `name`, null if the vector is."""
     pairs = F.arrays_zip(literal_array(category_ids, "bigint"), F.coalesce(vector, F.array()))

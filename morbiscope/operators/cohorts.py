@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from morbiscope.codesets import CodeSet
 from morbiscope.functions.dates import completed_years, decade
 from morbiscope.functions.scores import Weights, age_points
-from morbiscope.functions.vectors import earliest_by_category, explode_vector, flags_before, score_of_flags
+from morbiscope.functions.vectors import explode_vector, flags_before, score_of_flags
 from morbiscope.operators.population import person_attributes
 from morbiscope.operators.skew import Salting, join_lookup, number_rows
-from morbiscope.operators.timelines import onset_vectors, score_as_of, score_before
+from morbiscope.operators.timelines import first_day_vectors, onset_vectors, score_as_of, score_before
 
 TREATED = "treated"
 COMPARATOR = "comparator"
@@ -62,10 +62,7 @@ def compare_lookbacks(entries: DataFrame, hits: DataFrame, weights: Weights, len
 def known_scores(entries: DataFrame, hits: DataFrame, weights: Weights) -> DataFrame:
     """Per entry: the `baseline_score`, and the `known_score` over the hits also recorded before `index_date`."""
     known_from = "IF(recorded_at IS NULL, NULL, greatest(condition_start_date, CAST(recorded_at AS date)))"
-    dates = hits.groupBy("person_id").agg(
-        earliest_by_category("condition_start_date", "date", weights).alias("baseline"),
-        earliest_by_category(known_from, "date", weights).alias("known"),
-    )
+    dates = first_day_vectors(hits, weights, baseline="condition_start_date", known=known_from)
     kinds = ("baseline", "known")
     joined = join_lookup(entries, dates, "person_id", "left", spread_by=["index_date"])
     flagged = joined.withColumns({kind: flags_before(kind, "index_date", weights) for kind in kinds})

@@ -5,7 +5,7 @@ the calendar bound a person's share of a window, however many diagnoses they hav
 `hit_days`, except where diagnoses are counted, which takes `find_hits`.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from morbiscope.errors import InputError
 from morbiscope.functions.literals import literal_array
 from morbiscope.functions.scores import Weights
-from morbiscope.functions.vectors import earliest_by_category, explode_vector, flags_before, score_of_flags
+from morbiscope.functions.vectors import (
+    earliest_by_category,
+    explode_vector,
+    flags_before,
+    is_wide,
+    score_of_flags,
+    vector_of_map,
+)
 from morbiscope.operators.scoring import assign_weights, sum_weights
 from morbiscope.operators.skew import Salting
 
@@ -25,10 +32,20 @@ def first_hits(hits: DataFrame, *also: str) -> DataFrame:
     return hits.groupBy("person_id", "category_id", *also).agg(F.min("condition_start_date").alias("first_date"))
 
 
-def onset_vectors(hits: DataFrame, category_ids: Iterable[int]) -> DataFrame:
+def first_day_vectors(hits: DataFrame, category_ids: Collection[int], **days: str) -> DataFrame:
+    """One row per person, with a category vector of the earliest value of each of the SQL expressions `days`."""
+    if not is_wide(category_ids):
+        vectors = (earliest_by_category(day, "date", category_ids).alias(name) for name, day in days.items())
+        return hits.groupBy("person_id").agg(*vectors)
+    firsts = (F.min(F.expr(day)).alias(name) for name, day in days.items())
+    maps = (F.map_from_entries(F.collect_list(F.struct("category_id", name))).alias(name) for name in days)
+    persons = hits.groupBy("person_id", "category_id").agg(*firsts).groupBy("person_id").agg(*maps)
+    return persons.withColumns({name: vector_of_map(name, category_ids) for name in days})
+
+
+def onset_vectors(hits: DataFrame, category_ids: Collection[int]) -> DataFrame:
     """One row per person with `onsets`, the category vector of their first hits."""
-    onsets = earliest_by_category("condition_start_date", "date", category_ids)
-    return hits.groupBy("person_id").agg(onsets.alias("onsets"))
+    return first_day_vectors(hits, category_ids, onsets="condition_start_date")
 
 
 def score_before(rows: DataFrame, day: str, hits: DataFrame, weights: Weights, name: str) -> DataFrame:

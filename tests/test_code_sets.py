@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from morbiscope import Category, CodeSet, InputError, published_code_set
 from morbiscope.codesets import model
 from morbiscope.codesets.published import expand_ranges
+from morbiscope.functions import vectors
 from morbiscope.plans.catalog import JOBS
 from tests.support import diagnosis, person, rows_of, write_tables
 
@@ -82,3 +83,33 @@ def test_a_code_set_too_large_to_broadcast_gives_the_same_rows(spark, awkward_da
 def test_repeated_category_ids_are_refused():
     with pytest.raises(InputError, match="twice"):
         CodeSet([Category(1, name, ["428"], {"weight": 1}) for name in "ab"])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "score_known_at_entry",
+        "matched_comparators",
+        "cohort_category_incidence",
+        "category_progression",
+        "stream_lifetime_scores",
+    ],
+)
+def test_a_code_set_too_wide_to_spell_out_gives_the_same_rows(spark, awkward_data, monkeypatch, name):
+    expected = rows_of(JOBS[name](spark, awkward_data))
+    monkeypatch.setattr(vectors, "MAX_SPELLED_OUT", 0)
+    assert rows_of(JOBS[name](spark, awkward_data)) == expected != []
+
+
+def test_a_cohort_is_scored_on_a_thousand_categories(spark, tmp_path):
+    code_set = [{"category_id": n, "category": f"C{n}", "prefixes": [f"{n:04d}"], "weight": n} for n in range(1_000)]
+    dates = {"index_date": "2018-01-01", "follow_up_end_date": "2019-01-01"}
+    entries = [{"entry_id": 1, "cohort_name": "treated", "person_id": 1, **dates}]
+    diagnoses = [diagnosis(1, "0007"), diagnosis(1, "0999"), diagnosis(1, "0500", "2018-01-01")]
+    data = write_tables(tmp_path, code_set=code_set, persons=[person(1)], diagnoses=diagnoses, cohort_entries=entries)
+    assert rows_of(JOBS["score_age_adjusted"](spark, data)) == [(1, 58, 1, 1_007)]
+
+
+def test_the_dot_product_of_a_wide_vector(spark):
+    rows = spark.range(1).select(F.sequence(F.lit(1), F.lit(1_000)).alias("vector"))
+    assert rows.select(vectors.dot("vector", [0.5] * 1_000)).first()[0] == 250_250
