@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from morbiscope.errors import require_columns
+from morbiscope.errors import InputError, require_columns
 from morbiscope.llm import gru
 from morbiscope.llm.batches import Ragged, running_offsets, whole_text, with_computed_columns
 from morbiscope.llm.groups import balanced_sample
@@ -20,7 +20,6 @@ from morbiscope.llm.groups import balanced_sample
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 WINDOWS_AT_ONCE = 1_024
-EXCERPT_CHARACTERS = 512
 BATCH_WINDOWS = 96
 CAPITALS_SHARE = 0.05
 EMBEDDING_FEATURES = 8
@@ -40,18 +39,27 @@ def has_letter(text: Column) -> Column:
 
 
 def fit(
-    documents: DataFrame, *, max_rows: int = 8_000, hidden: int = 12, steps: int = 300, seed: int = 0
+    documents: DataFrame,
+    *,
+    max_rows: int = 8_000,
+    excerpt_characters: int = 512,
+    hidden: int = 12,
+    steps: int = 300,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn the values of `lang` from `text`.
 
-    Training takes a sample of at most `max_rows` documents, balanced over the languages, and from each an excerpt at
-    a random place. `doc_id` only draws the sample. Rows with a null `lang` or without a letter teach nothing. The
-    model does not depend on the order or partitioning of the rows. Raise `hidden` and `steps` for many languages.
+    Training takes a sample of at most `max_rows` documents, balanced over the languages, and from each at most
+    `excerpt_characters` at a random place. `doc_id` only draws the sample. Rows with a null `lang` or without a letter
+    teach nothing. The model does not depend on the order or partitioning of the rows. Raise `hidden` and `steps` for
+    many languages.
     """
     require_columns(documents, "documents", ["doc_id", "text", "lang"])
+    if min(excerpt_characters, hidden, steps) < 1:
+        raise InputError("excerpt_characters, hidden and steps must be positive")
     text = whole_text()
-    start = 1 + F.pmod(F.hash(text), F.greatest(F.length(text) - (EXCERPT_CHARACTERS - 1), F.lit(1)))
-    excerpts = documents.select("doc_id", "lang", F.substring(text, start, EXCERPT_CHARACTERS).alias("text"))
+    start = 1 + F.pmod(F.hash(text), F.greatest(F.length(text) - (excerpt_characters - 1), F.lit(1)))
+    excerpts = documents.select("doc_id", "lang", F.substring(text, start, excerpt_characters).alias("text"))
     sample = balanced_sample(excerpts, "lang", max_rows).where(has_letter(F.col("text"))).toArrow()
     if not len(sample):
         return LanguageModel((), None)

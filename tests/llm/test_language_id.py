@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from morbiscope import InputError
 from morbiscope.llm import gru, language_id, queries
 from morbiscope.llm.groups import balanced_sample
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, plan_of, prose
@@ -62,6 +63,12 @@ def test_nothing_to_learn_from_or_to_label(spark, model):
     assert language_id.identify(documents(spark, []), model).collect() == []
 
 
+@pytest.mark.parametrize("option", ["max_rows", "excerpt_characters", "hidden", "steps"])
+def test_training_bounds_must_be_positive(spark, option):
+    with pytest.raises(InputError, match=option):
+        language_id.fit(documents(spark, TRAINING), **{option: 0})
+
+
 def test_training_ignores_order_and_partitioning(spark):
     tables = documents(spark, TRAINING), documents(spark, TRAINING[::-1]).repartition(3)
     first, second = (language_id.fit(table, max_rows=30, steps=3) for table in tables)
