@@ -99,8 +99,8 @@ def write_tokens(
                 start += len(ids.values)
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange(_part_count(documents, part_bytes), "doc_id").sortWithinPartitions("doc_id", "text")
-    segments = ordered.mapInArrow(encode_part, from_arrow_schema(SEGMENT))
+    ranges = texts.repartitionByRange(_part_count(documents, part_bytes), "doc_id")
+    segments = ranges.sortWithinPartitions("doc_id", "text").mapInArrow(encode_part, from_arrow_schema(SEGMENT))
     segments.write.options(**LARGE_ROW_OPTIONS).parquet(f"{folder}/segments")
 
     parts = _read_segments(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
