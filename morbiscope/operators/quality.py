@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from morbiscope.codesets import CodeSet
 from morbiscope.operators import matching
 from morbiscope.operators.eligibility import birth_dates, on_or_after_birth, on_problem_list, with_short_names
-from morbiscope.operators.skew import join_for_grouping
+from morbiscope.operators.skew import Total, join_for_grouping, regroup, total_groups
 
 # Each fault that scoring passes over silently, with the condition under which a diagnosis has it.
 DIAGNOSIS_FAULTS = {
@@ -19,6 +19,14 @@ DIAGNOSIS_FAULTS = {
     "empty_code": "code IS NULL OR code = ''",
     "null_vocabulary": "vocabulary IS NULL",
 }
+# The stages that count diagnoses, with what one distinct diagnosis adds to each.
+DIAGNOSIS_STAGES = {
+    "input_rows": "copies",
+    "distinct_diagnoses": "1",
+    "problem_list": "int(problem_list)",
+    "eligible": "int(eligible)",
+    "matched": "int(matched)",
+}
 
 
 def count_input_faults(diagnoses: DataFrame, persons: DataFrame) -> DataFrame:
@@ -42,19 +50,28 @@ def count_stages(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) ->
     # A diagnosis is counted on a row without its code. A matched one gets a second row, which meets its categories.
     codes = F.explode_outer(F.when(F.col("matched"), F.array(F.lit(None), "code")))
     reached = _stages_reached(diagnoses, persons, code_set).withColumn("code", codes)
-    is_counted, hit = F.isnull("code"), matching.kept_category()
-    scored_person = F.when(hit.isNotNull(), F.col("person_id"))
-    counts = matching.match_categories(reached, code_set, how="left").agg(
-        F.zeroifnull(F.sum(F.when(is_counted, F.col("copies")))).alias("input_rows"),
-        F.count_if(is_counted).alias("distinct_diagnoses"),
-        *[F.count_if(is_counted & F.col(stage)).alias(stage) for stage in ("problem_list", "eligible", "matched")],
-        F.count_distinct(F.when(~is_counted, F.struct("person_id", "longest", "vocabulary"))).alias("matched_codes"),
-        F.count_distinct(scored_person, hit).alias("person_categories"),
-        F.count_distinct(scored_person).alias("scored_persons"),
+    counts = _distinct_matches(matching.match_categories(reached, code_set, how="left")).agg(
+        *[F.zeroifnull(F.sum(stage)).alias(stage) for stage in DIAGNOSIS_STAGES],
+        F.count("longest").alias("matched_codes"),
+        F.count("hit").alias("person_categories"),
+        F.count_if(F.isnull("hit") & F.col("scored")).alias("scored_persons"),
     )
     return _as_rows(counts, "stage")
 
 
+def _distinct_matches(matches: DataFrame) -> DataFrame:
+    """Per person, a row for each (`longest`, `vocabulary`), one for each category `hit` and one with neither.
+
+    The last says whether the person is `scored`. Together they hold the person's counts of `DIAGNOSIS_STAGES`.
+    """
+    is_counted, hit = F.isnull("code"), matching.kept_category()
+    texts = {text: F.when(is_counted & F.col("matched"), F.col(text)) for text in ("longest", "vocabulary")}
+    marked = matches.withColumn("kept", hit).withColumns(texts)
+    rows = marked.withColumn("hit", F.explode_outer(F.when(F.isnotnull("kept"), F.array(F.lit(None), "kept"))))
+    stages = {stage: (F.sum, F.when(is_counted, F.expr(share))) for stage, share in DIAGNOSIS_STAGES.items()}
+    return regroup(rows, "person_id", ["longest", "vocabulary", "hit"], scored=(F.some, F.isnotnull("kept")), **stages)
+
+
 def _stages_reached(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet) -> DataFrame:
     """One row per diagnosis with its `copies`, a flag for each stage and its `longest` matched prefix.
 
@@ -64,12 +81,22 @@ def _stages_reached(diagnoses: DataFrame, persons: DataFrame, code_set: CodeSet)
     listed = matching.match_prefix(rows, code_set, how="left").withColumnRenamed("prefix", "longest")
     is_listed, eligible = F.isnotnull("longest"), on_problem_list() & on_or_after_birth()
     narrow = listed.withColumns({text: F.when(is_listed, F.col(text)) for text in ("code", "vocabulary")})
-    return _by_diagnosis(narrow, persons, diagnoses, "longest", "code", "vocabulary").agg(
-        F.count("*").alias("copies"),
-        F.some(on_problem_list()).alias("problem_list"),
-        F.some(eligible).alias("eligible"),
-        F.some(eligible & is_listed).alias("matched"),
-    )
+    totals = {
+        "problem_list": (F.some, on_problem_list()),
+        "eligible": (F.some, eligible),
+        "matched": (F.some, eligible & is_listed),
+    }
+    return _merge_copies(narrow, persons, diagnoses, "longest", "code", "vocabulary", **totals)
+
+
+def _merge_copies(rows: DataFrame, persons: DataFrame, keys_from: DataFrame, *kept: str, **totals: Total) -> DataFrame:
+    """One row per diagnosis with its `copies` and `totals`, which may use `is_known` and `birth_date`.
+
+    Copies share their person, so one shuffle does.
+    """
+    known = birth_dates(persons).withColumn("is_known", F.lit(True))
+    joined = join_for_grouping(rows, known, "person_id", ["condition_occurrence_id"], keys_from)
+    return total_groups(joined, "person_id", ["condition_occurrence_id", *kept], copies=(F.sum, F.lit(1)), **totals)
 
 
 def _by_diagnosis(rows: DataFrame, persons: DataFrame, keys_from: DataFrame, *kept: str) -> GroupedData:

@@ -1,6 +1,6 @@
 """Joins and rankings that stay spread out when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from functools import cached_property
 
@@ -18,6 +18,13 @@ PROFILE_BYTES_PER_PARTITION = 1 << 12
 PROFILE_BYTES = 1 << 20
 PROFILE_FILES = 2_000
 SALTS_PER_PARTITION = 4
+# A task that merges rows holds them in a sort and two hash tables, which take some thirty times their stored size.
+GROUPING_BYTES_PER_PARTITION = 8 << 20
+# A shuffle gets more partitions than this only if the session asks for them.
+MAX_GROUPING_PARTITIONS = 1 << 15
+
+# An aggregate that can be applied again to its own results, such as `F.sum` or `F.min`, and what it is taken of.
+Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -25,6 +32,19 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def grouping_partitions(*tables: DataFrame) -> int:
+    """The session's shuffle partitions, or as many more as keep a task's share of `tables` from growing with them.
+
+    Their sources are measured, because estimates multiply across joins. Sources of unknown size do not count.
+    """
+    spark = tables[0].sparkSession
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = [table._jdf.queryExecution().optimizedPlan().collectLeaves() for table in tables]
+    sizes = [int(str(leaves.apply(n).stats().sizeInBytes())) for leaves in sources for n in range(leaves.size())]
+    needed = sum(size for size in sizes if size < unknown) // GROUPING_BYTES_PER_PARTITION
+    return max(shuffle_partitions(spark), min(needed, MAX_GROUPING_PARTITIONS))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The session's largest broadcast in bytes; negative if broadcasting is off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -50,25 +70,24 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     never which. A table well under the broadcast threshold cannot overload a task and is not examined, and a
     stream cannot be.
     """
-    return _hot_keys_and_groups(rows, key)[0]
+    return _hot_keys_and_groups(rows, shuffle_partitions(rows.sparkSession), key)[0]
 
 
-def _hot_keys_and_groups(rows: DataFrame, key: str, *together: str) -> tuple[list, bool]:
+def _hot_keys_and_groups(rows: DataFrame, partitions: int, key: str, *together: str) -> tuple[list, bool]:
     """`hot_keys`, and from the same sample whether some rows that also agree in `together` are as many."""
     spark = rows.sparkSession
     if rows.isStreaming or 4 * estimated_bytes(rows) <= broadcast_threshold(spark):
         return [], False
-    grouped = _sample_keys(rows, key, *together).rollup(key, *together)
+    grouped = _sample_keys(rows, key, *together, partitions=partitions).rollup(key, *together)
     counts = grouped.agg(F.bit_count(F.grouping_id()).alias("level"), F.count("*").alias("size"))
     largest = counts.orderBy(F.desc("size"), F.desc("level")).take(MAX_HOT_KEYS * (1 + len(together)) + 1)
-    partitions = shuffle_partitions(spark)
     hot = [row for row in largest[1:] if 2 * partitions * row["size"] >= largest[0]["size"]]
     return [row[key] for row in hot if row["level"] == len(together)], any(row["level"] == 0 for row in hot)
 
 
-def _sample_keys(rows: DataFrame, *keys: str) -> DataFrame:
+def _sample_keys(rows: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
     """Up to about `PROFILE_BYTES` of keys. From a table of very many files, only about `PROFILE_FILES` are opened."""
-    wanted = min(PROFILE_BYTES, PROFILE_BYTES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    wanted = min(PROFILE_BYTES, PROFILE_BYTES_PER_PARTITION * (partitions or shuffle_partitions(rows.sparkSession)))
     size = estimated_bytes(rows.select(*keys))
     one_in = len(rows._jdf.inputFiles()) // PROFILE_FILES
     if one_in > 1:
@@ -82,11 +101,11 @@ def _sample_keys(rows: DataFrame, *keys: str) -> DataFrame:
 class Salting:
     """Cuts the hot keys of `profile` into pieces, told apart by a column `_salt`. Other keys are one piece.
 
-    The keys are looked for once, when they are first needed.
+    The keys are looked for once, when they are first needed. Give `partitions` if the shuffle has more than usual.
     """
 
-    def __init__(self, profile: DataFrame, key: str):
-        self.profile, self.key = profile, key
+    def __init__(self, profile: DataFrame, key: str, partitions: int | None = None):
+        self.profile, self.key, self.partitions = profile, key, partitions
         self.columns = [key, "_salt"]
 
     @cached_property
@@ -96,7 +115,8 @@ class Salting:
     @cached_property
     def _pieces(self) -> Column:
         is_hot = F.isnull(self.key) | F.col(self.key).isin([value for value in self.hot if value is not None])
-        return F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(self.profile.sparkSession)).otherwise(1)
+        partitions = self.partitions or shuffle_partitions(self.profile.sparkSession)
+        return F.when(is_hot, SALTS_PER_PARTITION * partitions).otherwise(1)
 
     def scatter(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """Put each row into one piece of its key, chosen by its input partition and the `spread_by` columns.
@@ -140,18 +160,46 @@ def join_lookup(
 def join_for_grouping(
     rows: DataFrame, lookup: DataFrame, key: str, together: Sequence[str], keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """A left `join_lookup` for rows that are next grouped by `key`, the added `_salt`, `together` and any others.
+    """A left `join_lookup` for rows that `total_groups` next groups by `key`, `together` and any other columns.
 
     Hot keys are salted by `together`, so the join's shuffle serves the grouping too. That cannot spread rows which
-    agree in `together` as well; if such a set is itself hot, it is scattered and the grouping shuffles again.
+    agree in `together` as well; if such a set is itself hot, it is scattered by `_piece` and the grouping shuffles
+    again. Rows that outgrow the session's partitions get more, and are shuffled even if the lookup is small: nearly
+    every row is a group of its own, so grouping during the scan would hold a whole file split in memory.
     """
-    salting, groups_are_hot = Salting(rows if keys_from is None else keys_from, key), False
-    if not (is_small := fits_broadcast(lookup)):
-        salting.hot, groups_are_hot = _hot_keys_and_groups(salting.profile, key, *together)
-    if is_small or groups_are_hot:
-        scattered = join_lookup(rows, lookup, key, "left", keys_from=salting, spread_by=together)
-        return scattered.withColumn("_salt", F.lit(0))
-    return salting.scatter_by(rows, together).join(salting.replicate(lookup), salting.columns, "left")
+    partitions, is_small = grouping_partitions(rows, lookup), fits_broadcast(lookup)
+    if is_small and partitions == shuffle_partitions(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), key, "left").withColumn("_salt", F.lit(0))
+    salting = Salting(rows if keys_from is None else keys_from, key, partitions)
+    salting.hot, groups_are_hot = _hot_keys_and_groups(salting.profile, partitions, key, *together)
+    salted = salting.scatter(rows, together) if groups_are_hot else salting.scatter_by(rows, together)
+    pieces = salted.repartition(partitions, *salting.columns)
+    if is_small:
+        joined = pieces.join(F.broadcast(lookup), key, "left")
+    else:
+        copies = salting.replicate(lookup).repartition(partitions, *salting.columns)
+        joined = pieces.join(copies, salting.columns, "left")
+    return joined.withColumnRenamed("_salt", "_piece").withColumn("_salt", F.lit(0)) if groups_are_hot else joined
+
+
+def total_groups(joined: DataFrame, key: str, by: Sequence[str], **totals: Total) -> DataFrame:
+    """One row per `key` and `by` of a `join_for_grouping`, with its `_salt` and `totals`."""
+    if "_piece" in joined.columns:
+        return regroup(joined.withColumn("_salt", F.col("_piece")), key, by, **totals)
+    return _total_pieces(joined, key, by, totals)
+
+
+def regroup(pieces: DataFrame, key: str, by: Sequence[str], **totals: Total) -> DataFrame:
+    """As `total_groups`, where a group may span several `_salt` values. Only the totals of each are shuffled."""
+    subtotals = _total_pieces(pieces, key, by, totals).withColumn("_salt", F.hash(*by))
+    gathered = subtotals.repartition(grouping_partitions(pieces), key, "_salt")
+    return _total_pieces(gathered, key, by, {name: (total, name) for name, (total, _) in totals.items()})
+
+
+def _total_pieces(rows: DataFrame, key: str, by: Sequence[str], totals: dict[str, Total]) -> DataFrame:
+    if not totals:
+        return rows.select(key, "_salt", *by).distinct()
+    return rows.groupBy(key, "_salt", *by).agg(*(total(of).alias(name) for name, (total, of) in totals.items()))
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
