@@ -1,6 +1,6 @@
 """Counts of what is wrong with the input, and of where rows fall away on the way to a score."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from morbiscope.codesets import CodeSet
@@ -34,9 +34,7 @@ def count_input_faults(diagnoses: DataFrame, persons: DataFrame) -> DataFrame:
     # Only whether the texts are empty or null matters, so no more than a character of each is shuffled.
     rows = with_short_names(diagnoses).withColumns({text: F.left(text, F.lit(1)) for text in ("code", "vocabulary")})
     faults = sum(F.when(F.expr(test), 1 << bit).otherwise(0) for bit, test in enumerate(DIAGNOSIS_FAULTS.values()))
-    distinct = _by_diagnosis(rows, persons, diagnoses).agg(
-        F.count("*").alias("copies"), F.bit_or(faults).alias("faults")
-    )
+    distinct = _merge_copies(rows, persons, diagnoses, faults=(F.bit_or, faults))
     diagnosis_counts = distinct.agg(
         F.zeroifnull(F.sum(F.col("copies") - 1)).alias("repeated_diagnosis"),
         *[F.count_if(F.getbit("faults", F.lit(bit)) == 1).alias(name) for bit, name in enumerate(DIAGNOSIS_FAULTS)],
@@ -99,12 +97,5 @@ def _merge_copies(rows: DataFrame, persons: DataFrame, keys_from: DataFrame, *ke
     return total_groups(joined, "person_id", ["condition_occurrence_id", *kept], copies=(F.sum, F.lit(1)), **totals)
 
 
-def _by_diagnosis(rows: DataFrame, persons: DataFrame, keys_from: DataFrame, *kept: str) -> GroupedData:
-    """The copies of each diagnosis, with `is_known` and `birth_date`. They share their person, so one shuffle does."""
-    known = birth_dates(persons).withColumn("is_known", F.lit(True))
-    joined = join_for_grouping(rows, known, "person_id", ["condition_occurrence_id"], keys_from)
-    return joined.groupBy("person_id", "_salt", "condition_occurrence_id", *kept)
-
-
 def _as_rows(counts: DataFrame, label: str) -> DataFrame:
     return counts.unpivot([], counts.columns, label, "row_count")

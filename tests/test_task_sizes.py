@@ -11,6 +11,7 @@ from tests.support import diagnosis, person, rows_of, run_sql, session_settings,
 
 JOBS = {
     quality.stage_counts: quality_sql.STAGE_COUNTS,
+    quality.input_quality_report: quality_sql.INPUT_QUALITY_REPORT,
 }
 CODES = ["B20", "V43.4", "437.3", "404.03", "R51", "", None]
 
