@@ -15,7 +15,7 @@ from morbiscope.operators.eligibility import (
     with_short_names,
 )
 from morbiscope.operators.hits import candidate_hits
-from morbiscope.operators.skew import join_for_grouping
+from morbiscope.operators.skew import join_for_grouping, total_groups
 
 # Two diagnoses that agree on these say the same thing, whatever their ids.
 DIAGNOSIS_CONTENT = ("person_id", "condition_start_date", "condition_end_date", "code", "vocabulary")
@@ -35,8 +35,9 @@ def classify_diagnoses(
     """One row per distinct eligible content with the lowest `category_id` that it matches, or 0. No guard applies."""
     matched = matching.match_categories(filter_problem_list(with_short_names(diagnoses)), code_set, rules, how="left")
     joined = join_for_grouping(matched, birth_dates(persons), "person_id", ["condition_start_date"], diagnoses)
-    lowest = F.coalesce(F.min("category_id"), F.lit(UNCATEGORIZED)).alias("category_id")
-    return joined.where(on_or_after_birth()).groupBy("_salt", *DIAGNOSIS_CONTENT).agg(lowest).drop("_salt")
+    eligible = joined.where(on_or_after_birth())
+    lowest = total_groups(eligible, "person_id", DIAGNOSIS_CONTENT[1:], category_id=(F.min, "category_id"))
+    return lowest.select(*DIAGNOSIS_CONTENT, F.coalesce("category_id", F.lit(UNCATEGORIZED)).alias("category_id"))
 
 
 def drop_uncategorized(classified: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ import pytest
 
 from morbiscope import Tables
 from morbiscope.operators import skew
-from morbiscope.plans import quality, quality_sql
+from morbiscope.plans import audit_trail, audit_trail_sql, quality, quality_sql
 from tests.support import diagnosis, person, rows_of, run_sql, session_settings, write_tables
 
 JOBS = {
     quality.stage_counts: quality_sql.STAGE_COUNTS,
     quality.input_quality_report: quality_sql.INPUT_QUALITY_REPORT,
+    audit_trail.classified_diagnoses: audit_trail_sql.CLASSIFIED_DIAGNOSES,
 }
 CODES = ["B20", "V43.4", "437.3", "404.03", "R51", "", None]
 
