@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from morbiscope.errors import require_columns
 from morbiscope.functions.dates import DateLike, parse_date
-from morbiscope.operators.skew import fits_broadcast, join_for_grouping, join_lookup
+from morbiscope.operators.skew import fits_broadcast, join_for_grouping, join_lookup, total_groups
 
 # The OMOP type concept of the problem list.
 PROBLEM_LIST = 32840
@@ -76,7 +76,8 @@ def distinct_on_or_after_birth(
     """The distinct `columns`, `person_id` among them, of the rows that pass the birth rule. Rows are shuffled once."""
     together = [name for name in ("condition_occurrence_id", "condition_start_date") if name in columns]
     joined = join_for_grouping(rows, birth_dates(persons), "person_id", together, keys_from)
-    return joined.where(on_or_after_birth()).select("_salt", *columns).distinct().drop("_salt")
+    others = [name for name in columns if name != "person_id"]
+    return total_groups(joined.where(on_or_after_birth()), "person_id", others).select(*columns)
 
 
 def groups_on_or_after_birth(

@@ -13,6 +13,8 @@ JOBS = {
     quality.stage_counts: quality_sql.STAGE_COUNTS,
     quality.input_quality_report: quality_sql.INPUT_QUALITY_REPORT,
     audit_trail.classified_diagnoses: audit_trail_sql.CLASSIFIED_DIAGNOSES,
+    audit_trail.eligible_diagnoses: audit_trail_sql.ELIGIBLE_DIAGNOSES,
+    audit_trail.expanded_diagnoses: audit_trail_sql.EXPANDED_DIAGNOSES,
 }
 CODES = ["B20", "V43.4", "437.3", "404.03", "R51", "", None]
 
